@@ -1,33 +1,55 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark sessions and the data folders that the tests share."""
 
 import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+
+from tests.awkward_tables import write_awkward_tables
+from tests.support import as_if_large, data_folder
+from tillstream.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("tillstream-tests")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={scratch}/derby.log")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("tillstream-tests", settings)
     session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    return as_if_large(spark)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_tables(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("empty"))

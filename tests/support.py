@@ -1,8 +1,9 @@
 """Building small tables, and comparing results."""
 
+import json
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -13,27 +14,38 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstream import schemas
+from tillstream.sources.tables import BATCH_BYTES_SETTING
 
-# A session that makes small inputs take the paths of large ones, in a zone with summer time.
-AS_IF_LARGE = {
+_AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "America/New_York",
+    BATCH_BYTES_SETTING: "1",
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changes}
-    try:
-        for key, value in changes.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """A session in which small inputs take the paths of large ones, in a zone with summer time.
+
+    Nothing counts as small enough to broadcast, and a stream takes one file per batch.
+    """
+    session = spark.newSession()
+    for key, value in _AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
+
+
+def message(offset: int, sent: str = "2025-01-01 12:00", partition: int = 0, **fields) -> dict:
+    """A message whose payload is a JSON object of the fields."""
+    return {
+        "msg_offset": offset,
+        "partition_id": partition,
+        "topic": "test",
+        "msg_ts": datetime.fromisoformat(sent),
+        "ts_type": 0,
+        "msg_value": json.dumps(fields).encode(),
+    }
 
 
 def arrow_table(rows: Sequence, schema: StructType) -> pa.Table:
@@ -63,9 +75,14 @@ def data_folder(folder: Path, **tables: Sequence | pa.Table) -> str:
     return str(folder)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark starts from."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, tables: Path | str, **results: pa.Table) -> pa.Table:
     """Run DuckDB over the tables of a data folder and any further named tables."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for name in schemas.TABLES:
             path = Path(tables) / f"{name}.parquet"
             pattern = path / "*.parquet" if path.is_dir() else path

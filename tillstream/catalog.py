@@ -1,190 +1,39 @@
 """Every job and report that runs on a data folder, by name.
 
-Each takes a session and the folder and returns a DataFrame. Those that write tables also take an
-`output` folder; without one they work in a shared temporary folder that lasts for the run.
+A query is a public function whose first parameters are `spark` and `tables`, and it returns a
+DataFrame. Those that write tables also take an `output` folder; without one they work in a shared
+temporary folder that lasts for the run. Writing such a function is all it takes to list it here.
 """
 
-from collections.abc import Callable
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tillstream.models.anomalies import order_anomaly_scores
-from tillstream.models.elasticity import category_price_elasticity
-from tillstream.models.forecast import mall_revenue_forecast
-from tillstream.models.payment import payment_method_model
-from tillstream.models.recommendations import product_recommendations
-from tillstream.models.returning import customer_return_model
-from tillstream.models.segments import shopper_segments
-from tillstream.plans.loading.history import shopping_history_load, shopping_validate_clean
-from tillstream.plans.loading.orders import customers_csv_load, orders_typed_load
-from tillstream.plans.loading.prepare import shopping_csv_prepare
-from tillstream.plans.malls.baskets import (
-    category_affinity,
-    frequent_category_sets,
-    mall_basket_statistics,
-)
-from tillstream.plans.malls.revenue import (
-    category_monthly_growth,
-    mall_daily_trend,
-    mall_payment_mix,
-    mall_revenue_anomalies,
-    mall_weekday_revenue,
-    shopping_sales_cube,
-)
-from tillstream.plans.malls.shoppers import (
-    demographic_spend,
-    mall_switching,
-    shopper_rfm_scores,
-    top_shoppers_per_mall,
-)
-from tillstream.plans.malls.sketches import (
-    distinct_shoppers_approx,
-    mall_overlap_approx,
-    shopping_quartiles_approx,
-)
-from tillstream.plans.orders.customers import customer_cohort_retention, customer_lifetime_value
-from tillstream.plans.orders.logged_totals import (
-    totals_log_current,
-    totals_log_daily_sales,
-    totals_log_restart_repair,
-)
-from tillstream.plans.orders.products import (
-    product_abc_classes,
-    product_families,
-    top_products_by_state,
-)
-from tillstream.plans.orders.sales import sales_by_source_state, source_monthly_summary
-from tillstream.plans.quality.exports import shopping_csv_file_report
-from tillstream.plans.quality.labels import shopping_label_variants
-from tillstream.plans.quality.orders import (
-    orders_amount_check,
-    orders_feed_reconcile,
-    orders_join_coverage,
-    orders_type_inference,
-)
-from tillstream.plans.quality.prices import price_histogram, price_outliers
-from tillstream.plans.quality.profiles import (
-    shopping_describe,
-    shopping_duplicate_count,
-    shopping_earliest_rows,
-    shopping_null_counts,
-    shopping_table_info,
-)
-from tillstream.plans.quality.topics import (
-    message_field_census,
-    orders_arrival_delay,
-    topic_partition_audit,
-)
-from tillstream.streaming.boards import channel_stream_comparison, shopping_stream_hourly_revenue
-from tillstream.streaming.feeds import orders_feed_publish, shopping_feed_publish
-from tillstream.streaming.orders.alerts import orders_stream_spend_alerts
-from tillstream.streaming.orders.application import (
-    orders_end_to_end,
-    orders_stream_store,
-    orders_stream_totals,
-    orders_totals_restart_upsert,
-)
-from tillstream.streaming.orders.corrections import (
-    orders_store_upsert,
-    orders_stream_corrected_totals,
-)
-from tillstream.streaming.orders.customers import orders_customer_join
-from tillstream.streaming.orders.popular_products import frequent_products_approx
-from tillstream.streaming.orders.windows import (
-    orders_stream_sessions,
-    orders_stream_sliding_sales,
-    orders_totals_update_log,
-)
-from tillstream.streaming.quarantine import order_message_quarantine, shopping_message_quarantine
-from tillstream.streaming.shopping.dedup import shopping_stream_dedup
-from tillstream.streaming.shopping.end_to_end import shopping_end_to_end
-from tillstream.streaming.shopping.ingest import (
-    shopping_ingest_restart,
-    shopping_stream_ingest,
-    shopping_topic_backfill,
-)
-from tillstream.streaming.shopping.summaries import mall_daily_merge, shopper_profile_upsert
+from tillstream import models, plans, streaming
 
-_QUERIES = (
-    shopping_history_load,
-    shopping_validate_clean,
-    orders_typed_load,
-    customers_csv_load,
-    shopping_csv_prepare,
-    shopping_stream_hourly_revenue,
-    channel_stream_comparison,
-    shopping_feed_publish,
-    orders_feed_publish,
-    orders_stream_spend_alerts,
-    orders_stream_store,
-    orders_stream_totals,
-    orders_end_to_end,
-    orders_totals_restart_upsert,
-    orders_store_upsert,
-    orders_stream_corrected_totals,
-    orders_customer_join,
-    frequent_products_approx,
-    orders_stream_sliding_sales,
-    orders_totals_update_log,
-    orders_stream_sessions,
-    shopping_message_quarantine,
-    order_message_quarantine,
-    shopping_stream_dedup,
-    shopping_end_to_end,
-    shopping_stream_ingest,
-    shopping_ingest_restart,
-    shopping_topic_backfill,
-    mall_daily_merge,
-    shopper_profile_upsert,
-    shopping_csv_file_report,
-    shopping_label_variants,
-    orders_type_inference,
-    orders_amount_check,
-    orders_join_coverage,
-    orders_feed_reconcile,
-    price_outliers,
-    price_histogram,
-    shopping_duplicate_count,
-    shopping_null_counts,
-    shopping_table_info,
-    shopping_describe,
-    shopping_earliest_rows,
-    message_field_census,
-    topic_partition_audit,
-    orders_arrival_delay,
-    mall_basket_statistics,
-    category_affinity,
-    frequent_category_sets,
-    mall_weekday_revenue,
-    mall_daily_trend,
-    category_monthly_growth,
-    shopping_sales_cube,
-    mall_payment_mix,
-    mall_revenue_anomalies,
-    demographic_spend,
-    top_shoppers_per_mall,
-    shopper_rfm_scores,
-    mall_switching,
-    shopping_quartiles_approx,
-    distinct_shoppers_approx,
-    mall_overlap_approx,
-    customer_cohort_retention,
-    customer_lifetime_value,
-    totals_log_current,
-    totals_log_restart_repair,
-    totals_log_daily_sales,
-    top_products_by_state,
-    product_abc_classes,
-    product_families,
-    sales_by_source_state,
-    source_monthly_summary,
-    order_anomaly_scores,
-    category_price_elasticity,
-    mall_revenue_forecast,
-    payment_method_model,
-    product_recommendations,
-    customer_return_model,
-    shopper_segments,
-)
+Query = Callable[..., DataFrame]
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {query.__name__: query for query in _QUERIES}
+
+def _queries_in(package: ModuleType) -> Iterator[Query]:
+    for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+        for name, function in vars(importlib.import_module(found.name)).items():
+            is_own = inspect.isfunction(function) and function.__module__ == found.name
+            if is_own and not name.startswith("_"):
+                if list(inspect.signature(function).parameters)[:2] == ["spark", "tables"]:
+                    yield function
+
+
+def keeps_tables(query: Query) -> bool:
+    """Whether the query takes an `output` folder for its tables and its progress."""
+    return "output" in inspect.signature(query).parameters
+
+
+QUERIES: dict[str, Query] = {
+    query.__name__: query
+    for package in (plans, streaming, models)
+    for query in _queries_in(package)
+}

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tillstream import schemas
-from tillstream.catalog import QUERIES
+from tillstream.catalog import QUERIES, keeps_tables
 from tillstream.operators.messages import payload_text
 from tillstream.operators.sales import SALES_SCHEMA
 from tillstream.plans.loading.history import load_history
@@ -23,7 +23,7 @@ from tillstream.sources.csv_files import read_customers, read_numbered_lines
 from tillstream.sources.topics import EARLIEST, LATEST, Topic, open_topic
 from tillstream.streaming import feeds, runner
 from tillstream.streaming.orders import application
-from tillstream.streaming.shopping import end_to_end, ingest
+from tillstream.streaming.shopping import compaction, end_to_end, ingest
 
 _TOPIC_NAMES = {"shopping": schemas.SHOPPING_TOPIC, "orders": schemas.ORDERS_TOPIC}
 _FEEDERS = {"shopping": feeds.feed_shopping_files, "orders": feeds.feed_order_files}
@@ -73,6 +73,12 @@ def _load_history(spark: SparkSession, args: Arguments) -> None:
     load_history(lines, _store(spark, args, "sales", SALES_SCHEMA), args.name)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Fold the new batches of a sales table in a folder into few files ordered by date."""
+    source, target = (ingest.sales_folder(spark, folder) for folder in (args.input, args.output))
+    compaction.compact_sales(source, target, f"{args.output}/checkpoint")
+
+
 def _orders(spark: SparkSession, args: Arguments) -> None:
     """Store the raw orders of the orders topic and log running totals by source and state."""
     application.run_orders_application(
@@ -103,8 +109,8 @@ def _carry_orders(spark: SparkSession, args: Arguments) -> None:
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run a job or report of the catalog on a data folder."""
     query = QUERIES[args.name]
-    keeps_tables = "output" in inspect.signature(query).parameters
-    result = query(spark, args.tables, args.output) if keeps_tables else query(spark, args.tables)
+    folders = (args.tables, args.output) if keeps_tables(query) else (args.tables,)
+    result = query(spark, *folders)
     if args.output:
         result = publish(result, f"{args.output}/result")
     preview(args.name, result, args.rows)
@@ -229,6 +235,10 @@ def build_parser() -> Parser:
     command.add_argument("--input", required=True, help="Parquet file or folder")
     command.add_argument("--name", default="history", help="a name is loaded only once")
 
+    command = add("compact", _compact)
+    command.add_argument("--input", required=True, help="location of the sales table")
+    command.add_argument("--output", required=True, help="another folder, for the compacted table")
+
     command = add("orders", _orders)
     _add_topic(command, "orders")
     _add_stream(command, runner.ORDERS_INTERVAL)

@@ -15,23 +15,22 @@ from tillstream.functions.times import parse_day_first_date
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
+def _unquoted(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if its quoting is broken."""
+    """The texts of a line's fields; null if its quoting is broken."""
     closed = F.concat(line, F.lit(","))
+    quoted = F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        closed.rlike(rf"\A(?:{_FIELD},)++\z"), F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"))
+        closed.rlike(rf"\A(?:{_FIELD},)++\z"), F.transform(quoted, _unquoted)
     )
 
 
-def field_text(field: Column) -> Column:
-    """The text of a field without its quoting; null if it is empty."""
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
-
-
-def field_value(field: Column, kind: DataType) -> Column:
-    """A field as the exports write a value of that type; null if it is written any other way."""
-    text = field_text(field)
+def field_value(text: Column, kind: DataType) -> Column:
+    """A field as the exports write a value of that type; null if empty or written any other way."""
     match kind:
         case IntegerType():
             return F.when(text.rlike(r"\A-?\d+\z"), text.try_cast(kind))
@@ -39,4 +38,4 @@ def field_value(field: Column, kind: DataType) -> Column:
             return F.when(text.rlike(r"\A-?\d+(?:\.\d+)?\z"), finite(text.try_cast(kind)))
         case DateType():
             return parse_day_first_date(text)
-    return text
+    return F.when(text != "", text)

@@ -3,6 +3,8 @@
 Keys are case-sensitive, the last of a repeated key counts, and a bare NaN is a number.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,22 +16,30 @@ _READ_OPTIONS = {
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
+# An arbitrary key that, like a MIME boundary, no payload holds by accident.
+_BOUNDARY = "end_7c1e4d2b"
+
 
-def parse_document(text: Column, body_type: str) -> Column:
-    """Parse JSON text. Pass the result to `sole_object` for what it holds.
+def parse_document(text: Column, field_types: Mapping[str, str] | None = None) -> Column:
+    """Parse JSON text into the given fields, or else into a map of texts. See `sole_object`.
 
-    `from_json` stops after the first value and ignores whatever follows. Inside an enclosing
-    document, trailing text and a second object become visible.
+    `from_json` stops after the first value and ignores whatever follows. The text is therefore
+    put in a list with a closing object behind it, where trailing text cannot go unnoticed.
     """
-    enclosed = F.concat(F.lit('{"bodies":['), text, F.lit('],"closed":true}'))
-    schema = f"bodies array<{body_type}>, closed boolean, corrupt string"
-    return F.from_json(enclosed, schema, _READ_OPTIONS)
+    body_type = "map<string, string>"
+    if field_types is not None:
+        fields = {**field_types, _BOUNDARY: "string"}
+        body_type = f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>"
+    opening, closing = f'{{"{_BOUNDARY}":[', f',{{"{_BOUNDARY}":""}}]}}'
+    schema = f"{_BOUNDARY} array<{body_type}>, corrupt string"
+    return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), schema, _READ_OPTIONS)
 
 
 def sole_object(document: Column) -> Column:
     """The body of a parsed document if the text was exactly one JSON object, else null."""
-    intact = document["closed"] & document["corrupt"].isNull()
-    return F.when(intact & (F.array_size(document["bodies"]) == 1), F.get(document["bodies"], 0))
+    bodies = document[_BOUNDARY]
+    is_closed = F.get(bodies, 1)[_BOUNDARY].isNotNull()
+    return F.when(is_closed & document["corrupt"].isNull(), F.get(bodies, 0))
 
 
 def is_given(value: Column) -> Column:

@@ -9,6 +9,7 @@ _DECIMAL_TEXT = r"\A *[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)? *\z"
 _INTEGER_TEXT = r"\A *[+-]?\d+ *\z"
 _ZERO_TEXT = r"\A *[+-]?0+(?:\.0+)?(?:[eE][+-]?\d+)? *\z"
 _BIGINT_DIGITS = 19
+_SHORT_DECIMAL_TEXT = rf"\A(?! *[+-]?[0.]*+[1-9][\d.]{{{_BIGINT_DIGITS},}}[1-9]){_DECIMAL_TEXT}"
 
 # Amounts from this size on are entry errors, and summing them in cents could overflow.
 AMOUNT_LIMIT = 1e12
@@ -38,18 +39,15 @@ def parse_whole(text: Column) -> Column:
     """Decimal text that denotes a whole number within 64 bits (`7`, `007`, `7.0`), else null.
 
     Ids may have more digits than a double holds, so the value is read as a decimal. That cast
-    rounds nothing away from a number of at least 1 with at most 19 significant digits, and no
-    other number but zero can be an id.
+    rounds nothing away from a number of at least 1 with no more significant digits than an id.
     """
-    significant = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
-    fits_decimal = F.abs(parse_number(text)).between(1, 10.0**_BIGINT_DIGITS) & (
-        F.length(significant) <= _BIGINT_DIGITS
-    )
+    in_range = F.abs(text.try_cast("double")).between(1, 10.0**_BIGINT_DIGITS)
     exact = text.try_cast(f"decimal(38, {_BIGINT_DIGITS})")
+    is_whole = text.rlike(_SHORT_DECIMAL_TEXT) & in_range & (exact % 1 == 0)
     return (
         F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
         .when(text.rlike(_ZERO_TEXT), 0)
-        .when(fits_decimal, F.when(exact % 1 == 0, exact.try_cast("bigint")))
+        .when(is_whole, exact.try_cast("bigint"))
     )
 
 

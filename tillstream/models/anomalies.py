@@ -98,8 +98,8 @@ class NormalOrders:
         prices = self.usual_prices.table
         prices.write.parquet(f"{path}/usual_prices")
         scores = [F.lit(values).alias(trait) for trait, values in self.bin_scores.items()]
-        one_row = prices.sparkSession.range(1, numPartitions=1)
-        one_row.select(F.lit(self.threshold).alias("threshold"), *scores).write.parquet(f"{path}/scores")
+        one_row = prices.sparkSession.range(1, numPartitions=1).select(scores)
+        one_row.withColumn("threshold", F.lit(self.threshold)).write.parquet(f"{path}/scores")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -107,7 +107,8 @@ class NormalOrders:
         path = latest_model(spark, folder)
         scores = spark.read.parquet(f"{path}/scores").first().asDict()
         threshold = scores.pop("threshold")
-        return cls(Lookup(spark.read.parquet(f"{path}/usual_prices"), "product_id"), scores, threshold)
+        usual_prices = Lookup(spark.read.parquet(f"{path}/usual_prices"), "product_id")
+        return cls(usual_prices, scores, threshold)
 
     def score(self, orders: DataFrame) -> DataFrame:
         """The score of each trait of typed orders, their sum, the leading trait and the flag."""

@@ -92,8 +92,9 @@ def mall_revenue_forecast(spark: SparkSession, tables: str, output: str | None =
         .join(days, keys, "left")
         .withColumn("actual_revenue", F.zeroifnull("revenue"))
     )
+    actual = F.col("actual_revenue")
     errors = [
-        F.sqrt(F.avg((F.col(f"{name}_revenue") - F.col("actual_revenue")) ** 2)).alias(f"{name}_rmse")
+        F.sqrt(F.avg((F.col(f"{name}_revenue") - actual) ** 2)).alias(f"{name}_rmse")
         for name in ("forecast", "baseline")
     ]
     report_quality("Forecast errors", compared.agg(*errors), output_folder(spark, output))

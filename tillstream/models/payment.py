@@ -53,7 +53,9 @@ def fit_payment_model(labelled: DataFrame) -> PipelineModel:
     hashing = FeatureHasher(
         inputCols=_LABELS + _NUMBERS, outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.01, tol=1e-4)
+    regression = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=0.01, tol=1e-4
+    )
     examples = checkpoint(cells.unionByName(prior, allowMissingColumns=True))
     return Pipeline(stages=[hashing, regression]).fit(examples)
 

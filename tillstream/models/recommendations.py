@@ -47,11 +47,9 @@ def candidates(orders: DataFrame) -> DataFrame:
     )
     listed = products.select("product_id", "buyers", _own_and_overall())
     sizes = listed.groupBy("family").agg(F.sum("buyers").alias("purchases"))
-    ranked = with_row_index(
-        sorted_blocks(join_groups(listed, sizes, ["family"]), "family", F.desc("buyers"), "product_id"),
-        "rank",
-        ["family"],
-    )
+    popularity = ("family", F.desc("buyers"), "product_id")
+    blocks = sorted_blocks(join_groups(listed, sizes, ["family"]), *popularity)
+    ranked = with_row_index(blocks, "rank", ["family"])
     rankings = Lookup(checkpoint(ranked), "family", "rank")
 
     # A list must be read as much deeper than ten as the customer has products on it.

@@ -30,16 +30,26 @@ def raw_field(name: str) -> Column:
     return F.get("fields", schemas.SHOPPING.names.index(name))
 
 
-def accepted_rows(classified: DataFrame) -> DataFrame:
-    """The accepted lines as invoice lines with their origin. Unreadable values become null."""
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Each line's `verdict` and its values as an invoice line; only rejected ones keep their text.
+
+    An unreadable value becomes null and does not reject its line.
+    """
     values = [
         field_value(raw_field(field.name), field.dataType).alias(field.name)
         for field in schemas.SHOPPING
     ]
-    return classified.where(F.col("verdict") == "accepted").select("file_name", "line_no", *values)
+    text = F.when(F.col("verdict").isin(*REJECTIONS), F.col("line_text")).alias("line_text")
+    return classify_lines(lines).select("file_name", "line_no", "verdict", text, *values)
+
+
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """The accepted lines as invoice lines with their origin."""
+    accepted = parsed.where(F.col("verdict") == "accepted")
+    return accepted.select("file_name", "line_no", *schemas.SHOPPING.names)
 
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
+def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, whole, with their origin and the `reason`."""
-    rejected = classified.where(F.col("verdict").isin(*REJECTIONS))
+    rejected = parsed.where(F.col("verdict").isin(*REJECTIONS))
     return rejected.select(*schemas.TEXT_LINES.names, F.col("verdict").alias("reason"))

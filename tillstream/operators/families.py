@@ -18,7 +18,8 @@ def family_roots(orders: DataFrame, max_gap_seconds: int | None = None) -> DataF
     gap if one is given. Every product is linked to the neighbour that it has for the most
     customers, the lowest id winning ties, and a family is what these links connect.
     """
-    steps = sorted_blocks(where_filled(orders, *_SEQUENCE).select(*_SEQUENCE).distinct(), *_SEQUENCE)
+    purchases = where_filled(orders, *_SEQUENCE).select(*_SEQUENCE).distinct()
+    steps = sorted_blocks(purchases, *_SEQUENCE)
     products = steps.select("product_id").distinct()
     links = products.join(_strongest_neighbours(steps, max_gap_seconds), "product_id", "left")
     return follow_links(links.withColumn("parent", F.coalesce("parent", "product_id")))

@@ -1,6 +1,6 @@
 -- The last value of each top-level key of each message, with its kind and as text.
 -- uses: message_objects
-SELECT feed, partition_id, msg_offset, entry.key AS field_name,
+SELECT feed, partition_id, msg_offset, entry.key AS field_name, entry.id AS place,
        CASE
            WHEN entry.type = 'VARCHAR' THEN 'string'
            WHEN entry.type IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN lower(entry.type)

@@ -56,8 +56,7 @@ def payload_bytes() -> Column:
 
 
 def _with_body(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    body_type = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in types.items()) + ">"
-    parsed = with_computed(messages, body=json_values.parse_document(payload_text(), body_type))
+    parsed = with_computed(messages, body=json_values.parse_document(payload_text(), types))
     body = json_values.sole_object(F.col("body"))
     return parsed.withColumns({"body": body, "is_object": body.isNotNull()})
 
@@ -88,7 +87,8 @@ def decode_shopping(
 def decode_orders(messages: DataFrame, *fields: str) -> DataFrame:
     """Add order fields, all nine by default, as the text that was sent."""
     fields = fields or schemas.TEXT_ORDERS.names
-    return _with_body(messages, dict.fromkeys(fields, "string")).select("*", "body.*").drop("body")
+    parsed = _with_body(messages, dict.fromkeys(fields, "string"))
+    return parsed.select("*", *(f"body.{name}" for name in fields)).drop("body")
 
 
 def decode_typed_orders(messages: DataFrame, *fields: str) -> DataFrame:

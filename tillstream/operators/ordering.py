@@ -48,12 +48,6 @@ def with_row_index(frozen: DataFrame, name: str, keys: Sequence[str] = ()) -> Da
     return indexed.withColumn(name, F.col(_ROW_ID) + F.col("_shift")).drop(BLOCK, _ROW_ID, "_shift")
 
 
-def _with_carry(blocks: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Structs match null with null, and let the join and the window after it share one shuffle.
-    cell = F.struct(*keys, BLOCK).alias(_CELL)
-    return blocks.select("*", cell).join(carry.select(cell, "_carry"), _CELL, "left")
-
-
 def with_running_sums(
     blocks: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **amounts: Column
 ) -> DataFrame:
@@ -62,7 +56,10 @@ def with_running_sums(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
     carried = F.struct(*(F.sum(name).over(_earlier_blocks(keys)).alias(name) for name in amounts))
-    rows = _with_carry(blocks, totals.withColumn("_carry", carried), keys)
+    # Structs match null with null, and let the join and the window after it share one shuffle.
+    cell = F.struct(*keys, BLOCK).alias(_CELL)
+    carries = totals.select(cell, carried.alias("_carry"))
+    rows = blocks.select("*", cell).join(carries, _CELL, "left")
 
     so_far = Window.partitionBy(_CELL).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
@@ -71,14 +68,22 @@ def with_running_sums(
     return rows.withColumns(sums).drop(_CELL, "_carry")
 
 
-def with_previous(blocks: DataFrame, *order: str) -> DataFrame:
-    """Add the struct `previous`: the order columns of the row before, null for the first row."""
-    row = F.struct(*order)
+def with_previous(blocks: DataFrame, *order: str, among: Column | None = None) -> DataFrame:
+    """Add to `sorted_blocks` the struct `previous`: the order columns of the row before, if any.
+
+    With `among`, it is the nearest earlier row that meets that condition.
+    """
+    row = F.struct(*order) if among is None else F.when(among, F.struct(*order))
+    # Hashing the block numbers would put several blocks in one task and leave others idle.
+    in_place = blocks.repartitionById(max(1, blocks.rdd.getNumPartitions()), BLOCK)
+    earlier = Window.partitionBy(BLOCK).orderBy(_ROW_ID).rowsBetween(Window.unboundedPreceding, -1)
+    linked = in_place.withColumn("previous", F.last(row, ignorenulls=True).over(earlier))
+
+    # One row per partition.
     last_rows = blocks.groupBy(BLOCK).agg(F.max(row).alias("last_row"))
-    carry = last_rows.withColumn("_carry", F.max("last_row").over(_earlier_blocks([])))
-    inside = F.lag(row).over(Window.partitionBy(_CELL).orderBy(*order))
-    linked = _with_carry(blocks, carry, []).withColumn("previous", F.coalesce(inside, "_carry"))
-    return linked.drop(_CELL, "_carry")
+    carry = last_rows.select(BLOCK, F.max("last_row").over(_earlier_blocks([])).alias("_carry"))
+    linked = linked.join(F.broadcast(carry), BLOCK)
+    return linked.withColumn("previous", F.coalesce("previous", "_carry")).drop("_carry")
 
 
 def top_per_group(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions.numbers import is_finite
+from tillstream.functions.numbers import finite, is_finite
 from tillstream.functions.times import month_start, weekday_name
 from tillstream.operators.columns import where_filled
 
@@ -28,6 +28,28 @@ def invoice_month() -> Column:
     return month_start(F.col("invoice_date")).alias("month_start")
 
 
+def age_band() -> Column:
+    """The shopper's age rounded down to a multiple of 10; null for a placeholder."""
+    age = F.col("age")
+    return F.when(age.between(0, MAX_AGE), age - age % 10)
+
+
+def price_band() -> Column:
+    """The greatest power of two that a finite price reaches, or 0 for a price below 1."""
+    price = finite(F.col("price"))
+    # The logarithm only finds the nearest power of two; the comparison makes the choice exact.
+    nearest = F.pow(2.0, F.rint(F.log2(price)))
+    return F.when(price < 1, 0.0).when(nearest > price, nearest / 2).otherwise(nearest)
+
+
+def is_incomplete() -> Column:
+    """Whether an invoice line lacks a field without which it cannot be booked."""
+    lacking = F.isnan("price")
+    for name in schemas.REQUIRED_SHOPPING_FIELDS:
+        lacking |= F.col(name).isNull()
+    return lacking
+
+
 def enrich(lines: DataFrame) -> DataFrame:
     """Add `total` and `day_of_week`, each null where one of its inputs is."""
     return lines.withColumns(

@@ -17,8 +17,8 @@ FROM (
     SELECT origin, partition_id, msg_offset, msg_ts, is_object, payload_bytes, sent,
            [CASE WHEN regexp_full_match(text, ' *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *')
                   AND isfinite(try_cast(text AS DOUBLE)) THEN trim(text) END
-            FOR text IN [order_id, product_id, quantity, customer_id, discount, subtotal, tax, total]
-           ] AS decimals,
+            FOR text IN [order_id, product_id, quantity, customer_id,
+                         discount, subtotal, tax, total]] AS decimals,
            [try_cast(text AS DOUBLE) FOR text IN decimals] AS numbers,
            [CASE WHEN try_cast(text AS DECIMAL(38, 18)) % 1 = 0
                  THEN try_cast(try_cast(text AS DECIMAL(38, 18)) AS BIGINT) END

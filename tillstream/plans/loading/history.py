@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.functions.numbers import finite
-from tillstream.operators.sales import MAX_AGE, SALES_SCHEMA, enrich, invoice_month
+from tillstream.operators.sales import MAX_AGE, SALES_SCHEMA, enrich, invoice_month, is_incomplete
 from tillstream.reporting import require_equal_counts
 from tillstream.sinks.stores import FolderStore, Store
 from tillstream.sinks.tables import publish
 from tillstream.sinks.versions import Batch
 from tillstream.sources.tables import read_table
-from tillstream.workspace import cached, output_folder
+from tillstream.workspace import output_folder
 
 
 def load_history(lines: DataFrame, sales_table: Store, load_name: str = "history") -> DataFrame:
@@ -44,11 +44,8 @@ def shopping_history_load(spark: SparkSession, tables: str, output: str | None =
 
 
 def _status() -> Column:
-    is_incomplete = F.lit(False)
-    for name in schemas.REQUIRED_SHOPPING_FIELDS:
-        is_incomplete |= F.col(name).isNull()
     return (
-        F.when(is_incomplete, "missing_required")
+        F.when(is_incomplete(), "missing_required")
         .when(F.col("price") <= 0, "bad_price")
         .when(F.col("quantity") == 0, "bad_quantity")
         .when(~F.col("age").between(0, MAX_AGE), "bad_age")
@@ -67,9 +64,10 @@ def shopping_validate_clean(
 ) -> DataFrame:
     """Collapse repeated invoice lines and split them into a clean table and a quarantine."""
     output = output_folder(spark, output)
+    lines = validate(read_table(spark, tables, "shopping_history"))
+    # The status filters reach the scans, so each line is shuffled for only one of the two tables.
     is_ok = F.col("status") == "ok"
-    with cached(validate(read_table(spark, tables, "shopping_history"))) as lines:
-        by_month = lines.where(is_ok).select("*", invoice_month())
-        clean = publish(by_month, f"{output}/clean_lines", divided_by="month_start")
-        quarantine = publish(lines.where(~is_ok), f"{output}/quarantined_lines")
+    by_month = lines.where(is_ok).select("*", invoice_month())
+    clean = publish(by_month, f"{output}/clean_lines", divided_by="month_start")
+    quarantine = publish(lines.where(~is_ok), f"{output}/quarantined_lines")
     return clean.drop("month_start").unionByName(quarantine)

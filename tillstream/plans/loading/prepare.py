@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.operators import profile
-from tillstream.operators.exports import accepted_rows, classify_lines, rejected_lines
+from tillstream.operators.exports import accepted_rows, parse_lines, rejected_lines
 from tillstream.operators.ordering import sorted_blocks, with_row_index
 from tillstream.reporting import preview
 from tillstream.sources.csv_files import queue_in_name_order, write_csv
 from tillstream.sources.tables import read_table
-from tillstream.workspace import output_folder
+from tillstream.workspace import output_folder, staged
 
 PREVIEW_ROWS = 10
 
@@ -39,12 +39,13 @@ def prepare_exports(lines: DataFrame, output: str) -> DataFrame:
     Writes the new folders `prepared`, with the rows as CSV, and `rejected`, with the lines that
     could not be loaded, below `output`.
     """
-    classified = classify_lines(lines)
-    rejected_lines(classified).write.parquet(f"{output}/rejected")
-    ordered = sorted_blocks(accepted_rows(classified), *export_order())
-    export_sorted(ordered, f"{output}/prepared")
+    parsed = staged(parse_lines(lines))
+    rejected_lines(parsed).write.parquet(f"{output}/rejected")
+    accepted = accepted_rows(parsed)
+    report_profile(accepted.select(schemas.SHOPPING.names))
 
-    report_profile(ordered.select(schemas.SHOPPING.names))
+    ordered = sorted_blocks(accepted, *export_order())
+    export_sorted(ordered, f"{output}/prepared")
     preview("Earliest rows", ordered.select(schemas.SHOPPING.names), PREVIEW_ROWS)
     indexed = with_row_index(ordered, "row_index")
     return indexed.select("row_index", "file_name", "line_no", *schemas.SHOPPING.names)

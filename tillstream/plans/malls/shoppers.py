@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.columns import where_filled
 from tillstream.operators.ordering import top_per_group
 from tillstream.operators.quantiles import Rank, order_statistics, value_counts
-from tillstream.operators.sales import MAX_AGE, sales, summarize
+from tillstream.operators.sales import age_band, sales, summarize
 from tillstream.operators.shoppers import shopper_activity
 from tillstream.sources.tables import read_table
 
@@ -16,10 +16,9 @@ SCORE_STEPS = 5
 
 def demographic_spend(spark: SparkSession, tables: str) -> DataFrame:
     """What each gender and age band buys. A `preference` above 1 marks a favoured category."""
-    age = F.col("age")
-    band = F.when(age.between(0, MAX_AGE), age - age % 10).alias("age_band")
     sold = sales(read_table(spark, tables, "shopping_history"))
-    cells = summarize(sold, "gender", band, "category").drop("units")
+    # A few thousand cells, however many sales there are. Only these pass through the windows.
+    cells = summarize(sold, "gender", age_band().alias("age_band"), "category").drop("units")
 
     def sales_of(*keys: str) -> Column:
         return F.sum("sale_count").over(Window.partitionBy(*keys))

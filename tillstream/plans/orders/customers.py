@@ -25,7 +25,8 @@ def customer_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
     cohort, month = F.col("cohort_month"), F.col("month")
     offset = (F.year(month) - F.year(cohort)) * 12 + F.month(month) - F.month(cohort)
     active = (
-        customers.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        customers.withColumn("cohort_month", F.array_min("months"))
+        .withColumn("month", F.explode("months"))
         .groupBy(cohort, offset.alias("month_offset"))
         .agg(F.count("*").alias("active_customers"))
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions.csv_lines import field_text
 from tillstream.functions.times import parse_day_first_date
 from tillstream.operators.exports import REJECTIONS, classify_lines, raw_field
 from tillstream.sources.tables import read_table
@@ -14,10 +13,10 @@ HEADER = ",".join(schemas.SHOPPING.names)
 
 def file_report(lines: DataFrame) -> DataFrame:
     """Per file: whether its header is right, how its lines fare, and which dates it covers."""
-    verdict = F.col("verdict")
+    verdict, date_text = F.col("verdict"), raw_field("invoice_date")
     dated = (
         classify_lines(lines)
-        .withColumn("date_text", F.when(verdict == "accepted", field_text(raw_field("invoice_date"))))
+        .withColumn("date_text", F.when((verdict == "accepted") & (date_text != ""), date_text))
         .withColumn("date", parse_day_first_date(F.col("date_text")))
     )
     return dated.groupBy("file_name").agg(

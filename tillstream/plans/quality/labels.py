@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.columns import where_filled
+from tillstream.operators.joins import Lookup, fits_broadcast
 from tillstream.sources.tables import read_table
+from tillstream.workspace import checkpoint
 
 SHOPPING_LABELS = ("gender", "category", "payment_method", "shopping_mall")
 
@@ -34,6 +36,26 @@ def label_variants(table: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
+def with_usual_spellings(table: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The table with every label in its usual spelling, and in `respelled` the columns changed."""
+    variants = label_variants(table, labels)
+    unusual = checkpoint(variants.where(F.col("spelling") != F.col("usual_spelling")))
+    is_small = fits_broadcast(unusual)
+    usual = {name: f"_usual_{name}" for name in labels}
+    rows = table
+    for name in labels:
+        changes = unusual.where(F.col("column_name") == name).select("spelling", "usual_spelling")
+        rows = Lookup(changes.toDF(name, usual[name]), name, is_small=is_small).join(rows, "left")
+    changed = [F.when(F.col(usual[name]).isNotNull(), name) for name in labels]
+    rows = rows.withColumns({name: F.coalesce(usual[name], name) for name in labels})
+    return rows.select(*table.columns, F.concat_ws(",", *changed).alias("respelled"))
+
+
 def shopping_label_variants(spark: SparkSession, tables: str) -> DataFrame:
     """Map every spelling of a mall, category, gender or payment method to its usual one."""
     return label_variants(read_table(spark, tables, "shopping_history"), SHOPPING_LABELS)
+
+
+def shopping_standard_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """The invoice lines with one spelling per mall, category, gender and payment method."""
+    return with_usual_spellings(read_table(spark, tables, "shopping_history"), SHOPPING_LABELS)

@@ -11,7 +11,7 @@ from tillstream.functions.numbers import (
     to_cents,
 )
 from tillstream.functions.times import parse_time
-from tillstream.operators.accounts import account_groups
+from tillstream.operators.accounts import SOURCE_STATE, account_groups
 from tillstream.operators.columns import where_filled
 from tillstream.operators.messages import decode_typed_orders
 from tillstream.operators.orders import with_order_types
@@ -126,6 +126,28 @@ def orders_join_coverage(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def customer_account_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """The ids that several accounts share, and how much each adds too much to the sales totals.
+
+    An id with more than one `label_variants` also has accounts that differ in source or state.
+    """
+    shared = (
+        account_groups(read_table(spark, tables, "customer_accounts"), *SOURCE_STATE)
+        .groupBy("customer_id")
+        .agg(F.sum("account_rows").alias("account_rows"), F.count("*").alias("label_variants"))
+        .where(F.col("account_rows") > 1)
+    )
+    orders = with_order_types(read_table(spark, tables, "order_csv_rows"), "customer_id", "total")
+    buyers = orders.groupBy("customer_id").agg(
+        F.count("*").alias("orders"), F.sum("total").alias("amount")
+    )
+    return shared.join(buyers, "customer_id", "left").select(
+        *shared.columns,
+        F.zeroifnull("orders").alias("order_count"),
+        (F.zeroifnull("amount") * (F.col("account_rows") - 1)).alias("overcounted_amount"),
+    )
+
+
 def reconcile(file_rows: DataFrame, messages: DataFrame) -> DataFrame:
     """The order ids on which a file of text orders and a topic disagree, and in what way."""
 
@@ -153,7 +175,8 @@ def reconcile(file_rows: DataFrame, messages: DataFrame) -> DataFrame:
         .when(F.col("totals_differ"), "total_differs")
         .when(in_file != in_topic, "count_differs")
     )
-    return where_filled(orders.select("order_id", status.alias("status"), in_file, in_topic), "status")
+    judged = orders.select("order_id", status.alias("status"), in_file, in_topic)
+    return where_filled(judged, "status")
 
 
 def orders_feed_reconcile(spark: SparkSession, tables: str) -> DataFrame:

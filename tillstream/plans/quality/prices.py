@@ -1,11 +1,12 @@
 """How unit prices are spread in each category, and which of them look like entry errors."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import is_finite
 from tillstream.operators.joins import Lookup
 from tillstream.operators.quantiles import exact_quantiles, value_counts
+from tillstream.operators.sales import price_band
 from tillstream.sources.tables import read_table
 from tillstream.workspace import checkpoint
 
@@ -33,17 +34,11 @@ def price_outliers(spark: SparkSession, tables: str) -> DataFrame:
     return fenced.where(~F.col("price").between(F.col("lower_fence"), F.col("upper_fence")))
 
 
-def _band_start(price: Column) -> Column:
-    # The logarithm only finds the nearest power of two; the comparison makes the choice exact.
-    nearest = F.pow(2.0, F.rint(F.log2(price)))
-    return F.when(price < 1, 0.0).when(nearest > price, nearest / 2).otherwise(nearest)
-
-
 def price_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """The distribution of unit prices in each category, in bands that double in width."""
     bands = (
         _priced_lines(spark, tables)
-        .groupBy("category", _band_start(F.col("price")).alias("band_start"))
+        .groupBy("category", price_band().alias("band_start"))
         .agg(F.count("*").alias("row_count"))
     )
     category = Window.partitionBy("category")

@@ -14,7 +14,8 @@ class ControlError(RuntimeError):
 def preview(title: str, rows: DataFrame, limit: int = 20) -> None:
     """Log the first rows as a table, with no value cut short."""
     cells = [rows.columns]
-    cells += [["NULL" if value is None else str(value) for value in row] for row in rows.take(limit)]
+    for row in rows.take(limit):
+        cells.append(["NULL" if value is None else str(value) for value in row])
     widths = [max(map(len, column)) for column in zip(*cells)]
     lines = (" | ".join(map(str.ljust, row, widths)).rstrip() for row in cells)
     log.info("%s\n%s", title, "\n".join(lines))

@@ -10,8 +10,10 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 from tillstream import files
 from tillstream.functions.numbers import finite
 from tillstream.sinks.versions import Batch
+from tillstream.sources.tables import file_stream
 
 LABEL_COLUMN = "load_label"
+SLICE_COLUMN = "load_slice"
 
 
 class Store(ABC):
@@ -55,6 +57,11 @@ class FolderStore(Store):
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(folder) if files.exists(self.spark, folder) else reader.parquet()
 
+    def stream(self) -> DataFrame:
+        """The stored rows as a stream, those of later batches included."""
+        files.make_folder(self.spark, self._folder(None))
+        return file_stream(self.spark, self.schema).parquet(self._folder(None))
+
     def _folder(self, batch: Batch | None) -> str:
         table = f"{self.location}/{self.table}"
         return f"{table}/{LABEL_COLUMN}={batch.label}" if batch else table
@@ -64,11 +71,13 @@ class JdbcStore(Store):
     """A table in the database at the JDBC URL `location`, such as MySQL.
 
     Every task commits on its own, so a failed batch can be there in part. Rows carry the label
-    of their batch, and a retry adds only those that are missing. NaN and infinity, which most
-    databases refuse, are stored as null.
+    of their batch, and a retry adds only those that are missing. They also carry a slice number,
+    by which reads are shared between tasks. NaN and infinity, which most databases refuse, are
+    stored as null.
     """
 
-    DEFAULTS = {"batchsize": "10000", "numPartitions": "32"}
+    DEFAULTS = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": "32"}
+    SLICES = 1024
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         floats = [f.name for f in self.schema if isinstance(f.dataType, FloatType | DoubleType)]
@@ -81,7 +90,8 @@ class JdbcStore(Store):
         self._write(rows, batch, "append")
 
     def read(self, batch: Batch | None = None) -> DataFrame:
-        rows = self.spark.read.format("jdbc").options(**self._connection()).load()
+        slices = {"partitionColumn": SLICE_COLUMN, "lowerBound": 0, "upperBound": self.SLICES}
+        rows = self.spark.read.format("jdbc").options(**self._connection(), **slices).load()
         if batch:
             rows = rows.where(F.col(LABEL_COLUMN) == batch.label)
         return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
@@ -92,7 +102,9 @@ class JdbcStore(Store):
     def _write(self, rows: DataFrame, batch: Batch, mode: str) -> None:
         # The empty side makes every column nullable, also those that this batch fills throughout.
         declared = self.spark.read.schema(self.schema).parquet().union(rows)
-        writer = declared.withColumn(LABEL_COLUMN, F.lit(batch.label)).write.format("jdbc")
+        slice_number = F.pmod(F.hash(F.monotonically_increasing_id()), self.SLICES)
+        marks = {LABEL_COLUMN: F.lit(batch.label), SLICE_COLUMN: slice_number}
+        writer = declared.withColumns(marks).write.format("jdbc")
         writer.option("createTableColumnTypes", f"{LABEL_COLUMN} varchar(100)")
         writer.options(**self._connection()).mode(mode).save()
 

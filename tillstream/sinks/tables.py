@@ -25,14 +25,20 @@ class _VersionedTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some folders, each with the name of its `version`."""
         reader = self.spark.read.schema(StructType(list(self.schema)).add("version", "string"))
-        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
+        if folders:
+            reader.option("basePath", self.path)
+        return reader.parquet(*folders)
 
 
 class ReplaceableTable(_VersionedTable):
     """A table that batch jobs publish again and again, optionally divided by one column."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, divided_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        divided_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self.divided_by = divided_by

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from tillstream import schemas
 
+# The most input bytes that a stream of files takes in one batch; at least one file is always taken.
+BATCH_BYTES_SETTING = "spark.tillstream.batchBytes"
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
@@ -34,5 +36,5 @@ def file_stream(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    cores = spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    default = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(default)))

@@ -95,8 +95,9 @@ class FolderTopic(Topic):
         if self._segments.holds(batch):
             return
         span = self._OFFSETS_PER_SEGMENT
+        first_offset = self._segments.next_number * span
         envelope = {
-            "msg_offset": F.monotonically_increasing_id() % span + self._segments.next_number * span,
+            "msg_offset": F.monotonically_increasing_id() % span + first_offset,
             "partition_id": F.spark_partition_id(),
             "topic": F.lit(self.name),
             "msg_ts": utc_clock(F.current_timestamp()),

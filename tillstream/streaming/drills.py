@@ -1,6 +1,5 @@
 """A recovery drill: interrupt a streaming job at its worst moment and let it recover."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
@@ -9,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import files
 from tillstream.reporting import ControlError, log
+from tillstream.schemas import SEND_ORDER
 from tillstream.sinks.versions import Batch
-from tillstream.sources.topics import FolderTopic, Topic
+from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.runner import BatchHandler
 
 # One batch is committed, one is interrupted and one is still unread at the stop.
@@ -22,17 +22,22 @@ class PlannedStop(Exception):
     """Ends a query after a batch was written but before its progress was saved."""
 
 
-def drill_copy(topic: Topic, folder: str) -> FolderTopic:
-    """A copy of a topic that a stream needs several batches for, however small the topic is."""
+def in_several_batches(topic: FolderTopic, folder: str) -> FolderTopic:
+    """The topic, read so that a stream needs several batches for it.
+
+    A batch takes whole files, so a topic with too few is first copied to the folder in more.
+    """
+    spark, path = topic.spark, topic.path
 
     def copy(target: str) -> None:
-        messages = topic.read()
-        per_file = math.ceil(messages.count() / _BATCHES)
-        messages.write.option("maxRecordsPerFile", per_file).parquet(target)
+        pieces = _BATCHES * spark.sparkContext.defaultParallelism
+        topic.read().repartitionByRange(pieces, *SEND_ORDER).write.parquet(target)
 
-    files.write_once(topic.spark, folder, copy)
-    per_batch = max(1, len(files.names_in(topic.spark, folder)) // _BATCHES)
-    return FolderTopic(topic.spark, topic.name, folder, per_batch)
+    file_count = files.file_count(spark, path)
+    if file_count < _BATCHES:
+        files.write_once(spark, folder, copy)
+        path, file_count = folder, len(files.names_in(spark, folder))
+    return FolderTopic(spark, topic.name, path, max(1, file_count // _BATCHES))
 
 
 def run_restart_drill(

@@ -18,7 +18,7 @@ from tillstream.sinks.versions import Batch
 from tillstream.sources.csv_files import read_csv
 from tillstream.sources.tables import read_table
 from tillstream.sources.topics import EARLIEST, Topic, open_topic, orders_archive
-from tillstream.streaming.drills import drill_copy, run_restart_drill
+from tillstream.streaming.drills import in_several_batches, run_restart_drill
 from tillstream.streaming.feeds import UNLIMITED, deliver_order_files, feed_order_files
 from tillstream.streaming.runner import (
     DRAIN,
@@ -163,7 +163,7 @@ def orders_totals_restart_upsert(
 ) -> DataFrame:
     """Keep one current total per source and state in a serving table, across a stop and retry."""
     output = output_folder(spark, output)
-    topic = drill_copy(orders_archive(spark, tables), f"{output}/topic")
+    topic = in_several_batches(orders_archive(spark, tables), f"{output}/topic")
     serving = KeyedTable(spark, f"{output}/current_totals", TOTALS_SCHEMA, SOURCE_STATE)
     with Accounts(read_table(spark, tables, "customer_accounts")) as accounts:
         totals = running_totals(topic.stream(), accounts)

@@ -95,21 +95,26 @@ class CorrectedTotals:
 
     def apply(self, versions: DataFrame, batch: Batch) -> None:
         """Take in one batch of order versions."""
-        # The totals go first: a retry then still finds the versions that the batch replaces.
         with cached(_newest_per_order(versions)) as arrivals:
-            if arrivals.count():
-                self.sums.merge(self._differences(arrivals), batch)
-                self.orders.merge(arrivals, batch)
+            lowest, highest = arrivals.agg(F.min("order_id"), F.max("order_id")).first()
+            if lowest is None:
+                return
+            # Order ids rise with time, so their range lets the scan skip most of the known orders.
+            in_range = F.col("order_id").between(lowest, highest)
+            known = self.orders.read(only=arrivals).where(in_range)
+            # The totals go first: a retry then still finds the versions that the batch replaces.
+            self.sums.merge(self._differences(arrivals, known), batch)
+            self.orders.merge(arrivals, batch)
 
     def read(self) -> DataFrame:
         """The current totals of the pairs that still have an order."""
         pairs = self.sums.read().where(F.col("order_count") > 0).groupBy(*SOURCE_STATE)
         return pairs.agg(*(F.sum(name).alias(name) for name in ("order_count", "total_sum_amount")))
 
-    def _differences(self, arrivals: DataFrame) -> DataFrame:
+    def _differences(self, arrivals: DataFrame, known: DataFrame) -> DataFrame:
         version = F.struct(*SEND_ORDER, "customer_id", "total")
         new = arrivals.select("order_id", version.alias("new"))
-        old = self.orders.read(only=arrivals).select("order_id", version.alias("old"))
+        old = known.select("order_id", version.alias("old"))
         entries = (
             new.join(old, "order_id", "left")
             .where(F.col("old").isNull() | (F.col("new") > F.col("old")))

@@ -105,7 +105,8 @@ class RefreshingTotals:
         if entries is not None:
             due = due.unionByName(entries).groupBy("customer_id").agg(*sums)
 
-        matches = due.join(account_groups(self.load_customers(), *SOURCE_STATE), "customer_id", "left")
+        accounts = account_groups(self.load_customers(), *SOURCE_STATE)
+        matches = due.join(accounts, "customer_id", "left")
         weight = F.coalesce("account_rows", F.lit(1))
         moved = matches.select(
             F.when(F.col("account_rows").isNull(), F.col("customer_id")).alias("customer_id"),

@@ -8,12 +8,13 @@ from tillstream import schemas
 from tillstream.functions.numbers import sum_or_zero
 from tillstream.operators.accounts import Accounts
 from tillstream.operators.messages import decode_shopping, decode_typed_orders, payload_bytes
+from tillstream.operators.sales import is_incomplete
 from tillstream.reporting import ControlError
 from tillstream.schemas import POSITION, POSITION_DDL
 from tillstream.sinks.stores import FolderStore, Store
 from tillstream.sinks.versions import Batch
 from tillstream.sources.tables import read_table
-from tillstream.sources.topics import orders_archive, shopping_archive
+from tillstream.sources.topics import Topic, orders_archive, shopping_archive
 from tillstream.streaming.runner import DRAIN, ORDERS_INTERVAL, SHOPPING_INTERVAL, start_batches
 from tillstream.workspace import cached, output_folder
 
@@ -27,11 +28,8 @@ def _unreadable() -> Column:
 
 
 def _shopping_reason() -> Column:
-    is_incomplete = F.isnan("price")
-    for name in schemas.REQUIRED_SHOPPING_FIELDS:
-        is_incomplete |= F.col(name).isNull()
     reason = _unreadable().when(F.col("has_bad_type"), "bad_type")
-    return reason.when(is_incomplete, "missing_required")
+    return reason.when(is_incomplete(), "missing_required")
 
 
 def _order_reason() -> Column:
@@ -41,7 +39,9 @@ def _order_reason() -> Column:
     return reason.when(F.col("account_rows").isNull(), "unknown_customer")
 
 
-def _sort_out(rows: DataFrame, reason: Column, good: Store, quarantine: Store, batch: Batch) -> None:
+def _sort_out(
+    rows: DataFrame, reason: Column, good: Store, quarantine: Store, batch: Batch
+) -> None:
     is_bad = F.col("reason").isNotNull()
     judged = rows.withColumn("reason", reason)
     judged = judged.withColumn("msg_value", F.when(is_bad, F.col("msg_value")))
@@ -101,18 +101,22 @@ def require_each_message_once(messages: DataFrame, *stores: Store) -> None:
         raise ControlError(f"stored positions differ from the topic's ({surplus:+d} rows)")
 
 
+def screen_shopping_topic(topic: Topic, output: str) -> DataFrame:
+    """Sort a topic's new messages into the two tables below `output` and return the quarantine."""
+    good = FolderStore(topic.spark, output, "good_sales", GOOD_SALES_SCHEMA)
+    bad = FolderStore(topic.spark, output, "quarantine", QUARANTINE_SCHEMA)
+    query = start_shopping_screen(topic.stream(), good, bad, f"{output}/checkpoint", DRAIN)
+    query.awaitTermination()
+    require_each_message_once(topic.read(), good, bad)
+    return bad.read()
+
+
 def shopping_message_quarantine(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """List the shopping messages that are empty, malformed, mistyped or incomplete."""
-    output = output_folder(spark, output)
-    topic = shopping_archive(spark, tables)
-    good = FolderStore(spark, output, "good_sales", GOOD_SALES_SCHEMA)
-    bad = FolderStore(spark, output, "quarantine", QUARANTINE_SCHEMA)
-    query = start_shopping_screen(topic.stream(), good, bad, f"{output}/checkpoint", DRAIN)
-    query.awaitTermination()
-    require_each_message_once(topic.read(), good, bad)
-    return bad.read().select(*POSITION, "reason", payload_bytes().alias("payload_bytes"))
+    bad = screen_shopping_topic(shopping_archive(spark, tables), output_folder(spark, output))
+    return bad.select(*POSITION, "reason", payload_bytes().alias("payload_bytes"))
 
 
 def order_message_quarantine(

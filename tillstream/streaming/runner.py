@@ -19,6 +19,9 @@ DRAIN = None
 SHOPPING_INTERVAL = "5 seconds"
 ORDERS_INTERVAL = "15 seconds"
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _POLL_SECONDS = 0.2
 
 BatchHandler = Callable[[DataFrame, Batch], None]
@@ -73,6 +76,24 @@ def start_updates(
     return start_batches(aggregate, commit_state_first, checkpoint, interval, output_mode)
 
 
+def start_file_log(
+    stream: DataFrame, path: str, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Append the rows of a stream with large state to a Parquet folder, each exactly once.
+
+    Unless the session names a state store, the state is kept in RocksDB and not on the heap.
+    """
+    conf, writer = stream.sparkSession.conf, _writer(stream, checkpoint, interval).format("parquet")
+    if conf.get(STATE_STORE_SETTING, None):
+        return writer.start(path)
+    # A query copies the settings as it starts, so the session can be left as it was found.
+    conf.set(STATE_STORE_SETTING, ROCKSDB)
+    try:
+        return writer.start(path)
+    finally:
+        conf.unset(STATE_STORE_SETTING)
+
+
 def start_console(
     stream: DataFrame, checkpoint: str, interval: str | None, rows_per_batch: int = 20
 ) -> StreamingQuery:

@@ -1,57 +1,54 @@
 """Passing each payload on once, however often and however much later it is sent again."""
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.messages import payload_bytes
 from tillstream.schemas import POSITION, POSITION_DDL, SEND_ORDER
-from tillstream.sinks.stores import FolderStore, Store
-from tillstream.sinks.versions import Batch
 from tillstream.sources.tables import stream_table
-from tillstream.streaming.runner import DRAIN, SHOPPING_INTERVAL, start_batches
-from tillstream.workspace import cached, output_folder
+from tillstream.streaming.runner import DRAIN, SHOPPING_INTERVAL, start_file_log
+from tillstream.workspace import output_folder
 
-UNIQUE_MESSAGES_SCHEMA = (
-    f"payload_sha256 string, payload_bytes int, {POSITION_DDL}, msg_ts timestamp_ntz, "
-    "msg_value binary"
-)
+UNIQUE_MESSAGES_SCHEMA = f"digest binary, msg_ts timestamp_ntz, {POSITION_DDL}, msg_value binary"
 
 
-def start_dedup(
-    messages: DataFrame, passed: Store, checkpoint: str, interval: str | None = SHOPPING_INTERVAL
-) -> StreamingQuery:
-    """Append the first message with each non-empty payload to the log `passed`.
+def unique_payloads(messages: DataFrame) -> DataFrame:
+    """One message per distinct non-empty payload, with the payload's SHA-256 `digest`.
 
-    The log's hash column is the memory of what was seen. A streaming `dropDuplicates` would keep
-    every hash in executor state for good and send all copies of a payload to one task; here
-    copies collapse before the shuffle.
+    On a stream the state is one digest per payload. It never expires, because a replay may come
+    at any time, and a batch looks up only its own digests.
     """
-    hashed = messages.where(payload_bytes() > 0).select(
-        F.sha2("msg_value", 256).alias("payload_sha256"), *SEND_ORDER, "msg_value"
-    )
 
-    def pass_on(rows: DataFrame, batch: Batch) -> None:
-        first = F.min(F.struct(*SEND_ORDER, "msg_value")).alias("first")
-        firsts = rows.groupBy("payload_sha256").agg(first).select("payload_sha256", "first.*")
-        firsts = firsts.withColumn("payload_bytes", payload_bytes())
-        earlier = passed.read().select("payload_sha256")
-        if earlier.isEmpty():
-            passed.append(firsts, batch)
-            return
-        # Once its size is known, a small batch probes the log without the log being shuffled.
-        with cached(firsts):
-            firsts.count()
-            seen = earlier.join(firsts, "payload_sha256", "left_semi")
-            passed.append(firsts.join(seen, "payload_sha256", "left_anti"), batch)
+    # A streaming `dropDuplicates` has no map-side step, so all copies of a payload that a stuck
+    # feeder keeps sending would meet in one task.
+    def thin_out(batches):
+        for batch in batches:
+            digests = batch.column("digest")
+            yield batch.take(pc.index_in(pc.unique(digests), digests))
+
+    digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
+    hashed = messages.where(payload_bytes() > 0).select(digest, *SEND_ORDER, "msg_value")
+    return hashed.mapInArrow(thin_out, hashed.schema).dropDuplicates(["digest"])
 
-    return start_batches(hashed, pass_on, checkpoint, interval)
+
+def start_dedup(
+    messages: DataFrame, log_path: str, checkpoint: str, interval: str | None = SHOPPING_INTERVAL
+) -> StreamingQuery:
+    """Append each payload that no earlier batch or run has seen to the log at the path."""
+    return start_file_log(unique_payloads(messages), log_path, checkpoint, interval)
 
 
 def shopping_stream_dedup(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Remove byte-for-byte repeats from the shopping topic and list the messages passed on."""
     output = output_folder(spark, output)
-    passed = FolderStore(spark, output, "unique_messages", UNIQUE_MESSAGES_SCHEMA)
+    log_path = f"{output}/unique_messages"
     messages = stream_table(spark, tables, "shopping_messages")
-    start_dedup(messages, passed, f"{output}/checkpoint", DRAIN).awaitTermination()
-    return passed.read().select("payload_sha256", "payload_bytes", *POSITION)
+    start_dedup(messages, log_path, f"{output}/checkpoint", DRAIN).awaitTermination()
+    passed = spark.read.schema(UNIQUE_MESSAGES_SCHEMA).parquet(log_path)
+    return passed.select(
+        F.lower(F.hex("digest")).alias("payload_sha256"),
+        payload_bytes().alias("payload_bytes"),
+        *POSITION,
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream import files, schemas
 from tillstream.functions.numbers import finite
-from tillstream.operators.exports import accepted_rows, classify_lines
+from tillstream.operators.exports import accepted_rows, parse_lines
 from tillstream.plans.loading.prepare import export_order, export_sorted
 from tillstream.reporting import require_equal_counts
 from tillstream.sinks.stores import Store
@@ -14,7 +14,7 @@ from tillstream.sources.topics import open_topic
 from tillstream.streaming.feeds import UNLIMITED, feed_shopping_files
 from tillstream.streaming.runner import DRAIN
 from tillstream.streaming.shopping.ingest import sales_folder, start_ingest
-from tillstream.workspace import output_folder
+from tillstream.workspace import output_folder, staged
 
 
 def carry_exports(
@@ -26,17 +26,18 @@ def carry_exports(
     Raises unless accepted lines, messages and table rows agree in number.
     """
     spark = lines.sparkSession
-    accepted = accepted_rows(classify_lines(lines))
-    prepared = f"{output}/prepared"
-    files.write_once(spark, prepared, lambda to: export_sorted(accepted.orderBy(*export_order()), to))
+    prepared, checkpoint = f"{output}/prepared", f"{output}/checkpoint"
+    accepted = staged(accepted_rows(parse_lines(lines)))
+    ordered = accepted.orderBy(*export_order())
+    files.write_once(spark, prepared, lambda folder: export_sorted(ordered, folder))
 
     topic = open_topic(spark, schemas.SHOPPING_TOPIC, f"{output}/{schemas.SHOPPING_TOPIC}")
     # A paced replay takes one file at a time, which keeps it in date order.
     per_batch = None if messages_per_second is UNLIMITED else 1
-    feed_shopping_files(prepared, topic, f"{output}/checkpoint/feed", messages_per_second, per_batch)
+    feed_shopping_files(prepared, topic, f"{checkpoint}/feed", messages_per_second, per_batch)
 
     table = sales_folder(spark, output)
-    start_ingest(topic, table.append, f"{output}/checkpoint/ingest", DRAIN).awaitTermination()
+    start_ingest(topic, table.append, f"{checkpoint}/ingest", DRAIN).awaitTermination()
     require_equal_counts(
         accepted_lines=accepted.count(),
         messages=topic.read().count(),

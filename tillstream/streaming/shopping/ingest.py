@@ -13,7 +13,7 @@ from tillstream.operators.sales import SALES_SCHEMA, enrich
 from tillstream.sinks.stores import FolderStore, Store
 from tillstream.sinks.versions import Batch
 from tillstream.sources.topics import EARLIEST, Topic, shopping_archive
-from tillstream.streaming.drills import drill_copy, run_restart_drill
+from tillstream.streaming.drills import in_several_batches, run_restart_drill
 from tillstream.streaming.runner import DRAIN, SHOPPING_INTERVAL, BatchHandler, start_batches
 from tillstream.workspace import output_folder
 
@@ -86,7 +86,7 @@ def shopping_ingest_restart(
 ) -> DataFrame:
     """Interrupt and resume the ingest, and show per partition that nothing is lost or doubled."""
     output = output_folder(spark, output)
-    topic = drill_copy(shopping_archive(spark, tables), f"{output}/topic")
+    topic = in_several_batches(shopping_archive(spark, tables), f"{output}/topic")
     table = sales_folder(spark, output)
     run_restart_drill(
         lambda append: start_ingest(topic, append, f"{output}/checkpoint", DRAIN), table.append

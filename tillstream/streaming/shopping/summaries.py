@@ -53,7 +53,8 @@ def start_mall_days(
     """Fill a new summary from history, then merge each batch into the days that it touches."""
     if not summary.log.live():
         summary.merge(_mall_day_entries(history, is_live=False), Batch("history"))
-    lines = decode_shopping(messages, *MALL_DAY, "quantity", "price", strings_only=["shopping_mall"])
+    fields = (*MALL_DAY, "quantity", "price")
+    lines = decode_shopping(messages, *fields, strings_only=["shopping_mall"])
     entries = _mall_day_entries(lines, is_live=True)
     return start_batches(entries, summary.merge, checkpoint, interval)
 

@@ -38,6 +38,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder as Parquet, whose readers can skip columns."""
+    spark = rows.sparkSession
+    path = f"{output_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Lost partitions are recomputed from lineage."""
