@@ -13,10 +13,13 @@ from tillstream.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # Tests are over before the optimising compiler would pay off.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options += f" -Dderby.stream.error.file={scratch}/derby.log"
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.driver.extraJavaOptions": java_options,
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -104,14 +104,14 @@ def test_orders_reach_their_totals_in_one_step_or_two(spark, run, tmp_path):
 
 
 def test_history_live_sales_and_backfill_share_one_table(spark, run, tmp_path):
-    sent = [message(1, "2025-01-01 10:00"), message(2, "2025-01-02 10:00")]
+    sent = [message(day, f"2025-01-0{day} 10:00", invoice_date=f"{day}/1/2025") for day in (1, 2)]
     data_folder(tmp_path, shopping_history=[{"invoice_no": "I1"}], shopping_messages=sent)
     common = "--topic @/shopping_messages.parquet --checkpoint @/ingest --sales-location @/out"
     run("load-history --input @/shopping_history.parquet --sales-location @/out")
-    run(f"ingest {common} --start-time 2025-01-02 --drain")
-    run(f"backfill {common} --start-time 2025-01-02")
-    paths = sales_folder(spark, f"{tmp_path}/out").read().select("load_path", "msg_offset")
-    assert_same_rows(paths, [("history", None), ("backfill", 1), ("live", 2)])
+    run(f"ingest {common} --start-time 2025-01-02 --day-first --drain")
+    run(f"backfill {common} --start-time 2025-01-02 --day-first")
+    paths = sales_folder(spark, f"{tmp_path}/out").read().select("load_path", "day_of_week")
+    assert_same_rows(paths, [("history", None), ("backfill", "Wednesday"), ("live", "Thursday")])
 
 
 def test_run_shows_and_keeps_the_result(spark, run, awkward_tables, tmp_path, caplog):

@@ -6,10 +6,11 @@ The relational store is tested on the Derby that ships with Spark, embedded and
 import math
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, run_sql
@@ -58,14 +59,23 @@ def test_history_comes_back_whole_from_a_database_through_several_tasks(spark, a
     assert loaded.select(F.spark_partition_id()).distinct().count() == 4
 
 
+def test_an_existing_database_table_gets_the_columns_it_has(spark, caplog):
+    url = database_url()
+    frame(spark, [("old",)], "MALL string").write.jdbc(url, "sales")
+    store = JdbcStore(spark, url, "sales", SCHEMA)
+    store.append(frame(spark, [("new", 1.0)], SCHEMA), Batch())
+    assert_same_rows(store.read(), [("old", None), ("new", None)])
+    assert "no columns for ['amount']" in caplog.text
+
+
 def test_the_cassandra_store_addresses_keyspace_and_table(spark):
-    rows = MagicMock()
-    CassandraStore(spark, "sales_ks", "orders_tbl", SCHEMA, {"ttl": "60"}).append(rows, Batch())
-    writer = rows.select.return_value.write
-    writer.format.assert_called_once_with("org.apache.spark.sql.cassandra")
-    options = writer.format.return_value.options
-    options.assert_called_once_with(keyspace="sales_ks", table="orders_tbl", ttl="60")
-    options.return_value.mode.assert_called_once_with("append")
+    session, rows = MagicMock(), frame(spark, [("a", 1.0)], SCHEMA)
+    session.read.format.return_value.load.return_value = rows
+    store = CassandraStore(session, "sales_ks", "orders_tbl", SCHEMA, {"ttl": "60"})
+    with patch.object(DataFrameWriter, "save") as save:
+        store.append(rows, Batch())
+    session.read.format.assert_called_with("org.apache.spark.sql.cassandra")
+    save.assert_called_once_with(mode="append", keyspace="sales_ks", table="orders_tbl", ttl="60")
 
 
 def test_a_failed_write_leaves_the_last_good_table(spark, tmp_path):

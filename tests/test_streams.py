@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 import re
 import shutil
 import time
@@ -236,11 +237,12 @@ def test_a_paced_feed_keeps_its_rate_and_resumes_inside_a_file(spark, tmp_path):
     assert attempts[1] - attempts[0] > 0.9 and attempts[-1] - attempts[2] > 1.9
 
 
-def test_only_new_order_files_are_taken_after_a_restart(spark, tmp_path):
-    customers = frame(spark, ACCOUNTS, schemas.ACCOUNTS)
-    for name, order_ids in (("first.csv", [1, 2]), ("second.csv", [3])):
-        write_order_file(tmp_path / "inbox" / name, order_ids)
-        totals = application.carry_order_files(f"{tmp_path}/inbox", customers, f"{tmp_path}/output")
+def test_only_new_order_files_are_taken_after_a_restart_however_old_they_look(spark, tmp_path):
+    customers, inbox = frame(spark, ACCOUNTS, schemas.ACCOUNTS), tmp_path / "inbox"
+    for name, order_ids, modified in (("new.csv", [1, 2], time.time()), ("old.csv", [3], 1e9)):
+        write_order_file(inbox / name, order_ids)
+        os.utime(inbox / name, (modified, modified))
+        totals = application.carry_order_files(str(inbox), customers, f"{tmp_path}/output")
     assert_same_rows(totals, [("Ads", "North", 3, 7.5)])
 
 

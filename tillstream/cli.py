@@ -56,15 +56,16 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     start = args.start
     if args.start_time:
         start = topic.pinned_offsets(args.start_time, args.checkpoint)
-    query = ingest.start_ingest(topic, table.append, args.checkpoint, args.interval, start)
-    query.awaitTermination()
+    ingest.start_ingest(
+        topic, table.append, args.checkpoint, args.interval, start, args.day_first
+    ).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Load the messages that an ingest with this checkpoint and start time skips."""
     topic = _topic(spark, args)
     offsets = topic.pinned_offsets(args.start_time, args.checkpoint)
-    ingest.backfill(topic, offsets, _store(spark, args, "sales", SALES_SCHEMA))
+    ingest.backfill(topic, offsets, _store(spark, args, "sales", SALES_SCHEMA), args.day_first)
 
 
 def _load_history(spark: SparkSession, args: Arguments) -> None:
@@ -183,6 +184,12 @@ def _add_store(parser: Parser, role: str, table: str) -> None:
     _add_pairs(parser, f"--{role}-option", "option of Spark's writer for the store")
 
 
+def _add_sales_route(parser: Parser) -> None:
+    _add_topic(parser, "shopping")
+    _add_store(parser, "sales", schemas.SALES_TABLE)
+    parser.add_argument("--day-first", action="store_true", help="dates are sent like 5/8/2024")
+
+
 def _add_folders(parser: Parser) -> None:
     parser.add_argument("--input", required=True, help="folder of CSV files")
     parser.add_argument("--output", required=True, help="folder for the results")
@@ -220,14 +227,12 @@ def build_parser() -> Parser:
     _add_stream(command, runner.SHOPPING_INTERVAL)
 
     command = add("ingest", _ingest)
-    _add_topic(command, "shopping")
+    _add_sales_route(command)
     _add_stream(command, runner.SHOPPING_INTERVAL)
-    _add_store(command, "sales", schemas.SALES_TABLE)
     command.add_argument("--start-time", help="start at this UTC time instead")
 
     command = add("backfill", _backfill)
-    _add_topic(command, "shopping")
-    _add_store(command, "sales", schemas.SALES_TABLE)
+    _add_sales_route(command)
     command.add_argument("--start-time", required=True, help="UTC time that the ingest starts at")
 
     command = add("load-history", _load_history)

@@ -31,23 +31,20 @@ def _with_levels(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"age_level": F.zeroifnull(age), "amount_level": F.zeroifnull(amount)})
 
 
-def _method_index() -> Column:
-    return (F.array_position(F.lit(METHODS), F.col("payment_method")) - 1).cast("int")
+def weighted_cells(labelled: DataFrame, *keys: Column) -> DataFrame:
+    """Lines paid with one of `METHODS`, reduced to a `weight` per features, `label` and keys.
 
+    Learning and testing work on these cells, and so cost the same for any number of sales.
+    """
+    label = (F.array_position(F.lit(METHODS), F.col("payment_method")) - 1).cast("int")
+    cells = _with_levels(labelled).groupBy(*_LABELS, *_NUMBERS, label.alias("label"), *keys)
+    return cells.agg(F.count("*").alias("weight"))
 
-def fit_payment_model(labelled: DataFrame) -> PipelineModel:
-    """Learn from lines paid with one of `METHODS`.
 
-    The lines are read once and reduced to weighted cells of equal features, so the optimiser's
-    passes cost the same for any number of sales.
-    """
-    cells = (
-        _with_levels(labelled)
-        .groupBy(*_LABELS, *_NUMBERS, _method_index().alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
+def fit_payment_model(cells: DataFrame) -> PipelineModel:
+    """Learn from the result of `weighted_cells`."""
     # Add-one smoothing: a method that the training lines lack keeps a probability above zero.
-    prior = labelled.sparkSession.range(len(METHODS), numPartitions=1).select(
+    prior = cells.sparkSession.range(len(METHODS), numPartitions=1).select(
         F.col("id").alias("label"), F.lit(1).alias("weight")
     )
     hashing = FeatureHasher(
@@ -56,7 +53,7 @@ def fit_payment_model(labelled: DataFrame) -> PipelineModel:
     regression = LogisticRegression(
         family="multinomial", weightCol="weight", regParam=0.01, tol=1e-4
     )
-    examples = checkpoint(cells.unionByName(prior, allowMissingColumns=True))
+    examples = cells.unionByName(prior, allowMissingColumns=True)
     return Pipeline(stages=[hashing, regression]).fit(examples)
 
 
@@ -76,14 +73,18 @@ def predict_payment(model: PipelineModel, lines: DataFrame) -> DataFrame:
     )
 
 
-def _log_losses(training: DataFrame, held_out: DataFrame) -> DataFrame:
-    uses = training.agg(*(F.count_if(F.col("payment_method") == method) for method in METHODS))
-    counts = np.array(uses.first()) + 1
-    shares = F.lit((counts / counts.sum()).tolist())
-    return held_out.agg(
-        F.count("*").alias("held_out_rows"),
-        F.avg(-F.log(F.get(F.array(*PROBABILITIES), _method_index()))).alias("model_log_loss"),
-        F.avg(-F.log(F.get(shares, _method_index()))).alias("baseline_log_loss"),
+def _log_losses(model: PipelineModel, training: DataFrame, held_out: DataFrame) -> DataFrame:
+    uses = np.ones(len(METHODS))
+    for label, count in training.groupBy("label").sum("weight").collect():
+        uses[label] += count
+
+    def mean_loss(probabilities: Column) -> Column:
+        return F.sum(-F.log(F.get(probabilities, "label")) * F.col("weight")) / F.sum("weight")
+
+    return model.transform(held_out).agg(
+        F.sum("weight").alias("held_out_rows"),
+        mean_loss(vector_to_array("probability")).alias("model_log_loss"),
+        mean_loss(F.lit(uses / uses.sum())).alias("baseline_log_loss"),
     )
 
 
@@ -95,9 +96,9 @@ def payment_method_model(spark: SparkSession, tables: str, output: str | None =
     last_day = last_training_day(lines.where(is_labelled), "invoice_date", HELD_OUT_DAYS)
     is_held_out = is_labelled & (F.col("invoice_date") > last_day)
 
-    training = lines.where(is_labelled & ~is_held_out)
+    cells = checkpoint(weighted_cells(lines.where(is_labelled), is_held_out.alias("is_held_out")))
+    training, held_out = cells.where(~F.col("is_held_out")), cells.where("is_held_out")
     model = fit_payment_model(training)
     save_model(spark, f"{output}/model", model.save)
-    scored = predict_payment(model, lines.where(is_held_out | F.col("payment_method").isNull()))
-    report_quality("Payment model", _log_losses(training, scored.where(is_held_out)), output)
-    return scored
+    report_quality("Payment model", _log_losses(model, training, held_out), output)
+    return predict_payment(model, lines.where(is_held_out | F.col("payment_method").isNull()))

@@ -8,17 +8,17 @@ in order of popularity. The best new products are thus among the first of the cu
 families and of the overall ranking, and the top ten are exact without scoring the catalogue.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.models.holdout import last_training_day, report_quality
 from tillstream.operators.columns import where_filled
 from tillstream.operators.families import family_roots
-from tillstream.operators.joins import Lookup, join_groups
-from tillstream.operators.ordering import sorted_blocks, top_per_group, with_row_index
+from tillstream.operators.joins import Lookup, fits_broadcast, join_groups
+from tillstream.operators.ordering import sorted_blocks, with_row_index
 from tillstream.sinks.tables import publish
 from tillstream.sources.tables import read_table
-from tillstream.workspace import checkpoint, output_folder
+from tillstream.workspace import checkpoint, output_folder, staged
 
 HELD_OUT_DAYS = 90
 RECOMMENDATIONS = 10
@@ -29,51 +29,51 @@ BASE_PURCHASES = 5
 FAMILY_SMOOTHING = 50
 
 _PAIR = ["customer_id", "product_id"]
-_LIST = ["customer_id", "family"]
 
 
-def _own_and_overall() -> Column:
-    """One row for the product's family and one for the overall ranking, whose family is null."""
-    return F.explode(F.array("root", F.lit(None))).alias("family")
-
-
-def candidates(orders: DataFrame) -> DataFrame:
-    """New products for each customer with their `score`, by `family` list; see the module text."""
-    owned = checkpoint(orders.select(_PAIR).distinct())
-    products = checkpoint(
-        owned.groupBy("product_id")
-        .agg(F.count("*").alias("buyers"))
-        .join(family_roots(orders), "product_id")
-    )
-    listed = products.select("product_id", "buyers", _own_and_overall())
+def _rankings(products: DataFrame) -> DataFrame:
+    """Each product's `rank` by buyers in its `family`, and overall, where the family is null."""
+    family = F.explode(F.array("root", F.lit(None))).alias("family")
+    listed = products.select("product_id", "buyers", family)
     sizes = listed.groupBy("family").agg(F.sum("buyers").alias("purchases"))
     popularity = ("family", F.desc("buyers"), "product_id")
     blocks = sorted_blocks(join_groups(listed, sizes, ["family"]), *popularity)
-    ranked = with_row_index(blocks, "rank", ["family"])
-    rankings = Lookup(checkpoint(ranked), "family", "rank")
-
-    # A list must be read as much deeper than ten as the customer has products on it.
-    roots = Lookup(products.select("product_id", "root"), "product_id", is_small=rankings.is_small)
-    depths = (
-        roots.join(owned)
-        .select("customer_id", _own_and_overall())
-        .groupBy(_LIST)
-        .agg(F.count("*").alias("owned"))
-    )
-    ranks = F.explode(F.sequence(F.lit(0), F.col("owned") + (RECOMMENDATIONS - 1)))
-    offered = rankings.join(depths.withColumn("rank", ranks)).join(owned, _PAIR, "left_anti")
+    return checkpoint(with_row_index(blocks, "rank", ["family"]))
 
-    base_pull = BASE_PURCHASES / products.agg(F.sum("buyers")).scalar()
-    own_pull = F.col("owned") / (F.col("purchases") + FAMILY_SMOOTHING)
-    pull = base_pull + F.when(F.col("family").isNull(), 0.0).otherwise(own_pull)
-    return offered.select(*_PAIR, "family", (F.col("buyers") * pull).alias("score"))
+
+def _candidates(owned: DataFrame, rankings: DataFrame) -> DataFrame:
+    """The first ten new products of every ranking in which a customer has `owned` some."""
+    is_small = fits_broadcast(rankings)
+    ranks = Lookup(rankings, "product_id", is_small=is_small).join(owned)
+    # A customer owns each product once, so even the guest account has no more rows than twice the
+    # catalogue. All later steps reuse this partitioning.
+    lists = ranks.repartition("customer_id").groupBy("customer_id", "family")
+    lists = lists.agg(F.collect_list("rank").alias("taken"), F.count("*").alias("owned"))
+    free = F.array_except(F.sequence(F.lit(0), F.col("owned") + RECOMMENDATIONS), "taken")
+    wanted = lists.withColumn("rank", F.explode_outer(F.slice(free, 1, RECOMMENDATIONS)))
+    return Lookup(rankings, "family", "rank", is_small=is_small).join(wanted.drop("taken"))
 
 
-def best_candidates(offered: DataFrame) -> DataFrame:
-    """Each customer's ten best products. One offered by two lists takes its better score."""
-    scores = offered.groupBy(_PAIR).agg(F.max("score").alias("score"))
-    best = top_per_group(scores, ["customer_id"], [F.desc("score"), "product_id"], RECOMMENDATIONS)
-    return best.select("customer_id", "place", "product_id", "score")
+def shortlists(orders: DataFrame) -> DataFrame:
+    """Each customer's best new products by `place` and `score`, and the baseline's choices.
+
+    The first ten places are the recommendations. `is_bestseller` marks the ten new products with
+    the most buyers, whatever their place.
+    """
+    owned = checkpoint(orders.select(_PAIR).distinct())
+    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    products = checkpoint(buyers.join(family_roots(orders), "product_id"))
+
+    is_overall = F.col("family").isNull()
+    base_pull = BASE_PURCHASES / (products.agg(F.sum("buyers")).first()[0] or 1)
+    own_pull = F.col("owned") / (F.col("purchases") + FAMILY_SMOOTHING)
+    score = F.col("buyers") * (base_pull + F.when(is_overall, 0.0).otherwise(own_pull))
+    offers = _candidates(owned, _rankings(products)).groupBy(_PAIR)
+    scored = offers.agg(F.max(score).alias("score"), F.bool_or(is_overall).alias("is_bestseller"))
+
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    placed = scored.withColumn("place", F.row_number().over(best_first))
+    return placed.where((F.col("place") <= RECOMMENDATIONS) | F.col("is_bestseller"))
 
 
 def product_recommendations(
@@ -85,16 +85,12 @@ def product_recommendations(
     last_day = last_training_day(orders, "created_at", HELD_OUT_DAYS)
     is_training = F.col("created_at").cast("date") <= last_day
 
-    offered = checkpoint(candidates(orders.where(is_training)))
-    recommended = publish(best_candidates(offered), f"{output}/recommendations")
-    most_popular = best_candidates(offered.where(F.col("family").isNull()))
-
-    tried = recommended.withColumn("by_model", F.lit(True)).unionByName(
-        most_popular.withColumn("by_model", F.lit(False))
-    )
-    hits = tried.join(orders.where(~is_training).select(_PAIR).distinct(), _PAIR).agg(
-        F.count_if("by_model").alias("model_hits"),
-        F.count_if(~F.col("by_model")).alias("baseline_hits"),
+    listed = staged(shortlists(orders.where(is_training)))
+    is_recommended = F.col("place") <= RECOMMENDATIONS
+    hits = listed.join(orders.where(~is_training).select(_PAIR).distinct(), _PAIR).agg(
+        F.count_if(is_recommended).alias("model_hits"),
+        F.count_if("is_bestseller").alias("baseline_hits"),
     )
     report_quality("Recommendation hits", hits, output)
-    return recommended
+    recommended = listed.where(is_recommended).select("customer_id", "place", "product_id", "score")
+    return publish(recommended, f"{output}/recommendations")

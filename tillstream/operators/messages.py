@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstream import schemas
 from tillstream.functions import json_values
 from tillstream.functions.numbers import finite
-from tillstream.functions.times import parse_iso_date
+from tillstream.functions.times import parse_day_first_date, parse_iso_date
 from tillstream.operators.columns import with_computed
 from tillstream.operators.orders import with_order_types
 
@@ -62,15 +62,18 @@ def _with_body(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def decode_shopping(
-    messages: DataFrame, *fields: str, strings_only: Collection[str] = ()
+    messages: DataFrame, *fields: str, strings_only: Collection[str] = (), day_first: bool = False
 ) -> DataFrame:
     """Add shopping fields, all ten by default, and `has_bad_type`.
 
     A mistyped value nulls only its own field and sets `has_bad_type`. A text field takes any
-    value as its JSON text, unless it is listed in `strings_only`.
+    value as its JSON text, unless it is listed in `strings_only`. Dates are yyyy-MM-dd, or with
+    `day_first` as the raw exports write them.
     """
     fields = fields or schemas.SHOPPING.names
     readers = _SHOPPING_READERS | dict.fromkeys(strings_only, ("variant", json_values.json_string))
+    if day_first:
+        readers["invoice_date"] = ("string", parse_day_first_date)
     types = dict.fromkeys(fields, "string")
     values = {name: F.col("body")[name] for name in fields}
     has_bad_type = F.lit(False)

@@ -63,6 +63,12 @@ def sales(lines: DataFrame, *required: str) -> DataFrame:
     return totalled.where(is_finite(F.col("total")))
 
 
+def live_sales(lines: DataFrame) -> DataFrame:
+    """The decoded messages that state a finite price and a quantity, with their `total`."""
+    stated = where_filled(lines, "quantity").where(is_finite(F.col("price")))
+    return stated.withColumn("total", line_total())
+
+
 def summarize(sold: DataFrame, *keys: str | Column) -> DataFrame:
     """`sale_count`, `units` and `revenue`, summed in double precision, per group of sales."""
     return sold.groupBy(*keys).agg(

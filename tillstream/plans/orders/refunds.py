@@ -1,4 +1,4 @@
-"""Tracing refunds, which carry no reference to an order, back to what was bought."""
+"""Tracing refunds, which do not name the order that they undo, back to what was bought."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

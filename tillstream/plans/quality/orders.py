@@ -12,7 +12,7 @@ from tillstream.functions.numbers import (
 )
 from tillstream.functions.times import parse_time
 from tillstream.operators.accounts import SOURCE_STATE, account_groups
-from tillstream.operators.columns import where_filled
+from tillstream.operators.columns import where_filled, with_computed
 from tillstream.operators.messages import decode_typed_orders
 from tillstream.operators.orders import with_order_types
 from tillstream.sources.tables import read_table
@@ -20,7 +20,7 @@ from tillstream.sources.tables import read_table
 CHECKED_AMOUNT_LIMIT = 1e15
 TOLERATED_CENTS = 1
 
-_VALUE_CLASSES = ("null", "int", "bigint", "decimal", "time", "other")
+_VALUE_CLASSES = ["null", "int", "bigint", "decimal", "time", "other"]
 
 
 def _value_class(text: Column) -> Column:
@@ -37,20 +37,11 @@ def _value_class(text: Column) -> Column:
 
 def infer_types(table: DataFrame) -> DataFrame:
     """For each column of an all-text table, its values by class and the type that holds them."""
-    classes = table.select([_value_class(F.col(name)).alias(name) for name in table.columns])
-    patterns = classes.groupBy(table.columns).agg(F.count("*").alias("_rows"))
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            *(
-                sum_or_zero(F.when(F.col(name) == kind, F.col("_rows"))).alias(kind)
-                for kind in _VALUE_CLASSES
-            ),
-        )
-        for position, name in enumerate(table.columns)
-    ]
-    columns = patterns.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    cells = table.select(F.posexplode(F.array(*table.columns)).alias("position", "text"))
+    classed = with_computed(cells, kind=_value_class(F.col("text")))
+    counts = classed.groupBy("position").pivot("kind", _VALUE_CLASSES).count()
+    names = table.sparkSession.tvf.posexplode(F.lit(table.columns)).toDF("position", "column_name")
+    columns = names.join(counts, "position", "left").fillna(0)
 
     integers = F.col("int") + F.col("bigint")
     numbers = integers + F.col("decimal")

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from tillstream import files
 from tillstream.functions.numbers import finite
+from tillstream.reporting import log
 from tillstream.sinks.versions import Batch
 from tillstream.sources.tables import file_stream
+from tillstream.workspace import checkpoint
 
 LABEL_COLUMN = "load_label"
 SLICE_COLUMN = "load_slice"
@@ -67,66 +70,102 @@ class FolderStore(Store):
         return f"{table}/{LABEL_COLUMN}={batch.label}" if batch else table
 
 
-class JdbcStore(Store):
+class _DatabaseStore(Store):
+    """A table behind a connector. One that was made by someone else gets the columns it has."""
+
+    FORMAT: str
+
+    def read(self, batch: Batch | None = None) -> DataFrame:
+        rows = self._load(**self._read_options())
+        if batch:
+            if LABEL_COLUMN not in self._columns:
+                raise ValueError(f"{self.table} does not record which batch wrote a row")
+            rows = rows.where(F.col(LABEL_COLUMN) == batch.label)
+        absent = {name: F.lit(None) for name in self.schema.names if name not in self._columns}
+        declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        return rows.withColumns(absent).select(declared)
+
+    @abstractmethod
+    def _address(self) -> dict[str, str]:
+        """The connector options that lead to the table."""
+
+    def _read_options(self) -> dict[str, str]:
+        return {}
+
+    def _open(self) -> DataFrame:
+        return self._load()
+
+    @cached_property
+    def _columns(self) -> set[str]:
+        columns = {name.lower() for name in self._open().columns}
+        if absent := [name for name in self.schema.names if name not in columns]:
+            log.warning("%s has no columns for %s, which are not stored", self.table, absent)
+        return columns
+
+    def _load(self, **options: str) -> DataFrame:
+        return self.spark.read.format(self.FORMAT).load(**(self._address() | options))
+
+    def _save(self, rows: DataFrame) -> None:
+        writer = rows.select([name for name in rows.columns if name in self._columns]).write
+        writer.format(self.FORMAT).save(mode="append", **self._address())
+
+
+class JdbcStore(_DatabaseStore):
     """A table in the database at the JDBC URL `location`, such as MySQL.
 
     Every task commits on its own, so a failed batch can be there in part. Rows carry the label
-    of their batch, and a retry adds only those that are missing. They also carry a slice number,
-    by which reads are shared between tasks. NaN and infinity, which most databases refuse, are
-    stored as null.
+    of their batch, and a retry adds only those that are missing; a table without the label column
+    takes the batch again. Rows also carry a slice number, by which reads are shared between
+    tasks. NaN and infinity, which most databases refuse, are stored as null.
     """
 
+    FORMAT = "jdbc"
     DEFAULTS = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": "32"}
     SLICES = 1024
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         floats = [f.name for f in self.schema if isinstance(f.dataType, FloatType | DoubleType)]
         rows = rows.select(self.schema.names).withColumns({n: finite(F.col(n)) for n in floats})
-        if batch.may_be_retry:
-            self._write(rows.limit(0), batch, "ignore")
+        if batch.may_be_retry and LABEL_COLUMN in self._columns:
             stored = self.read(batch)
             if not stored.isEmpty():
-                rows = rows.exceptAll(stored)
-        self._write(rows, batch, "append")
+                # A task that runs again must not see the rows that this very write has added.
+                rows = checkpoint(rows.exceptAll(stored))
+        self._save(self._as_stored(rows, batch))
 
-    def read(self, batch: Batch | None = None) -> DataFrame:
-        slices = {"partitionColumn": SLICE_COLUMN, "lowerBound": 0, "upperBound": self.SLICES}
-        rows = self.spark.read.format("jdbc").options(**self._connection(), **slices).load()
-        if batch:
-            rows = rows.where(F.col(LABEL_COLUMN) == batch.label)
-        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-
-    def _connection(self) -> dict[str, str]:
+    def _address(self) -> dict[str, str]:
         return {**self.DEFAULTS, **self.options, "url": self.location, "dbtable": self.table}
 
-    def _write(self, rows: DataFrame, batch: Batch, mode: str) -> None:
-        # The empty side makes every column nullable, also those that this batch fills throughout.
-        declared = self.spark.read.schema(self.schema).parquet().union(rows)
+    def _read_options(self) -> dict[str, str]:
+        if SLICE_COLUMN not in self._columns:
+            return {}
+        return {"partitionColumn": SLICE_COLUMN, "lowerBound": "0", "upperBound": str(self.SLICES)}
+
+    def _open(self) -> DataFrame:
+        no_rows = self._as_stored(self.spark.read.schema(self.schema).parquet(), Batch())
+        writer = no_rows.write.option("createTableColumnTypes", f"{LABEL_COLUMN} varchar(100)")
+        writer.format(self.FORMAT).save(mode="ignore", **self._address())
+        return self._load()
+
+    def _as_stored(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        # MySQL hands a FLOAT back with six digits, so a retry would not know its own rows.
+        singles = [field.name for field in self.schema if isinstance(field.dataType, FloatType)]
+        rows = rows.withColumns({name: F.col(name).cast("double") for name in singles})
         slice_number = F.pmod(F.hash(F.monotonically_increasing_id()), self.SLICES)
-        marks = {LABEL_COLUMN: F.lit(batch.label), SLICE_COLUMN: slice_number}
-        writer = declared.withColumns(marks).write.format("jdbc")
-        writer.option("createTableColumnTypes", f"{LABEL_COLUMN} varchar(100)")
-        writer.options(**self._connection()).mode(mode).save()
+        return rows.withColumns({LABEL_COLUMN: F.lit(batch.label), SLICE_COLUMN: slice_number})
 
 
-class CassandraStore(Store):
+class CassandraStore(_DatabaseStore):
     """An existing table in the keyspace `location`, through the Spark Cassandra connector.
 
     Cassandra writes by primary key, so a retried batch replaces its own rows. Make the message
-    position the key to keep every message, or the order id to keep one row per order.
+    position the key to keep every message, also those without an order id.
     """
 
     FORMAT = "org.apache.spark.sql.cassandra"
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        writer = rows.select(self.schema.names).write.format(self.FORMAT)
-        writer.options(**self._address()).mode("append").save()
-
-    def read(self, batch: Batch | None = None) -> DataFrame:
-        if batch:
-            raise ValueError("a Cassandra table does not record which batch wrote a row")
-        rows = self.spark.read.format(self.FORMAT).options(**self._address()).load()
-        return rows.select(self.schema.names)
+        self._save(rows.select(self.schema.names))
 
     def _address(self) -> dict[str, str]:
         return {**self.options, "keyspace": self.location, "table": self.table}

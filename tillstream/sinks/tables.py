@@ -33,6 +33,8 @@ class _VersionedTable:
 class ReplaceableTable(_VersionedTable):
     """A table that batch jobs publish again and again, optionally divided by one column."""
 
+    WRITERS_PER_PARTITION = 8
+
     def __init__(
         self,
         spark: SparkSession,
@@ -66,8 +68,11 @@ class ReplaceableTable(_VersionedTable):
             return
         writer = rows.write
         if self.divided_by:
-            # Rebalancing gives a quiet partition one file and shares a busy one between tasks.
-            writer = rows.hint("rebalance", self.divided_by).write.partitionBy(self.divided_by)
+            # The salt shares a busy partition between tasks, and rebalancing cuts what is still
+            # too large. Without the shuffle, every task would write a file to every partition.
+            salted = rows.withColumn("_salt", F.spark_partition_id() % self.WRITERS_PER_PARTITION)
+            balanced = salted.hint("rebalance", self.divided_by, "_salt").drop("_salt")
+            writer = balanced.write.partitionBy(self.divided_by)
         self.log.add(batch, writer.parquet, is_complete)
 
 

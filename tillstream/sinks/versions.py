@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -58,9 +59,9 @@ class VersionLog:
         complete = [index for index, version in enumerate(versions) if version.is_complete]
         return versions[max(complete, default=0) :]
 
-    @property
+    @cached_property
     def next_number(self) -> int:
-        """The number that the next version will get."""
+        """The number that the next version will get. The one writer looks it up only once."""
         return max((version.number for version in self.versions()), default=-1) + 1
 
     def holds(self, batch: Batch) -> bool:
@@ -72,6 +73,7 @@ class VersionLog:
         kind = "complete" if is_complete else "changes"
         folder = f"{self.path}/version={self.next_number:010d}-{kind}-{batch.label}"
         self._written.append(files.write_once(self.spark, folder, write))
+        self.next_number += 1
 
     def remove_superseded(self) -> None:
         """Remove the versions that this object wrote and that are no longer live."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillstream import schemas
 
-# The most input bytes that a stream of files takes in one batch; at least one file is always taken.
+# The most input bytes that a stream of files takes in one batch, but at least one file.
 BATCH_BYTES_SETTING = "spark.tillstream.batchBytes"
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
@@ -33,7 +33,8 @@ def file_stream(
     spark: SparkSession, schema: StructType, files_per_batch: int | None = None
 ) -> DataStreamReader:
     """A reader that cuts a backlog into batches: by files, or else to the size of the cluster."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark passes over a new file whose time stamp is a week older than the newest.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     default = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE

@@ -12,7 +12,7 @@ from tillstream.functions.numbers import sum_or_zero
 from tillstream.functions.times import HOUR, floor_time
 from tillstream.operators.columns import where_filled
 from tillstream.operators.messages import decode_shopping, decode_typed_orders
-from tillstream.operators.sales import sales, summarize
+from tillstream.operators.sales import live_sales, summarize
 from tillstream.sinks.tables import KeyedTable
 from tillstream.sources.tables import stream_table
 from tillstream.streaming.runner import DRAIN, SHOPPING_INTERVAL, start_updates
@@ -49,7 +49,7 @@ def start_hourly_revenue(
     interval: str | None = SHOPPING_INTERVAL,
 ) -> StreamingQuery:
     """Upsert the hours that each batch of shopping messages touches into the board."""
-    sold = sales(decode_shopping(messages, "shopping_mall", "quantity", "price"))
+    sold = live_sales(decode_shopping(messages, "shopping_mall", "quantity", "price"))
     hours = summarize(sold, "shopping_mall", _send_hour())
     return start_updates(hours, board.merge, checkpoint, interval)
 
@@ -62,7 +62,7 @@ def start_channel_comparison(
     interval: str | None = SHOPPING_INTERVAL,
 ) -> StreamingQuery:
     """Keep both channels in one board. A union needs no join state and waits for neither side."""
-    sold = sales(decode_shopping(shopping_messages, "quantity", "price"))
+    sold = live_sales(decode_shopping(shopping_messages, "quantity", "price"))
     ordered = where_filled(decode_typed_orders(order_messages, "total"), "total")
     amounts = sold.select(_send_hour(), F.col("total").alias("mall")).unionByName(
         ordered.select(_send_hour(), F.col("total").alias("online")), allowMissingColumns=True

@@ -8,7 +8,7 @@ FROM (
     SELECT date_trunc('hour', msg_ts) AS hour_start,
            count(*) AS mall_sales, sum(total::DOUBLE) AS mall_revenue
     FROM shopping_events
-    WHERE isfinite(total)
+    WHERE isfinite(price) AND quantity IS NOT NULL
     GROUP BY ALL
 )
 FULL JOIN (

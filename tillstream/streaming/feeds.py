@@ -53,7 +53,8 @@ class _PacedSender:
             time.sleep(max(0.0, self._next_due - time.monotonic()))
             self._next_due = time.monotonic() + size / self.rate
             due = queue.where(F.col("portion") == portion).select("msg_value")
-            self.topic.publish(due, Batch(f"{batch.label}-{portion}"))
+            may_be_retry = portion == int(marker)
+            self.topic.publish(due, Batch(f"{batch.label}-{portion}", may_be_retry=may_be_retry))
             files.rename(spark, f"{outbox}/next/{portion}", f"{outbox}/next/{portion + 1}")
 
     def _fill(self, payloads: DataFrame, outbox: str) -> None:

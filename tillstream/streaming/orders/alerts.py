@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.columns import where_filled
-from tillstream.operators.joins import Lookup
+from tillstream.operators.joins import Lookup, fits_broadcast
 from tillstream.operators.messages import decode_typed_orders
 from tillstream.operators.ordering import sorted_blocks, with_running_sums
 from tillstream.operators.orders import priced_orders
@@ -15,11 +15,11 @@ from tillstream.sinks.tables import KeyedTable
 from tillstream.sinks.versions import Batch
 from tillstream.sources.tables import stream_table
 from tillstream.streaming.runner import DRAIN, ORDERS_INTERVAL, start_batches
-from tillstream.workspace import cached, output_folder
+from tillstream.workspace import cached, checkpoint, output_folder
 
 DEFAULT_LIMIT_CENTS = 50_000
 
-_DAY = ("customer_id", "sent_date")
+_DAY = ["customer_id", "sent_date"]
 _ORDER_DDL = f"customer_id bigint, sent_date date, msg_ts timestamp_ntz, {POSITION_DDL}"
 SPENDING_SCHEMA = f"{_ORDER_DDL}, cents bigint"
 ALERTS_SCHEMA = f"{_ORDER_DDL}, spent_cents bigint, order_count bigint"
@@ -36,12 +36,21 @@ def first_crossings(spending: DataFrame, limit_cents: int) -> DataFrame:
     return reached.groupBy(*_DAY).agg(first).select(*_DAY, "first.*")
 
 
+def _open_days(added: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The days whose alert new orders can raise or move. Orders after an alert change nothing."""
+    place = F.struct(*SEND_ORDER)
+    earliest = added.groupBy(_DAY).agg(F.min(place).alias("earliest"))
+    days = earliest.join(alerts.select(*_DAY, place.alias("alerted")), _DAY, "left")
+    is_open = F.col("alerted").isNull() | (F.col("earliest") < F.col("alerted"))
+    return days.where(is_open).select(_DAY)
+
+
 class SpendAlerts:
     """A table of alerts that is right after every batch, in whatever order messages arrive.
 
     A late message can move the moment at which the limit was reached, so the amounts are kept
-    and a batch settles the days that it touches again. The table is keyed by customer and day,
-    so neither that nor a restart raises a second alert.
+    and a batch settles again the days that it may change. The table is keyed by customer and
+    day, so neither that nor a restart raises a second alert.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit_cents: int = DEFAULT_LIMIT_CENTS):
@@ -69,16 +78,18 @@ class SpendAlerts:
         if first_day is None:
             return
         # Parquet statistics let this filter skip the files of other days.
-        spending = self._spending.read().where(F.col("sent_date").between(first_day, last_day))
-
-        # Only a day whose purchases alone reach the limit has to be put in order.
-        bought = F.sum(F.greatest("cents", F.lit(0))).alias("bought")
-        costly = spending.groupBy(*_DAY).agg(bought).where(F.col("bought") >= self.limit_cents)
-        touched = costly.select(*_DAY).join(added.select(*_DAY).distinct(), list(_DAY), "left_semi")
-        with cached(touched):
-            crossings = first_crossings(Lookup(touched, *_DAY).join(spending), self.limit_cents)
-            # A day without a crossing is stored empty, which clears an alert that a refund undid.
-            self._alerts.merge(touched.join(crossings, list(_DAY), "left"), batch)
+        in_span = F.col("sent_date").between(first_day, last_day)
+        spending = self._spending.read().where(in_span)
+        with cached(_open_days(added, self.read().where(in_span))) as days:
+            if fits_broadcast(days):
+                spending = spending.join(F.broadcast(days), _DAY, "left_semi")
+            # Only a day whose purchases alone reach the limit has to be put in order.
+            bought = spending.groupBy(_DAY).agg(F.sum(F.greatest("cents", F.lit(0))).alias("cents"))
+            costly = bought.where(F.col("cents") >= self.limit_cents).select(_DAY)
+            due = checkpoint(costly.join(days, _DAY, "left_semi"))
+            crossings = first_crossings(Lookup(due, *_DAY).join(spending), self.limit_cents)
+        # A day without a crossing is stored empty, which clears an alert that a refund undid.
+        self._alerts.merge(due.join(crossings, _DAY, "left"), batch)
 
 
 def orders_stream_spend_alerts(

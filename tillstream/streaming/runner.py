@@ -11,7 +11,7 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstream.reporting import log
+from tillstream.reporting import log, report_schema
 from tillstream.sinks.versions import Batch
 from tillstream.workspace import cached
 
@@ -28,6 +28,7 @@ BatchHandler = Callable[[DataFrame, Batch], None]
 
 
 def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
+    report_schema(f"Starting the stream of {checkpoint}", stream)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
 

@@ -8,15 +8,13 @@ The sales table itself is only read.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.numbers import finite
-from tillstream.operators.sales import SALES_SCHEMA, invoice_month
-from tillstream.plans.loading.history import load_history
+from tillstream.operators.sales import SALES_SCHEMA
 from tillstream.reporting import require_equal_counts
 from tillstream.sinks.stores import FolderStore, Store
 from tillstream.sinks.versions import Batch
-from tillstream.sources.tables import read_table
 from tillstream.sources.topics import shopping_archive
 from tillstream.streaming.runner import DRAIN, start_batches
+from tillstream.streaming.shopping.end_to_end import daily_control_totals
 from tillstream.streaming.shopping.ingest import sales_folder, start_ingest
 from tillstream.workspace import output_folder
 
@@ -38,16 +36,12 @@ def compact_sales(sales_table: FolderStore, compacted: Store, checkpoint: str) -
 def sales_table_compaction(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Fill the sales table from history and topic, compact it, and total the result by month."""
+    """Ingest the topic, compact the sales table and return the result's daily control totals."""
     output = output_folder(spark, output)
     topic, table = shopping_archive(spark, tables), sales_folder(spark, output)
-    load_history(read_table(spark, tables, "shopping_history"), table)
     start_ingest(topic, table.append, f"{output}/checkpoint/ingest", DRAIN).awaitTermination()
 
     compacted = FolderStore(spark, output, "compacted_sales", SALES_SCHEMA)
     compact_sales(table, compacted, f"{output}/checkpoint/compaction")
     require_equal_counts(table_rows=table.read().count(), compacted_rows=compacted.read().count())
-    months = compacted.read().groupBy(invoice_month(), "load_path")
-    return months.agg(
-        F.count("*").alias("row_count"), F.sum(finite(F.col("total"))).alias("revenue")
-    )
+    return daily_control_totals(compacted.read())

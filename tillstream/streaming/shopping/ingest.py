@@ -20,8 +20,9 @@ from tillstream.workspace import output_folder
 DEFAULT_START_TIME = "2025-01-18 15:00:00"
 
 
-def _enriched(messages: DataFrame) -> DataFrame:
-    return enrich(decode_shopping(messages).select(*schemas.POSITION, *schemas.SHOPPING.names))
+def _enriched(messages: DataFrame, day_first: bool) -> DataFrame:
+    lines = decode_shopping(messages, day_first=day_first)
+    return enrich(lines.select(*schemas.POSITION, *schemas.SHOPPING.names))
 
 
 def _tagged(rows: DataFrame, batch: Batch, load_path: str) -> DataFrame:
@@ -35,27 +36,30 @@ def start_ingest(
     checkpoint: str,
     interval: str | None = SHOPPING_INTERVAL,
     start: str | DataFrame = EARLIEST,
+    day_first: bool = False,
 ) -> StreamingQuery:
     """Turn every message into one enriched row and pass the batches to a store's `append`.
 
     A bad message becomes a row of nulls and never stops the query; a failed write does. The plan
-    has no shuffle and no state.
+    has no shuffle and no state. `day_first` is for a feeder that sends exports unprepared.
     """
 
     def write(rows: DataFrame, batch: Batch) -> None:
         append(_tagged(rows, batch, "live"), batch)
 
-    return start_batches(_enriched(topic.stream(start, checkpoint)), write, checkpoint, interval)
+    enriched = _enriched(topic.stream(start, checkpoint), day_first)
+    return start_batches(enriched, write, checkpoint, interval)
 
 
-def backfill(topic: Topic, offsets: DataFrame, sales_table: Store) -> None:
+def backfill(topic: Topic, offsets: DataFrame, sales_table: Store, day_first: bool = False) -> None:
     """Load the messages before the offsets that the live ingest started from.
 
     The load is named after those offsets, so repeating it adds nothing.
     """
     span = sorted(map(tuple, offsets.collect()))
     batch = Batch(f"backfill-{hashlib.sha256(repr((topic.name, span)).encode()).hexdigest()[:32]}")
-    sales_table.append(_tagged(_enriched(topic.read(before=offsets)), batch, "backfill"), batch)
+    enriched = _enriched(topic.read(before=offsets), day_first)
+    sales_table.append(_tagged(enriched, batch, "backfill"), batch)
 
 
 def sales_folder(spark: SparkSession, location: str) -> FolderStore:

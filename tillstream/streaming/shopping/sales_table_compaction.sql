@@ -1,11 +1,6 @@
 -- uses: shopping_events
-SELECT date_trunc('month', invoice_date)::DATE AS month_start, load_path,
+SELECT invoice_date, dayname(invoice_date) AS day_of_week,
        count(*) AS row_count,
        sum(total::DOUBLE) FILTER (isfinite(total)) AS revenue
-FROM (
-    SELECT invoice_date, price * quantity::FLOAT AS total, 'history' AS load_path
-    FROM shopping_history
-    UNION ALL
-    SELECT invoice_date, total, 'live' FROM shopping_events
-)
-GROUP BY ALL
+FROM shopping_events
+GROUP BY invoice_date

@@ -2,5 +2,5 @@
 SELECT shopping_mall, date_trunc('hour', msg_ts) AS hour_start,
        count(*) AS sale_count, sum(quantity)::BIGINT AS units, sum(total::DOUBLE) AS revenue
 FROM shopping_events
-WHERE isfinite(total)
+WHERE isfinite(price) AND quantity IS NOT NULL
 GROUP BY ALL
