@@ -12,7 +12,7 @@ import unicodedata
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from tests.support import add_file
+from tests.support import add_file, message
 from tillstream import schemas
 
 FILES_PER_TABLE = 2
@@ -151,6 +151,55 @@ class _Maker(random.Random):
         return self.sample(rows, len(rows))
 
 
+def _extreme_rows() -> dict[str, list]:
+    """Rows at the ends of their types' ranges, and on days that the calendar reform skipped."""
+    top32, low32, top64, low64 = 2**31 - 1, -(2**31), 2**63 - 1, -(2**63)
+    sent = [
+        ("1969-12-31 23:59:59.5", "1969-12-31 23:59:50", 600, 3e38, 2),
+        ("2025-01-01", "0001-01-01 00:00:00", 1e11, 1e-50, top32),
+        ("2025-01-01", "9000-12-30 00:00:00", -0.0, 10**30, low32),
+        ("2025-01-01", "1582-10-10 00:00:00", 1.005, 2**24 + 1, 1),
+    ]
+    messages = []
+    for offset, (at, created, total, price, quantity) in enumerate(sent, 2**62):
+        order = {"order_id": top64, "customer_id": low64, "created_at": created, "total": total}
+        sale = {"invoice_date": created[:10], "price": price, "quantity": quantity}
+        messages.append(message(offset, at, top32, invoice_no=1e22, **order, **sale))
+    return {
+        "shopping_history": [
+            ("X1", "CX", "Male", top32, "Books", top32, 1.5, "Cash", date(1, 1, 1), "Quay"),
+            ("X1", "CX", "Male", low32, "Toys", low32, 2.5, "Cash", date(1582, 10, 10), "Quay"),
+            ("X2", "CY", "a\0b", 5, "Gold", 1, 3e38, "Cash", date(2023, 5, 5), "Vault"),
+            ("X3", "CZ", "ß", 5, "Gold", 2, 3e38, None, date(2023, 5, 5), "Vault"),
+            ("X4", "CZ", "ss", 5, "Dust", 2, 1e-45, None, date(2023, 5, 5), "Attic"),
+        ],
+        "shopping_csv_lines": [
+            ("z.csv", top64, f"a,b,c,{low32},e\rf,{top32},1.00000005960464477539063,h,1/1/0001,j"),
+            ("z.csv", 0, "a,b,c,1,e,1,1,h,31/12/9999,j\n"),
+            ("z.csv", -5, 'a,b,c,1,"e\n",1,1,h,10/10/1582,j\r'),
+        ],
+        "shopping_messages": messages,
+        "order_messages": messages,
+        "order_csv_rows": [
+            ("1", "0001-01-01 00:00:00", "", "", "", "", "", "1e300", str(top64)),
+            ("1", "9999-12-31 23:59:59.999999", "\r", "\\", '"', "\0", "#", "5", str(low64)),
+            tuple(schemas.TEXT_ORDERS.names),
+        ],
+        "order_history": [
+            (top64, datetime(1, 1, 1), 1e308, top64, top32, 1e308, -1e308, 5.0, top64),
+            (low64, datetime(1, 1, 1, 0, 1), 9e14, low64, low32, 9e14, 9e14, -9e14, top64),
+            (1, datetime(1969, 12, 31, 23, 59), 5e-324, low64, low32, 5e-324, 0.0, 9.9e11, low64),
+            (1, datetime(1900, 1, 1), None, low64, 1, 0.0, 0.0, 1e308, low64),
+        ],
+        "customer_accounts": [(top64, "\r", "a\r\nb", "Ads", "x"), (low64, "", "", "source", "y")],
+        "totals_log": [
+            ("z", "z", 1e300, "", low32),
+            ("z", "z", math.inf, "9999-12-31 00:00:00", top32),
+            ("z", "y", 1e17, "0001-01-01", 0),
+        ],
+    }
+
+
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     """Write a data folder in which every table has several files, in no useful order."""
     make = _Maker(seed)
@@ -174,7 +223,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         "customer_accounts": make.accounts(),
         "totals_log": make.with_repeats(make.totals_log()),
     }
-    for name, rows in tables.items():
+    for name, extremes in _extreme_rows().items():
+        rows = tables[name] + extremes
         for part in range(FILES_PER_TABLE):
             add_file(folder, name, rows[part::FILES_PER_TABLE])
     return str(folder)

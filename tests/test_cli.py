@@ -2,6 +2,7 @@
 
 import shlex
 from datetime import date
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -45,6 +46,11 @@ def test_list_describes_every_query(run, capsys):
     assert list(described) == list(QUERIES) and all(described.values())
 
 
+def test_the_guide_names_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in guide] == []
+
+
 def test_streams_and_feeders_have_their_usual_pace():
     def parse(line: str):
         return cli.build_parser().parse_args(f"{line} --topic t --checkpoint c".split())

@@ -195,3 +195,16 @@ def test_an_unusual_trait_is_flagged_and_named(spark, tmp_path):
     assert_same_rows(scores.select("msg_offset", "main_trait", "is_anomaly"), expected)
     saved = anomalies.NormalOrders.load(spark, f"{tmp_path}/output/model")
     assert saved.score(frame(spark, history, schemas.TYPED_ORDERS)).where("is_anomaly").isEmpty()
+
+
+def test_few_orders_that_the_model_has_not_seen_raise_a_flag(spark, sample_tables):
+    scores = anomalies.order_anomaly_scores(spark, sample_tables).toArrow().to_pandas()
+    assert 0 < scores.is_anomaly.mean() < 0.02
+
+
+def test_every_odd_order_gets_a_finite_score(large_spark, awkward_tables):
+    scores = anomalies.order_anomaly_scores(large_spark, awkward_tables)
+    events = sql_specs.statement("order_events")
+    expected = f"SELECT partition_id, msg_offset FROM ({events}) WHERE is_object"
+    scored = scores.where("anomaly_score BETWEEN 0 AND 100").select(*schemas.POSITION)
+    assert_same_rows(scored, run_sql(expected, awkward_tables))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from datetime import date
 
@@ -103,6 +104,16 @@ def test_a_shuffled_lookup_spreads_identical_rows_over_tasks(large_spark):
     assert sizes.total() == 900 and len(sizes) > 1
 
 
+def test_a_few_facts_filter_a_large_table_before_it_is_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1KB")
+    table = session.range(1000).groupBy(F.nullif(F.col("id"), F.lit(0)).alias("key")).count()
+    facts = frame(session, [(7,), (7,), (None,), (-1,)], "key bigint")
+    joined = Lookup(table, "key").join(facts, "left")
+    assert re.search("partial_count.*BroadcastHashJoin .* LeftSemi", physical_plan(joined), re.S)
+    assert_same_rows(joined, [(7, 1), (7, 1), (None, 1), (-1, None)])
+
+
 def test_broadcast_size_counts_the_length_of_text(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1KB")

@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark import SparkContext
 
 from tests.support import physical_plan
+from tillstream import files
 from tillstream.catalog import QUERIES
 from tillstream.operators.columns import where_filled
 from tillstream.operators.messages import decode_shopping, decode_typed_orders
 from tillstream.operators.sales import enrich
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_table, shared_out
 
 
 def test_decoding_needs_neither_a_shuffle_nor_python(spark, sample_tables):
@@ -46,3 +48,10 @@ def test_rankings_are_cut_before_their_shuffle(spark, sample_tables, name):
 def test_the_preview_does_not_sort_the_table(spark, sample_tables):
     plan = physical_plan(QUERIES["shopping_earliest_rows"](spark, sample_tables))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize(("size", "is_shuffled"), [(10**4, False), (10**6, True), (10**12, False)])
+def test_only_inputs_of_a_few_megabytes_are_shared_out(spark, monkeypatch, size, is_shuffled):
+    monkeypatch.setattr(files, "size_in_bytes", lambda spark, path: size)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    assert ("Exchange" in physical_plan(shared_out(spark.range(1), "path"))) == is_shuffled

@@ -32,12 +32,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def file_count(spark: SparkSession, path: str) -> int:
-    """The number of files at or below the path that Spark would read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.count()
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
     system, location = _resolve(spark, folder)

@@ -22,7 +22,8 @@ from tillstream.operators.messages import decode_typed_orders
 from tillstream.schemas import POSITION, POSITION_DDL
 from tillstream.sinks.stores import FolderStore, Store
 from tillstream.sinks.versions import Batch
-from tillstream.sources.tables import read_table, stream_table
+from tillstream.sources.tables import read_table
+from tillstream.sources.topics import orders_archive
 from tillstream.streaming.runner import DRAIN, ORDERS_INTERVAL, start_batches
 from tillstream.workspace import checkpoint, output_folder
 
@@ -157,6 +158,6 @@ def order_anomaly_scores(spark: SparkSession, tables: str, output: str | None =
     model = NormalOrders.learn(read_table(spark, tables, "order_history"))
     save_model(spark, f"{output}/model", model.save)
     scores = FolderStore(spark, output, "order_scores", SCORES_SCHEMA)
-    messages = stream_table(spark, tables, "order_messages")
+    messages = orders_archive(spark, tables).stream()
     start_order_scoring(messages, model, scores, f"{output}/checkpoint", DRAIN).awaitTermination()
     return scores.read()

@@ -1,6 +1,7 @@
 """Adding up orders by what the customer accounts say about their buyers."""
 
 from collections.abc import Sequence
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,12 @@ class Accounts(Lookup):
         super().__init__(account_groups(accounts, *labels), "customer_id", is_small=is_small)
         self.labels = tuple(labels)
 
+    def __enter__(self) -> Self:
+        if not self.is_small:
+            # Cached in this layout, the accounts are neither shuffled nor sorted by `add_up`.
+            self.table = self.table.repartition(*self.keys).sortWithinPartitions(*self.keys)
+        return super().__enter__()
+
     def add_up(self, orders: DataFrame, *keys: str, **amounts: Column) -> DataFrame:
         """`order_count` and the sum of each amount per labels and keys, for a batch or a stream.
 

@@ -10,8 +10,9 @@ from pyspark.sql.types import BinaryType, StringType
 
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
-# A key with this share of the rows is spread out. At most the inverse number of keys can have it.
-_HOT_SHARE = 0.001
+# A key with at least one row in this many is spread out. At most this many keys can be that hot.
+_HOT_ONE_IN = 1000
+_HASH_ROW_BYTES = 16
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -52,9 +53,14 @@ def salted_join(
     a random number it is the same when a lost task runs again.
     """
     key_hash = F.xxhash64(*keys)
-    hot_keys = facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_keys)
+    hashes = facts.select(key_hash.alias("_key"))
+    size, leaders = hashes.agg(F.count("*"), F.expr(f"approx_top_k(_key, {_HOT_ONE_IN})")).first()
+    if size * _HASH_ROW_BYTES <= _broadcast_limit(facts.sparkSession):
+        # A stream's small batch must not set off a shuffle of the whole table.
+        table = table.join(F.broadcast(hashes), key_hash == F.col("_key"), "left_semi")
+
     ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = key_hash.isin([key for key, rows in leaders if rows >= max(ways, size / _HOT_ONE_IN)])
     salt = F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
     salted, copied = facts.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
@@ -74,8 +80,6 @@ class Lookup:
         self.table = table
 
     def __enter__(self) -> Self:
-        if not self.is_small:
-            self.table = self.table.repartition(*self.keys).sortWithinPartitions(*self.keys)
         self.table.persist()
         return self
 

@@ -9,7 +9,7 @@ from tillstream.operators.exports import accepted_rows, parse_lines, rejected_li
 from tillstream.operators.ordering import sorted_blocks, with_row_index
 from tillstream.reporting import preview
 from tillstream.sources.csv_files import queue_in_name_order, write_csv
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_text_table
 from tillstream.workspace import output_folder, staged
 
 PREVIEW_ROWS = 10
@@ -53,5 +53,5 @@ def prepare_exports(lines: DataFrame, output: str) -> DataFrame:
 
 def shopping_csv_prepare(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Turn the raw sales exports into a checked, date-sorted, indexed and re-exported data set."""
-    lines = read_table(spark, tables, "shopping_csv_lines")
+    lines = read_text_table(spark, tables, "shopping_csv_lines")
     return prepare_exports(lines, output_folder(spark, output))

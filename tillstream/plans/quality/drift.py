@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.messages import decode_shopping
 from tillstream.operators.sales import age_band, price_band
 from tillstream.plans.quality.labels import SHOPPING_LABELS
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_table, read_text_table
 
 # A population stability index from this size on is commonly read as a shift worth a look.
 DRIFT_INDEX = 0.1
@@ -16,7 +16,7 @@ _SMOOTHING = 0.5
 
 
 def _trait_values(lines: DataFrame, is_live: bool) -> DataFrame:
-    bands = {"age_band": age_band(), "price_band": price_band().try_cast("bigint")}
+    bands = {"age_band": age_band(), "price_band": price_band()}
     traits = lines.select(
         *SHOPPING_LABELS, *(band.cast("string").alias(name) for name, band in bands.items())
     )
@@ -51,6 +51,6 @@ def trait_drift(history: DataFrame, live: DataFrame) -> DataFrame:
 
 def shopping_feed_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Compare the topic's mix of labels, ages and prices with that of the past invoice lines."""
-    messages = read_table(spark, tables, "shopping_messages")
+    messages = read_text_table(spark, tables, "shopping_messages")
     live = decode_shopping(messages, *SHOPPING_LABELS, "age", "price").where("is_object")
     return trait_drift(read_table(spark, tables, "shopping_history"), live)

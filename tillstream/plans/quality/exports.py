@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream import schemas
 from tillstream.functions.times import parse_day_first_date
 from tillstream.operators.exports import REJECTIONS, classify_lines, raw_field
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_text_table
 
 HEADER = ",".join(schemas.SHOPPING.names)
 
@@ -33,4 +33,4 @@ def file_report(lines: DataFrame) -> DataFrame:
 
 def shopping_csv_file_report(spark: SparkSession, tables: str) -> DataFrame:
     """Check each raw sales export for its header, broken lines and unreadable dates."""
-    return file_report(read_table(spark, tables, "shopping_csv_lines"))
+    return file_report(read_text_table(spark, tables, "shopping_csv_lines"))

@@ -15,7 +15,7 @@ from tillstream.operators.accounts import SOURCE_STATE, account_groups
 from tillstream.operators.columns import where_filled, with_computed
 from tillstream.operators.messages import decode_typed_orders
 from tillstream.operators.orders import with_order_types
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_table, read_text_table
 
 CHECKED_AMOUNT_LIMIT = 1e15
 TOLERATED_CENTS = 1
@@ -172,6 +172,5 @@ def reconcile(file_rows: DataFrame, messages: DataFrame) -> DataFrame:
 
 def orders_feed_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     """The orders that were lost, added, changed or resent between the file and the topic."""
-    return reconcile(
-        read_table(spark, tables, "order_csv_rows"), read_table(spark, tables, "order_messages")
-    )
+    messages = read_text_table(spark, tables, "order_messages")
+    return reconcile(read_table(spark, tables, "order_csv_rows"), messages)

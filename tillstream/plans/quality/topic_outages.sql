@@ -1,0 +1,28 @@
+WITH minutes AS (
+    SELECT feed, date_trunc('minute', msg_ts) AS heard, count(*) AS messages
+    FROM (
+        SELECT 'shopping' AS feed, msg_ts FROM shopping_messages
+        UNION ALL
+        SELECT 'orders', msg_ts FROM order_messages
+    )
+    GROUP BY ALL
+), silences AS (
+    SELECT feed, lag(heard) OVER (PARTITION BY feed ORDER BY heard) + INTERVAL 1 MINUTE AS since,
+           heard, messages
+    FROM minutes
+), silent_hours AS (
+    SELECT feed, since, heard, messages, hour(silent) AS of_day, count(*) / 60 AS hours
+    FROM (SELECT *, unnest(range(since, heard, INTERVAL 1 MINUTE)) AS silent FROM silences)
+    GROUP BY ALL
+), rates AS (
+    SELECT feed, hour(heard) AS of_day, sum(messages) / any_value(active_days) AS rate
+    FROM minutes
+    JOIN (SELECT feed, count(DISTINCT heard::DATE) AS active_days FROM minutes GROUP BY feed)
+        USING (feed)
+    GROUP BY ALL
+)
+SELECT feed, since AS silent_from, heard AS silent_until, messages AS burst_messages,
+       sum(rate * hours) AS expected_messages
+FROM silent_hours JOIN rates USING (feed, of_day)
+GROUP BY ALL
+HAVING expected_messages >= 25

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A stream that checkpoints a DataFrame in every batch would otherwise fill the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Large state is then saved as each batch's changes and not as a snapshot.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python line behind every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

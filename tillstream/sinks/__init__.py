@@ -1 +1 @@
-"""Where rows go. Every sink takes a retried write without holding its rows twice."""
+"""Where rows go. Each write has a label, by which a sink tells a retry from new rows."""

@@ -92,7 +92,7 @@ class KeyedTable(_VersionedTable):
     that the cost of a merge follows the size of the batch and not that of the table.
     """
 
-    ALWAYS_REWRITE_BYTES = 128 * 2**20
+    ALWAYS_REWRITE_BYTES = 16 * 2**20
     MAX_CHANGED_SHARE = 0.25
     MAX_CHANGE_FOLDERS = 500
 

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillstream import schemas
+from tillstream import files, schemas
 
 # The most input bytes that a stream of files takes in one batch, but at least one file.
 BATCH_BYTES_SETTING = "spark.tillstream.batchBytes"
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# The fewest file bytes that Spark gives to a task, and the fewest that are worth parsing in one.
+_MIN_SCAN_BYTES = 4 * 2**20
+_MIN_PARSE_BYTES = 128 * 2**10
+
 
 def table_path(tables: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -24,11 +28,28 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables, name))
 
 
+def read_text_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """A table whose every row is going to be parsed; see `shared_out`."""
+    return shared_out(read_table(spark, tables, name), table_path(tables, name))
+
+
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A table as a stream of its files, those added later included."""
     return file_stream(spark, schemas.TABLES[name]).parquet(table_path(tables, name))
 
 
+def shared_out(rows: DataFrame, path: str) -> DataFrame:
+    """Spread the rows of a path over the cores if its scan would leave most of them idle.
+
+    A few compressed megabytes make one task, yet take many seconds to parse. Larger inputs fill
+    the cores by themselves and are not shuffled.
+    """
+    spark = rows.sparkSession
+    size = files.size_in_bytes(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_PARSE_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * (size // _MIN_SCAN_BYTES + 1) else rows
+
+
 def file_stream(
     spark: SparkSession, schema: StructType, files_per_batch: int | None = None
 ) -> DataStreamReader:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstream import files, schemas
 from tillstream.functions.times import utc_clock
 from tillstream.sinks.versions import Batch, VersionLog
-from tillstream.sources.tables import file_stream, table_path
+from tillstream.sources.tables import file_stream, shared_out, table_path
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -82,7 +82,7 @@ class FolderTopic(Topic):
 
     def stream(self, start: str | DataFrame = EARLIEST, checkpoint: str | None = None) -> DataFrame:
         reader = file_stream(self.spark, schemas.MESSAGES, self.files_per_batch)
-        messages = reader.parquet(self.path)
+        messages = shared_out(reader.parquet(self.path), self.path)
         if isinstance(start, DataFrame):
             return self._split(messages, start, "left_anti")
         if start == EARLIEST:

@@ -14,7 +14,7 @@ from tillstream.operators.columns import where_filled
 from tillstream.operators.messages import decode_shopping, decode_typed_orders
 from tillstream.operators.sales import live_sales, summarize
 from tillstream.sinks.tables import KeyedTable
-from tillstream.sources.tables import stream_table
+from tillstream.sources.topics import orders_archive, shopping_archive
 from tillstream.streaming.runner import DRAIN, SHOPPING_INTERVAL, start_updates
 from tillstream.workspace import output_folder
 
@@ -82,7 +82,7 @@ def shopping_stream_hourly_revenue(
     """Each mall's sales per hour of send time, as the live board shows them."""
     output = output_folder(spark, output)
     board = hourly_board(spark, f"{output}/hourly_revenue")
-    messages = stream_table(spark, tables, "shopping_messages")
+    messages = shopping_archive(spark, tables).stream()
     start_hourly_revenue(messages, board, f"{output}/checkpoint", DRAIN).awaitTermination()
     return board.read()
 
@@ -93,7 +93,7 @@ def channel_stream_comparison(
     """Mall sales beside online orders per hour, from both live topics."""
     output = output_folder(spark, output)
     board = channel_board(spark, f"{output}/channels")
-    malls = stream_table(spark, tables, "shopping_messages")
-    online = stream_table(spark, tables, "order_messages")
+    malls = shopping_archive(spark, tables).stream()
+    online = orders_archive(spark, tables).stream()
     start_channel_comparison(malls, online, board, f"{output}/checkpoint", DRAIN).awaitTermination()
     return board.read()

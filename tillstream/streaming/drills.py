@@ -33,7 +33,7 @@ def in_several_batches(topic: FolderTopic, folder: str) -> FolderTopic:
         pieces = _BATCHES * spark.sparkContext.defaultParallelism
         topic.read().repartitionByRange(pieces, *SEND_ORDER).write.parquet(target)
 
-    file_count = files.file_count(spark, path)
+    file_count = len(topic.read().inputFiles())
     if file_count < _BATCHES:
         files.write_once(spark, folder, copy)
         path, file_count = folder, len(files.names_in(spark, folder))

@@ -12,7 +12,7 @@ from tillstream.operators import messages
 from tillstream.operators.ordering import freeze_blocks, with_row_index
 from tillstream.sinks.versions import Batch
 from tillstream.sources.csv_files import MAX_ROWS_PER_FILE, stream_csv, write_csv
-from tillstream.sources.tables import read_table, stream_table
+from tillstream.sources.tables import read_table, shared_out, stream_table, table_path
 from tillstream.sources.topics import Topic, open_topic
 from tillstream.streaming.runner import DRAIN, start_batches
 from tillstream.workspace import output_folder
@@ -119,7 +119,8 @@ def shopping_feed_publish(spark: SparkSession, tables: str, output: str | None =
     """Replay the invoice lines onto the shopping topic and return the messages as read back."""
     output = output_folder(spark, output)
     topic = open_topic(spark, schemas.SHOPPING_TOPIC, f"{output}/{schemas.SHOPPING_TOPIC}")
-    payloads = messages.encode_shopping(stream_table(spark, tables, "shopping_history"))
+    lines = stream_table(spark, tables, "shopping_history")
+    payloads = messages.encode_shopping(shared_out(lines, table_path(tables, "shopping_history")))
     start_feed(payloads, topic, f"{output}/checkpoint", UNLIMITED).awaitTermination()
     return _as_published(messages.decode_shopping(topic.read()), schemas.SHOPPING.names)
 

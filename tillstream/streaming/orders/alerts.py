@@ -13,7 +13,7 @@ from tillstream.schemas import POSITION_DDL, SEND_ORDER
 from tillstream.sinks.stores import FolderStore
 from tillstream.sinks.tables import KeyedTable
 from tillstream.sinks.versions import Batch
-from tillstream.sources.tables import stream_table
+from tillstream.sources.topics import orders_archive
 from tillstream.streaming.runner import DRAIN, ORDERS_INTERVAL, start_batches
 from tillstream.workspace import cached, checkpoint, output_folder
 
@@ -101,6 +101,6 @@ def orders_stream_spend_alerts(
     """The order with which a customer's spending first reached the limit on each day."""
     output = output_folder(spark, output)
     alerts = SpendAlerts(spark, output, limit_cents)
-    messages = stream_table(spark, tables, "order_messages")
+    messages = orders_archive(spark, tables).stream()
     alerts.start(messages, f"{output}/checkpoint", DRAIN).awaitTermination()
     return alerts.read()

@@ -13,7 +13,8 @@ from tillstream.schemas import POSITION, POSITION_DDL, SEND_ORDER
 from tillstream.sinks.stores import FolderStore, Store
 from tillstream.sinks.tables import KeyedTable, summing_table
 from tillstream.sinks.versions import Batch
-from tillstream.sources.tables import read_table, stream_table
+from tillstream.sources.tables import read_table
+from tillstream.sources.topics import orders_archive
 from tillstream.streaming.runner import DRAIN, ORDERS_INTERVAL, start_batches
 from tillstream.workspace import cached, output_folder
 
@@ -136,7 +137,7 @@ def orders_store_upsert(spark: SparkSession, tables: str, output: str | None = N
     output = output_folder(spark, output)
     store = order_store(spark, f"{output}/orders")
     unkeyed = FolderStore(spark, output, "without_order_id", UNKEYED_SCHEMA)
-    messages = stream_table(spark, tables, "order_messages")
+    messages = orders_archive(spark, tables).stream()
     start_order_upsert(messages, store, unkeyed, f"{output}/checkpoint", DRAIN).awaitTermination()
     orders = with_order_types(store.read(), "customer_id", "total")
     return orders.select("order_id", *POSITION, "msg_ts", "customer_id", "total", "message_count")
@@ -147,7 +148,7 @@ def orders_stream_corrected_totals(
 ) -> DataFrame:
     """Totals by source and state where a resent order counts once and a correction replaces it."""
     output = output_folder(spark, output)
-    messages = stream_table(spark, tables, "order_messages")
+    messages = orders_archive(spark, tables).stream()
     with Accounts(read_table(spark, tables, "customer_accounts")) as accounts:
         totals = CorrectedTotals(spark, output, accounts)
         totals.start(messages, f"{output}/checkpoint", DRAIN).awaitTermination()

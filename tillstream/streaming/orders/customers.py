@@ -10,14 +10,14 @@ from tillstream import schemas
 from tillstream.functions.numbers import parse_whole
 from tillstream.operators.accounts import SOURCE_STATE, TOTALS_SCHEMA, account_groups
 from tillstream.operators.columns import where_filled, with_computed
-from tillstream.operators.joins import Lookup
+from tillstream.operators.joins import Lookup, salted_join
 from tillstream.operators.messages import decode_typed_orders
 from tillstream.sinks.stores import FolderStore, Store
 from tillstream.sinks.tables import ReplaceableTable
 from tillstream.sinks.versions import Batch
 from tillstream.sources.tables import read_table, stream_table
 from tillstream.streaming.runner import DRAIN, ORDERS_INTERVAL, start_batches
-from tillstream.workspace import output_folder
+from tillstream.workspace import cached, output_folder
 
 JOINED_SCHEMA = f"{schemas.ddl(schemas.TEXT_ORDERS)}, {schemas.ddl(schemas.ACCOUNTS)}"
 
@@ -104,15 +104,17 @@ class RefreshingTotals:
         due = self.waiting().withColumn("retried_orders", F.col("order_count"))
         if entries is not None:
             due = due.unionByName(entries).groupBy("customer_id").agg(*sums)
+        self._ledger.log.remove_superseded()
+        with cached(due):
+            rows = self._matched(due).unionByName(self.totals(), allowMissingColumns=True)
+            self._ledger.replace(rows.groupBy("customer_id", *SOURCE_STATE).agg(*sums), batch)
 
+    def _matched(self, due: DataFrame) -> DataFrame:
+        """Ledger rows: under source and state where there is an account, else under the id."""
         accounts = account_groups(self.load_customers(), *SOURCE_STATE)
-        matches = due.join(accounts, "customer_id", "left")
         weight = F.coalesce("account_rows", F.lit(1))
-        moved = matches.select(
+        return salted_join(due, accounts, ["customer_id"], "left").select(
             F.when(F.col("account_rows").isNull(), F.col("customer_id")).alias("customer_id"),
             *SOURCE_STATE,
             *((F.col(name) * weight).alias(name) for name in self._AMOUNTS),
         )
-        rows = moved.unionByName(self.totals(), allowMissingColumns=True)
-        self._ledger.log.remove_superseded()
-        self._ledger.replace(rows.groupBy("customer_id", *SOURCE_STATE).agg(*sums), batch)

@@ -17,7 +17,8 @@ from tillstream.schemas import POSITION_DDL, SEND_ORDER
 from tillstream.sinks.stores import FolderStore, Store
 from tillstream.sinks.tables import KeyedTable, publish, summing_table
 from tillstream.sinks.versions import Batch
-from tillstream.sources.tables import read_table, stream_table
+from tillstream.sources.tables import read_table
+from tillstream.sources.topics import orders_archive
 from tillstream.streaming.runner import DRAIN, ORDERS_INTERVAL, start_batches
 from tillstream.workspace import cached, output_folder
 
@@ -85,7 +86,7 @@ def orders_stream_sliding_sales(
     output = output_folder(spark, output)
     windows = sliding_sales_table(spark, f"{output}/sliding_sales")
     late = FolderStore(spark, output, "late_orders", LATE_ORDERS_SCHEMA)
-    messages = stream_table(spark, tables, "order_messages")
+    messages = orders_archive(spark, tables).stream()
     with Accounts(read_table(spark, tables, "customer_accounts"), ["source"]) as sources:
         query = start_sliding_sales(messages, sources, windows, late, f"{output}/checkpoint", DRAIN)
         query.awaitTermination()
@@ -131,7 +132,7 @@ def orders_totals_update_log(
     """Rebuild the log of running totals as it would have been written every 15 seconds."""
     output = output_folder(spark, output)
     intervals = interval_sales_table(spark, f"{output}/interval_sales")
-    messages = stream_table(spark, tables, "order_messages")
+    messages = orders_archive(spark, tables).stream()
     with Accounts(read_table(spark, tables, "customer_accounts")) as accounts:
         query = start_interval_sales(messages, accounts, intervals, f"{output}/checkpoint", DRAIN)
         query.awaitTermination()
@@ -189,6 +190,6 @@ def orders_stream_sessions(
     """Each customer's buying sessions, which end after 30 quiet minutes."""
     output = output_folder(spark, output)
     slots = session_slots_table(spark, f"{output}/session_slots")
-    messages = stream_table(spark, tables, "order_messages")
+    messages = orders_archive(spark, tables).stream()
     start_session_slots(messages, slots, f"{output}/checkpoint", DRAIN).awaitTermination()
     return sessions(slots.read())

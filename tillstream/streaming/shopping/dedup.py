@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.messages import payload_bytes
 from tillstream.schemas import POSITION, POSITION_DDL, SEND_ORDER
-from tillstream.sources.tables import stream_table
+from tillstream.sources.topics import shopping_archive
 from tillstream.streaming.runner import DRAIN, SHOPPING_INTERVAL, start_file_log
 from tillstream.workspace import output_folder
 
@@ -44,7 +44,7 @@ def shopping_stream_dedup(spark: SparkSession, tables: str, output: str | None =
     """Remove byte-for-byte repeats from the shopping topic and list the messages passed on."""
     output = output_folder(spark, output)
     log_path = f"{output}/unique_messages"
-    messages = stream_table(spark, tables, "shopping_messages")
+    messages = shopping_archive(spark, tables).stream()
     start_dedup(messages, log_path, f"{output}/checkpoint", DRAIN).awaitTermination()
     passed = spark.read.schema(UNIQUE_MESSAGES_SCHEMA).parquet(log_path)
     return passed.select(

@@ -9,7 +9,7 @@ from tillstream.operators.exports import accepted_rows, parse_lines
 from tillstream.plans.loading.prepare import export_order, export_sorted
 from tillstream.reporting import require_equal_counts
 from tillstream.sinks.stores import Store
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_text_table
 from tillstream.sources.topics import open_topic
 from tillstream.streaming.feeds import UNLIMITED, feed_shopping_files
 from tillstream.streaming.runner import DRAIN
@@ -55,5 +55,5 @@ def daily_control_totals(sales_rows: DataFrame) -> DataFrame:
 
 def shopping_end_to_end(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Carry the raw sales exports into the sales table and return its daily control totals."""
-    lines = read_table(spark, tables, "shopping_csv_lines")
+    lines = read_text_table(spark, tables, "shopping_csv_lines")
     return daily_control_totals(carry_exports(lines, output_folder(spark, output)).read())

@@ -40,8 +40,8 @@ def start_ingest(
 ) -> StreamingQuery:
     """Turn every message into one enriched row and pass the batches to a store's `append`.
 
-    A bad message becomes a row of nulls and never stops the query; a failed write does. The plan
-    has no shuffle and no state. `day_first` is for a feeder that sends exports unprepared.
+    A bad message becomes a row of nulls and never stops the query; a failed write does. Parsing
+    needs no shuffle and no state. `day_first` is for a feeder that sends exports unprepared.
     """
 
     def write(rows: DataFrame, batch: Batch) -> None:

@@ -11,6 +11,7 @@ from tillstream.operators.sales import line_total, sales
 from tillstream.sinks.tables import KeyedTable, summing_table
 from tillstream.sinks.versions import Batch
 from tillstream.sources.tables import read_table, stream_table
+from tillstream.sources.topics import shopping_archive
 from tillstream.streaming.runner import DRAIN, SHOPPING_INTERVAL, start_batches
 from tillstream.workspace import output_folder
 
@@ -64,7 +65,7 @@ def mall_daily_merge(spark: SparkSession, tables: str, output: str | None = None
     output = output_folder(spark, output)
     summary = mall_days_table(spark, f"{output}/mall_days")
     history = read_table(spark, tables, "shopping_history")
-    messages = stream_table(spark, tables, "shopping_messages")
+    messages = shopping_archive(spark, tables).stream()
     start_mall_days(history, messages, summary, f"{output}/checkpoint", DRAIN).awaitTermination()
     action = (
         F.when(F.col("live_count") == 0, "kept")
