@@ -16,17 +16,19 @@ from pyspark.errors import StreamingQueryException
 from tests.support import add_file, assert_same_rows, data_folder, frame, message, run_sql
 from tillstream import schemas, sql_specs
 from tillstream.catalog import QUERIES
+from tillstream.operators.accounts import Accounts
 from tillstream.reporting import ControlError
 from tillstream.sinks.stores import FolderStore
+from tillstream.sinks.tables import KeyedTable
 from tillstream.sinks.versions import Batch
 from tillstream.sources.tables import read_table
 from tillstream.sources.topics import LATEST, open_topic, orders_archive, shopping_archive
 from tillstream.streaming.drills import in_several_batches, run_restart_drill
-from tillstream.streaming.feeds import feed_order_files
+from tillstream.streaming.feeds import ORDERS_FEED
 from tillstream.streaming.orders import application
 from tillstream.streaming.orders.customers import RefreshingTotals
 from tillstream.streaming.quarantine import require_each_message_once
-from tillstream.streaming.runner import DRAIN, STATE_STORE_SETTING
+from tillstream.streaming.runner import DRAIN, PARTITIONS_SETTING, STATE_STORE_SETTING
 from tillstream.streaming.shopping.ingest import sales_folder, start_ingest
 
 ACCOUNTS = [(1, None, None, "Ads", "North"), (2, None, None, "Mail", None)]
@@ -106,6 +108,22 @@ def test_a_correction_takes_even_a_huge_amount_out_of_the_totals(deliver):
     assert_same_rows(deliver(job, message(10, order_id=3)), [("Ads", "North", 2, 2.25)])
 
 
+def test_a_crash_between_totals_and_known_orders_corrects_once(deliver, monkeypatch):
+    job, merge = "orders_stream_corrected_totals", KeyedTable.merge
+
+    def refuse_orders(table, rows, batch):
+        if table.path.endswith("known_orders"):
+            raise OSError("the disk is full")
+        merge(table, rows, batch)
+
+    deliver(job, message(1, order_id=1, customer_id=1, total=5))
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="disk"):
+        broken.setattr(KeyedTable, "merge", refuse_orders)
+        deliver(job, message(2, order_id=1, customer_id=1, total=7))
+    totals = deliver(job, message(3, order_id=1, customer_id=1, total=4))
+    assert_same_rows(totals, [("Ads", "North", 1, 4.0)])
+
+
 def test_only_a_refund_sent_before_the_crossing_withdraws_an_alert(deliver):
     job = "orders_stream_spend_alerts"
     first = deliver(job, message(5, customer_id=1, total=500), message(6, customer_id=2, total=500))
@@ -178,6 +196,23 @@ def test_the_totals_log_gets_only_touched_pairs(spark, deliver, tmp_path, caplog
     assert raw_store.read().count() == 3
 
 
+def test_totals_have_few_state_partitions_while_their_join_stays_wide(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(PARTITIONS_SETTING, "23")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sent = [message(1, customer_id=1, total=2)]
+    tables = data_folder(tmp_path, customer_accounts=ACCOUNTS, order_messages=sent)
+    _, totals_log = application.folder_stores(session, str(tmp_path))
+    with Accounts(read_table(session, tables, "customer_accounts")) as accounts:
+        messages, checkpoint = orders_archive(session, tables).stream(), f"{tmp_path}/checkpoint"
+        query = application.start_totals_log(messages, accounts, totals_log, checkpoint, DRAIN)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 4
+    plan = query._jsq.explainInternal(False)
+    assert set(re.findall(r"hashpartitioning\(customer_id#\w+, (\d+)\)", plan)) == {"23"}
+    assert session.conf.get(PARTITIONS_SETTING) == "23"
+
+
 @pytest.mark.parametrize("failing", [0, 1], ids=["raw_store", "totals_log"])
 def test_the_orders_application_fails_with_any_of_its_outputs(spark, tmp_path, failing):
     def refuse(rows, batch):
@@ -228,9 +263,9 @@ def test_a_paced_feed_keeps_its_rate_and_resumes_inside_a_file(spark, tmp_path):
 
     topic.publish = fail_once
     with pytest.raises(StreamingQueryException, match="the connection broke"):
-        feed_order_files(f"{tmp_path}/inbox", topic, f"{tmp_path}/checkpoint", 2)
+        ORDERS_FEED.send_files(f"{tmp_path}/inbox", topic, f"{tmp_path}/checkpoint", 2)
     assert topic.read().count() == 4
-    feed_order_files(f"{tmp_path}/inbox", topic, f"{tmp_path}/checkpoint", 2)
+    ORDERS_FEED.send_files(f"{tmp_path}/inbox", topic, f"{tmp_path}/checkpoint", 2)
 
     sent = topic.read().orderBy("msg_offset").collect()
     assert [json.loads(row.msg_value)["order_id"] for row in sent] == list("0123456")

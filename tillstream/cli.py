@@ -25,8 +25,7 @@ from tillstream.streaming import feeds, runner
 from tillstream.streaming.orders import application
 from tillstream.streaming.shopping import compaction, end_to_end, ingest
 
-_TOPIC_NAMES = {"shopping": schemas.SHOPPING_TOPIC, "orders": schemas.ORDERS_TOPIC}
-_FEEDERS = {"shopping": feeds.feed_shopping_files, "orders": feeds.feed_order_files}
+_FEEDS = {"shopping": feeds.SHOPPING_FEED, "orders": feeds.ORDERS_FEED}
 
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
@@ -39,7 +38,7 @@ def _prepare(spark: SparkSession, args: Arguments) -> None:
 
 def _feed(spark: SparkSession, args: Arguments) -> None:
     """Replay a folder of CSV files onto a topic and end when they are used up."""
-    send = _FEEDERS[args.feed]
+    send = _FEEDS[args.feed].send_files
     send(args.input, _topic(spark, args), args.checkpoint, args.rate, args.files_per_batch)
 
 
@@ -118,7 +117,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 
 def _topic(spark: SparkSession, args: Arguments) -> Topic:
-    name = args.topic_name or _TOPIC_NAMES[args.feed]
+    name = args.topic_name or _FEEDS[args.feed].topic_name
     return open_topic(spark, name, args.topic, dict(args.topic_option))
 
 
@@ -156,7 +155,7 @@ def _add_topic(parser: Parser, feed: str | None = None) -> None:
     if feed:
         parser.set_defaults(feed=feed)
     else:
-        parser.add_argument("feed", choices=_TOPIC_NAMES)
+        parser.add_argument("feed", choices=_FEEDS)
     parser.add_argument("--topic", required=True, help="kafka://host:port or a folder")
     parser.add_argument("--topic-name", help="if it is not the feed's usual one")
     _add_pairs(parser, "--topic-option", "option of the Kafka connector")
@@ -219,8 +218,8 @@ def build_parser() -> Parser:
     command = add("feed", _feed)
     _add_topic(command)
     _add_rate(command, feeds.DEFAULT_RATE)
-    command.add_argument("--input", required=True, help="folder of CSV files")
-    command.add_argument("--files-per-batch", type=int, default=1)
+    command.add_argument("--input", required=True, help="CSV file or folder")
+    command.add_argument("--files-per-batch", type=int)
 
     command = add("consume", _consume)
     _add_topic(command)

@@ -25,7 +25,7 @@ from tillstream.sinks.versions import Batch
 from tillstream.sources.tables import read_table
 from tillstream.sources.topics import orders_archive
 from tillstream.streaming.runner import DRAIN, ORDERS_INTERVAL, start_batches
-from tillstream.workspace import checkpoint, output_folder
+from tillstream.workspace import checkpointed, output_folder
 
 TRAITS = ("amount", "quantity", "discount", "timing")
 SCORES_SCHEMA = (
@@ -66,6 +66,14 @@ def _unit_price() -> Column:
     return finite(F.try_divide(undiscounted, F.col("quantity")))
 
 
+def _usual_prices(history: DataFrame) -> DataFrame:
+    """Each product's median unit price, counted in steps of 1% so that a bestseller stays small."""
+    step = F.rint(100 * F.log(_unit_price())).alias("step")
+    steps = where_filled(history, "product_id").groupBy("product_id", step).count()
+    median = F.percentile("step", 0.5, F.col("count"))
+    return steps.groupBy("product_id").agg(F.exp(median / 100).alias("usual_price"))
+
+
 @dataclass(frozen=True)
 class NormalOrders:
     """Each product's usual unit price, each bin's score, and the score that raises a flag."""
@@ -77,12 +85,10 @@ class NormalOrders:
     @classmethod
     def learn(cls, history: DataFrame) -> Self:
         """Learn from typed orders."""
-        prices = where_filled(history, "product_id").groupBy("product_id")
-        medians = prices.agg(F.percentile_approx(_unit_price(), 0.5, 100).alias("usual_price"))
-        usual_prices = Lookup(checkpoint(medians), "product_id")
+        usual_prices = Lookup(checkpointed(_usual_prices(history)), "product_id")
 
         # Orders with equal bins score the same, so history is read once and then weighted.
-        cells = checkpoint(_with_bins(history, usual_prices).groupBy(_BINS).count())
+        cells = checkpointed(_with_bins(history, usual_prices).groupBy(_BINS).count())
         by_trait = cells.toDF(*TRAITS, "count").unpivot("count", None, "trait", "bin")
         bins = where_filled(by_trait, "bin")
         counts = {trait: np.ones(2 * _OUTERMOST_BIN + 1) for trait in TRAITS}

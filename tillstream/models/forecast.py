@@ -17,7 +17,7 @@ from tillstream.functions.numbers import sum_or_zero
 from tillstream.models.holdout import last_training_day, report_quality
 from tillstream.operators.sales import mall_days
 from tillstream.sources.tables import read_table
-from tillstream.workspace import checkpoint, output_folder
+from tillstream.workspace import checkpointed, output_folder
 
 HORIZON_DAYS = 28
 RECENT_DAYS = 56
@@ -85,9 +85,9 @@ def forecast_revenue(days: DataFrame, last_known: date) -> DataFrame:
 
 def mall_revenue_forecast(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Forecast the last four weeks of each mall's revenue and set them beside what happened."""
-    days = checkpoint(mall_days(read_table(spark, tables, "shopping_history"), "shopping_mall"))
+    days = checkpointed(mall_days(read_table(spark, tables, "shopping_history"), "shopping_mall"))
     keys = ["shopping_mall", "invoice_date"]
-    compared = checkpoint(
+    compared = checkpointed(
         forecast_revenue(days, last_training_day(days, "invoice_date", HORIZON_DAYS))
         .join(days, keys, "left")
         .withColumn("actual_revenue", F.zeroifnull("revenue"))

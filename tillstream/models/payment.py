@@ -13,7 +13,7 @@ from tillstream.models.holdout import last_training_day, latest_model, report_qu
 from tillstream.operators.sales import MAX_AGE, line_total
 from tillstream.schemas import PAYMENT_METHODS
 from tillstream.sources.tables import read_table
-from tillstream.workspace import checkpoint, output_folder
+from tillstream.workspace import checkpointed, output_folder
 
 HELD_OUT_DAYS = 90
 METHODS = list(PAYMENT_METHODS.values())
@@ -93,10 +93,11 @@ def payment_method_model(spark: SparkSession, tables: str, output: str | None =
     output = output_folder(spark, output)
     lines = read_table(spark, tables, "shopping_history")
     is_labelled = F.col("payment_method").isin(METHODS) & F.col("invoice_date").isNotNull()
-    last_day = last_training_day(lines.where(is_labelled), "invoice_date", HELD_OUT_DAYS)
+    labelled = lines.where(is_labelled)
+    last_day = last_training_day(labelled, "invoice_date", HELD_OUT_DAYS)
     is_held_out = is_labelled & (F.col("invoice_date") > last_day)
 
-    cells = checkpoint(weighted_cells(lines.where(is_labelled), is_held_out.alias("is_held_out")))
+    cells = checkpointed(weighted_cells(labelled, is_held_out.alias("is_held_out")))
     training, held_out = cells.where(~F.col("is_held_out")), cells.where("is_held_out")
     model = fit_payment_model(training)
     save_model(spark, f"{output}/model", model.save)

@@ -18,7 +18,7 @@ from tillstream.operators.joins import Lookup, fits_broadcast, join_groups
 from tillstream.operators.ordering import sorted_blocks, with_row_index
 from tillstream.sinks.tables import publish
 from tillstream.sources.tables import read_table
-from tillstream.workspace import checkpoint, output_folder, staged
+from tillstream.workspace import checkpointed, output_folder, staged
 
 HELD_OUT_DAYS = 90
 RECOMMENDATIONS = 10
@@ -38,7 +38,7 @@ def _rankings(products: DataFrame) -> DataFrame:
     sizes = listed.groupBy("family").agg(F.sum("buyers").alias("purchases"))
     popularity = ("family", F.desc("buyers"), "product_id")
     blocks = sorted_blocks(join_groups(listed, sizes, ["family"]), *popularity)
-    return checkpoint(with_row_index(blocks, "rank", ["family"]))
+    return checkpointed(with_row_index(blocks, "rank", ["family"]))
 
 
 def _candidates(owned: DataFrame, rankings: DataFrame) -> DataFrame:
@@ -60,9 +60,9 @@ def shortlists(orders: DataFrame) -> DataFrame:
     The first ten places are the recommendations. `is_bestseller` marks the ten new products with
     the most buyers, whatever their place.
     """
-    owned = checkpoint(orders.select(_PAIR).distinct())
+    owned = checkpointed(orders.select(_PAIR).distinct())
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    products = checkpoint(buyers.join(family_roots(orders), "product_id"))
+    products = checkpointed(buyers.join(family_roots(orders), "product_id"))
 
     is_overall = F.col("family").isNull()
     base_pull = BASE_PURCHASES / (products.agg(F.sum("buyers")).first()[0] or 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.models.holdout import last_training_day, latest_model, report_quality, save_model
 from tillstream.operators.columns import where_filled
 from tillstream.sources.tables import read_table
-from tillstream.workspace import checkpoint, output_folder
+from tillstream.workspace import checkpointed, output_folder
 
 RETURN_DAYS = 90
 
@@ -54,7 +54,7 @@ def fit_return_model(days: DataFrame, last_known: date) -> LogisticRegressionMod
     # A faint prior for both outcomes, so that a history too short to learn from gives even odds.
     blank = F.lit([0.0] * len(_features(F.lit(0))))
     prior = days.sparkSession.range(2, numPartitions=1).select(blank, "id", F.lit(0.01))
-    weighted = checkpoint(examples.withColumn("weight", F.lit(1.0)).union(prior))
+    weighted = checkpointed(examples.withColumn("weight", F.lit(1.0)).union(prior))
     regression = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4)
     return regression.fit(_with_vector(weighted))
 
@@ -91,10 +91,10 @@ def _quality(scored: DataFrame) -> DataFrame:
 def customer_return_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Predict from earlier orders who orders in the last 90 days, beside whether they did."""
     output = output_folder(spark, output)
-    days = checkpoint(order_days(read_table(spark, tables, "order_history")))
+    days = checkpointed(order_days(read_table(spark, tables, "order_history")))
     last_known = last_training_day(days, "day", RETURN_DAYS)
     model = fit_return_model(days, last_known)
     save_model(spark, f"{output}/model", model.save)
-    scored = checkpoint(predict_return(model, customers_as_of(days, last_known)))
+    scored = checkpointed(predict_return(model, customers_as_of(days, last_known)))
     report_quality("Return model", _quality(scored), output)
     return scored

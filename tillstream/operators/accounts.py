@@ -34,10 +34,13 @@ class Accounts(Lookup):
         self.labels = tuple(labels)
 
     def __enter__(self) -> Self:
-        if not self.is_small:
-            # Cached in this layout, the accounts are neither shuffled nor sorted by `add_up`.
-            self.table = self.table.repartition(*self.keys).sortWithinPartitions(*self.keys)
-        return super().__enter__()
+        if self.is_small:
+            return super().__enter__()
+        # `add_up` joins to this layout without shuffling or sorting the accounts again. Spark
+        # relies on the layout of a cache only once that is filled.
+        self.table = self.table.repartition(*self.keys).sortWithinPartitions(*self.keys)
+        self.table.persist().count()
+        return self
 
     def add_up(self, orders: DataFrame, *keys: str, **amounts: Column) -> DataFrame:
         """`order_count` and the sum of each amount per labels and keys, for a batch or a stream.

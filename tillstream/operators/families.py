@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import seconds
 from tillstream.operators.columns import where_filled
 from tillstream.operators.ordering import sorted_blocks, with_previous
-from tillstream.workspace import checkpoint
+from tillstream.workspace import checkpointed
 
 _SEQUENCE = ("customer_id", "created_at", "product_id")
 
@@ -51,10 +51,10 @@ def follow_links(links: DataFrame) -> DataFrame:
     """
     product, parent, grandparent = F.col("product_id"), F.col("parent"), F.col("grandparent")
     target = F.when(grandparent == product, F.least(product, parent)).otherwise(grandparent)
-    links = checkpoint(links)
+    links = checkpointed(links)
     while True:
         hops = links.select(product.alias("parent"), parent.alias("grandparent"))
-        links = checkpoint(
+        links = checkpointed(
             links.join(hops, "parent").select(
                 product, target.alias("parent"), (target != parent).alias("moved")
             )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import Lookup
-from tillstream.workspace import checkpoint
+from tillstream.workspace import checkpointed
 
 BLOCK = "_block"
 _ROW_ID = "_row_id"
@@ -24,7 +24,7 @@ def freeze_blocks(rows: DataFrame, block: Column | None = None) -> DataFrame:
     The result is checkpointed, because a second evaluation could cut the blocks differently.
     """
     block = F.spark_partition_id() if block is None else block
-    return checkpoint(rows.withColumns({BLOCK: block, _ROW_ID: F.monotonically_increasing_id()}))
+    return checkpointed(rows.withColumns({BLOCK: block, _ROW_ID: F.monotonically_increasing_id()}))
 
 
 def sorted_blocks(rows: DataFrame, *order: str | Column) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.columns import where_filled
 from tillstream.operators.sales import sales
-from tillstream.workspace import checkpoint
+from tillstream.workspace import checkpointed
 
 
 def shopper_activity(lines: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def shopper_activity(lines: DataFrame) -> DataFrame:
     The roll-up is checkpointed, because scores and models read it several times.
     """
     visits = sales(lines, "customer_id", "invoice_date").groupBy("customer_id", "invoice_date")
-    shoppers = checkpoint(
+    shoppers = checkpointed(
         visits.agg(F.sum("total").alias("revenue"))
         .groupBy("customer_id")
         .agg(

@@ -9,7 +9,7 @@ from tillstream.operators.quantiles import exact_quantiles, value_counts
 from tillstream.operators.sales import invoice_month, sales, summarize
 from tillstream.operators.shoppers import category_baskets
 from tillstream.sources.tables import read_table
-from tillstream.workspace import checkpoint
+from tillstream.workspace import checkpointed
 
 # A set of categories is frequent in at least this many baskets and one in this many of all.
 MIN_BASKETS = 5
@@ -66,7 +66,7 @@ def category_affinity(spark: SparkSession, tables: str) -> DataFrame:
 
 def frequent_category_sets(spark: SparkSession, tables: str) -> DataFrame:
     """All sets of categories, of any size, that are often bought on one invoice."""
-    baskets = checkpoint(category_baskets(read_table(spark, tables, "shopping_history")))
+    baskets = checkpointed(category_baskets(read_table(spark, tables, "shopping_history")))
     all_baskets = baskets.count()
     needed = max(MIN_BASKETS, -(-all_baskets // ONE_BASKET_IN))
     # FP-growth rounds its share up to a count; half a basket less keeps that from overshooting.

@@ -9,7 +9,7 @@ from tillstream.operators.profile import QUARTILES
 from tillstream.operators.sales import invoice_month, line_total
 from tillstream.sinks.tables import publish
 from tillstream.sources.tables import read_table
-from tillstream.workspace import checkpoint, output_folder
+from tillstream.workspace import checkpointed, output_folder
 
 # A quartile's rank is off by at most one part in this many.
 QUARTILE_ACCURACY = 5000
@@ -80,7 +80,7 @@ def mall_overlap_approx(spark: SparkSession, tables: str) -> DataFrame:
     of shoppers, and exactly one comparison is made per row of the result.
     """
     lines = read_table(spark, tables, "shopping_history")
-    audiences = checkpoint(
+    audiences = checkpointed(
         where_filled(lines, "customer_id", "shopping_mall")
         .groupBy("shopping_mall")
         .agg(F.theta_sketch_agg(_shopper(), SKETCH_BITS).alias("sketch"))

@@ -10,7 +10,7 @@ from tillstream.operators.columns import where_filled
 from tillstream.operators.joins import Lookup
 from tillstream.operators.orders import priced_orders
 from tillstream.sources.tables import read_table
-from tillstream.workspace import checkpoint
+from tillstream.workspace import checkpointed
 
 EARLY_PERIOD_SECONDS = 90 * 24 * HOUR
 
@@ -62,7 +62,7 @@ def customer_lifetime_value(spark: SparkSession, tables: str) -> DataFrame:
         }
     )
     is_split = (F.col("first_at") < early_end) & (F.col("last_at") >= early_end)
-    buyers = checkpoint(
+    buyers = checkpointed(
         days.groupBy("customer_id").agg(
             F.sum("orders").alias("order_count"),
             F.sum("cents").alias("sales_cents"),

@@ -7,7 +7,7 @@ from tillstream.operators.columns import where_filled
 from tillstream.operators.joins import Lookup
 from tillstream.operators.ordering import sorted_blocks, with_previous
 from tillstream.sources.tables import read_table
-from tillstream.workspace import checkpoint
+from tillstream.workspace import checkpointed
 
 _ITEM = ("customer_id", "product_id")
 # At equal times a purchase sorts before a refund, and the largest purchase last.
@@ -23,7 +23,7 @@ def match_refunds(orders: DataFrame) -> DataFrame:
     """
     moves = where_filled(orders, *_ITEM, "created_at").where(F.col("quantity") != 0)
     moves = moves.withColumn("is_refund", F.col("quantity") < 0).select(*_ORDER)
-    refunded = Lookup(checkpoint(moves.where("is_refund").select(*_ITEM).distinct()), *_ITEM)
+    refunded = Lookup(checkpointed(moves.where("is_refund").select(*_ITEM).distinct()), *_ITEM)
     blocks = sorted_blocks(refunded.join(moves).distinct(), *_ORDER)
     refunds = with_previous(blocks, *_ORDER, among=~F.col("is_refund")).where("is_refund")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.columns import where_filled
 from tillstream.operators.joins import Lookup, fits_broadcast
 from tillstream.sources.tables import read_table
-from tillstream.workspace import checkpoint
+from tillstream.workspace import checkpointed
 
 SHOPPING_LABELS = ("gender", "category", "payment_method", "shopping_mall")
 
@@ -39,7 +39,7 @@ def label_variants(table: DataFrame, labels: Sequence[str]) -> DataFrame:
 def with_usual_spellings(table: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The table with every label in its usual spelling, and in `respelled` the columns changed."""
     variants = label_variants(table, labels)
-    unusual = checkpoint(variants.where(F.col("spelling") != F.col("usual_spelling")))
+    unusual = checkpointed(variants.where(F.col("spelling") != F.col("usual_spelling")))
     is_small = fits_broadcast(unusual)
     usual = {name: f"_usual_{name}" for name in labels}
     rows = table

@@ -8,7 +8,7 @@ from tillstream.operators.joins import Lookup
 from tillstream.operators.quantiles import exact_quantiles, value_counts
 from tillstream.operators.sales import price_band
 from tillstream.sources.tables import read_table
-from tillstream.workspace import checkpoint
+from tillstream.workspace import checkpointed
 
 # Tukey's outer fences: this many interquartile ranges beyond the quartiles.
 FENCE_WIDTH = 3
@@ -30,7 +30,7 @@ def price_outliers(spark: SparkSession, tables: str) -> DataFrame:
         (F.col("q25") - reach).alias("lower_fence"),
         (F.col("q75") + reach).alias("upper_fence"),
     )
-    fenced = Lookup(checkpoint(fences), "category").join(lines)
+    fenced = Lookup(checkpointed(fences), "category").join(lines)
     return fenced.where(~F.col("price").between(F.col("lower_fence"), F.col("upper_fence")))
 
 

@@ -13,7 +13,7 @@ from tillstream.functions.numbers import finite
 from tillstream.reporting import log
 from tillstream.sinks.versions import Batch
 from tillstream.sources.tables import file_stream
-from tillstream.workspace import checkpoint
+from tillstream.workspace import checkpointed
 
 LABEL_COLUMN = "load_label"
 SLICE_COLUMN = "load_slice"
@@ -130,7 +130,7 @@ class JdbcStore(_DatabaseStore):
             stored = self.read(batch)
             if not stored.isEmpty():
                 # A task that runs again must not see the rows that this very write has added.
-                rows = checkpoint(rows.exceptAll(stored))
+                rows = checkpointed(rows.exceptAll(stored))
         self._save(self._as_stored(rows, batch))
 
     def _address(self) -> dict[str, str]:
@@ -149,8 +149,9 @@ class JdbcStore(_DatabaseStore):
 
     def _as_stored(self, rows: DataFrame, batch: Batch) -> DataFrame:
         # MySQL hands a FLOAT back with six digits, so a retry would not know its own rows.
+        # Widening it through its text keeps 27.97 from showing as 27.9699993.
         singles = [field.name for field in self.schema if isinstance(field.dataType, FloatType)]
-        rows = rows.withColumns({name: F.col(name).cast("double") for name in singles})
+        rows = rows.withColumns({n: F.col(n).cast("string").cast("double") for n in singles})
         slice_number = F.pmod(F.hash(F.monotonically_increasing_id()), self.SLICES)
         return rows.withColumns({LABEL_COLUMN: F.lit(batch.label), SLICE_COLUMN: slice_number})
 

@@ -2,10 +2,13 @@
 
 import math
 import time
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillstream import files, schemas
 from tillstream.operators import messages
@@ -78,30 +81,39 @@ def start_feed(
     return start_batches(payloads, send, checkpoint, interval)
 
 
-def feed_shopping_files(
-    folder: str,
-    topic: Topic,
-    checkpoint: str,
-    messages_per_second: float | None = DEFAULT_RATE,
-    files_per_batch: int | None = 1,
-) -> None:
-    """Publish the prepared sales files of a folder that earlier runs have not sent."""
-    lines = stream_csv(topic.spark, folder, schemas.SHOPPING, files_per_batch)
-    payloads = messages.encode_shopping(lines)
-    start_feed(payloads, topic, checkpoint, messages_per_second).awaitTermination()
+@dataclass(frozen=True)
+class Feed:
+    """A kind of CSV file: its columns, how a row becomes a message, and its usual topic."""
 
+    schema: StructType
+    encode: Callable[[DataFrame], DataFrame]
+    topic_name: str
 
-def feed_order_files(
-    folder: str,
-    topic: Topic,
-    checkpoint: str,
-    messages_per_second: float | None = DEFAULT_RATE,
-    files_per_batch: int | None = 1,
-) -> None:
-    """Publish the order files of a folder that earlier runs have not sent."""
-    orders = stream_csv(topic.spark, folder, schemas.TEXT_ORDERS, files_per_batch)
-    payloads = messages.encode_orders(orders)
-    start_feed(payloads, topic, checkpoint, messages_per_second).awaitTermination()
+    def send_files(
+        self,
+        folder: str,
+        topic: Topic,
+        checkpoint: str,
+        messages_per_second: float | None = DEFAULT_RATE,
+        files_per_batch: int | None = None,
+    ) -> None:
+        """Publish the files of a folder that earlier runs have not sent, and then end.
+
+        Unless told otherwise, a paced replay takes one file at a time, which keeps the rows in
+        order, and an unlimited one takes as many as the cluster has room for.
+        """
+        if messages_per_second is not UNLIMITED:
+            files_per_batch = files_per_batch or 1
+        rows = stream_csv(topic.spark, folder, self.schema, files_per_batch)
+        start_feed(self.encode(rows), topic, checkpoint, messages_per_second).awaitTermination()
+
+    def topic_below(self, spark: SparkSession, folder: str) -> Topic:
+        """The feed's topic as a subfolder, for a job that runs without a broker."""
+        return open_topic(spark, self.topic_name, f"{folder}/{self.topic_name}")
+
+
+SHOPPING_FEED = Feed(schemas.SHOPPING, messages.encode_shopping, schemas.SHOPPING_TOPIC)
+ORDERS_FEED = Feed(schemas.TEXT_ORDERS, messages.encode_orders, schemas.ORDERS_TOPIC)
 
 
 def deliver_order_files(orders: DataFrame, folder: str) -> None:
@@ -118,7 +130,7 @@ def _as_published(decoded: DataFrame, fields: list[str]) -> DataFrame:
 def shopping_feed_publish(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Replay the invoice lines onto the shopping topic and return the messages as read back."""
     output = output_folder(spark, output)
-    topic = open_topic(spark, schemas.SHOPPING_TOPIC, f"{output}/{schemas.SHOPPING_TOPIC}")
+    topic = SHOPPING_FEED.topic_below(spark, output)
     lines = stream_table(spark, tables, "shopping_history")
     payloads = messages.encode_shopping(shared_out(lines, table_path(tables, "shopping_history")))
     start_feed(payloads, topic, f"{output}/checkpoint", UNLIMITED).awaitTermination()
@@ -128,8 +140,8 @@ def shopping_feed_publish(spark: SparkSession, tables: str, output: str | None =
 def orders_feed_publish(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Replay the orders file onto the orders topic and return the messages as read back."""
     output = output_folder(spark, output)
-    topic = open_topic(spark, schemas.ORDERS_TOPIC, f"{output}/{schemas.ORDERS_TOPIC}")
+    topic = ORDERS_FEED.topic_below(spark, output)
     inbox = f"{output}/order_files"
     deliver_order_files(read_table(spark, tables, "order_csv_rows"), inbox)
-    feed_order_files(inbox, topic, f"{output}/checkpoint", UNLIMITED, files_per_batch=None)
+    ORDERS_FEED.send_files(inbox, topic, f"{output}/checkpoint", UNLIMITED)
     return _as_published(messages.decode_orders(topic.read()), schemas.TEXT_ORDERS.names)

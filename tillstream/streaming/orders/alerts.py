@@ -15,7 +15,7 @@ from tillstream.sinks.tables import KeyedTable
 from tillstream.sinks.versions import Batch
 from tillstream.sources.topics import orders_archive
 from tillstream.streaming.runner import DRAIN, ORDERS_INTERVAL, start_batches
-from tillstream.workspace import cached, checkpoint, output_folder
+from tillstream.workspace import cached, checkpointed, output_folder
 
 DEFAULT_LIMIT_CENTS = 50_000
 
@@ -86,7 +86,7 @@ class SpendAlerts:
             # Only a day whose purchases alone reach the limit has to be put in order.
             bought = spending.groupBy(_DAY).agg(F.sum(F.greatest("cents", F.lit(0))).alias("cents"))
             costly = bought.where(F.col("cents") >= self.limit_cents).select(_DAY)
-            due = checkpoint(costly.join(days, _DAY, "left_semi"))
+            due = checkpointed(costly.join(days, _DAY, "left_semi"))
             crossings = first_crossings(Lookup(due, *_DAY).join(spending), self.limit_cents)
         # A day without a crossing is stored empty, which clears an alert that a refund undid.
         self._alerts.merge(due.join(crossings, _DAY, "left"), batch)

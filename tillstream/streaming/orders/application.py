@@ -17,9 +17,9 @@ from tillstream.sinks.tables import KeyedTable
 from tillstream.sinks.versions import Batch
 from tillstream.sources.csv_files import read_csv
 from tillstream.sources.tables import read_table
-from tillstream.sources.topics import EARLIEST, Topic, open_topic, orders_archive
+from tillstream.sources.topics import EARLIEST, Topic, orders_archive
 from tillstream.streaming.drills import in_several_batches, run_restart_drill
-from tillstream.streaming.feeds import UNLIMITED, deliver_order_files, feed_order_files
+from tillstream.streaming.feeds import ORDERS_FEED, UNLIMITED, deliver_order_files
 from tillstream.streaming.runner import (
     DRAIN,
     ORDERS_INTERVAL,
@@ -117,10 +117,10 @@ def carry_order_files(
     """
     spark = customers.sparkSession
     checkpoint = f"{output}/checkpoint"
-    topic = open_topic(spark, schemas.ORDERS_TOPIC, f"{output}/{schemas.ORDERS_TOPIC}")
+    topic = ORDERS_FEED.topic_below(spark, output)
     files_per_batch = files_per_batch or spark.sparkContext.defaultParallelism
     file_rows = read_csv(spark, inbox, schemas.TEXT_ORDERS)
-    feed_order_files(inbox, topic, f"{checkpoint}/feed", UNLIMITED, files_per_batch)
+    ORDERS_FEED.send_files(inbox, topic, f"{checkpoint}/feed", UNLIMITED, files_per_batch)
 
     raw_store, totals_log = folder_stores(spark, output)
     run_orders_application(topic, customers, raw_store, totals_log, checkpoint, DRAIN)

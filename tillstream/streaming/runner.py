@@ -5,10 +5,12 @@ continues, and an `interval` such as "5 seconds". With `DRAIN` as the interval,
 through what is there when it starts and then ends.
 """
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.reporting import log, report_schema
@@ -19,11 +21,16 @@ DRAIN = None
 SHOPPING_INTERVAL = "5 seconds"
 ORDERS_INTERVAL = "15 seconds"
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_MIN_STATE_PARTITIONS = 4
+_CORES_PER_STATE_PARTITION = 32
 _POLL_SECONDS = 0.2
 
+_starting = threading.Lock()
+
 BatchHandler = Callable[[DataFrame, Batch], None]
 
 
@@ -33,6 +40,21 @@ def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStr
     return stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
 
 
+@contextmanager
+def _query_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting to the query that starts in this block, which keeps its own copy of it."""
+    with _starting:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
+
 def start_batches(
     stream: DataFrame,
     handle: BatchHandler,
@@ -66,7 +88,11 @@ def start_updates(
     interval: str | None,
     output_mode: str = "update",
 ) -> StreamingQuery:
-    """Pass `handle` the rows of a streaming aggregate that each batch changed, if there are any."""
+    """Pass `handle` the rows of a small streaming aggregate that each batch changed, if any.
+
+    Every state partition writes a file per batch. A few thousand keys therefore get far fewer
+    partitions than the session's shuffles, which are sized for the messages.
+    """
 
     def commit_state_first(rows: DataFrame, batch: Batch) -> None:
         # State is saved as the rows are computed, also when a sink has no use for a retried batch.
@@ -74,7 +100,10 @@ def start_updates(
             if rows.count():
                 handle(rows, batch)
 
-    return start_batches(aggregate, commit_state_first, checkpoint, interval, output_mode)
+    spark = aggregate.sparkSession
+    partitions = spark.sparkContext.defaultParallelism // _CORES_PER_STATE_PARTITION
+    with _query_setting(spark, PARTITIONS_SETTING, str(max(partitions, _MIN_STATE_PARTITIONS))):
+        return start_batches(aggregate, commit_state_first, checkpoint, interval, output_mode)
 
 
 def start_file_log(
@@ -84,15 +113,9 @@ def start_file_log(
 
     Unless the session names a state store, the state is kept in RocksDB and not on the heap.
     """
-    conf, writer = stream.sparkSession.conf, _writer(stream, checkpoint, interval).format("parquet")
-    if conf.get(STATE_STORE_SETTING, None):
-        return writer.start(path)
-    # A query copies the settings as it starts, so the session can be left as it was found.
-    conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        return writer.start(path)
-    finally:
-        conf.unset(STATE_STORE_SETTING)
+    spark = stream.sparkSession
+    with _query_setting(spark, STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, ROCKSDB)):
+        return _writer(stream, checkpoint, interval).format("parquet").start(path)
 
 
 def start_console(

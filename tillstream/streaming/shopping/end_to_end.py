@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream import files, schemas
+from tillstream import files
 from tillstream.functions.numbers import finite
 from tillstream.operators.exports import accepted_rows, parse_lines
 from tillstream.plans.loading.prepare import export_order, export_sorted
 from tillstream.reporting import require_equal_counts
 from tillstream.sinks.stores import Store
 from tillstream.sources.tables import read_text_table
-from tillstream.sources.topics import open_topic
-from tillstream.streaming.feeds import UNLIMITED, feed_shopping_files
+from tillstream.streaming.feeds import SHOPPING_FEED, UNLIMITED
 from tillstream.streaming.runner import DRAIN
 from tillstream.streaming.shopping.ingest import sales_folder, start_ingest
 from tillstream.workspace import output_folder, staged
@@ -31,10 +30,8 @@ def carry_exports(
     ordered = accepted.orderBy(*export_order())
     files.write_once(spark, prepared, lambda folder: export_sorted(ordered, folder))
 
-    topic = open_topic(spark, schemas.SHOPPING_TOPIC, f"{output}/{schemas.SHOPPING_TOPIC}")
-    # A paced replay takes one file at a time, which keeps it in date order.
-    per_batch = None if messages_per_second is UNLIMITED else 1
-    feed_shopping_files(prepared, topic, f"{checkpoint}/feed", messages_per_second, per_batch)
+    topic = SHOPPING_FEED.topic_below(spark, output)
+    SHOPPING_FEED.send_files(prepared, topic, f"{checkpoint}/feed", messages_per_second)
 
     table = sales_folder(spark, output)
     start_ingest(topic, table.append, f"{checkpoint}/ingest", DRAIN).awaitTermination()

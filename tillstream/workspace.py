@@ -19,9 +19,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillstream-")
+        folder = files.make_temporary_folder(spark, f"file://{tempfile.gettempdir()}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -32,7 +32,7 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return requested or files.make_temporary_folder(spark, shared_folder(spark))
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
