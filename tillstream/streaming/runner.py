@@ -42,7 +42,10 @@ def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStr
 
 @contextmanager
 def _query_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting to the query that starts in this block, which keeps its own copy of it."""
+    """Give a setting to the query that starts in this block, which keeps its own copy of it.
+
+    Spark has no setting per query, so other users of the session see it until the block ends.
+    """
     with _starting:
         before = spark.conf.get(key, None)
         spark.conf.set(key, value)
