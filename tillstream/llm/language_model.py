@@ -34,8 +34,8 @@ class Smoothing:
     is estimated by Heaps' law as `strength * (n + 1) ** growth`.
     """
 
-    strength: float = 40.0
-    growth: float = 0.5
+    strength: float = 10.0
+    growth: float = 0.6
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,9 @@
 """A toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
-This is NB-SVM (Wang and Manning, 2012) with a logistic loss, so that scores are probabilities.
-An n-gram that a text has enters as the log of how much more often toxic texts have it than clean
-ones. The penalty on the weights then costs little where naive Bayes is sure, and much elsewhere.
+This is NB-SVM (Wang and Manning, 2012) with a logistic loss, so that scores are probabilities. An
+n-gram's *density* in a text is multiplied by the log of how much more common it is in toxic texts
+than in clean ones. The penalty on the weights then costs little where naive Bayes is sure, and
+much elsewhere. Densities keep a long text from looking toxic for what it holds by chance.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,16 @@ from tillstream.llm import arrays
 from tillstream.llm.characters import CharacterGrams
 from tillstream.llm.documents import map_texts, text_bytes
 
+# A density counts occurrences per 1000 bytes of a text that is taken to be 500 bytes longer.
+_PER_BYTES, _ADDED_BYTES = 1000, 500
+_MAX_DENSITY = 3
+
+# Densities are added up as whole numbers, so the order of the tasks does not matter.
+_DENSITY_UNITS = 2**16
+
+# For fitting, a density is rounded to one of these.
+_DENSITY_STEPS = _MAX_DENSITY * np.linspace(0, 1, 256) ** 2
+
 _SWEEPS = 60
 _FULL_SWEEP_EVERY = 20
 
@@ -35,28 +46,26 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _sorted_distinct(parts: list[np.ndarray]) -> np.ndarray:
-    values = np.sort(np.concatenate([np.empty(0, np.int64), *parts]))
-    return values[np.diff(values, prepend=-1) > 0]
-
+class _DensityMeter:
+    """Measures all features, or the chosen ones. Its table is built where it is used."""
 
-class _Detector:
-    """Finds the chosen features in texts. Its table is built where it is used, not sent there."""
+    def __init__(self, grams: CharacterGrams, chosen: np.ndarray | None = None):
+        self._grams, self._chosen, self._is_wanted = grams, chosen, None
 
-    def __init__(self, grams: CharacterGrams, features: np.ndarray):
-        self._grams, self._features, self._is_chosen = grams, features, None
-
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text and place among the sorted features where the text has that feature."""
-        if self._is_chosen is None:
-            self._is_chosen = np.zeros(self._grams.width + 1, bool)
-            self._is_chosen[self._features] = True
-        pairs = []
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of the text, the feature and its density, wherever that is not zero."""
+        width = self._grams.width
+        if self._is_wanted is None:
+            self._is_wanted = np.zeros(width + 1, bool)
+            self._is_wanted[slice(width) if self._chosen is None else self._chosen] = True
+        pairs = [np.empty(0, np.int64)]
         for features, offsets in self._grams.of(texts):
-            at = np.flatnonzero(self._is_chosen.take(features))
-            pairs.append((offsets.searchsorted(at, "right") - 1) * self._grams.width + features[at])
-        rows, features = np.divmod(_sorted_distinct(pairs), self._grams.width)
-        return rows, self._features.searchsorted(features)
+            at = np.flatnonzero(self._is_wanted.take(features))
+            pairs.append(arrays.owners(at.searchsorted(offsets)) * width + features[at])
+        pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        rows, features = pairs >> self._grams.bits, pairs & width - 1
+        units = _PER_BYTES / (np.diff(arrays.flat(texts)[1]) + _ADDED_BYTES)
+        return rows, features, np.minimum(counts * units[rows], _MAX_DENSITY)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -69,63 +78,59 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
-def _text_counts(examples: DataFrame, grams: CharacterGrams) -> np.ndarray:
-    """For clean and for toxic texts, how many have each feature. Every text has the filler."""
-    stride = grams.width + 1
+def _class_totals(examples: DataFrame, grams: CharacterGrams) -> DataFrame:
+    """Each `feature` with the sum of its densities over `clean` and over `toxic` texts."""
+    meter = _DensityMeter(grams)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, stride), np.int32)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((2, grams.width), np.int64)
         for batch in batches:
             is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
             for label in (0, 1):
                 for texts in arrays.slices(batch["text"].filter(is_toxic == label)):
-                    pairs = [arrays.owners(rows) << 32 | found for found, rows in grams.of(texts)]
-                    np.add.at(counts[label], _sorted_distinct(pairs) & 0xFFFFFFFF, np.int32(1))
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts.flat[cells]})
+                    _, features, densities = meter.measure(texts)
+                    np.add.at(totals[label], features, (densities * _DENSITY_UNITS).astype(int))
+        seen = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch({"feature": seen, "clean": totals[0, seen], "toxic": totals[1, seen]})
 
-    cells = (
+    return (
         examples.select("toxic", text_bytes().alias("text"))
-        .mapInArrow(count, "cell bigint, count int")
-        .groupBy("cell")
-        .agg(F.sum("count").alias("count"))
-        .toArrow()
+        .mapInArrow(add_up, "feature bigint, clean bigint, toxic bigint")
+        .groupBy("feature")
+        .agg(*((F.sum(label) / _DENSITY_UNITS).alias(label) for label in ("clean", "toxic")))
     )
-    counts = np.zeros((2, stride), np.int32)
-    counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    return counts
 
 
-def _telling_features(counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_features(totals: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The features that depend most on the label, by chi-squared, and their log-count ratios."""
-    n_clean, n_toxic = counts[:, -1].astype(float)
-    seen = np.flatnonzero(counts[:, :-1].any(axis=0))
-    clean, toxic = counts[:, seen].astype(float)
-    spread = (clean + toxic) * (n_clean + n_toxic - clean - toxic + 1)
-    best = np.sort(np.argsort(-((toxic * n_clean - clean * n_toxic) ** 2) / spread)[:most])
+    table = totals.toArrow().sort_by("feature")
+    features, clean, toxic = (column.to_numpy() for column in table.columns)
+    surprise = (toxic * clean.sum() - clean * toxic.sum()) ** 2 / (clean + toxic + 1)
+    best = np.sort(np.argsort(-surprise, kind="stable")[:most])
     ratios = np.log((toxic + 1) / (toxic + 1).sum()) - np.log((clean + 1) / (clean + 1).sum())
-    return seen[best], ratios[best]
+    return features[best], ratios[best]
 
 
 def _fit_weights(
-    has: np.ndarray, labels: np.ndarray, ratios: np.ndarray, l1: float, l2: float
+    steps: np.ndarray, labels: np.ndarray, ratios: np.ndarray, l1: float, l2: float
 ) -> tuple[np.ndarray, float]:
-    """Elastic-net logistic regression by coordinate descent; `has` packs 8 features in a row."""
+    """Elastic-net logistic regression by coordinate descent; `steps` has a row per feature."""
     intercept = np.log(labels.mean() / (1 - labels.mean()))
     margins, weights = np.full(len(labels), intercept), np.zeros(len(ratios))
     by_ratio = np.argsort(-np.abs(ratios), kind="stable")
     for sweep in range(_SWEEPS):
         for feature in by_ratio[(weights[by_ratio] != 0) | (sweep % _FULL_SWEEP_EVERY == 0)]:
-            rows = np.flatnonzero(has[feature // 8] & np.uint8(128 >> feature % 8) > 0)
-            ratio, weight, scores = ratios[feature], weights[feature], _sigmoid(margins[rows])
-            slope = ratio * (scores - labels[rows]).sum() + l2 * weight
-            curvature = ratio**2 * (scores * (1 - scores)).sum() + l2
+            rows = np.flatnonzero(steps[feature] > 0)
+            values = _DENSITY_STEPS.take(steps[feature, rows]) * ratios[feature]
+            weight, scores = weights[feature], _sigmoid(margins[rows])
+            slope = (values * (scores - labels[rows])).sum() + l2 * weight
+            curvature = (values**2 * scores * (1 - scores)).sum() + l2
             best = weight - slope / curvature
             best = np.sign(best) * max(abs(best) - l1 / curvature, 0)
             # A Newton step holds only while it moves the margins a little.
-            reach = 1 / max(abs(ratio), 1)
+            reach = 1 / max(abs(ratios[feature]), 1)
             weights[feature] = min(max(best, weight - reach), weight + reach)
-            margins[rows] += ratio * (weights[feature] - weight)
+            margins[rows] += values * (weights[feature] - weight)
         scores = _sigmoid(margins)
         shift = np.clip((labels - scores).sum() / ((scores * (1 - scores)).sum() + 1), -1, 1)
         margins, intercept = margins + shift, intercept + shift
@@ -136,15 +141,15 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     grams: CharacterGrams = CharacterGrams(sizes=(4, 5, 6), bits=22),
-    max_examples: int = 50_000,
-    max_features: int = 2048,
-    l1: float = 1.0,
-    l2: float = 100.0,
+    max_examples: int = 30_000,
+    max_features: int = 1024,
+    l1: float = 0.1,
+    l2: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks as toxic or not.
 
     At most `max_examples` labelled ids are used, chosen by hash. Their n-grams are counted where
-    the texts lie. The weights are then fitted in memory, on one bit for each example and each of
+    the texts lie. The weights are then fitted in memory, on one byte for each example and each of
     the `max_features` most telling n-grams, with the penalties `l1` and `l2`.
 
     A label with a null in it is ignored, and an id with several labels is toxic if one says so.
@@ -152,40 +157,40 @@ def fit_toxicity(
     toxic ones, and else 0.
     """
     examples = _examples(documents, labels, max_examples)
-    counts = _text_counts(examples, grams)
-    n_clean, n_toxic = counts[:, -1]
-    if not n_clean or not n_toxic:
-        return ToxicityModel(grams, np.empty(0, int), np.empty(0), np.inf if n_toxic else -np.inf)
-
-    features, ratios = _telling_features(counts, max_features)
-    detector = _Detector(grams, features)
+    features, ratios = _telling_features(_class_totals(examples, grams), max_features)
+    meter = _DensityMeter(grams, features)
 
-    def presence_bits(texts: pa.Array) -> pa.Array:
-        has = np.zeros((len(texts), len(features)), bool)
-        has[detector.find(texts)] = True
-        return pa.array(map(bytes, np.packbits(has, axis=1)), pa.binary())
+    def density_steps(texts: pa.Array) -> pa.Array:
+        rows, found, densities = meter.measure(texts)
+        steps = np.zeros((len(texts), len(features)), np.uint8)
+        steps[rows, features.searchsorted(found)] = _DENSITY_STEPS.searchsorted(densities)
+        return pa.array(map(bytes, steps), pa.binary())
 
+    # One row per id keeps the bound even where many documents share an id.
     table = (
-        examples.select("doc_id", "toxic", map_texts(presence_bits, "binary").alias("bits"))
+        examples.select("doc_id", "toxic", map_texts(density_steps, "binary").alias("steps"))
         .groupBy("doc_id", "toxic")
-        .agg(F.max("bits").alias("bits"))
+        .agg(F.max("steps").alias("steps"))
         .toArrow()
         .sort_by("doc_id")
     )
-    has = arrays.flat(table["bits"].combine_chunks())[0].reshape(len(table), -1).T.copy()
-    weights, intercept = _fit_weights(has, table["toxic"].to_numpy().astype(float), ratios, l1, l2)
+    is_toxic = table["toxic"].to_numpy()
+    if not is_toxic.any() or is_toxic.all():
+        return ToxicityModel(grams, features[:0], ratios[:0], np.inf if is_toxic.any() else -np.inf)
+    steps = arrays.flat(table["steps"].combine_chunks())[0].reshape(len(table), len(features))
+    weights, intercept = _fit_weights(steps.T.copy(), is_toxic.astype(float), ratios, l1, l2)
     used = weights != 0
     return ToxicityModel(grams, features[used], (weights * ratios)[used], intercept)
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
     """The probability that a text is toxic. A null or empty text has no n-gram that counts."""
-    detector = _Detector(model.grams, model.features)
+    meter = _DensityMeter(model.grams, model.features)
 
     def score(texts: pa.Array) -> pa.Array:
-        rows, places = detector.find(texts)
-        margins = np.bincount(rows, model.weights[places], len(texts)) + model.intercept
-        return pa.array(_sigmoid(margins))
+        rows, features, densities = meter.measure(texts)
+        terms = densities * model.weights[model.features.searchsorted(features)]
+        return pa.array(_sigmoid(np.bincount(rows, terms, len(texts)) + model.intercept))
 
     return map_texts(score, "double", text)
 
