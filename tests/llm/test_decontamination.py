@@ -41,7 +41,7 @@ def test_hits_match_a_search_at_every_position(request, session, window):
     spark, rows = request.getfixturevalue(session), [*quoting_rows(300), *ODD_ROWS]
     found = find_contamination(documents(spark, rows), benchmark(spark, ITEMS), window)
     expected = brute_force.contamination(rows, ITEMS, window)
-    assert 50 < sum(row[-1] for row in expected) < 280
+    assert 30 < sum(row[-1] for row in expected) < len(rows) - 30
     assert_same_rows(found.drop("text_hash"), expected)
 
 

@@ -32,8 +32,8 @@ _ENTRY = "hash bigint, key string, keep_id bigint, group_size bigint, link int"
 
 
 def normalised(text: Column) -> Column:
-    """The text with A to Z lower-cased and nothing else changed; null is empty."""
-    text = F.coalesce(text, F.lit(""))
+    """The text with only A to Z lower-cased. Null is empty, and broken UTF-8 is U+FFFD."""
+    text = F.make_valid_utf8(F.coalesce(text, F.lit("")))
     # `lower` is many times faster, and does the same to a text that is all ASCII.
     is_ascii = F.octet_length(text) == F.length(text)
     return F.when(is_ascii, F.lower(text)).otherwise(
@@ -41,6 +41,10 @@ def normalised(text: Column) -> Column:
     )
 
 
+def _entry_bytes(text: Column | str) -> Column:
+    return (F.zeroifnull(F.octet_length(text)).cast("long") + _ENTRY_BYTES).alias("bytes")
+
+
 def _constant(numbers: Sequence[int | None]) -> Column:
     return F.from_json(F.lit(json.dumps(numbers)), "array<int>")
 
@@ -94,8 +98,8 @@ class HashIndex:
 
     def _keyed(self, documents: DataFrame) -> DataFrame:
         rows = with_computed(documents.select("doc_id", "text"), key=normalised(F.col("text")))
-        key_hash = F.shiftrightunsigned(F.xxhash64("key"), 64 - self._hash_bits)
-        return rows.select("doc_id", text_hash(), "key", key_hash.alias("hash"))
+        key_hash = F.shiftrightunsigned(F.xxhash64("key"), 64 - self._hash_bits).alias("hash")
+        return rows.select("doc_id", text_hash(), "key", key_hash, _entry_bytes("key"))
 
     def _prefix(self, depth: int) -> Column:
         return F.shiftright("hash", self._hash_bits - depth).cast("int")
@@ -132,13 +136,13 @@ class HashIndex:
         """The documents as entries. Texts with enough copies to burden an owner come added up."""
         copied_bytes = (F.col("count") - 1) * F.col("bytes")
         hot = key_set(census.where(copied_bytes > self._bucket_bytes / 16))
-        single = self._keyed(documents).join(hot, "hash", "left_anti")
+        single = self._keyed(documents).join(hot, ["hash", "bytes"], "left_anti")
         arrivals = single.select("hash", "key", "doc_id", F.lit(1))
         if not hot.isEmpty():
             # Lower-casing keeps the length, so most texts are ruled out before it.
-            size = F.octet_length(F.coalesce("text", F.lit(""))) + _ENTRY_BYTES
-            alike = documents.select("doc_id", "text").join(hot, size == hot.bytes, "left_semi")
-            copies = self._keyed(alike).join(hot, "hash", "left_semi").groupBy("hash", "key")
+            sized = documents.select("doc_id", "text", _entry_bytes(F.make_valid_utf8("text")))
+            alike = self._keyed(sized.join(hot, "bytes", "left_semi"))
+            copies = alike.join(hot, ["hash", "bytes"], "left_semi").groupBy("hash", "key")
             arrivals = arrivals.union(copies.agg(F.max("doc_id"), F.count("*")))
         return arrivals
 
@@ -162,14 +166,13 @@ class HashIndex:
 
     def add(self, documents: DataFrame) -> None:
         """Enter more documents. Their texts are shuffled once, with the buckets that they touch."""
-        size = (F.octet_length("key") + _ENTRY_BYTES).alias("bytes")
-        census = checkpointed(self._keyed(documents).groupBy("hash", size).count())
+        census = checkpointed(self._keyed(documents).groupBy("hash", "bytes").count())
         slots = census.select(self._prefix(self.directory.depth)).distinct().collect()
         touched = {self.directory.slots[slot] for (slot,) in slots}
         if not touched:
             return
         known = self.entries(touched).drop("link")
-        sizes = census.drop("count").union(known.select("hash", size)).distinct()
+        sizes = census.drop("count").union(known.select("hash", _entry_bytes("key"))).distinct()
         directory, filled = self._grown(sizes, touched)
         merged = self._merged(known.union(self._arrivals(documents, census)), directory, filled)
         written_in = {bucket: n for bucket, n in self.written_in.items() if bucket not in touched}
