@@ -40,6 +40,7 @@ def test_ids_are_exact_over_the_whole_64_bits(spark):
 
 def test_cents_round_halves_away_from_zero(spark):
     readable = {0.125: 13, -0.125: -13, 0.124: 12, 19.99: 1999, 999999999999.99: 99999999999999}
+    readable |= {1.005: 101, 0.285: 29, 1.255: 126, 2.675: 268, -1.005: -101, 1.0049999: 100}
     assert_reads(spark, numbers.to_cents, readable, [1e12, -1e300, math.nan, math.inf], "double")
 
 

@@ -25,6 +25,8 @@ def test_anything_but_one_json_object_gives_null_fields(spark):
     broken += [b'{"age": 1} x', b'{"age": 1},{"age": 1}', b'{"age": 1, "gender": "\xff"}']
     broken += [b'{"age": 1,}', b'{"age": 01}', b'{"age": 1, "note": tru}', b'{"age": 1}]']
     broken += [b'{"age": 1}], "more": [2', b'{"age": 1}], "closed": true}']
+    broken += [b'{"age": 1, "price": %s}' % bare for bare in (b"+INF", b"-INF", b"Infinity")]
+    broken += [b'{"age": 1, "note": [-Infinity]}', b'{"age": 1},{"end_7c1e4d2b":""}']
     decoded = decode_shopping(payloads(spark, *broken)).select("is_object", "age")
     assert_same_rows(decoded, [(False, None)] * len(broken))
 
@@ -39,6 +41,10 @@ def test_a_mistyped_value_nulls_only_its_own_field(spark):
         '{"age": {"years": 3}, "price": 1.5}',
         '{"Age": 1, "price": null}',
         '{"age": "x", "age": 3, "price": 1, "price": null}',
+        '{"invoice_no": "a", "age": {"a": 1, "a": 2}, "price": 2}',
+        '{"quantity": [{"a": 1, "a": 2}], "age": 4, "price": NaN, "invoice_date": "2024-08-06"}',
+        '{"quantity": {"a": 1, "a": 2}, "age": "5", "price": 2.5}',
+        '{"age": 6, "note": "+INF \\" Infinity"}',
     )
     decoded = decode_shopping(messages).select("age", "price", "invoice_date", "has_bad_type")
     expected = [
@@ -49,6 +55,10 @@ def test_a_mistyped_value_nulls_only_its_own_field(spark):
         (None, 1.5, None, True),
         (None, None, None, False),
         (3, None, None, False),
+        (None, 2.0, None, True),
+        (4, math.nan, date(2024, 8, 6), True),
+        (None, 2.5, None, True),
+        (6, None, None, False),
     ]
     assert_same_rows(decoded, expected)
 

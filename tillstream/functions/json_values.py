@@ -4,6 +4,7 @@ Keys are case-sensitive, the last of a repeated key counts, and a bare NaN is a
 """
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +17,14 @@ _READ_OPTIONS = {
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
-# An arbitrary key that, like a MIME boundary, no payload holds by accident.
-_BOUNDARY = "end_7c1e4d2b"
+# A key that, like a MIME boundary, no payload holds by accident or can guess.
+_BOUNDARY = f"end_{uuid4().hex[:12]}"
+
+
+def _has_bare_infinity(text: Column) -> Column:
+    """The parser's option for NaN also admits `Infinity` and `INF`, which no feeder sends."""
+    may_have = text.contains("Infinity") | text.contains("INF")
+    return may_have & F.regexp_replace(text, _STRING_TOKEN, "").contains("I")
 
 
 def parse_document(text: Column, field_types: Mapping[str, str] | None = None) -> Column:
@@ -32,13 +39,14 @@ def parse_document(text: Column, field_types: Mapping[str, str] | None = None) -
         body_type = f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>"
     opening, closing = f'{{"{_BOUNDARY}":[', f',{{"{_BOUNDARY}":""}}]}}'
     schema = f"{_BOUNDARY} array<{body_type}>, corrupt string"
-    return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), schema, _READ_OPTIONS)
+    wrapped = F.when(~_has_bare_infinity(text), F.concat(F.lit(opening), text, F.lit(closing)))
+    return F.from_json(wrapped, schema, _READ_OPTIONS)
 
 
 def sole_object(document: Column) -> Column:
     """The body of a parsed document if the text was exactly one JSON object, else null."""
     bodies = document[_BOUNDARY]
-    is_closed = F.get(bodies, 1)[_BOUNDARY].isNotNull()
+    is_closed = (F.array_size(bodies) == 2) & F.get(bodies, 1)[_BOUNDARY].isNotNull()
     return F.when(is_closed & document["corrupt"].isNull(), F.get(bodies, 0))
 
 
@@ -68,6 +76,11 @@ def mark_strings(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
 
 
+def marked_key(name: str) -> str:
+    """A key as `mark_strings` leaves it."""
+    return f"{_STRING_MARK}{name}"
+
+
 def unmark(marked: Column) -> Column:
     """A key or string without the mark of `mark_strings`."""
     return F.substr(marked, F.lit(len(_STRING_MARK) + 1))
@@ -85,3 +98,13 @@ def value_kind(marked: Column) -> Column:
         .when(marked.contains(".") | marked.contains("Infinity"), "decimal")
         .otherwise("integer")
     )
+
+
+def marked_variant(marked: Column) -> Column:
+    """A value that was read as text after `mark_strings` as a variant; containers are emptied."""
+    return (
+        F.when(marked.startswith(_STRING_MARK), unmark(marked).cast("variant"))
+        .when(marked.startswith("{") | marked.startswith("["), F.parse_json(F.lit("[]")))
+        .when(marked.startswith('"'), F.btrim(marked, F.lit('"')).cast("double").cast("variant"))
+        .otherwise(F.try_parse_json(marked))
+    )

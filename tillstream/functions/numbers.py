@@ -54,11 +54,9 @@ def parse_whole(text: Column) -> Column:
 def to_cents(amount: Column, limit: float = AMOUNT_LIMIT) -> Column:
     """An amount in whole cents, halves away from zero; null unless finite and below the limit.
 
-    Truncating twice stays in machine arithmetic, where `round` builds a decimal for every row.
+    It is rounded as the decimal that it was written as: 1.005 is a half, though its double is less.
     """
-    scaled = amount * 100
-    whole = scaled.cast("bigint")
-    return F.when(F.abs(amount) < limit, whole + ((scaled - whole) * 2).cast("bigint"))
+    return F.when(F.abs(amount) < limit, (amount.try_cast("decimal(18, 2)") * 100).cast("bigint"))
 
 
 def sum_or_zero(value: Column | str) -> Column:

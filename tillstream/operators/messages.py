@@ -27,22 +27,22 @@ _SHOPPING_READERS = {
 }
 
 
-def encode_shopping(lines: DataFrame) -> DataFrame:
+def encode_shopping(lines: DataFrame, *keep: Column) -> DataFrame:
     """One `msg_value` per invoice line, with all ten keys and null for a non-finite price."""
-    return _encode(lines.withColumn("price", finite(F.col("price"))).select(schemas.SHOPPING.names))
+    fields = {name: F.col(name) for name in schemas.SHOPPING.names}
+    return _encode(lines, fields | {"price": finite(F.col("price"))}, keep)
 
 
-def encode_orders(orders: DataFrame) -> DataFrame:
+def encode_orders(orders: DataFrame, *keep: Column) -> DataFrame:
     """One `msg_value` per text order, with all nine keys and null for an empty or NaN field."""
-    fields = [
-        F.when(~F.col(name).isin("", "NaN"), F.col(name)).alias(name)
-        for name in schemas.TEXT_ORDERS.names
-    ]
-    return _encode(orders.select(fields))
+    names = schemas.TEXT_ORDERS.names
+    fields = {name: F.when(~F.col(name).isin("", "NaN"), F.col(name)) for name in names}
+    return _encode(orders, fields, keep)
 
 
-def _encode(rows: DataFrame) -> DataFrame:
-    return rows.select(F.to_json(F.struct("*"), _WRITE_OPTIONS).cast("binary").alias("msg_value"))
+def _encode(rows: DataFrame, fields: Mapping[str, Column], keep: Collection[Column]) -> DataFrame:
+    body = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return rows.select(F.to_json(body, _WRITE_OPTIONS).cast("binary").alias("msg_value"), *keep)
 
 
 def payload_text() -> Column:
@@ -61,6 +61,32 @@ def _with_body(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return parsed.withColumns({"body": body, "is_object": body.isNotNull()})
 
 
+def _read_again_as_text(parsed: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give the messages that could not be parsed with variants a second reading without them.
+
+    A value that makes no variant, such as an object with a repeated key, voids its whole record.
+    """
+    text = F.when(~F.col("is_object"), payload_text())
+    keys = {name: json_values.marked_key(name) for name, kind in types.items() if kind == "variant"}
+    readings = {
+        "plain": json_values.parse_document(text, dict.fromkeys(types, "string")),
+        "marked": json_values.parse_document(
+            json_values.mark_strings(text), dict.fromkeys(keys.values(), "string")
+        ),
+    }
+    objects = {name: json_values.sole_object(F.col(name)) for name in readings}
+    again = F.col("plain")
+    for name, key in keys.items():
+        again = again.withField(name, json_values.marked_variant(F.col("marked")[key]))
+    is_object = F.col("is_object") | F.col("plain").isNotNull()
+    return (
+        with_computed(parsed, **readings)
+        .withColumns(objects)
+        .withColumns({"body": F.coalesce("body", again), "is_object": is_object})
+        .drop(*readings)
+    )
+
+
 def decode_shopping(
     messages: DataFrame, *fields: str, strings_only: Collection[str] = (), day_first: bool = False
 ) -> DataFrame:
@@ -83,8 +109,10 @@ def decode_shopping(
         is_given = json_values.is_given(sent) if types[name] == "variant" else sent.isNotNull()
         values[name] = convert(sent)
         has_bad_type |= is_given & F.col(name).isNull()
-    decoded = with_computed(_with_body(messages, types), **values)
-    return decoded.withColumn("has_bad_type", has_bad_type).drop("body")
+    parsed = _with_body(messages, types)
+    if "variant" in types.values():
+        parsed = _read_again_as_text(parsed, types)
+    return with_computed(parsed, **values).withColumn("has_bad_type", has_bad_type).drop("body")
 
 
 def decode_orders(messages: DataFrame, *fields: str) -> DataFrame:

@@ -1,4 +1,4 @@
 -- Past orders with a usable total, in whole cents.
-SELECT *, round(total * 100)::BIGINT AS cents
+SELECT *, (total::VARCHAR::DECIMAL(30, 2) * 100)::BIGINT AS cents
 FROM order_history
 WHERE isfinite(total) AND abs(total) < 1e12

@@ -4,7 +4,7 @@ SELECT order_id, created_at,
        total_cents - expected_cents AS difference_cents
 FROM (
     SELECT order_id, created_at,
-           [CASE WHEN abs(amount) < 1e15 THEN round(amount * 100)::BIGINT END
+           [CASE WHEN abs(amount) < 1e15 THEN (amount::VARCHAR::DECIMAL(30, 2) * 100)::BIGINT END
             FOR amount IN [subtotal, discount, tax, total]] AS cents
     FROM order_history
 )

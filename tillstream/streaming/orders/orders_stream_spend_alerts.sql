@@ -2,7 +2,8 @@
 SELECT *
 FROM (
     SELECT customer_id, msg_ts::DATE AS sent_date, msg_ts, partition_id, msg_offset,
-           (sum(round(total * 100)::BIGINT) OVER in_order)::BIGINT AS spent_cents,
+           (sum((total::VARCHAR::DECIMAL(30, 2) * 100)::BIGINT) OVER in_order)::BIGINT
+               AS spent_cents,
            row_number() OVER in_order AS order_count
     FROM order_events
     WHERE customer_id IS NOT NULL AND abs(total) < 1e12
