@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark import SparkContext
 
-from tests.support import physical_plan
+from tests.support import assert_same_rows, frame, physical_plan
 from tillstream import files
 from tillstream.catalog import QUERIES
 from tillstream.operators.columns import where_filled
+from tillstream.operators.joins import Lookup
 from tillstream.operators.messages import decode_shopping, decode_typed_orders
 from tillstream.operators.sales import enrich
 from tillstream.sources.tables import read_table, shared_out
@@ -39,6 +40,31 @@ def test_orders_are_added_up_before_they_meet_large_accounts(spark, large_spark,
     assert re.search(r"HashAggregate\(keys=\[customer_id#\w+\], functions=\[partial_sum", plan)
 
 
+def test_a_batch_is_computed_once_and_does_not_shuffle_the_cached_accounts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "200")
+    computed = session.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    # Customer 1 places a third of the orders, and id 2 has a third of the accounts.
+    accounts = [*((n, n) for n in range(200)), *((2, -n) for n in range(100)), (None, 0)]
+    orders = [*((n,) for n in range(2, 402)), *[(1,)] * 200, (None,)]
+    batch = frame(session, orders, "id bigint").mapInArrow(counting, "id bigint")
+    with Lookup(frame(session, accounts, "id bigint, serial int"), "id") as lookup:
+        assert lookup.table.where("id = 2").select("_salt").distinct().count() > 1
+        with lookup.joined(batch, "left") as joined:
+            rows, plan = joined.collect(), physical_plan(joined)
+    serials = {key: [serial for own, serial in accounts if own == key] for (key,) in orders}
+    assert_same_rows(rows, [(key, serial) for (key,) in orders for serial in serials[key] or [None]])
+    assert computed.value == len(orders)
+    (cached_id,) = set(re.findall(r"hashpartitioning\((id#\w+), .*REPARTITION_BY_COL", plan))
+    assert not re.search(rf"hashpartitioning\([^)]*{cached_id}.*ENSURE_REQUIREMENTS", plan)
+
+
 @pytest.mark.parametrize("name", ["top_shoppers_per_mall", "top_products_by_state"])
 def test_rankings_are_cut_before_their_shuffle(spark, sample_tables, name):
     plan = physical_plan(QUERIES[name](spark, sample_tables))

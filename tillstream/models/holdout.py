@@ -19,7 +19,7 @@ def last_training_day(rows: DataFrame, column: str, held_out_days: int) -> date:
 
 def save_model(spark: SparkSession, folder: str, save: Callable[[str], object]) -> None:
     """Save a model as the newest version in a folder. Earlier ones stay, to go back to."""
-    VersionLog(spark, folder).add(Batch(), save, is_complete=True)
+    VersionLog(spark, folder).add(Batch(), save, since=0)
 
 
 def latest_model(spark: SparkSession, folder: str) -> str:

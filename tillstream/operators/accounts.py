@@ -1,7 +1,6 @@
 """Adding up orders by what the customer accounts say about their buyers."""
 
 from collections.abc import Sequence
-from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,14 +32,9 @@ class Accounts(Lookup):
         super().__init__(account_groups(accounts, *labels), "customer_id", is_small=is_small)
         self.labels = tuple(labels)
 
-    def __enter__(self) -> Self:
-        if self.is_small:
-            return super().__enter__()
-        # `add_up` joins to this layout without shuffling or sorting the accounts again. Spark
-        # relies on the layout of a cache only once that is filled.
-        self.table = self.table.repartition(*self.keys).sortWithinPartitions(*self.keys)
-        self.table.persist().count()
-        return self
+    def _repeated_keys(self) -> list[int]:
+        """None: an id has one row per labels, so `add_up` can join to the plain layout."""
+        return []
 
     def add_up(self, orders: DataFrame, *keys: str, **amounts: Column) -> DataFrame:
         """`order_count` and the sum of each amount per labels and keys, for a batch or a stream.

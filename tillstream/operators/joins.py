@@ -1,13 +1,16 @@
 """Joins that hold up when one key owns a large share of the rows."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from tillstream.workspace import cached
+
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 # A key with at least one row in this many is spread out. At most this many keys can be that hot.
@@ -43,44 +46,79 @@ def join_groups(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _ways(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, list[int]]:
+    """The number of rows and the hashes of their hot keys, from one pass in bounded memory."""
+    hashes = rows.select(F.xxhash64(*keys).alias("_key"))
+    size, leaders = hashes.agg(F.count("*"), F.expr(f"approx_top_k(_key, {_HOT_ONE_IN})")).first()
+    least = max(_ways(rows), size / _HOT_ONE_IN)
+    return size, [key for key, count in leaders if count >= least]
+
+
+def _spread(rows: DataFrame, is_hot: Column, ways: int) -> DataFrame:
+    """Give each hot row one `_salt`: the number of its input partition.
+
+    Unlike a hash that splits identical rows, and unlike a random number it is the same when a
+    lost task runs again.
+    """
+    return rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
+
+
+def _copied(rows: DataFrame, is_hot: Column, ways: int) -> DataFrame:
+    """Give each hot row every `_salt`."""
+    last = F.when(is_hot, ways - 1).otherwise(0)
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+
+
 def salted_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Shuffle join that spreads the facts of each hot key over all tasks; inner or left.
 
-    One pass in bounded memory finds the hot keys, and only their rows of `table` are copied.
-    The salt is the fact's input partition. Unlike a hash it splits identical rows, and unlike
-    a random number it is the same when a lost task runs again.
+    Only the hot keys' rows of `table` are copied. The facts are read more than once, so cache
+    them if they are costly.
     """
-    key_hash = F.xxhash64(*keys)
-    hashes = facts.select(key_hash.alias("_key"))
-    size, leaders = hashes.agg(F.count("*"), F.expr(f"approx_top_k(_key, {_HOT_ONE_IN})")).first()
+    key_hash, ways = F.xxhash64(*keys), _ways(facts)
+    size, hot = _hot_keys(facts, keys)
     if size * _HASH_ROW_BYTES <= _broadcast_limit(facts.sparkSession):
-        # A stream's small batch must not set off a shuffle of the whole table.
-        table = table.join(F.broadcast(hashes), key_hash == F.col("_key"), "left_semi")
-
-    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = key_hash.isin([key for key, rows in leaders if rows >= max(ways, size / _HOT_ONE_IN)])
-    salt = F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
-    salted, copied = facts.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
-    return join_groups(salted, copied, [*keys, "_salt"], how).drop("_salt")
+        # A few facts must not set off a shuffle of the whole table.
+        hashes = F.broadcast(facts.select(key_hash.alias("_key")))
+        table = table.join(hashes, key_hash == F.col("_key"), "left_semi")
+    sides = _spread(facts, key_hash.isin(hot), ways), _copied(table, key_hash.isin(hot), ways)
+    return join_groups(*sides, [*keys, "_salt"], how).drop("_salt")
 
 
 class Lookup:
     """A table that facts are joined to: broadcast if it measures small, else shuffled.
 
-    Keys must have the same types on both sides, and null matches null. Used as a context
-    manager, the table stays cached, so that a stream does not rebuild it for every batch.
+    Keys must have the same types on both sides, and null matches null. Used as a context manager,
+    the table stays cached for the batches of a stream. A large one is then partitioned and sorted
+    once, with the rows of its much repeated keys spread out, and no batch shuffles it again.
     """
 
     def __init__(self, table: DataFrame, *keys: str, is_small: bool | None = None):
         self.keys = keys
         self.is_small = fits_broadcast(table) if is_small is None else is_small
         self.table = table
+        self._layout: list[str] = []
+        self._repeated: list[int] = []
 
     def __enter__(self) -> Self:
-        self.table.persist()
+        if self.is_small:
+            self.table.persist()
+            return self
+        self._layout, self._repeated = list(self.keys), self._repeated_keys()
+        if self._repeated:
+            self._layout.append("_salt")
+            salt = F.pmod(F.hash(*self.table.columns, F.spark_partition_id()), _ways(self.table))
+            salt = F.when(self._has_key_in(self._repeated), salt).otherwise(0)
+            self.table = self.table.withColumn("_salt", salt)
+        self.table = self.table.repartition(*self._layout).sortWithinPartitions(*self._layout)
+        # Spark relies on the layout of a cache only once that is filled.
+        self.table.persist().count()
         return self
 
     def __exit__(self, *_exception) -> None:
@@ -90,4 +128,33 @@ class Lookup:
         """Add the table's other columns to the facts, with an inner or a left join."""
         if self.is_small:
             return join_groups(facts, F.broadcast(self.table), self.keys, how)
-        return salted_join(facts, self.table, self.keys, how)
+        if not self._layout:
+            return salted_join(facts, self.table, self.keys, how)
+
+        # Facts with hot or null keys meet a small extract of the table, and the rest its layout.
+        is_apart = self._has_key_in(set(_hot_keys(facts, self.keys)[1]) - set(self._repeated))
+        for key in self.keys:
+            is_apart |= F.col(key).isNull()
+        extract = Lookup(self.table.where(is_apart).drop("_salt"), *self.keys)
+        apart = extract.join(facts.where(is_apart), how)
+        return apart.unionByName(self._join_layout(facts.where(~is_apart), how))
+
+    @contextmanager
+    def joined(self, batch: DataFrame, how: str = "inner") -> Iterator[DataFrame]:
+        """`join` for the length of a block, in which the batch is computed only once."""
+        with nullcontext() if self.is_small else cached(batch):
+            yield self.join(batch, how)
+
+    def _repeated_keys(self) -> list[int]:
+        return _hot_keys(self.table, self.keys)[1]
+
+    def _has_key_in(self, hashes) -> Column:
+        return F.xxhash64(*self.keys).isin(list(hashes))
+
+    def _join_layout(self, facts: DataFrame, how: str) -> DataFrame:
+        if not self._repeated:
+            return facts.join(self.table, self._layout, how)
+        is_repeated = self._has_key_in(self._repeated)
+        copies = _copied(facts, is_repeated, _ways(self.table))
+        joined = copies.join(self.table.withColumn("_found", F.lit(True)), self._layout, how)
+        return joined.where(F.col("_found") | ~is_repeated).drop("_salt", "_found")

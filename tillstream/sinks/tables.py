@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillstream import files
 from tillstream.operators.joins import join_groups
+from tillstream.operators.ranges import Ranges
 from tillstream.sinks.versions import Batch, Version, VersionLog
 
 
@@ -47,13 +48,13 @@ class ReplaceableTable(_VersionedTable):
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make the rows the whole content of the table."""
-        self._write(rows, batch or Batch(), is_complete=True)
+        self._write(rows, batch or Batch(), since=0)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in the rows and keep all others."""
         if not self.divided_by:
             raise ValueError(f"{self.path} is not divided into partitions")
-        self._write(rows, Batch(), is_complete=False)
+        self._write(rows, Batch(), since=None)
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the dividing column skips the other partitions."""
@@ -63,7 +64,7 @@ class ReplaceableTable(_VersionedTable):
             folders = [f"{at}/{name}" for name, at in newest.items()]
         return self._scan(folders).select(self.schema.names)
 
-    def _write(self, rows: DataFrame, batch: Batch, is_complete: bool) -> None:
+    def _write(self, rows: DataFrame, batch: Batch, since: int | None) -> None:
         if self.log.holds(batch):
             return
         writer = rows.write
@@ -73,7 +74,7 @@ class ReplaceableTable(_VersionedTable):
             salted = rows.withColumn("_salt", F.spark_partition_id() % self.WRITERS_PER_PARTITION)
             balanced = salted.hint("rebalance", self.divided_by, "_salt").drop("_salt")
             writer = balanced.write.partitionBy(self.divided_by)
-        self.log.add(batch, writer.parquet, is_complete)
+        self.log.add(batch, writer.parquet, since)
 
 
 def publish(rows: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
@@ -87,14 +88,16 @@ class KeyedTable(_VersionedTable):
     """A table with one row per key, null keys included, that a stream merges its batches into.
 
     `combine` reduces rows with equal keys to one and must not care how they are grouped. Without
-    it the row of the latest batch wins. A small table is rewritten by every merge. A large one
-    stores a batch as changes, which reads fold in, and is rewritten once they have piled up, so
-    that the cost of a merge follows the size of the batch and not that of the table.
+    it the row of the latest batch wins.
+
+    The cost of a merge follows the batch and not the table. A batch is folded into the newest
+    versions while these are small or of similar size, so a row is rewritten only a few times. Large
+    versions are left alone, and reads fold them in until `compact` is called. Files are sorted by
+    key, so that a read for some values of the first key opens only the files that can hold them.
     """
 
-    ALWAYS_REWRITE_BYTES = 16 * 2**20
-    MAX_CHANGED_SHARE = 0.25
-    MAX_CHANGE_FOLDERS = 500
+    SMALL_BYTES = 4 * 2**20
+    MAX_FOLD_BYTES_PER_CORE = 64 * 2**20
 
     def __init__(
         self,
@@ -107,33 +110,71 @@ class KeyedTable(_VersionedTable):
         super().__init__(spark, path, schema)
         self.keys = tuple(keys)
         self._combine = combine or self._latest_wins
+        self._file_spans: dict[str, list] = {}
 
     def merge(self, rows: DataFrame, batch: Batch) -> None:
         """Insert new keys and update known ones. Merging a batch again changes nothing."""
         if self.log.holds(batch):
             return
-        # What the last merge replaced goes only now, after its readers had a batch to finish.
-        self.log.remove_superseded()
-        live = self.log.live()
-        rewrite = self._is_worth_rewriting(live)
+        folded, size = self._worth_folding()
         incoming = rows.select(*self.schema.names, F.lit("newest").alias("version"))
-        stored = self._scan([version.path for version in live if rewrite])
-        merged = self._combine(stored.unionByName(incoming)).select(self.schema.names)
-        self.log.add(batch, merged.write.parquet, is_complete=rewrite)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose keys occur in `only`."""
+        stored = self._scan([version.path for version in folded])
+        merged = self._combine(stored.unionByName(incoming))
+        if size > self.SMALL_BYTES:
+            merged = merged.repartitionByRange(*self.keys)
+        self._write(merged, batch, since=folded[0].since if folded else None)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows, combined by key, the whole content of the table."""
+        combined = self._combine(rows.withColumn("version", F.lit("newest")))
+        self._write(combined.repartitionByRange(*self.keys), Batch(), since=0)
+
+    def compact(self) -> None:
+        """Fold all versions into one, to speed up reads. Not for use while a stream merges."""
+        self.replace(self.read())
+
+    def read(self, only: DataFrame | None = None, within: Ranges | None = None) -> DataFrame:
+        """The current rows: all, or those with the keys of `only`, or a first key `within` ranges."""
         live = self.log.live()
-        rows = self._scan([version.path for version in live])
+        if within is None:
+            rows = self._scan([version.path for version in live])
+        else:
+            rows = self._scan(self._files_within(live, within)).where(within.hold(self.keys[0]))
         if only is not None:
             rows = join_groups(rows, only.select(*self.keys), self.keys, "left_semi")
         return (self._combine(rows) if len(live) > 1 else rows).select(self.schema.names)
 
-    def _is_worth_rewriting(self, live: list[Version]) -> bool:
-        if not live or len(live) > self.MAX_CHANGE_FOLDERS:
-            return True
-        base, *changes = (files.size_in_bytes(self.spark, version.path) for version in live)
-        return base <= self.ALWAYS_REWRITE_BYTES or sum(changes) >= base * self.MAX_CHANGED_SHARE
+    def _write(self, rows: DataFrame, batch: Batch, since: int | None) -> None:
+        # What the last write replaced goes only now, after its readers had a batch to finish.
+        self.log.remove_superseded()
+        in_order = rows.select(self.schema.names).sortWithinPartitions(*self.keys)
+        self.log.add(batch, in_order.write.parquet, since)
+
+    def _worth_folding(self) -> tuple[list[Version], int]:
+        """The newest versions, as long as each is small or at most twice those after it."""
+        limit = self.MAX_FOLD_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        folded, total = [], 0
+        for version in reversed(self.log.live()):
+            size = files.size_in_bytes(self.spark, version.path)
+            if total + size > limit or (folded and size > max(self.SMALL_BYTES, 2 * total)):
+                break
+            folded, total = [version, *folded], total + size
+        return (folded, total) if len(folded) > 1 or total <= self.SMALL_BYTES else ([], 0)
+
+    def _files_within(self, live: list[Version], ranges: Ranges) -> list[str]:
+        """Versions never change, so the span of the first key in each file is measured only once."""
+        known, self._file_spans, paths = self._file_spans, {}, []
+        for path in (version.path for version in live):
+            if path not in known and files.size_in_bytes(self.spark, path) <= self.SMALL_BYTES:
+                paths.append(path)
+                continue
+            if path not in known:
+                key = F.col(self.keys[0])
+                by_file = self._scan([path]).where(key.isNotNull()).groupBy("_metadata.file_name")
+                known[path] = by_file.agg(F.min(key), F.max(key)).collect()
+            self._file_spans[path] = known[path]
+            paths += [f"{path}/{name}" for name, *span in known[path] if ranges.overlap(*span)]
+        return paths
 
     def _latest_wins(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]

@@ -4,13 +4,14 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from tillstream import files
 
-_VERSION_NAME = re.compile(r"version=(\d+)-(complete|changes)-(.+)")
+_VERSION_NAME = re.compile(r"version=(\d+)-(complete|changes|since\d+)-(.+)")
 
 
 @dataclass(frozen=True)
@@ -28,13 +29,20 @@ class Batch:
 
 @dataclass(frozen=True)
 class Version:
-    """One written subfolder: the complete table, or changes to the versions before it."""
+    """One written subfolder. It takes the place of the earlier ones from number `since` on."""
 
     number: int
-    is_complete: bool
+    since: int
     label: str
     path: str
 
+    @classmethod
+    def named(cls, match: re.Match, folder: str) -> Self:
+        """The version that a subfolder's name describes."""
+        number, kind, label = match.groups()
+        since = {"complete": 0, "changes": number}.get(kind, kind.removeprefix("since"))
+        return cls(int(number), int(since), label, f"{folder}/{match[0]}")
+
 
 class VersionLog:
     """The numbered subfolders of a folder with one writer. Each appears whole or not at all."""
@@ -47,17 +55,16 @@ class VersionLog:
     def versions(self) -> list[Version]:
         """All versions, oldest first."""
         matches = map(_VERSION_NAME.fullmatch, files.names_in(self.spark, self.path))
-        return [
-            Version(int(match[1]), match[2] == "complete", match[3], f"{self.path}/{match[0]}")
-            for match in matches
-            if match
-        ]
+        return [Version.named(match, self.path) for match in matches if match]
 
     def live(self) -> list[Version]:
-        """The newest complete version and the changes after it."""
-        versions = self.versions()
-        complete = [index for index, version in enumerate(versions) if version.is_complete]
-        return versions[max(complete, default=0) :]
+        """The versions whose place no later one has taken, oldest first."""
+        live = []
+        for version in self.versions():
+            while live and live[-1].number >= version.since:
+                live.pop()
+            live.append(version)
+        return live
 
     @cached_property
     def next_number(self) -> int:
@@ -68,9 +75,9 @@ class VersionLog:
         """Whether the batch was written before."""
         return batch.may_be_retry and any(known.label == batch.label for known in self.versions())
 
-    def add(self, batch: Batch, write: Callable[[str], object], is_complete: bool) -> None:
-        """Let `write` fill the next version."""
-        kind = "complete" if is_complete else "changes"
+    def add(self, batch: Batch, write: Callable[[str], object], since: int | None = None) -> None:
+        """Let `write` fill the next version, which replaces those from number `since` on."""
+        kind = {None: "changes", 0: "complete"}.get(since, f"since{since}")
         folder = f"{self.path}/version={self.next_number:010d}-{kind}-{batch.label}"
         self._written.append(files.write_once(self.spark, folder, write))
         self.next_number += 1

@@ -105,7 +105,7 @@ class FolderTopic(Topic):
             "msg_key": F.lit(None).cast("binary"),
         }
         messages = payloads.withColumns(envelope).select(schemas.MESSAGES.names)
-        self._segments.add(batch, messages.write.parquet, is_complete=False)
+        self._segments.add(batch, messages.write.parquet)
 
     @staticmethod
     def _split(messages: DataFrame, offsets: DataFrame, how: str) -> DataFrame:

@@ -9,8 +9,8 @@ from tillstream.operators.joins import Lookup, fits_broadcast
 from tillstream.operators.messages import decode_typed_orders
 from tillstream.operators.ordering import sorted_blocks, with_running_sums
 from tillstream.operators.orders import priced_orders
+from tillstream.operators.ranges import Ranges
 from tillstream.schemas import POSITION_DDL, SEND_ORDER
-from tillstream.sinks.stores import FolderStore
 from tillstream.sinks.tables import KeyedTable
 from tillstream.sinks.versions import Batch
 from tillstream.sources.topics import orders_archive
@@ -19,7 +19,7 @@ from tillstream.workspace import cached, checkpointed, output_folder
 
 DEFAULT_LIMIT_CENTS = 50_000
 
-_DAY = ["customer_id", "sent_date"]
+_DAY = ["sent_date", "customer_id"]
 _ORDER_DDL = f"customer_id bigint, sent_date date, msg_ts timestamp_ntz, {POSITION_DDL}"
 SPENDING_SCHEMA = f"{_ORDER_DDL}, cents bigint"
 ALERTS_SCHEMA = f"{_ORDER_DDL}, spent_cents bigint, order_count bigint"
@@ -50,12 +50,16 @@ class SpendAlerts:
 
     A late message can move the moment at which the limit was reached, so the amounts are kept
     and a batch settles again the days that it may change. The table is keyed by customer and
-    day, so neither that nor a restart raises a second alert.
+    day, so neither that nor a restart raises a second alert. Amounts and alerts are stored in the
+    order of their dates, and a batch reads only the dates that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit_cents: int = DEFAULT_LIMIT_CENTS):
         self.limit_cents = limit_cents
-        self._spending = FolderStore(spark, folder, "spending", SPENDING_SCHEMA)
+        # Every message has a position of its own, so there is nothing to combine.
+        self._spending = KeyedTable(
+            spark, f"{folder}/spending", SPENDING_SCHEMA, [*_DAY, *SEND_ORDER], lambda rows: rows
+        )
         self._alerts = KeyedTable(spark, f"{folder}/alerts", ALERTS_SCHEMA, _DAY)
 
     def start(
@@ -67,20 +71,19 @@ class SpendAlerts:
         spending = spending.select(self._spending.schema.names)
         return start_batches(spending, self._settle, checkpoint, interval)
 
-    def read(self) -> DataFrame:
-        """The current alerts."""
-        return where_filled(self._alerts.read(), "msg_ts")
-
-    def _settle(self, rows: DataFrame, batch: Batch) -> None:
-        self._spending.append(rows, batch)
-        added = self._spending.read(batch)
-        first_day, last_day = added.agg(F.min("sent_date"), F.max("sent_date")).first()
-        if first_day is None:
-            return
-        # Parquet statistics let this filter skip the files of other days.
-        in_span = F.col("sent_date").between(first_day, last_day)
-        spending = self._spending.read().where(in_span)
-        with cached(_open_days(added, self.read().where(in_span))) as days:
+    def read(self, dates: Ranges | None = None) -> DataFrame:
+        """The current alerts: all of them, or those of some dates."""
+        return where_filled(self._alerts.read(within=dates), "msg_ts")
+
+    def _settle(self, added: DataFrame, batch: Batch) -> None:
+        with cached(added):
+            if dates := Ranges.covering(added, "sent_date"):
+                self._spending.merge(added, batch)
+                self._settle_days(_open_days(added, self.read(dates)), dates, batch)
+
+    def _settle_days(self, days: DataFrame, dates: Ranges, batch: Batch) -> None:
+        spending = self._spending.read(within=dates)
+        with cached(days):
             if fits_broadcast(days):
                 spending = spending.join(F.broadcast(days), _DAY, "left_semi")
             # Only a day whose purchases alone reach the limit has to be put in order.

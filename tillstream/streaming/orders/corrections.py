@@ -9,6 +9,7 @@ from tillstream.operators.accounts import SOURCE_STATE, TOTALS_SCHEMA, Accounts
 from tillstream.operators.columns import where_filled
 from tillstream.operators.messages import decode_orders, decode_typed_orders
 from tillstream.operators.orders import with_order_types
+from tillstream.operators.ranges import Ranges
 from tillstream.schemas import POSITION, POSITION_DDL, SEND_ORDER
 from tillstream.sinks.stores import FolderStore, Store
 from tillstream.sinks.tables import KeyedTable, summing_table
@@ -97,12 +98,11 @@ class CorrectedTotals:
     def apply(self, versions: DataFrame, batch: Batch) -> None:
         """Take in one batch of order versions."""
         with cached(_newest_per_order(versions)) as arrivals:
-            lowest, highest = arrivals.agg(F.min("order_id"), F.max("order_id")).first()
-            if lowest is None:
+            ids = Ranges.covering(arrivals, "order_id")
+            if not ids:
                 return
-            # Order ids rise with time, so their range lets the scan skip most of the known orders.
-            in_range = F.col("order_id").between(lowest, highest)
-            known = self.orders.read(only=arrivals).where(in_range)
+            # Order ids rise with time, so their ranges let the scan skip most of the known orders.
+            known = self.orders.read(only=arrivals, within=ids)
             # The totals go first: a retry then still finds the versions that the batch replaces.
             self.sums.merge(self._differences(arrivals, known), batch)
             self.orders.merge(arrivals, batch)

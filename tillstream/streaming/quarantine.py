@@ -81,7 +81,8 @@ def start_order_screen(
         raise ValueError("accounts with labels would repeat the orders of a repeated id")
 
     def screen(rows: DataFrame, batch: Batch) -> None:
-        _sort_out(known_ids.join(rows, "left"), _order_reason(), good, quarantine, batch)
+        with known_ids.joined(rows, "left") as orders:
+            _sort_out(orders, _order_reason(), good, quarantine, batch)
 
     return start_batches(decode_typed_orders(messages), screen, checkpoint, interval)
 
