@@ -197,6 +197,14 @@ def test_an_unusual_trait_is_flagged_and_named(spark, tmp_path):
     assert saved.score(frame(spark, history, schemas.TYPED_ORDERS)).where("is_anomaly").isEmpty()
 
 
+def test_a_huge_total_is_flagged_even_without_a_price_to_compare(spark, sample_tables):
+    history = spark.read.parquet(f"{sample_tables}/order_history.parquet")
+    huge = {"total": 1e7, "product_id": 1, "quantity": 1, "created_at": datetime(2025, 1, 1, 12)}
+    orders = [huge | gap for gap in ({"product_id": -5}, {"product_id": None}, {"quantity": None})]
+    scores = anomalies.NormalOrders.learn(history).score(frame(spark, orders, schemas.TYPED_ORDERS))
+    assert_same_rows(scores.select("main_trait", "is_anomaly"), [("amount", True)] * 3)
+
+
 def test_few_orders_that_the_model_has_not_seen_raise_a_flag(spark, sample_tables):
     scores = anomalies.order_anomaly_scores(spark, sample_tables).toArrow().to_pandas()
     assert 0 < scores.is_anomaly.mean() < 0.02

@@ -2,10 +2,13 @@
 
 This is a histogram-based outlier score (Goldstein and Dengel, 2012). Each trait of an order falls
 in one of a fixed set of bins. Its score is the logarithm of how many times rarer that bin was
-than the trait's commonest one, and the order's score is the sum over its traits. A trait that
-cannot be read scores 0: such orders are a matter for the quarantine.
+than the trait's commonest one, and keeps rising with the distance from any bin that was seen. The
+amount is judged twice, against the product's usual price and against all totals, and the higher
+score counts. The order's score is the sum over its traits. A trait that cannot be read scores 0:
+such orders are a matter for the quarantine.
 """
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Self
 
@@ -25,7 +28,7 @@ from tillstream.sinks.versions import Batch
 from tillstream.sources.tables import read_table
 from tillstream.sources.topics import orders_archive
 from tillstream.streaming.runner import DRAIN, ORDERS_INTERVAL, start_batches
-from tillstream.workspace import checkpointed, output_folder
+from tillstream.workspace import cached, checkpointed, output_folder
 
 TRAITS = ("amount", "quantity", "discount", "timing")
 SCORES_SCHEMA = (
@@ -37,7 +40,8 @@ SCORES_SCHEMA = (
 NORMAL_SHARE = 0.995
 
 _FIELDS = ("order_id", "created_at", "discount", "product_id", "quantity", "subtotal", "total")
-_BINS = [f"{trait}_bin" for trait in TRAITS]
+_HISTOGRAMS = ("price", "total", "quantity", "discount", "timing")
+_BINS = [f"{name}_bin" for name in _HISTOGRAMS]
 _OUTERMOST_BIN = 40
 
 
@@ -53,7 +57,8 @@ def _with_bins(orders: DataFrame, usual_prices: Lookup) -> DataFrame:
     price_step = F.when(price_ratio <= 0, -_OUTERMOST_BIN).otherwise(4 * F.log(price_ratio))
     return with_computed(
         usual_prices.join(orders, "left"),
-        amount_bin=_bin(price_step),
+        price_bin=_bin(price_step),
+        total_bin=_bin(F.asinh(finite(F.col("total")))),
         quantity_bin=_bin(2 * F.asinh(quantity)),
         discount_bin=_bin(20 * F.try_divide(discount, finite(F.col("subtotal")))),
         timing_bin=_bin(F.hour("created_at")),
@@ -89,12 +94,12 @@ class NormalOrders:
 
         # Orders with equal bins score the same, so history is read once and then weighted.
         cells = checkpointed(_with_bins(history, usual_prices).groupBy(_BINS).count())
-        by_trait = cells.toDF(*TRAITS, "count").unpivot("count", None, "trait", "bin")
+        by_trait = cells.toDF(*_HISTOGRAMS, "count").unpivot("count", None, "trait", "bin")
         bins = where_filled(by_trait, "bin")
-        counts = {trait: np.ones(2 * _OUTERMOST_BIN + 1) for trait in TRAITS}
+        counts = {trait: np.zeros(2 * _OUTERMOST_BIN + 1) for trait in _HISTOGRAMS}
         for trait, number, orders in bins.groupBy("trait", "bin").sum("count").collect():
             counts[trait][number] += orders
-        bin_scores = {trait: np.log(seen.max() / seen).tolist() for trait, seen in counts.items()}
+        bin_scores = {trait: _rarities(seen) for trait, seen in counts.items()}
 
         step = F.ceil(sum(_trait_scores(bin_scores).values()) * 100) / 100
         threshold = cells.agg(F.percentile(step, NORMAL_SHARE, F.col("count"))).first()[0]
@@ -135,11 +140,21 @@ class NormalOrders:
         return _with_bins(orders, self.usual_prices).withColumns(scores | verdict).drop(*_BINS)
 
 
+def _rarities(counts: np.ndarray) -> list[float]:
+    """The score of each bin of a histogram. One that saw nothing finds nothing rare."""
+    scores = np.log((counts.max() + 1) / (counts + 1))
+    if counts.any():
+        scores += np.abs(np.arange(len(counts))[:, None] - np.flatnonzero(counts)).min(axis=1)
+    return scores.tolist()
+
+
 def _trait_scores(bin_scores: dict[str, list[float]]) -> dict[str, Column]:
-    return {
-        f"{trait}_score": F.zeroifnull(F.get(F.lit(np.array(bin_scores[trait])), f"{trait}_bin"))
-        for trait in TRAITS
+    scores = {
+        name: F.zeroifnull(F.get(F.lit(np.array(bin_scores[name])), f"{name}_bin"))
+        for name in _HISTOGRAMS
     }
+    scores["amount"] = F.greatest(scores["price"], scores["total"])
+    return {f"{trait}_score": scores[trait] for trait in TRAITS}
 
 
 def start_order_scoring(
@@ -153,7 +168,8 @@ def start_order_scoring(
     orders = decode_typed_orders(messages, *_FIELDS).where("is_object").select(*POSITION, *_FIELDS)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        scores.append(model.score(rows), batch)
+        with nullcontext() if model.usual_prices.is_small else cached(rows):
+            scores.append(model.score(rows), batch)
 
     return start_batches(orders, write, checkpoint, interval)
 

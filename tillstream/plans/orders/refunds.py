@@ -3,47 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.columns import where_filled
 from tillstream.operators.joins import Lookup
-from tillstream.operators.ordering import sorted_blocks, with_previous
+from tillstream.operators.ordering import BLOCK, sorted_blocks, with_previous, with_running_sums
 from tillstream.sources.tables import read_table
 from tillstream.workspace import checkpointed
 
 _ITEM = ("customer_id", "product_id")
 # At equal times a purchase sorts before a refund, and the largest purchase last.
 _ORDER = (*_ITEM, "created_at", "is_refund", "quantity", "order_id")
+_REFUND = ("order_id", *_ITEM, "created_at", "quantity")
 
 
 def match_refunds(orders: DataFrame) -> DataFrame:
     """Each refund with the customer's latest purchase of that product up to the refund's time.
 
-    `status` is "no_purchase", "exceeds_purchase" if more units came back than that purchase had,
-    or "matched". Repeated rows count once. Purchases and refunds are sorted together, so a refund
-    is never paired with every purchase of a busy customer.
+    `refunded_units` are those of all refunds of that purchase up to this one. `status` is
+    "untraceable" without a customer, product or time, "no_purchase", "exceeds_purchase" once more
+    units came back than the purchase had, or "matched". Repeated rows count once. Purchases and
+    refunds are sorted together, so a refund is never paired with every purchase of a busy customer.
     """
-    moves = where_filled(orders, *_ITEM, "created_at").where(F.col("quantity") != 0)
-    moves = moves.withColumn("is_refund", F.col("quantity") < 0).select(*_ORDER)
-    refunded = Lookup(checkpointed(moves.where("is_refund").select(*_ITEM).distinct()), *_ITEM)
-    blocks = sorted_blocks(refunded.join(moves).distinct(), *_ORDER)
-    refunds = with_previous(blocks, *_ORDER, among=~F.col("is_refund")).where("is_refund")
+    moves = orders.where(F.col("quantity") != 0).withColumn("is_refund", F.col("quantity") < 0)
+    is_traceable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*_ITEM, "created_at")))
+    untraceable = moves.where(F.col("is_refund") & ~is_traceable).select(*_REFUND).distinct()
+    refunds = checkpointed(_with_purchases(moves.where(is_traceable).select(*_ORDER)))
 
-    previous = F.col("previous")
-    same_customer, same_product = (previous[name] == F.col(name) for name in _ITEM)
-    purchase = F.when(same_customer & same_product, previous)
+    purchase = F.col("purchase")
+    units = F.when(purchase.isNotNull(), -F.col("quantity").cast("bigint"))
     status = (
         F.when(purchase.isNull(), "no_purchase")
-        .when(F.col("quantity") < -purchase["quantity"], "exceeds_purchase")
+        .when(F.col("refunded_units") > purchase["quantity"], "exceeds_purchase")
         .otherwise("matched")
     )
-    return refunds.select(
-        "order_id",
-        *_ITEM,
-        "created_at",
-        "quantity",
+    traced = with_running_sums(refunds, ["purchase"], _ORDER, refunded_units=units).select(
+        *_REFUND,
         purchase["order_id"].alias("purchase_order_id"),
         purchase["created_at"].alias("purchased_at"),
+        "refunded_units",
         status.alias("status"),
     )
+    flagged = untraceable.withColumn("status", F.lit("untraceable"))
+    return traced.unionByName(flagged, allowMissingColumns=True)
+
+
+def _with_purchases(moves: DataFrame) -> DataFrame:
+    """The refunds in sorted blocks, each with the `purchase` of its item that came last before it."""
+    refunded = Lookup(checkpointed(moves.where("is_refund").select(*_ITEM).distinct()), *_ITEM)
+    blocks = sorted_blocks(refunded.join(moves).distinct(), *_ORDER)
+    refunds = with_previous(blocks, *_ORDER, among=~F.col("is_refund")).where("is_refund")
+    previous = F.col("previous")
+    same_customer, same_product = (previous[name] == F.col(name) for name in _ITEM)
+    purchase = F.when(same_customer & same_product, previous)
+    return refunds.select(BLOCK, *_ORDER, purchase.alias("purchase"))
 
 
 def order_refund_matching(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,7 +26,8 @@ def _trait_values(lines: DataFrame, is_live: bool) -> DataFrame:
 def trait_drift(history: DataFrame, live: DataFrame) -> DataFrame:
     """Per trait of two sets of invoice lines, how far the mix of its values has moved.
 
-    Null is a value like any other, so a field that a feeder stops sending shows as drift.
+    Null is a value like any other, so a field that a feeder stops sending shows as drift. If either
+    set has no rows there is nothing to compare, and the index and the verdict are null.
     """
     values = _trait_values(history, is_live=False).union(_trait_values(live, is_live=True))
     counts = values.groupBy("trait", "value").agg(
@@ -39,13 +40,14 @@ def trait_drift(history: DataFrame, live: DataFrame) -> DataFrame:
 
     shift = (share("now") - share("before")) * F.log(share("now") / share("before"))
     traits = counts.withColumn("shift", shift).groupBy("trait")
+    index = F.when((F.sum("before") > 0) & (F.sum("now") > 0), F.sum("shift"))
     return traits.agg(
         F.sum("before").alias("history_rows"),
         F.sum("now").alias("live_rows"),
         F.count_if(F.col("before") == 0).alias("new_values"),
         F.count_if(F.col("now") == 0).alias("vanished_values"),
-        F.sum("shift").alias("stability_index"),
-        (F.sum("shift") >= DRIFT_INDEX).alias("has_drifted"),
+        index.alias("stability_index"),
+        (index >= DRIFT_INDEX).alias("has_drifted"),
     )
 
 

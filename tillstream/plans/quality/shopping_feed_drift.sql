@@ -20,7 +20,8 @@ WITH lines AS (
 SELECT trait, sum(old_rows)::BIGINT AS history_rows, sum(new_rows)::BIGINT AS live_rows,
        count(*) FILTER (old_rows = 0) AS new_values,
        count(*) FILTER (new_rows = 0) AS vanished_values,
-       sum((new_share - old_share) * ln(new_share / old_share)) AS stability_index,
+       CASE WHEN history_rows > 0 AND live_rows > 0
+            THEN sum((new_share - old_share) * ln(new_share / old_share)) END AS stability_index,
        stability_index >= 0.1 AS has_drifted
 FROM shares
 GROUP BY trait

@@ -1,7 +1,8 @@
 """Recovering the sales in quarantined messages whose meaning is beyond doubt.
 
 Feeders send `28.0` or `"28"` for 28, quote prices, leave dates day-first and change the case of
-keys. None of this needs a guess to undo. Anything else, such as `12,50`, stays in quarantine.
+keys. None of this needs a guess to undo. Anything else, such as `12,50` in any number or two
+spellings of a key with different values, stays in quarantine.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,16 +21,22 @@ from tillstream.sources.topics import shopping_archive
 from tillstream.streaming.quarantine import screen_shopping_topic
 from tillstream.workspace import output_folder
 
+# How feeders write a missing number: a bare NaN, which is read with quotes, or the string.
+_MISSING = ('"NaN"', "NaN")
 
-def _sent_text(name: str) -> Column:
-    """The last value sent under a name in any letter case."""
+
+def _sent_texts(name: str) -> Column:
+    """The last value of the exact key if it is filled, else those of the key in other cases."""
     entries = F.map_entries(sole_object(F.col("document")))
-    matching = F.filter(entries, lambda entry: F.lower(entry["key"]) == name)
-    return F.try_element_at(matching, F.lit(-1))["value"]
+    exact = F.try_element_at(F.filter(entries, lambda entry: entry.key == name), F.lit(-1)).value
+    others = F.filter(entries, lambda entry: (F.lower(entry.key) == name) & (entry.key != name))
+    return F.when(exact.isNotNull(), F.array(exact)).otherwise(
+        F.array_distinct(F.array_compact(others.value))
+    )
 
 
 def _lenient_value(field: StructField) -> Column:
-    text = F.col(field.name)
+    text = F.get(F.col("sent")[field.name], 0)
     match field.dataType:
         case IntegerType():
             return parse_whole(text).try_cast("int")
@@ -41,11 +48,15 @@ def _lenient_value(field: StructField) -> Column:
 
 
 def repair_sales(quarantined: DataFrame) -> DataFrame:
-    """The quarantined messages that a lenient reading makes complete, as invoice lines."""
+    """The quarantined messages that are complete and lose no value when read leniently."""
     parsed = with_computed(quarantined, document=parse_document(payload_text()))
-    texts = with_computed(parsed, **{name: _sent_text(name) for name in schemas.SHOPPING.names})
+    sent = F.struct(*(_sent_texts(name).alias(name) for name in schemas.SHOPPING.names))
     values = {field.name: _lenient_value(field) for field in schemas.SHOPPING}
-    repaired = with_computed(texts, **values).where(~is_incomplete())
+    repaired = with_computed(with_computed(parsed, sent=sent), **values).where(~is_incomplete())
+    for name in values:
+        texts = F.col("sent")[name]
+        is_understood = F.col(name).isNotNull() | F.get(texts, 0).isin(*_MISSING)
+        repaired = repaired.where((F.size(texts) == 0) | ((F.size(texts) == 1) & is_understood))
     return repaired.select(*schemas.POSITION, "reason", *schemas.SHOPPING.names)
 
 
