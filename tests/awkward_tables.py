@@ -223,8 +223,10 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         "customer_accounts": make.accounts(),
         "totals_log": make.with_repeats(make.totals_log()),
     }
-    for name, extremes in _extreme_rows().items():
-        rows = tables[name] + extremes
+    tables["customer_accounts_earlier"] = tables["customer_accounts"][::2] + make.accounts()[::3]
+    extremes = _extreme_rows()
+    for name, rows in tables.items():
+        rows = rows + extremes.get(name, [])
         for part in range(FILES_PER_TABLE):
             add_file(folder, name, rows[part::FILES_PER_TABLE])
     return str(folder)

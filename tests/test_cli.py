@@ -61,7 +61,7 @@ def test_streams_and_feeders_have_their_usual_pace():
     assert orders.interval == "15 seconds"
 
 
-def test_exports_reach_a_database_stage_by_stage(spark, run, tmp_path, monkeypatch, caplog):
+def test_exports_reach_a_database_stage_by_stage(spark, run, tmp_path, monkeypatch, capsys):
     run("prepare --input @/exports --output @/out")
     (prepared,) = (tmp_path / "out" / "prepared").glob("*.csv")
     assert prepared.read_text().splitlines() == [
@@ -72,12 +72,14 @@ def test_exports_reach_a_database_stage_by_stage(spark, run, tmp_path, monkeypat
     ]
     rejected = spark.read.parquet(f"{tmp_path}/out/rejected")
     assert_same_rows(rejected, [("file.csv", 4, "I4,too,short", "too_few_fields")])
-    assert all(title in caplog.text for title in ("Repeated rows", "Statistics", "Earliest rows"))
+    shown = capsys.readouterr().out
+    assert all(word in shown for word in ("duplicate_rows", "null_count", "std", "q50", "Earliest"))
 
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
     monkeypatch.setenv("SALES_PASSWORD", "made-up")
     run("feed shopping --input @/out/prepared --topic @/topic --checkpoint @/feed --rate unlimited")
     run("consume shopping --topic @/topic --checkpoint @/console --drain")
+    assert capsys.readouterr().out.count('"shopping_mall":"Quay"}') == 3
     run(
         "ingest --topic @/topic --checkpoint @/ingest --drain --sales-kind jdbc "
         f"--sales-location {url} --sales-user tester --sales-password-env SALES_PASSWORD"
@@ -120,7 +122,29 @@ def test_history_live_sales_and_backfill_share_one_table(spark, run, tmp_path):
     assert_same_rows(paths, [("history", None), ("backfill", "Wednesday"), ("live", "Thursday")])
 
 
-def test_run_shows_and_keeps_the_result(spark, run, awkward_tables, tmp_path, caplog):
+def test_run_shows_and_keeps_the_result(spark, run, awkward_tables, tmp_path, capsys):
     run(f"run shopping_null_counts --tables {awkward_tables} --output @/out")
-    assert "null_share" in caplog.text
+    assert "null_share" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/out/result").count() == 10
+
+
+def test_waiting_orders_are_counted_when_the_command_finds_new_customers(run, tmp_path, capsys):
+    run("feed orders --input @/orders --topic @/topic --checkpoint @/feed --rate unlimited")
+    command = "refreshing-totals --topic @/topic --checkpoint @/at --customers @/customers --drain"
+    run(f"{command} --output @/totals")
+    assert "Mail" not in capsys.readouterr().out
+    (tmp_path / "customers" / "file.csv").write_text("id,source,state\n8,Mail,South\n")
+    run(f"{command} --output @/totals")
+    assert "Mail|South|1|9.0|1" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_sales_and_accounts_are_loaded_and_exported(spark, run, tmp_path):
+    data_folder(tmp_path, shopping_history=[{"age": 1}], shopping_messages=[message(1, age=2)])
+    (tmp_path / "accounts.csv").write_text(f"{','.join(schemas.ACCOUNTS.names)}\n7,A,B,Ads,North\n")
+    run("load-star --input @/shopping_history.parquet --output @/out --name first")
+    run("load-accounts --input @/accounts.csv --output @/out --number 1")
+    run("export-sales --tables @ --output @/out")
+    for table in ("fact_sales", "dim_shopper", "account_history"):
+        assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == 1
+    exported = spark.read.csv(f"{tmp_path}/out/sales", header=True)
+    assert_same_rows(exported.select("age"), [("1",), ("2",)])

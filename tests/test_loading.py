@@ -4,22 +4,34 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, data_folder, frame
+from tests.support import assert_same_rows, data_folder, frame, sorted_rows
 from tillstream import schemas
 from tillstream.catalog import QUERIES
+from tillstream.plans.loading import prepare
+from tillstream.plans.loading.account_history import AccountHistory
 from tillstream.plans.loading.history import load_history, shopping_validate_clean
 from tillstream.plans.loading.orders import load_typed_orders
+from tillstream.plans.loading.sales_export import SalesExport
+from tillstream.plans.loading.star_schema import KEYS, SalesStar
 from tillstream.reporting import ControlError
+from tillstream.sinks.versions import Batch
 from tillstream.streaming.shopping.ingest import sales_folder
 
 SALE = {"invoice_no": "I1", "quantity": 1, "price": 2.0, "invoice_date": date(2024, 1, 31)}
+LONG_ADDRESS = "Long Lane " * 30
 
 
 @pytest.fixture
 def tables(tmp_path) -> str:
     lines = [SALE, SALE, SALE | {"invoice_date": date(2024, 2, 1)}, SALE | {"price": 0.0}]
     log = [("Ads", None, 5.0, "2021-01-01 10:00:00", 0)]
-    return data_folder(tmp_path / "tables", shopping_history=lines, totals_log=log)
+    return data_folder(
+        tmp_path / "tables",
+        shopping_history=lines,
+        totals_log=log,
+        shopping_csv_lines=[("a.csv", 2, "I1,,,,,1,2,,5/8/2024,"), ("a.csv", 3, "short")],
+        customer_accounts=[(2**40 + n, "Made Up", LONG_ADDRESS, "Ads", "7") for n in range(7)],
+    )
 
 
 @pytest.mark.parametrize(
@@ -29,6 +41,9 @@ def tables(tmp_path) -> str:
         "shopping_validate_clean",
         "shopping_sales_cube",
         "totals_log_current",
+        "shopping_csv_prepare",
+        "customers_csv_load",
+        "customer_account_history",
     ],
 )
 def test_a_rerun_leaves_the_same_table(spark, tables, tmp_path, name):
@@ -58,3 +73,66 @@ def test_a_history_load_that_misses_rows_fails(spark, tmp_path):
     load_history(frame(spark, [SALE], schemas.SHOPPING), table)
     with pytest.raises(ControlError, match="input_rows=2, loaded_rows=1"):
         load_history(frame(spark, [SALE, SALE], schemas.SHOPPING), table)
+
+
+def crash(*_arguments):
+    raise OSError("the disk is full")
+
+
+def test_preparing_can_be_tried_again_after_a_crash(spark, tables, tmp_path, monkeypatch):
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="disk"):
+        broken.setattr(prepare, "write_csv", crash)
+        prepare.shopping_csv_prepare(spark, tables, str(tmp_path))
+    assert (tmp_path / "rejected").exists() and not (tmp_path / "prepared").exists()
+    assert prepare.shopping_csv_prepare(spark, tables, str(tmp_path)).count() == 1
+    assert spark.read.parquet(f"{tmp_path}/rejected").count() == 1
+
+
+def test_a_caller_sees_the_inferred_types_and_five_uncut_customers(spark, tables, capsys):
+    QUERIES["customers_csv_load"](spark, tables)
+    shown = capsys.readouterr().out
+    assert all(f" |-- {field} " in shown for field in ("id: long", "source: string", "state: integer"))
+    assert shown.count(LONG_ADDRESS) == 5
+
+
+def test_account_history_follows_three_exports_and_ignores_a_repeat(spark, tmp_path):
+    history = AccountHistory(spark, str(tmp_path))
+    exports = {1: [(1, "a"), (2, "b"), (3, None)], 2: [(1, "A"), (3, None), (4, "d")]}
+    exports[3] = [(1, "a"), (2, "b"), (3, None), (3, None), (None, "e")]
+    for number in (1, 2, 3, 3):
+        history.merge(frame(spark, exports[number], schemas.ACCOUNTS), number)
+    expected = [(1, "a", 1, 2, "changed"), (1, "A", 2, 3, "changed"), (1, "a", 3, None, "changed")]
+    expected += [(2, "b", 1, 2, "opened"), (2, "b", 3, None, "opened")]
+    expected += [(3, None, 1, None, "kept"), (4, "d", 2, 3, "closed")]
+    assert_same_rows(history.read().drop("address", "source", "state"), expected)
+
+
+def test_star_keys_stay_as_given_through_a_crash_and_its_retry(spark, tmp_path, monkeypatch):
+    star = SalesStar(spark, str(tmp_path))
+    first = frame(spark, [SALE | {"shopping_mall": "Quay"}, SALE, SALE], schemas.SHOPPING)
+    second = frame(spark, [SALE | {"shopping_mall": ""}, SALE | {"age": 30}], schemas.SHOPPING)
+    star.load(first, "first")
+    before = sorted_rows(star.read())
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="disk"):
+        broken.setattr(star.facts, "append", crash)
+        star.load(second, "second")
+    star.load(second, "second")
+    assert set(before) < set(sorted_rows(star.read()))
+    assert_same_rows(star.read().drop(*KEYS), first.union(second))
+    assert [dimension.store.read().count() for dimension in star.dimensions] == [3, 1, 1, 2]
+
+    malls = star.dimensions[0]
+    malls.store.append(malls.store.read(), Batch("doubled"))
+    with pytest.raises(ControlError, match="3 values of mall_key"):
+        malls.require_one_member_each(star.facts.read())
+
+
+def test_an_export_takes_the_place_of_that_of_an_earlier_run(spark, tmp_path, capsys):
+    SalesExport(spark, str(tmp_path)).replace(frame(spark, [SALE], schemas.SHOPPING))
+    lines = [{"invoice_no": "new", "invoice_date": date(2024, 2, day)} for day in range(7, 0, -1)]
+    lines.insert(0, {"invoice_no": "", "price": float("nan")})
+    SalesExport(spark, str(tmp_path)).replace(frame(spark, lines, schemas.SHOPPING))
+    (file,) = (tmp_path / "sales").glob("*.csv")
+    dated = [f"new,,,,,,,,2024-02-0{day}," for day in range(1, 8)]
+    assert file.read_text().splitlines() == [",".join(schemas.SHOPPING.names), *dated, "," * 9]
+    assert capsys.readouterr().out.count("\nnew ") == 5

@@ -6,17 +6,49 @@ from tests.support import assert_same_rows, data_folder, frame, message
 from tillstream import schemas
 from tillstream.plans.orders.refunds import match_refunds
 from tillstream.plans.quality.drift import trait_drift
-from tillstream.plans.quality.topics import topic_outages
+from tillstream.plans.quality.outages import topic_outages
 from tillstream.streaming.shopping.repair import shopping_message_repair
 
+MINUTE = timedelta(minutes=1)
+
+
+def one_message_a_minute() -> list[datetime]:
+    opening_hours = [timedelta(minutes=minute) for minute in range(10 * 60, 14 * 60)]
+    return [datetime(2025, 1, day) + clock for day in (1, 2, 3) for clock in opening_hours]
+
+
+def outages_of(spark, folder, times):
+    sent = [message(offset, str(at)) for offset, at in enumerate(times)]
+    return topic_outages(spark, data_folder(folder, order_messages=sent))
+
 
 def test_a_silent_noon_is_an_outage_and_a_silent_night_is_not(spark, tmp_path):
     down, up = datetime(2025, 1, 2, 11, 30), datetime(2025, 1, 2, 12, 30)
-    opening_hours = [timedelta(minutes=minute) for minute in range(10 * 60, 14 * 60)]
-    times = [datetime(2025, 1, day) + clock for day in (1, 2, 3) for clock in opening_hours]
-    sent = [message(n, str(up if down <= at < up else at)) for n, at in enumerate(times)]
-    found = topic_outages(spark, data_folder(tmp_path, order_messages=sent))
-    assert_same_rows(found, [("orders", down, up, 61, 60.0)])
+    times = [up if down <= at < up else at for at in one_message_a_minute()]
+    expected = [("orders", down, up, 60.0, 0, 61, up + MINUTE)]
+    assert_same_rows(outages_of(spark, tmp_path, times), expected)
+
+
+def test_stray_messages_do_not_end_an_outage_nor_one_minute_its_burst(spark, tmp_path):
+    down, up = datetime(2025, 1, 2, 10, 30), datetime(2025, 1, 2, 12, 30)
+    lost, back = datetime(2025, 1, 3, 13), datetime(2025, 1, 3, 13, 50)
+    times = [at for at in one_message_a_minute() if not (down <= at < up or lost <= at < back)]
+    times += [down + 40 * MINUTE, down + 80 * MINUTE, *[up, up + MINUTE] * 59]
+    expected = [("orders", down, up, 2, 120, up + 2 * MINUTE), ("orders", lost, back, 0, 0, None)]
+    assert_same_rows(outages_of(spark, tmp_path, times).drop("expected_messages"), expected)
+
+
+def test_the_sample_topic_has_one_outage_of_an_afternoon(spark, data_dir):
+    (outage,) = topic_outages(spark, str(data_dir / "sf0.1")).collect()
+    assert outage.feed == "orders" and 550 < outage.burst_messages < 600
+    assert abs(outage.silent_from - datetime(2025, 1, 12, 13)) <= 5 * MINUTE
+    assert abs(outage.silent_until - datetime(2025, 1, 12, 19)) <= 5 * MINUTE
+
+
+def test_without_live_rows_drift_is_unknown(spark):
+    history = [{"gender": "Female", "age": 30, "price": 5.0}] * 50 + [{}]
+    drift = trait_drift(*(frame(spark, lines, schemas.SHOPPING) for lines in (history, [])))
+    assert_same_rows(drift.select("stability_index", "has_drifted"), [(None, None)] * 6)
 
 
 def test_a_field_that_is_no_longer_sent_shows_as_drift(spark):
@@ -30,8 +62,10 @@ def test_a_field_that_is_no_longer_sent_shows_as_drift(spark):
 def test_only_messages_whose_meaning_is_clear_are_repaired(spark, tmp_path):
     good = {"invoice_no": "I1", "quantity": 2, "price": 1.5, "invoice_date": "2024-08-05"}
     clear = [{"quantity": 2.0}, {"price": "1.5"}, {"invoice_date": "5/8/2024"}]
-    clear.append({"price": None, "Price": 1.5})
+    clear += [{"price": None, "Price": 1.5}, {"quantity": "2", "PRICE": 99}, {"age": float("nan")}]
     unclear = [{"price": "1,5"}, {"quantity": 2.5}, {"invoice_date": "5/8/24"}]
+    unclear += [{"age": "unknown"}, {"age": 28.5}, {"age": "12,50"}]
+    unclear.append({"price": None, "Price": 1.5, "PRICE": 99})
     sent = [message(n, **(good | fault)) for n, fault in enumerate([*clear, *unclear, {}])]
     repaired = shopping_message_repair(spark, data_folder(tmp_path, shopping_messages=sent))
     expected = [(n, 2, 1.5, date(2024, 8, 5)) for n in range(len(clear))]
@@ -49,3 +83,16 @@ def test_a_refund_goes_to_the_latest_purchase_before_it(spark):
     expected = [(1, None, "no_purchase"), (4, 3, "matched"), (5, 3, "exceeds_purchase")]
     expected.append((6, None, "no_purchase"))
     assert_same_rows(matches.select("order_id", "purchase_order_id", "status"), expected)
+
+
+def test_refunds_use_a_purchase_up_and_untraceable_ones_are_kept(spark):
+    item = {"customer_id": 1, "product_id": 1}
+    orders = [
+        item | {"order_id": day, "created_at": datetime(2024, 1, day), "quantity": quantity}
+        for day, quantity in enumerate([2, -2, -2, -2], 1)
+    ]
+    orders += [orders[1] | {"order_id": 9, gap: None} for gap in (*item, "created_at")]
+    matches = match_refunds(frame(spark, orders, schemas.TYPED_ORDERS))
+    expected = [(2, 2, "matched"), (3, 4, "exceeds_purchase"), (4, 6, "exceeds_purchase")]
+    expected += [(9, None, "untraceable")] * 3
+    assert_same_rows(matches.select("order_id", "refunded_units", "status"), expected)

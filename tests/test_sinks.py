@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, run_sql
 from tillstream import files, sql_specs, workspace
+from tillstream.operators.ranges import Ranges
 from tillstream.operators.sales import SALES_SCHEMA
 from tillstream.plans.loading.history import load_history
 from tillstream.sinks.stores import CassandraStore, FolderStore, JdbcStore
@@ -103,8 +104,7 @@ def test_replacing_partitions_keeps_the_others(spark, tmp_path):
 @pytest.mark.parametrize("is_large", [False, True])
 def test_keyed_tables_merge_each_batch_once(spark, tmp_path, monkeypatch, is_large):
     if is_large:
-        monkeypatch.setattr(KeyedTable, "ALWAYS_REWRITE_BYTES", 0)
-        monkeypatch.setattr(KeyedTable, "MAX_CHANGED_SHARE", 100)
+        monkeypatch.setattr(KeyedTable, "MAX_FOLD_BYTES_PER_CORE", 0)
     latest = KeyedTable(spark, f"{tmp_path}/latest", SCHEMA, ["mall"])
     sums = summing_table(spark, f"{tmp_path}/sums", SCHEMA, ["mall"])
     batches = {"0": [("a", 5.0), (None, 1.0)], "1": [("a", 2.0), ("b", None)], "2": [(None, 3.0)]}
@@ -117,6 +117,50 @@ def test_keyed_tables_merge_each_batch_once(spark, tmp_path, monkeypatch, is_lar
     assert_same_rows(sums.read(only=frame(spark, batches["2"], SCHEMA)), [(None, 4.0)])
 
 
+def test_small_batches_fold_into_each_other_and_leave_the_base_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "SMALL_BYTES", 0)
+    table = summing_table(spark, str(tmp_path), "id bigint, amount bigint", ["id"])
+    table.merge(spark.range(50_000).withColumn("amount", F.lit(1)), Batch("base"))
+    base = set(table.read().inputFiles())
+    for number in range(12):
+        table.merge(frame(spark, [(number % 2, 1)], table.schema), Batch(str(number)))
+        assert base < set(table.read().inputFiles()) and len(table.log.live()) <= 3
+    assert_same_rows(table.read().where("amount > 1"), [(0, 7), (1, 7)])
+    table.compact()
+    assert len(table.log.live()) == 1 and table.read().agg(F.sum("amount")).first()[0] == 50_012
+
+
+def test_a_read_of_an_old_and_some_new_keys_opens_only_their_files(large_spark, tmp_path):
+    table = KeyedTable(large_spark, str(tmp_path), "id bigint, amount bigint", ["id"])
+    table.SMALL_BYTES = 0
+    table.replace(large_spark.range(30_000).withColumn("amount", F.col("id")))
+    ids = [(None,), (-(2**63),), (7,), *((n,) for n in range(29_990, 30_010)), (2**63 - 1,)]
+    found = table.read(within=Ranges.covering(frame(large_spark, ids, "id bigint"), "id"))
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 3)
+    assert_same_rows(found.select("id"), ids[2:13])
+
+
+def test_a_replaced_folder_has_only_new_files_and_survives_a_broken_run(spark, tmp_path):
+    def writing(name: str, fails: bool = False):
+        def write(folder: str) -> None:
+            Path(folder).mkdir()
+            Path(folder, name).touch()
+            if fails:
+                raise OSError("the disk is full")
+
+        return write
+
+    files.ReplaceableFolder(spark, f"{tmp_path}/export").replace(writing("of-an-earlier-run"))
+    folder = files.ReplaceableFolder(spark, f"{tmp_path}/export")
+    folder.replace(writing("first"))
+    with pytest.raises(OSError, match="disk"):
+        folder.replace(writing("broken", fails=True))
+    assert files.names_in(spark, folder.path) == ["first"]
+    folder.replace(writing("second"))
+    assert files.names_in(spark, folder.path) == ["second"]
+    assert sorted(file.name for file in tmp_path.glob("*/*")) == ["of-an-earlier-run", "second"]
+
+
 def test_a_table_removes_only_versions_that_its_own_run_wrote(spark, tmp_path):
     rows = frame(spark, [("a", 1.0)], SCHEMA)
     KeyedTable(spark, str(tmp_path), SCHEMA, ["mall"]).merge(rows, Batch("earlier-run"))

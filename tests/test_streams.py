@@ -1,7 +1,6 @@
 """How streaming jobs behave over time: restarts, retries, late messages, pacing and failures."""
 
 import json
-import logging
 import os
 import re
 import shutil
@@ -10,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -25,14 +25,17 @@ from tillstream.sources.tables import read_table
 from tillstream.sources.topics import LATEST, open_topic, orders_archive, shopping_archive
 from tillstream.streaming.drills import in_several_batches, run_restart_drill
 from tillstream.streaming.feeds import ORDERS_FEED
-from tillstream.streaming.orders import application
-from tillstream.streaming.orders.customers import RefreshingTotals
+from tillstream.streaming.orders import application, customers
 from tillstream.streaming.quarantine import require_each_message_once
-from tillstream.streaming.runner import DRAIN, PARTITIONS_SETTING, STATE_STORE_SETTING
+from tillstream.streaming.runner import DRAIN, STATE_STORE_SETTING
+from tillstream.streaming.shopping.compaction import compact_sales, compaction_report
+from tillstream.streaming.shopping.end_to_end import carry_exports
 from tillstream.streaming.shopping.ingest import sales_folder, start_ingest
+from tillstream.streaming.watch import start_watch
 
 ACCOUNTS = [(1, None, None, "Ads", "North"), (2, None, None, "Mail", None)]
 ORDERS_HEADER = ",".join(schemas.TEXT_ORDERS.names)
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 RESUMABLE = [
     "orders_stream_totals",
@@ -180,11 +183,78 @@ def test_latest_skips_old_messages_but_not_those_sent_during_a_stop(spark, tmp_p
     assert_same_rows(table.read().select(*schemas.POSITION), [(0, 2), (1, 0)])
 
 
-def test_the_totals_log_gets_only_touched_pairs(spark, deliver, tmp_path, caplog):
+@pytest.mark.parametrize(
+    ("name", "counted"),
+    [
+        ("shopping_ingest_restart", "sum(row_count)"),
+        ("orders_totals_restart_upsert", "sum(order_count)"),
+        ("orders_feed_publish", "count(*)"),
+        ("orders_end_to_end", "sum(order_count)"),
+        ("shopping_end_to_end", "sum(row_count)"),
+    ],
+)
+def test_each_run_takes_what_has_arrived_since_the_last(deliver, tmp_path, name, counted):
+    counts = []
+    for first in (10, 20, 30):
+        numbers = range(first, first + 10)
+        orders = [{"order_id": str(n), "customer_id": "1"} for n in numbers]
+        lines = [("a.csv", n, "I1,C1,Male,28,Toys,1,2,Cash,5/8/2024,Quay") for n in numbers]
+        add_file(tmp_path / "tables", "order_csv_rows", orders)
+        add_file(tmp_path / "tables", "shopping_csv_lines", lines)
+        result = deliver(name, *(message(n, customer_id=1) for n in numbers))
+        counts.append(result.selectExpr(counted).first()[0])
+    assert counts == [10, 20, 30]
+
+
+def test_another_export_of_the_same_name_and_length_is_carried_too(spark, tmp_path):
+    for invoice in ("I1", "I2"):
+        line = ("a.csv", 2, f"{invoice},C1,Male,28,Toys,1,2,Cash,5/8/2024,Quay")
+        table = carry_exports(frame(spark, [line], schemas.TEXT_LINES), str(tmp_path))
+    assert_same_rows(table.read().select("invoice_no"), [("I1",), ("I2",)])
+
+
+def test_every_touched_total_is_shown(spark, tmp_path, capsys):
+    accounts = [(n, None, None, "Ads", f"state-{n}") for n in range(1500)]
+    sent = [message(n, customer_id=n, total=1) for n in range(1500)]
+    tables = data_folder(tmp_path, customer_accounts=accounts, order_messages=sent)
+    application.orders_stream_totals(spark, tables)
+    shown = capsys.readouterr().out
+    assert len(set(re.findall(r"state-\d+", shown))) == 1500
+    assert " |-- total_sum_amount: double" in shown
+
+
+def test_a_watch_shows_every_new_message_uncut(spark, tmp_path, capsys):
+    topic = shopping_archive(spark, data_folder(tmp_path, shopping_messages=[message(0, old=1)]))
+    start_watch(topic, f"{tmp_path}/checkpoint", LATEST, DRAIN).awaitTermination()
+    sent = [message(n, note=f"{n} " * 200) for n in range(1, 51)]
+    # The last payload is made up to be no UTF-8.
+    add_file(tmp_path, "shopping_messages", [*sent, message(51) | {"msg_value": b"\xff\x00a"}])
+    start_watch(topic, f"{tmp_path}/checkpoint", LATEST, DRAIN).awaitTermination()
+    shown = capsys.readouterr().out
+    assert all(row["msg_value"].decode() in shown for row in sent)
+    assert "| FF0061\n" in shown and '"old"' not in shown
+
+
+def test_many_small_batches_become_few_files_with_ordered_dates(spark, tmp_path):
+    for batch in range(12):
+        sent = [message(28 * batch + n, invoice_date=f"2025-01-{n + 1:02}") for n in range(28)]
+        add_file(tmp_path, "shopping_messages", sent)
+    topic = shopping_archive(spark, str(tmp_path))
+    topic.files_per_batch = 1
+    table, compacted = (sales_folder(spark, f"{tmp_path}/{name}") for name in ("live", "compacted"))
+    start_ingest(topic, table.append, f"{tmp_path}/ingest", DRAIN).awaitTermination()
+    compact_sales(table, compacted, f"{tmp_path}/compaction", rows_per_file=120)
+
+    parts = sorted((tmp_path / "compacted").rglob("part-*.parquet"))
+    dates = [day for part in parts for day in pq.ParquetFile(part).read()["invoice_date"].to_pylist()]
+    assert len(parts) == 3 and len(dates) == 12 * 28 and dates == sorted(dates)
+    report = compaction_report(table, compacted).collect()
+    assert all(day.row_count == day.files_before == 12 and day.files_after <= 2 for day in report)
+
+
+def test_the_totals_log_gets_only_touched_pairs(spark, deliver, tmp_path):
     job = "orders_stream_totals"
-    with caplog.at_level(logging.INFO, "tillstream"):
-        deliver(job, message(1, customer_id=1, total=2), message(2, customer_id=2, total=3))
-    assert "Totals touched by batch 0" in caplog.text and "North" in caplog.text
+    deliver(job, message(1, customer_id=1, total=2), message(2, customer_id=2, total=3))
     deliver(job, message(3, customer_id="1.0", total="5"))
 
     raw_store, totals_log = application.folder_stores(spark, f"{tmp_path}/output")
@@ -228,21 +298,55 @@ def test_the_orders_application_fails_with_any_of_its_outputs(spark, tmp_path, f
     assert not spark.streams.active
 
 
-def test_waiting_orders_are_counted_once_their_customer_is_known(spark, tmp_path):
-    sent = [message(1, customer_id=1, total=2), message(2, customer_id=2, total=3)]
-    topic = orders_archive(spark, data_folder(tmp_path, order_messages=sent))
-    known = ACCOUNTS[:1]
-    totals = RefreshingTotals(
-        spark, f"{tmp_path}/totals", lambda: frame(spark, known, schemas.ACCOUNTS)
-    )
-    totals.start(topic.stream(), f"{tmp_path}/checkpoint", DRAIN).awaitTermination()
-    assert_same_rows(totals.waiting(), [(2, 1, 3.0)])
-
-    known = ACCOUNTS[1:]
-    totals.retry_waiting()
-    totals.retry_waiting()
-    assert totals.waiting().isEmpty()
-    assert_same_rows(totals.totals(), [("Ads", "North", 1, 2.0, 0), ("Mail", None, 1, 3.0, 1)])
+def test_a_customers_file_is_replaced_under_a_running_stream(large_spark, tmp_path, monkeypatch):
+    loads, read_customers, path = [], customers.read_customers, tmp_path / "customers.csv"
+    monkeypatch.setattr(customers, "read_customers", lambda *a: loads.append(a) or read_customers(*a))
+    topic = orders_archive(large_spark, data_folder(tmp_path))
+    path.write_text("id,source,state\n1,Ads,North\n")
+
+    def send(*messages: dict) -> None:
+        add_file(tmp_path / "outbox", "order_messages", messages)
+        (file,) = (tmp_path / "outbox").rglob("part-*")
+        file.rename(f"{topic.path}/from-{messages[0]['msg_offset']}.parquet")
+        for _ in range(2):
+            query.processAllAvailable()
+
+    with customers.RefreshingTotals(large_spark, f"{tmp_path}/totals", str(path)) as totals:
+        query = totals.start(topic.stream(), f"{tmp_path}/checkpoint", "50 milliseconds")
+        try:
+            send(message(1, customer_id=1, total=2), message(2, customer_id=2, total=3))
+            assert_same_rows(totals.waiting(), [(2, 1, 3.0)])
+            assert len(loads) == 1
+            path.write_text("id,source,state\n1,Ads,South\n2,Mail,\n")
+            send(message(3, customer_id=1, total=5))
+        finally:
+            query.stop()
+    assert totals.waiting().isEmpty() and len(loads) == 2
+    expected = [("Ads", "North", 1, 2.0, 0), ("Ads", "South", 1, 5.0, 0), ("Mail", None, 1, 3.0, 1)]
+    assert_same_rows(totals.totals(), expected)
+
+
+@pytest.mark.parametrize("job", ["orders_stream_spend_alerts", "orders_stream_corrected_totals"])
+def test_one_late_order_does_not_open_the_files_in_between(deliver, monkeypatch, job):
+    def order(day: int, offset: int) -> dict:
+        return message(offset, f"2025-01-{day:02}", order_id=1000 * day, customer_id=1, total=300)
+
+    monkeypatch.setattr(KeyedTable, "SMALL_BYTES", 0)
+    monkeypatch.setattr(KeyedTable, "MAX_FOLD_BYTES_PER_CORE", 0)
+    for day in (1, 10):
+        deliver(job, order(day, day))
+    opened, read = [], KeyedTable.read
+
+    def noting_files(table, only=None, within=None):
+        rows = read(table, only, within)
+        opened.extend(rows.inputFiles() if table.path.endswith(("spending", "orders")) else [])
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", noting_files)
+    result = deliver(job, order(20, 20), order(1, 21))
+    versions = {int(number) for number in re.findall(r"version=(\d+)", " ".join(opened))}
+    assert 0 in versions and 1 not in versions
+    assert_same_rows(result.select("order_count"), [(2 if "alerts" in job else 3,)])
 
 
 def write_order_file(path: Path, order_ids) -> None:
@@ -272,12 +376,33 @@ def test_a_paced_feed_keeps_its_rate_and_resumes_inside_a_file(spark, tmp_path):
     assert attempts[1] - attempts[0] > 0.9 and attempts[-1] - attempts[2] > 1.9
 
 
+def test_a_paced_feed_goes_by_file_number_and_not_by_time(spark, tmp_path):
+    for age, number in enumerate((2, 99_999, 100_000)):
+        write_order_file(tmp_path / "inbox" / f"part-{number:05}.csv", [number, -number])
+        os.utime(tmp_path / "inbox" / f"part-{number:05}.csv", (1e9 - age, 1e9 - age))
+    topic = open_topic(spark, "orders", f"{tmp_path}/topic")
+    sent = []
+    topic.publish = lambda payloads, batch: sent.extend(payloads.collect())
+    ORDERS_FEED.send_files(f"{tmp_path}/inbox", topic, f"{tmp_path}/checkpoint", 3)
+    ids = [int(json.loads(row.msg_value)["order_id"]) for row in sent]
+    assert ids == [2, -2, 99_999, -99_999, 100_000, -100_000]
+
+
+def test_a_batch_takes_a_limited_number_of_order_files(spark, tmp_path):
+    for number in range(5):
+        write_order_file(tmp_path / "inbox" / f"{number}.csv", [number])
+    accounts = frame(spark, ACCOUNTS, schemas.ACCOUNTS)
+    application.carry_order_files(f"{tmp_path}/inbox", accounts, str(tmp_path), files_per_batch=2)
+    published = sorted((tmp_path / schemas.ORDERS_TOPIC).glob("version=*"))
+    assert [spark.read.parquet(str(batch)).count() for batch in published] == [2, 2, 1]
+
+
 def test_only_new_order_files_are_taken_after_a_restart_however_old_they_look(spark, tmp_path):
-    customers, inbox = frame(spark, ACCOUNTS, schemas.ACCOUNTS), tmp_path / "inbox"
+    accounts, inbox = frame(spark, ACCOUNTS, schemas.ACCOUNTS), tmp_path / "inbox"
     for name, order_ids, modified in (("new.csv", [1, 2], time.time()), ("old.csv", [3], 1e9)):
         write_order_file(inbox / name, order_ids)
         os.utime(inbox / name, (modified, modified))
-        totals = application.carry_order_files(str(inbox), customers, f"{tmp_path}/output")
+        totals = application.carry_order_files(str(inbox), accounts, f"{tmp_path}/output")
     assert_same_rows(totals, [("Ads", "North", 3, 7.5)])
 
 

@@ -10,19 +10,22 @@ from pyspark.sql import SparkSession
 
 from tillstream import schemas
 from tillstream.catalog import QUERIES, keeps_tables
-from tillstream.operators.messages import payload_text
 from tillstream.operators.sales import SALES_SCHEMA
+from tillstream.plans.loading.account_history import AccountHistory
 from tillstream.plans.loading.history import load_history
 from tillstream.plans.loading.orders import inspect_customers
 from tillstream.plans.loading.prepare import prepare_exports
-from tillstream.reporting import log, preview
+from tillstream.plans.loading.sales_export import SalesExport, past_and_live_sales
+from tillstream.plans.loading.star_schema import SalesStar
+from tillstream.reporting import log, preview, show_all
 from tillstream.session import build_session
 from tillstream.sinks.stores import STORE_KINDS, Store
 from tillstream.sinks.tables import publish
 from tillstream.sources.csv_files import read_customers, read_numbered_lines
 from tillstream.sources.topics import EARLIEST, LATEST, Topic, open_topic
-from tillstream.streaming import feeds, runner
+from tillstream.streaming import feeds, runner, watch
 from tillstream.streaming.orders import application
+from tillstream.streaming.orders.customers import RefreshingTotals
 from tillstream.streaming.shopping import compaction, end_to_end, ingest
 
 _FEEDS = {"shopping": feeds.SHOPPING_FEED, "orders": feeds.ORDERS_FEED}
@@ -43,10 +46,9 @@ def _feed(spark: SparkSession, args: Arguments) -> None:
 
 
 def _consume(spark: SparkSession, args: Arguments) -> None:
-    """Print the messages of a topic."""
-    messages = _topic(spark, args).stream(args.start, args.checkpoint)
-    shown = messages.select(*schemas.SEND_ORDER, payload_text().alias("message"))
-    runner.start_console(shown, args.checkpoint, args.interval, args.rows).awaitTermination()
+    """Print every message of a topic in full."""
+    topic = _topic(spark, args)
+    watch.start_watch(topic, args.checkpoint, args.start, args.interval).awaitTermination()
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -73,6 +75,23 @@ def _load_history(spark: SparkSession, args: Arguments) -> None:
     load_history(lines, _store(spark, args, "sales", SALES_SCHEMA), args.name)
 
 
+def _load_star(spark: SparkSession, args: Arguments) -> None:
+    """Add Parquet files of invoice lines to the star schema behind the dashboards."""
+    lines = spark.read.schema(schemas.SHOPPING).parquet(args.input)
+    SalesStar(spark, args.output).load(lines, args.name)
+
+
+def _load_accounts(spark: SparkSession, args: Arguments) -> None:
+    """Merge a complete export of the customers into the history of their accounts."""
+    history = AccountHistory(spark, f"{args.output}/account_history")
+    history.merge(read_customers(spark, args.input), args.number)
+
+
+def _export_sales(spark: SparkSession, args: Arguments) -> None:
+    """Export past and live sales as date-sorted CSV, in the place of the previous export."""
+    SalesExport(spark, args.output).replace(past_and_live_sales(spark, args.tables))
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Fold the new batches of a sales table in a folder into few files ordered by date."""
     source, target = (ingest.sales_folder(spark, folder) for folder in (args.input, args.output))
@@ -92,6 +111,15 @@ def _orders(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def _refreshing_totals(spark: SparkSession, args: Arguments) -> None:
+    """Keep totals by source and state against a customers file that is replaced now and then."""
+    messages = _topic(spark, args).stream(args.start, args.checkpoint)
+    with RefreshingTotals(spark, args.output, args.customers) as totals:
+        totals.refresh()
+        totals.start(messages, args.checkpoint, args.interval).awaitTermination()
+    show_all("Current totals", totals.totals())
+
+
 def _carry_exports(spark: SparkSession, args: Arguments) -> None:
     """Carry raw sales exports through all stages into a sales table."""
     table = end_to_end.carry_exports(read_numbered_lines(spark, args.input), args.output, args.rate)
@@ -239,6 +267,19 @@ def build_parser() -> Parser:
     command.add_argument("--input", required=True, help="Parquet file or folder")
     command.add_argument("--name", default="history", help="a name is loaded only once")
 
+    command = add("load-star", _load_star)
+    command.add_argument("--input", required=True, help="Parquet file or folder")
+    command.add_argument("--output", required=True, help="folder of the facts and dimensions")
+    command.add_argument("--name", required=True, help="of the increment, which is loaded only once")
+
+    command = add("load-accounts", _load_accounts)
+    _add_folders(command)
+    command.add_argument("--number", type=int, required=True, help="of the export, rising from 1")
+
+    command = add("export-sales", _export_sales)
+    command.add_argument("--tables", required=True, help="data folder")
+    command.add_argument("--output", required=True, help="folder that gets the subfolder sales")
+
     command = add("compact", _compact)
     command.add_argument("--input", required=True, help="location of the sales table")
     command.add_argument("--output", required=True, help="another folder, for the compacted table")
@@ -250,6 +291,12 @@ def build_parser() -> Parser:
     _add_store(command, "totals", schemas.TOTALS_LOG_TABLE)
     command.add_argument("--customers", required=True, help="CSV file or folder")
 
+    command = add("refreshing-totals", _refreshing_totals)
+    _add_topic(command, "orders")
+    _add_stream(command, runner.ORDERS_INTERVAL)
+    command.add_argument("--customers", required=True, help="CSV file or folder")
+    command.add_argument("--output", required=True, help="folder for totals and waiting orders")
+
     command = add("carry-exports", _carry_exports)
     _add_folders(command)
     _add_rate(command, feeds.UNLIMITED)

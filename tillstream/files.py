@@ -54,10 +54,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time."""
+def fingerprint(spark: SparkSession, path: str) -> list[tuple]:
+    """The name, size and time of a file, or of each file in a folder. Empty if there is none."""
     system, location = _resolve(spark, path)
-    system.setTimes(location, epoch_millis, -1)
+    found = system.listStatus(location) if system.exists(location) else []
+    return sorted((at.getPath().getName(), at.getLen(), at.getModificationTime()) for at in found)
+
+
+def _parent(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[0] or "."
 
 
 class WrittenFolder:
@@ -68,7 +73,7 @@ class WrittenFolder:
         self.path = f"{parent}/_pending-{uuid4().hex}"
 
     def publish_as(self, path: str) -> None:
-        """Give the folder its final, visible name."""
+        """Give the folder another name, usually its final and visible one."""
         rename(self._spark, self.path, path)
         self.path = path
 
@@ -89,7 +94,7 @@ def write_once(
     """
     if exists(spark, folder):
         return None
-    written = WrittenFolder(spark, folder.rstrip("/").rpartition("/")[0] or ".")
+    written = WrittenFolder(spark, _parent(folder))
     try:
         write(written.path)
         written.publish_as(folder)
@@ -97,3 +102,32 @@ def write_once(
         written.remove()
         raise
     return written
+
+
+class ReplaceableFolder:
+    """A folder with a fixed name that is written again and again, each time as a whole.
+
+    The new files are complete before they take the name, so a run that breaks off leaves the last
+    good ones, or at worst none, and never blocks the next. The files that they replace are removed
+    if this object wrote them. Any others are kept beside the folder, hidden as `_replaced-...`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._spark = spark
+        self._written: WrittenFolder | None = None
+
+    def replace(self, write: Callable[[str], object]) -> None:
+        """Let `write` fill a new folder, and put that in this one's place."""
+        new, old = WrittenFolder(self._spark, _parent(self.path)), self._written
+        try:
+            write(new.path)
+        except Exception:
+            new.remove()
+            raise
+        if old:
+            old.remove()
+        elif exists(self._spark, self.path):
+            rename(self._spark, self.path, f"{_parent(self.path)}/_replaced-{uuid4().hex}")
+        new.publish_as(self.path)
+        self._written = new

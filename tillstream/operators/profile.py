@@ -32,18 +32,19 @@ def duplicate_count(table: DataFrame) -> DataFrame:
     return counts.withColumn("duplicate_rows", F.col("row_count") - F.col("distinct_rows"))
 
 
+def _column_facts(table: DataFrame, name: str) -> list[Column]:
+    return [
+        F.lit(name).alias("column_name"),
+        F.lit(table.columns.index(name)).alias("position"),
+        F.lit(table.schema[name].dataType.simpleString()).alias("data_type"),
+        F.count(name).alias("non_null_count"),
+        F.count("*").alias("row_count"),
+    ]
+
+
 def table_info(table: DataFrame) -> DataFrame:
     """One row per column with its position, type and number of filled values, in one pass."""
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.lit(data_type).alias("data_type"),
-            F.count(name).alias("non_null_count"),
-            F.count("*").alias("row_count"),
-        )
-        for position, (name, data_type) in enumerate(table.dtypes)
-    ]
+    entries = [F.struct(*_column_facts(table, name)) for name in table.columns]
     return _one_row_each(_nan_as_null(table), entries)
 
 
@@ -55,29 +56,50 @@ def with_null_counts(info: DataFrame) -> DataFrame:
     )
 
 
-def describe(table: DataFrame) -> DataFrame:
-    """Exact statistics of each numeric and date column. Dates count as days since 1970-01-01."""
-    dates = _names_of_type(table, DateType)
-    names = _names_of_type(table, NumericType | DateType)
-    as_days = table.withColumns({name: F.unix_date(name) for name in dates})
-    numbers = as_days.select([finite(F.col(name).cast("double")).alias(name) for name in names])
-    moments = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.avg(name).alias("mean"),
-            (F.lit(None).cast("double") if name in dates else F.stddev_samp(name)).alias("std"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-        )
-        for name in names
+def _measured(table: DataFrame) -> list[str]:
+    return _names_of_type(table, NumericType | DateType)
+
+
+def _as_number(table: DataFrame, name: str) -> Column:
+    """A column's finite values, with dates as days since 1970-01-01; null for other types."""
+    if name not in _measured(table):
+        return F.lit(None).cast("double")
+    is_date = name in _names_of_type(table, DateType)
+    return finite((F.unix_date(name) if is_date else F.col(name)).cast("double"))
+
+
+def _moments(table: DataFrame, name: str) -> list[Column]:
+    number, is_date = _as_number(table, name), name in _names_of_type(table, DateType)
+    return [
+        F.count(number).alias("value_count"),
+        F.avg(number).alias("mean"),
+        (F.lit(None).cast("double") if is_date else F.stddev_samp(number)).alias("std"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
     ]
-    values = where_filled(numbers.unpivot([], names, "column_name", "value"), "value")
+
+
+def column_summary(table: DataFrame) -> DataFrame:
+    """`table_info` with null counts and all of `describe` but the quartiles, in one aggregate."""
+    entries = [F.struct(*_column_facts(table, n), *_moments(table, n)) for n in table.columns]
+    return with_null_counts(_one_row_each(_nan_as_null(table), entries))
+
+
+def quartiles(table: DataFrame) -> DataFrame:
+    """The exact quartiles of each numeric and date column that has values."""
+    numbers = table.select([_as_number(table, name).alias(name) for name in _measured(table)])
+    values = where_filled(numbers.unpivot([], None, "column_name", "value"), "value")
     counts = value_counts(values, ["column_name"], F.col("value"))
-    quartiles = exact_quantiles(counts, ["column_name"], **QUARTILES).drop("value_count")
+    return exact_quantiles(counts, ["column_name"], **QUARTILES).drop("value_count")
+
+
+def describe(table: DataFrame) -> DataFrame:
+    """Exact statistics of each numeric and date column. Dates count as days since 1970-01-01."""
+    names = _measured(table)
+    moments = [F.struct(F.lit(name).alias("column_name"), *_moments(table, name)) for name in names]
     return (
-        _one_row_each(numbers, moments)
-        .join(quartiles, "column_name", "left")
+        _one_row_each(table, moments)
+        .join(quartiles(table), "column_name", "left")
         .select("column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
     )
 

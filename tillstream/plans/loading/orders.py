@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream import schemas
+from tillstream import files, schemas
 from tillstream.operators.orders import with_order_types
 from tillstream.reporting import preview, report_schema
 from tillstream.sinks.tables import ReplaceableTable
@@ -42,7 +42,7 @@ def orders_typed_load(spark: SparkSession, tables: str, output: str | None = Non
 
 
 def inspect_customers(spark: SparkSession, path: str) -> DataFrame:
-    """Load a customers file, and log the types that its text suggests and its first rows."""
+    """Load a customers file, and show the types that its text suggests and its first rows."""
     customers = read_customers(spark, path)
     report_schema(f"Types inferred from {path}", read_csv(spark, path))
     preview("Customers", customers, CUSTOMERS_PREVIEW_ROWS)
@@ -51,6 +51,6 @@ def inspect_customers(spark: SparkSession, path: str) -> DataFrame:
 
 def customers_csv_load(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the customers as CSV with a header and load them back, with schema and preview."""
-    folder = f"{output_folder(spark, output)}/customers"
-    write_csv(read_table(spark, tables, "customer_accounts"), folder)
-    return inspect_customers(spark, folder)
+    folder = files.ReplaceableFolder(spark, f"{output_folder(spark, output)}/customers")
+    folder.replace(lambda path: write_csv(read_table(spark, tables, "customer_accounts"), path))
+    return inspect_customers(spark, folder.path)

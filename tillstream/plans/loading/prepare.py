@@ -1,16 +1,18 @@
 """Preparing raw sales exports: check the lines, sort by date, profile and export again."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream import schemas
+from tillstream import files, schemas
 from tillstream.operators import profile
 from tillstream.operators.exports import accepted_rows, parse_lines, rejected_lines
 from tillstream.operators.ordering import sorted_blocks, with_row_index
-from tillstream.reporting import preview
-from tillstream.sources.csv_files import queue_in_name_order, write_csv
+from tillstream.reporting import print_table
+from tillstream.sources.csv_files import write_csv
 from tillstream.sources.tables import read_text_table
-from tillstream.workspace import output_folder, staged
+from tillstream.workspace import output_folder
 
 PREVIEW_ROWS = 10
 
@@ -20,34 +22,40 @@ def export_order() -> list[Column]:
     return [F.asc_nulls_last("invoice_date"), F.asc("file_name"), F.asc("line_no")]
 
 
-def export_sorted(rows: DataFrame, folder: str) -> None:
-    """Write sorted invoice lines as CSV files with ISO dates, which a feeder takes in order."""
-    write_csv(rows.select(schemas.SHOPPING.names), folder)
-    queue_in_name_order(rows.sparkSession, folder)
-
-
-def report_profile(lines: DataFrame) -> None:
-    """Log the repeated rows, the nulls and type of each column, and descriptive statistics."""
-    preview("Repeated rows", profile.duplicate_count(lines))
-    preview("Columns", profile.with_null_counts(profile.table_info(lines)))
-    preview("Statistics", profile.describe(lines))
-
-
 def prepare_exports(lines: DataFrame, output: str) -> DataFrame:
     """Turn numbered export lines into sorted invoice lines with a `row_index` from 0.
 
-    Writes the new folders `prepared`, with the rows as CSV, and `rejected`, with the lines that
-    could not be loaded, below `output`.
+    Shows their profile and their first rows. Below `output` it replaces the folders `prepared`,
+    with the rows as CSV, and `rejected`, with the lines that could not be loaded. All of this is
+    made side by side from one sorted copy, in which the accepted lines come first.
     """
-    parsed = staged(parse_lines(lines))
-    rejected_lines(parsed).write.parquet(f"{output}/rejected")
-    accepted = accepted_rows(parsed)
-    report_profile(accepted.select(schemas.SHOPPING.names))
-
-    ordered = sorted_blocks(accepted, *export_order())
-    export_sorted(ordered, f"{output}/prepared")
-    preview("Earliest rows", ordered.select(schemas.SHOPPING.names), PREVIEW_ROWS)
-    indexed = with_row_index(ordered, "row_index")
+    spark = lines.sparkSession
+    ordered = sorted_blocks(parse_lines(lines), F.col("verdict") != "accepted", *export_order())
+    sales = accepted_rows(ordered).select(schemas.SHOPPING.names)
+    folders = {
+        "prepared": lambda path: write_csv(sales, path),
+        "rejected": rejected_lines(ordered).write.parquet,
+    }
+    reports = {
+        "Repeated rows": profile.duplicate_count,
+        "Columns and statistics": profile.column_summary,
+        "Quartiles": profile.quartiles,
+        "Earliest rows": lambda rows: rows.limit(PREVIEW_ROWS),
+    }
+
+    def compute(title: str) -> tuple:
+        report = reports[title](sales)
+        return title, report.columns, report.collect()
+
+    def write(name: str) -> None:
+        files.ReplaceableFolder(spark, f"{output}/{name}").replace(folders[name])
+
+    with ThreadPoolExecutor(len(reports) + len(folders)) as pool:
+        tables, written = pool.map(compute, reports), pool.map(write, folders)
+        for table in tables:
+            print_table(*table)
+        list(written)
+    indexed = with_row_index(ordered.where(F.col("verdict") == "accepted"), "row_index")
     return indexed.select("row_index", "file_name", "line_no", *schemas.SHOPPING.names)
 
 

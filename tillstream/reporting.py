@@ -1,29 +1,45 @@
-"""What jobs tell their operator: previews, schemas and failed control counts."""
+"""What jobs tell their operator: previews, schemas and failed control counts.
+
+Reports go to standard output, like those of `DataFrame.show`. Progress goes to the logger.
+"""
 
 import logging
+from collections.abc import Iterable, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
 log = logging.getLogger("tillstream")
 
+_PAGE_ROWS = 1000
+
 
 class ControlError(RuntimeError):
     """Rows were lost or doubled between two stages of a job."""
 
 
+def print_table(title: str, columns: Sequence[str], rows: Iterable[Sequence]) -> None:
+    """Show rows in columns, with no value cut short."""
+    cells = [columns, *(["NULL" if value is None else str(value) for value in row] for row in rows)]
+    widths = [max(map(len, column)) for column in zip(*cells)][:-1] + [0]
+    print("\n".join([title, *(" | ".join(map(str.ljust, row, widths)) for row in cells)]))
+
+
 def preview(title: str, rows: DataFrame, limit: int = 20) -> None:
-    """Log the first rows as a table, with no value cut short."""
-    cells = [rows.columns]
-    for row in rows.take(limit):
-        cells.append(["NULL" if value is None else str(value) for value in row])
-    widths = [max(map(len, column)) for column in zip(*cells)]
-    lines = (" | ".join(map(str.ljust, row, widths)).rstrip() for row in cells)
-    log.info("%s\n%s", title, "\n".join(lines))
+    """Show the first rows."""
+    print_table(title, rows.columns, rows.take(limit))
+
+
+def show_all(title: str, rows: DataFrame) -> None:
+    """Show every row, in pages, fetching one partition at a time."""
+    remaining = rows.toLocalIterator()
+    while page := list(islice(remaining, _PAGE_ROWS)):
+        print_table(title, rows.columns, page)
 
 
 def report_schema(title: str, rows: DataFrame) -> None:
-    """Log the column names and types."""
-    log.info("%s\n%s", title, rows.schema.treeString())
+    """Show the column names and types."""
+    print(f"{title}\n{rows.schema.treeString()}")
 
 
 def require_equal_counts(**counts: int) -> None:

@@ -100,6 +100,7 @@ TABLES = {
     "order_csv_rows": TEXT_ORDERS,
     "order_history": TYPED_ORDERS,
     "customer_accounts": ACCOUNTS,
+    "customer_accounts_earlier": ACCOUNTS,
     "totals_log": TOTALS_LOG,
 }
 

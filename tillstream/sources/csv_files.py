@@ -1,12 +1,10 @@
 """CSV files with a header: raw exports, prepared rows, orders and customers."""
 
-import time
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream import files, schemas
+from tillstream import schemas
 from tillstream.functions.numbers import parse_whole
 from tillstream.operators.ordering import freeze_blocks, with_row_index
 from tillstream.sources.tables import file_stream
@@ -28,21 +26,20 @@ CUSTOMER_COLUMNS = ("id", "source", "state")
 
 
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
-    """Write the rows to a new folder. File names sort in the order of the rows."""
+    """Write the rows to a new folder. The files are numbered in the order of the rows."""
     rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
-def queue_in_name_order(spark: SparkSession, folder: str) -> None:
-    """Date the files of a folder so that a stream, which takes the oldest first, goes by name."""
-    names = files.names_in(spark, folder)
-    first_second = int(time.time()) - len(names)
-    for position, name in enumerate(names):
-        files.set_modified(spark, f"{folder}/{name}", (first_second + position) * 1000)
+def file_order() -> Column:
+    """For rows read from files: their path, padded so that `part-100000` follows `part-99999`."""
+    padded = F.regexp_replace("_metadata.file_path", r"\d+", "0" * 19 + "$0")
+    return F.regexp_replace(padded, r"0*(\d{20,})", "$1")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read files under a schema, columns named by position, or else infer the types."""
-    return spark.read.options(**_DIALECT).csv(path, schema=schema, inferSchema=schema is None)
+    reader = spark.read.options(**_DIALECT, recursiveFileLookup=True)
+    return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
 def stream_csv(

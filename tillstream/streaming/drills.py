@@ -8,14 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import files
 from tillstream.reporting import ControlError, log
-from tillstream.schemas import SEND_ORDER
-from tillstream.sinks.versions import Batch
+from tillstream.sinks.versions import Batch, VersionLog
 from tillstream.sources.topics import FolderTopic
-from tillstream.streaming.runner import BatchHandler
+from tillstream.streaming.runner import DRAIN, BatchHandler, start_batches
 
 # One batch is committed, one is interrupted and one is still unread at the stop.
 _BATCHES = 3
-_INTERRUPTED_BATCH = 1
 
 
 class PlannedStop(Exception):
@@ -23,21 +21,23 @@ class PlannedStop(Exception):
 
 
 def in_several_batches(topic: FolderTopic, folder: str) -> FolderTopic:
-    """The topic, read so that a stream needs several batches for it.
+    """A copy of the topic, for whose new messages a stream needs several batches.
 
-    A batch takes whole files, so a topic with too few is first copied to the folder in more.
+    A batch takes whole files. Each call therefore copies the files that have arrived since the
+    last one into more of them, and a checkpoint has that copy as its source for life.
     """
-    spark, path = topic.spark, topic.path
+    spark, path = topic.spark, f"{folder}/messages"
+    copies = VersionLog(spark, path)
 
-    def copy(target: str) -> None:
-        pieces = _BATCHES * spark.sparkContext.defaultParallelism
-        topic.read().repartitionByRange(pieces, *SEND_ORDER).write.parquet(target)
+    def copy(messages: DataFrame, batch: Batch) -> None:
+        if not copies.holds(batch):
+            writer = messages.write.option("maxRecordsPerFile", max(1, messages.count() // _BATCHES))
+            copies.add(batch, writer.parquet)
 
-    file_count = len(topic.read().inputFiles())
-    if file_count < _BATCHES:
-        files.write_once(spark, folder, copy)
-        path, file_count = folder, len(files.names_in(spark, folder))
-    return FolderTopic(spark, topic.name, path, max(1, file_count // _BATCHES))
+    files.make_folder(spark, path)
+    start_batches(topic.stream(), copy, f"{folder}/progress", DRAIN).awaitTermination()
+    new_files = sum(len(files.names_in(spark, newest.path)) for newest in copies.versions()[-1:])
+    return FolderTopic(spark, topic.name, path, max(1, new_files // _BATCHES))
 
 
 def run_restart_drill(
@@ -45,15 +45,15 @@ def run_restart_drill(
 ) -> list[list[int]]:
     """Run a draining job three times and return the numbers of the batches that each run wrote.
 
-    The first run stops right after writing a batch. The second retries that batch and finishes
-    the input. The third finds nothing new and must not write.
+    The first run stops right after writing its second batch. The next retries that batch and
+    finishes the input. The third finds nothing new and must not write.
     """
     runs: list[list[int]] = []
 
     def write_and_stop_once(rows: DataFrame, batch: Batch) -> None:
         write(rows, batch)
         runs[-1].append(batch.number)
-        if len(runs) == 1 and batch.number == _INTERRUPTED_BATCH:
+        if len(runs) == 1 and len(runs[0]) == _BATCHES - 1:
             raise PlannedStop(f"the drill stops the query after batch {batch.number}")
 
     for _ in range(3):

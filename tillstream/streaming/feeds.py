@@ -12,9 +12,16 @@ from pyspark.sql.types import StructType
 
 from tillstream import files, schemas
 from tillstream.operators import messages
-from tillstream.operators.ordering import freeze_blocks, with_row_index
+from tillstream.operators.ordering import sorted_blocks, with_row_index
+from tillstream.reporting import require_equal_counts
 from tillstream.sinks.versions import Batch
-from tillstream.sources.csv_files import MAX_ROWS_PER_FILE, stream_csv, write_csv
+from tillstream.sources.csv_files import (
+    MAX_ROWS_PER_FILE,
+    file_order,
+    read_csv,
+    stream_csv,
+    write_csv,
+)
 from tillstream.sources.tables import read_table, shared_out, stream_table, table_path
 from tillstream.sources.topics import Topic, open_topic
 from tillstream.streaming.runner import DRAIN, start_batches
@@ -24,6 +31,8 @@ DEFAULT_RATE = 1.0
 UNLIMITED = None
 
 _MIN_DELIVERED_FILES = 4
+_ALL_FILES = 2**31 - 1
+_ORIGIN = "origin"
 
 
 class _PacedSender:
@@ -31,6 +40,7 @@ class _PacedSender:
 
     The portions are fixed in an outbox beside the checkpoint, and the name of a marker there
     says which is next. A restart in the middle of a long file thus continues where it stopped.
+    Rows that name the file of their `origin` are sent file by file, in the order of the names.
     """
 
     def __init__(self, topic: Topic, rate: float, checkpoint: str):
@@ -61,7 +71,9 @@ class _PacedSender:
             files.rename(spark, f"{outbox}/next/{portion}", f"{outbox}/next/{portion + 1}")
 
     def _fill(self, payloads: DataFrame, outbox: str) -> None:
-        numbered = with_row_index(freeze_blocks(payloads), "position")
+        order = [name for name in payloads.columns if name == _ORIGIN] + ["place"]
+        placed = payloads.withColumn("place", F.monotonically_increasing_id())
+        numbered = with_row_index(sorted_blocks(placed, *order), "position")
         portion = F.floor(F.col("position") / max(1, math.floor(self.rate))).alias("portion")
         numbered.select("msg_value", portion).write.parquet(f"{outbox}/queue")
         files.make_folder(self.topic.spark, f"{outbox}/next/0")
@@ -86,7 +98,7 @@ class Feed:
     """A kind of CSV file: its columns, how a row becomes a message, and its usual topic."""
 
     schema: StructType
-    encode: Callable[[DataFrame], DataFrame]
+    encode: Callable[..., DataFrame]
     topic_name: str
 
     def send_files(
@@ -99,13 +111,16 @@ class Feed:
     ) -> None:
         """Publish the files of a folder that earlier runs have not sent, and then end.
 
-        Unless told otherwise, a paced replay takes one file at a time, which keeps the rows in
-        order, and an unlimited one takes as many as the cluster has room for.
+        Unless told otherwise, a paced replay takes all new files at once and sends their rows in
+        the order of the files' names and numbers, whatever their time stamps. An unlimited one
+        sends as many files side by side as the cluster has room for.
         """
+        origin = []
         if messages_per_second is not UNLIMITED:
-            files_per_batch = files_per_batch or 1
+            origin, files_per_batch = [file_order().alias(_ORIGIN)], files_per_batch or _ALL_FILES
         rows = stream_csv(topic.spark, folder, self.schema, files_per_batch)
-        start_feed(self.encode(rows), topic, checkpoint, messages_per_second).awaitTermination()
+        payloads = self.encode(rows, *origin)
+        start_feed(payloads, topic, checkpoint, messages_per_second).awaitTermination()
 
     def topic_below(self, spark: SparkSession, folder: str) -> Topic:
         """The feed's topic as a subfolder, for a job that runs without a broker."""
@@ -116,10 +131,26 @@ SHOPPING_FEED = Feed(schemas.SHOPPING, messages.encode_shopping, schemas.SHOPPIN
 ORDERS_FEED = Feed(schemas.TEXT_ORDERS, messages.encode_orders, schemas.ORDERS_TOPIC)
 
 
-def deliver_order_files(orders: DataFrame, folder: str) -> None:
-    """Lay text orders out as the several CSV files that the orders feeder takes, once."""
-    per_file = min(MAX_ROWS_PER_FILE, orders.count() // _MIN_DELIVERED_FILES + 1)
-    files.write_once(orders.sparkSession, folder, lambda to: write_csv(orders, to, per_file))
+def deliver_order_files(spark: SparkSession, data_folder: str, output: str) -> str:
+    """Lay out the text orders that are new in a data folder as CSV files, and return their inbox.
+
+    Raises unless the inbox then has as many rows as the table.
+    """
+    inbox = f"{output}/order_files"
+
+    def deliver(orders: DataFrame, batch: Batch) -> None:
+        per_file = min(MAX_ROWS_PER_FILE, orders.count() // _MIN_DELIVERED_FILES + 1)
+        delivery = f"{inbox}/delivery-{batch.label}"
+        files.write_once(spark, delivery, lambda folder: write_csv(orders, folder, per_file))
+
+    files.make_folder(spark, inbox)
+    orders = stream_table(spark, data_folder, "order_csv_rows")
+    start_batches(orders, deliver, f"{output}/checkpoint/delivery", DRAIN).awaitTermination()
+    require_equal_counts(
+        table_rows=read_table(spark, data_folder, "order_csv_rows").count(),
+        file_rows=read_csv(spark, inbox, schemas.TEXT_ORDERS).count(),
+    )
+    return inbox
 
 
 def _as_published(decoded: DataFrame, fields: list[str]) -> DataFrame:
@@ -141,7 +172,6 @@ def orders_feed_publish(spark: SparkSession, tables: str, output: str | None = N
     """Replay the orders file onto the orders topic and return the messages as read back."""
     output = output_folder(spark, output)
     topic = ORDERS_FEED.topic_below(spark, output)
-    inbox = f"{output}/order_files"
-    deliver_order_files(read_table(spark, tables, "order_csv_rows"), inbox)
-    ORDERS_FEED.send_files(inbox, topic, f"{output}/checkpoint", UNLIMITED)
+    inbox = deliver_order_files(spark, tables, output)
+    ORDERS_FEED.send_files(inbox, topic, f"{output}/checkpoint/feed", UNLIMITED)
     return _as_published(messages.decode_orders(topic.read()), schemas.TEXT_ORDERS.names)

@@ -11,7 +11,7 @@ from tillstream.functions.times import utc_clock
 from tillstream.operators.accounts import SOURCE_STATE, TOTALS_SCHEMA, Accounts
 from tillstream.operators.messages import decode_orders, decode_typed_orders
 from tillstream.operators.totals_log import newest_versions
-from tillstream.reporting import preview, require_equal_counts
+from tillstream.reporting import require_equal_counts, show_all
 from tillstream.sinks.stores import FolderStore, Store
 from tillstream.sinks.tables import KeyedTable
 from tillstream.sinks.versions import Batch
@@ -32,8 +32,6 @@ from tillstream.workspace import output_folder
 RAW_ORDERS_SCHEMA = f"{schemas.POSITION_DDL}, {schemas.ddl(schemas.TEXT_ORDERS)}"
 TOTALS_LOG_SCHEMA = f"{TOTALS_SCHEMA}, processed_at string, batch_id int"
 
-_DEBUG_ROWS = 1000
-
 
 def running_totals(messages: DataFrame, accounts: Accounts) -> DataFrame:
     """Count and sum the orders of a stream by source and state. Resent orders count again.
@@ -67,7 +65,7 @@ def start_totals_log(
 
     def write(touched: DataFrame, batch: Batch) -> None:
         totals_log.append(touched.withColumn("batch_id", F.lit(batch.number)), batch)
-        preview(f"Totals touched by batch {batch.number}", touched, _DEBUG_ROWS)
+        show_all(f"Totals touched by batch {batch.number}", touched)
 
     return start_updates(totals, write, checkpoint, interval)
 
@@ -153,8 +151,7 @@ def orders_stream_totals(spark: SparkSession, tables: str, output: str | None =
 def orders_end_to_end(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Deliver the orders as CSV files, carry them through the topic and return the totals."""
     output = output_folder(spark, output)
-    inbox = f"{output}/order_files"
-    deliver_order_files(read_table(spark, tables, "order_csv_rows"), inbox)
+    inbox = deliver_order_files(spark, tables, output)
     return carry_order_files(inbox, read_table(spark, tables, "customer_accounts"), output)
 
 

@@ -1,23 +1,25 @@
 """Streams of orders that meet the customers table."""
 
-from collections.abc import Callable
+from contextlib import ExitStack
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream import schemas
+from tillstream import files, schemas
 from tillstream.functions.numbers import parse_whole
-from tillstream.operators.accounts import SOURCE_STATE, TOTALS_SCHEMA, account_groups
+from tillstream.operators.accounts import SOURCE_STATE, TOTALS_SCHEMA, Accounts
 from tillstream.operators.columns import where_filled, with_computed
-from tillstream.operators.joins import Lookup, salted_join
+from tillstream.operators.joins import Lookup
 from tillstream.operators.messages import decode_typed_orders
 from tillstream.sinks.stores import FolderStore, Store
-from tillstream.sinks.tables import ReplaceableTable
+from tillstream.sinks.tables import summing_table
 from tillstream.sinks.versions import Batch
+from tillstream.sources.csv_files import CUSTOMER_COLUMNS, read_customers
 from tillstream.sources.tables import read_table, stream_table
 from tillstream.streaming.runner import DRAIN, ORDERS_INTERVAL, start_batches
-from tillstream.workspace import cached, output_folder
+from tillstream.workspace import checkpointed, output_folder
 
 JOINED_SCHEMA = f"{schemas.ddl(schemas.TEXT_ORDERS)}, {schemas.ddl(schemas.ACCOUNTS)}"
 
@@ -41,7 +43,8 @@ def start_customer_join(
     keyed = where_filled(with_computed(orders, id=parse_whole(F.col("customer_id"))), "id")
 
     def attach(rows: DataFrame, batch: Batch) -> None:
-        joined.append(customers.join(rows), batch)
+        with customers.joined(rows) as matches:
+            joined.append(matches, batch)
 
     return start_batches(keyed, attach, checkpoint, interval)
 
@@ -60,18 +63,28 @@ def orders_customer_join(spark: SparkSession, tables: str, output: str | None =
 class RefreshingTotals:
     """Totals by source and state against a customers file that is replaced from time to time.
 
-    Every batch calls `load_customers` anew. Orders without an account wait, added up per
-    customer, and are tried again by each later batch. An order stays with the source and state
-    that its account had when it was matched. Totals and waiting orders are rows of one table, so
-    an order moves from one to the other in a single write.
+    The file is loaded again only when its size or time has changed. Orders without an account
+    wait, added up per customer, and are tried again after each load. An order stays with the
+    source and state that its account had when it was matched. Totals and waiting orders are rows
+    of one table, so an order moves from one to the other in a single write. Use this as a context
+    manager, which releases the cached accounts.
     """
 
     _AMOUNTS = ("order_count", "total_sum_amount", "retried_orders")
     _SCHEMA = f"customer_id bigint, {TOTALS_SCHEMA}, retried_orders bigint"
 
-    def __init__(self, spark: SparkSession, path: str, load_customers: Callable[[], DataFrame]):
-        self.load_customers = load_customers
-        self._ledger = ReplaceableTable(spark, path, self._SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, customers_path: str):
+        self._spark, self._customers_path = spark, customers_path
+        self._ledger = summing_table(spark, path, self._SCHEMA, ["customer_id", *SOURCE_STATE])
+        self._cache = ExitStack()
+        self._accounts: Accounts | None = None
+        self._loaded_files: list[tuple] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_exception) -> None:
+        self._cache.close()
 
     def start(
         self, messages: DataFrame, checkpoint: str, interval: str | None = ORDERS_INTERVAL
@@ -86,9 +99,25 @@ class RefreshingTotals:
         )
         return start_batches(entries, self._settle, checkpoint, interval)
 
-    def retry_waiting(self) -> None:
-        """Try the waiting orders without a new message. Not for use while the stream runs."""
-        self._settle(None, Batch())
+    def refresh(self) -> None:
+        """Load the customers if their file has changed, and then try the waiting orders.
+
+        Every batch begins with this. Call it yourself only while the stream is not running.
+        """
+        found = files.fingerprint(self._spark, self._customers_path)
+        # A file that is missing for a moment is being replaced.
+        if self._accounts and found in (self._loaded_files, []):
+            return
+        # Lost partitions could not be read again from a file that has since been replaced.
+        customers = read_customers(self._spark, self._customers_path).select(*CUSTOMER_COLUMNS)
+        accounts = Accounts(checkpointed(customers))
+        self._cache.close()
+        self._accounts = self._cache.enter_context(accounts)
+        retried = self.waiting().withColumn("retried_orders", F.col("order_count"))
+        if not retried.isEmpty():
+            rows = self._matched(retried).unionByName(self.totals(), allowMissingColumns=True)
+            self._ledger.replace(rows)
+        self._loaded_files = found
 
     def totals(self) -> DataFrame:
         """The totals so far. `retried_orders` counts the orders that had to wait."""
@@ -99,21 +128,17 @@ class RefreshingTotals:
         unknown = where_filled(self._ledger.read(), "customer_id")
         return unknown.select("customer_id", "order_count", "total_sum_amount")
 
-    def _settle(self, entries: DataFrame | None, batch: Batch) -> None:
+    def _settle(self, entries: DataFrame, batch: Batch) -> None:
+        self.refresh()
         sums = [F.sum(name).alias(name) for name in self._AMOUNTS]
-        due = self.waiting().withColumn("retried_orders", F.col("order_count"))
-        if entries is not None:
-            due = due.unionByName(entries).groupBy("customer_id").agg(*sums)
-        self._ledger.log.remove_superseded()
-        with cached(due):
-            rows = self._matched(due).unionByName(self.totals(), allowMissingColumns=True)
-            self._ledger.replace(rows.groupBy("customer_id", *SOURCE_STATE).agg(*sums), batch)
+        self._ledger.merge(self._matched(entries.groupBy("customer_id").agg(*sums)), batch)
 
     def _matched(self, due: DataFrame) -> DataFrame:
-        """Ledger rows: under source and state where there is an account, else under the id."""
-        accounts = account_groups(self.load_customers(), *SOURCE_STATE)
+        """Ledger rows for one row per customer: under source and state, or else under the id."""
+        accounts = self._accounts.table
+        accounts = F.broadcast(accounts) if self._accounts.is_small else accounts
         weight = F.coalesce("account_rows", F.lit(1))
-        return salted_join(due, accounts, ["customer_id"], "left").select(
+        return due.join(accounts, "customer_id", "left").select(
             F.when(F.col("account_rows").isNull(), F.col("customer_id")).alias("customer_id"),
             *SOURCE_STATE,
             *((F.col(name) * weight).alias(name) for name in self._AMOUNTS),

@@ -21,7 +21,7 @@ DRAIN = None
 SHOPPING_INTERVAL = "5 seconds"
 ORDERS_INTERVAL = "15 seconds"
 
-PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS_SETTING = "spark.sql.streaming.internal.stateStore.partitions"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -29,7 +29,7 @@ _MIN_STATE_PARTITIONS = 4
 _CORES_PER_STATE_PARTITION = 32
 _POLL_SECONDS = 0.2
 
-_starting = threading.Lock()
+_starting = threading.RLock()
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
@@ -44,7 +44,8 @@ def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStr
 def _query_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a setting to the query that starts in this block, which keeps its own copy of it.
 
-    Spark has no setting per query, so other users of the session see it until the block ends.
+    Spark has no setting per query. Only settings of streaming state pass through here, which no
+    batch job reads, and other queries of this package wait with their start until the block ends.
     """
     with _starting:
         before = spark.conf.get(key, None)
@@ -79,7 +80,9 @@ def start_batches(
         is_first = False
         log.info("Finished batch %d of %s", number, checkpoint)
 
-    query = _writer(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(run).start()
+    writer = _writer(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(run)
+    with _starting:
+        query = writer.start()
     query_id.set_result(query.id)
     return query
 
@@ -105,7 +108,8 @@ def start_updates(
 
     spark = aggregate.sparkSession
     partitions = spark.sparkContext.defaultParallelism // _CORES_PER_STATE_PARTITION
-    with _query_setting(spark, PARTITIONS_SETTING, str(max(partitions, _MIN_STATE_PARTITIONS))):
+    partitions = max(partitions, _MIN_STATE_PARTITIONS)
+    with _query_setting(spark, STATE_PARTITIONS_SETTING, str(partitions)):
         return start_batches(aggregate, commit_state_first, checkpoint, interval, output_mode)
 
 
@@ -121,14 +125,6 @@ def start_file_log(
         return _writer(stream, checkpoint, interval).format("parquet").start(path)
 
 
-def start_console(
-    stream: DataFrame, checkpoint: str, interval: str | None, rows_per_batch: int = 20
-) -> StreamingQuery:
-    """Print the first new or changed rows of each batch, untruncated."""
-    writer = _writer(stream, checkpoint, interval).outputMode("update").format("console")
-    return writer.options(truncate=False, numRows=rows_per_batch).start()
-
-
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait for all queries. If one fails, or fails to start, stop the others and raise."""
     running: list[StreamingQuery] = []

@@ -5,43 +5,44 @@ date over many of them. Run at any interval, this job takes the batches that it
 The sales table itself is only read.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.sales import SALES_SCHEMA
+from tillstream.operators.joins import join_groups
 from tillstream.reporting import require_equal_counts
 from tillstream.sinks.stores import FolderStore, Store
 from tillstream.sinks.versions import Batch
-from tillstream.sources.topics import shopping_archive
 from tillstream.streaming.runner import DRAIN, start_batches
 from tillstream.streaming.shopping.end_to_end import daily_control_totals
-from tillstream.streaming.shopping.ingest import sales_folder, start_ingest
-from tillstream.workspace import output_folder
+
+ROWS_PER_FILE = 5_000_000
 
 _LAYOUT = ("invoice_date", "shopping_mall")
 
 
-def compact_sales(sales_table: FolderStore, compacted: Store, checkpoint: str) -> None:
+def compact_sales(
+    sales_table: FolderStore, compacted: Store, checkpoint: str, rows_per_file: int = ROWS_PER_FILE
+) -> None:
     """Append the new rows, laid out so that a filter on the date skips the other files."""
 
     def lay_out(rows: DataFrame, batch: Batch) -> None:
         # The input partition comes last in the range key, so one busy day fills several files.
         ranges = rows.withColumn("origin", F.spark_partition_id())
-        ranges = ranges.repartitionByRange(*_LAYOUT, "origin")
+        ranges = ranges.repartitionByRange(rows.count() // rows_per_file + 1, *_LAYOUT, "origin")
         compacted.append(ranges.sortWithinPartitions(*_LAYOUT), batch)
 
     start_batches(sales_table.stream(), lay_out, checkpoint, DRAIN).awaitTermination()
 
 
-def sales_table_compaction(
-    spark: SparkSession, tables: str, output: str | None = None
-) -> DataFrame:
-    """Ingest the topic, compact the sales table and return the result's daily control totals."""
-    output = output_folder(spark, output)
-    topic, table = shopping_archive(spark, tables), sales_folder(spark, output)
-    start_ingest(topic, table.append, f"{output}/checkpoint/ingest", DRAIN).awaitTermination()
+def compaction_report(sales_table: FolderStore, compacted: FolderStore) -> DataFrame:
+    """The daily control totals of the compacted table, and the files of each date before and after.
 
-    compacted = FolderStore(spark, output, "compacted_sales", SALES_SCHEMA)
-    compact_sales(table, compacted, f"{output}/checkpoint/compaction")
-    require_equal_counts(table_rows=table.read().count(), compacted_rows=compacted.read().count())
-    return daily_control_totals(compacted.read())
+    Raises unless both tables have the same number of rows.
+    """
+    require_equal_counts(table_rows=sales_table.read().count(), compacted=compacted.read().count())
+    report = daily_control_totals(compacted.read())
+    for name, table in {"files_before": sales_table, "files_after": compacted}.items():
+        days = table.read().groupBy("invoice_date")
+        spread = days.agg(F.count_distinct("_metadata.file_path").alias(name))
+        report = join_groups(report, spread, ["invoice_date"])
+    return report

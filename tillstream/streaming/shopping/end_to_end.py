@@ -3,32 +3,65 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream import files
+from tillstream import files, schemas
 from tillstream.functions.numbers import finite
 from tillstream.operators.exports import accepted_rows, parse_lines
-from tillstream.plans.loading.prepare import export_order, export_sorted
+from tillstream.plans.loading.prepare import export_order
 from tillstream.reporting import require_equal_counts
 from tillstream.sinks.stores import Store
+from tillstream.sinks.versions import Batch, VersionLog
+from tillstream.sources.csv_files import write_csv
 from tillstream.sources.tables import read_text_table
 from tillstream.streaming.feeds import SHOPPING_FEED, UNLIMITED
 from tillstream.streaming.runner import DRAIN
 from tillstream.streaming.shopping.ingest import sales_folder, start_ingest
 from tillstream.workspace import output_folder, staged
 
+_LINE_SCHEMA = "file_name string, line_no bigint, content bigint"
+
+
+class _Deliveries:
+    """Prepared files, one subfolder per delivery, each with a hidden list of the lines in it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        files.make_folder(spark, folder)
+        self._spark, self._log = spark, VersionLog(spark, folder)
+
+    def lines(self) -> DataFrame:
+        """The origin and a hash of the values of every line that was prepared."""
+        lists = [f"{delivery.path}/_index/lines" for delivery in self._log.versions()]
+        return self._spark.read.schema(_LINE_SCHEMA).parquet(*lists)
+
+    def add(self, accepted: DataFrame) -> None:
+        """Prepare the lines that no delivery has yet, and raise unless all are then prepared."""
+        content = F.xxhash64(F.to_json(F.struct(*schemas.SHOPPING.names)))
+        accepted, identity = staged(accepted.withColumn("content", content)), self.lines().columns
+        new = accepted.join(self.lines(), identity, "left_anti")
+
+        def write(folder: str) -> None:
+            write_csv(new.orderBy(*export_order()).select(schemas.SHOPPING.names), folder)
+            new.select(identity).write.parquet(f"{folder}/_index/lines")
+
+        if not new.isEmpty():
+            self._log.add(Batch(), write)
+        prepared = accepted.join(self.lines(), identity, "left_semi")
+        require_equal_counts(accepted_lines=accepted.count(), prepared_lines=prepared.count())
+
 
 def carry_exports(
     lines: DataFrame, output: str, messages_per_second: float | None = UNLIMITED
 ) -> Store:
-    """Carry one delivery of export lines into the sales table below `output`, and return it.
+    """Carry the export lines that are new into the sales table below `output`, and return it.
 
-    Every stage keeps its progress there, so after a failure the same call finishes the work.
-    Raises unless accepted lines, messages and table rows agree in number.
+    A line is new unless an earlier call had the same values under its file name and line number,
+    so the input may hold all exports so far or only the latest. Every stage keeps its progress,
+    and after a failure the same call finishes the work. Raises unless accepted lines, messages and
+    table rows agree in number.
     """
     spark = lines.sparkSession
     prepared, checkpoint = f"{output}/prepared", f"{output}/checkpoint"
-    accepted = staged(accepted_rows(parse_lines(lines)))
-    ordered = accepted.orderBy(*export_order())
-    files.write_once(spark, prepared, lambda folder: export_sorted(ordered, folder))
+    deliveries = _Deliveries(spark, prepared)
+    deliveries.add(accepted_rows(parse_lines(lines)))
 
     topic = SHOPPING_FEED.topic_below(spark, output)
     SHOPPING_FEED.send_files(prepared, topic, f"{checkpoint}/feed", messages_per_second)
@@ -36,7 +69,7 @@ def carry_exports(
     table = sales_folder(spark, output)
     start_ingest(topic, table.append, f"{checkpoint}/ingest", DRAIN).awaitTermination()
     require_equal_counts(
-        accepted_lines=accepted.count(),
+        accepted_lines=deliveries.lines().count(),
         messages=topic.read().count(),
         table_rows=table.read().count(),
     )
