@@ -11,6 +11,7 @@ Blocks and buckets depend only on the content of the rows, so any lost task can
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from inspect import signature
 from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
@@ -99,6 +100,20 @@ def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
     return rows.repartitionById(_task_count(rows.sparkSession, buckets), "bucket").groupBy("bucket")
 
 
+def _releasing_memory(step: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    """Give a step's memory back when it ends. Arrow would keep it, also in idle workers."""
+
+    def run(*tables) -> pa.Table:
+        result = step(*tables)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return result
+
+    # Spark tells by the number of parameters whether a function wants the group's key.
+    run.__signature__ = signature(step)
+    return run
+
+
 def _pack_numbers(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     # Bytes of the same significance are alike, and compress better side by side.
     digits = values.view(np.uint8).reshape(-1, values.itemsize)
@@ -168,6 +183,7 @@ def tally(
                 parcels = {"bucket": used, "counts": counts} | pack(keys.take(order), bounds)
                 yield pa.record_batch(parcels)
 
+    @_releasing_memory
     def add_up(parcels: pa.Table) -> pa.Table:
         keys, places = arrays.distinct(unpack(parcels, key_type)[0])
         totals = np.bincount(places, _unpack_numbers(parcels["counts"], np.uint32)[0])
@@ -235,17 +251,20 @@ class Blocks:
         buckets = buckets or self.count
         kept = self._kept.names
 
+        @_releasing_memory
         def send(key: tuple, block: pa.Table) -> pa.Table:
             questions = inquiry.ask(_opened(block)[1])
             order, used, bounds = _route(questions.hashes, buckets)
             sender = {"_task": pa.repeat(key[0], len(used)), "_block": pa.repeat(key[1], len(used))}
             return pa.table({"bucket": used} | sender | pack(questions.keys.take(order), bounds))
 
+        @_releasing_memory
         def reply(parcels: pa.Table, *stored: pa.Table) -> pa.Table:
             keys, bounds = unpack(parcels, inquiry.key_type)
             address = {name: parcels[name] for name in ("bucket", "_task", "_block")}
             return pa.table(address | pack(inquiry.answer(keys, *stored), bounds))
 
+        @_releasing_memory
         def receive(block: pa.Table, parcels: pa.Table) -> pa.Table:
             block, texts = _opened(block)
             questions = inquiry.ask(texts)

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer
 
-from tillstream.llm.arrays import distinct, flat, list_array, offsets_of
+from tillstream.llm.arrays import binary_array, distinct, flat, list_array, offsets_of, slices
 from tillstream.llm.blocks import Blocks, Inquiry, Questions
 from tillstream.llm.tokenizer import broadcast_tokenizer, cut_words, encode_words, load_tokenizer
 from tillstream.llm.words import hash_strings
 
 
 def encode(
-    documents: DataFrame, tokenizer_path: str, end_id: int | None = None, by_id: bool = False
+    documents: DataFrame,
+    tokenizer_path: str,
+    end_id: int | None = None,
+    by_id: bool = False,
+    with_bytes: bool = False,
 ) -> DataFrame:
     """`doc_id` and `ids`: each text as the tokenizer encodes it, without special tokens added.
 
@@ -26,21 +30,28 @@ def encode(
     that the word has (see `blocks`). Nothing is broadcast but the tokenizer.
 
     `end_id` is appended to every document. With `by_id` the rows come in ascending order of
-    `doc_id`, nulls first, through all partitions. A null or empty text has no ids of its own.
-    Every row is encoded, also one whose id is null or repeated; other columns are ignored.
+    `doc_id`, nulls first, through all partitions. `with_bytes` adds `id_bytes`, the same ids as
+    little-endian unsigned 32-bit integers. A null or empty text has no ids of its own. Every row
+    is encoded, also one whose id is null or repeated; other columns are ignored.
     """
     tokenizer = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
 
     def distinct_words(texts: pa.Array) -> Questions:
-        words, text_offsets = cut_words(texts)
-        words, places = distinct(words)
+        parts, text_offsets = zip(*map(cut_words, slices(texts)))
+        part_ends = np.cumsum([len(part) for part in parts])
+        words, places = distinct(pa.concat_arrays(parts))
 
         def join_back(word_ids: pa.Array) -> dict:
-            ids, word_offsets = flat(word_ids.take(places))
-            offsets = word_offsets[text_offsets]
-            if end_id is not None:
-                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets_of(np.diff(offsets) + 1)
-            return {"ids": list_array(ids, offsets)}
+            columns = {"ids": [], "id_bytes": []}
+            for part, offsets in zip(np.split(places, part_ends), text_offsets):
+                ids, word_offsets = flat(word_ids.take(part))
+                offsets = word_offsets[offsets]
+                if end_id is not None:
+                    ids = np.insert(ids, offsets[1:], end_id)
+                    offsets += np.arange(len(offsets))
+                columns["ids"].append(list_array(ids, offsets))
+                columns["id_bytes"].append(binary_array(np.asarray(ids, "<i4"), 4 * offsets))
+            return {name: pa.chunked_array(columns[name]) for name in outputs}
 
         return Questions(words, hash_strings(words), join_back)
 
@@ -48,9 +59,9 @@ def encode(
         words, places = distinct(asked)
         return encode_words(tokenizer.value, words).take(places)
 
-    inquiry = Inquiry(
-        distinct_words, encode_once, pa.binary(), pa.list_(pa.int32()), "ids array<int>"
-    )
+    outputs = {"ids": "array<int>"} | ({"id_bytes": "binary"} if with_bytes else {})
+    declared = ", ".join(map(" ".join, outputs.items()))
+    inquiry = Inquiry(distinct_words, encode_once, pa.binary(), pa.list_(pa.int32()), declared)
     encoded = Blocks(documents, ["doc_id"], by_id).consult(inquiry)
     return encoded.sortWithinPartitions("doc_id", "ids") if by_id else encoded
 

@@ -4,9 +4,7 @@ Where an operator's real output is large, such as token ids, the query returns d
 that two runs or two implementations can be compared.
 """
 
-import hashlib
 import zlib
-from collections.abc import Callable
 from itertools import pairwise
 
 import pyarrow as pa
@@ -42,14 +40,10 @@ def _held_out(folds: int, fold: int) -> Column:
     return (checksum % folds).eqNullSafe(fold).alias("held_out")
 
 
-def _digest_of_ids(digest: Callable[[bytes], str | int], result_type: str) -> Column:
-    """A digest of `ids` as little-endian unsigned 32-bit integers."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        ids, offsets = flat(lists)
-        return pa.array([digest(ids[a:b].astype("<u4").tobytes()) for a, b in pairwise(offsets)])
-
-    return F.arrow_udf(digests, result_type)("ids")
+def _checksums(lists: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
+    ids, offsets = flat(lists)
+    return pa.array([zlib.crc32(ids[first:end].astype("<u4")) for first, end in pairwise(offsets)])
 
 
 def learned_toxicity(spark: SparkSession, tables: str) -> ToxicityModel:
@@ -68,10 +62,10 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode every document and decode it again."""
     path = tokenizer_file(VOCABULARY)
-    ids_sha256 = _digest_of_ids(lambda data: hashlib.sha256(data).hexdigest(), "string")
-    summary = [F.size("ids").cast("long").alias("n_tokens"), ids_sha256.alias("ids_sha256")]
-    encoded = bpe.encode(read_corpus_table(spark, tables), path)
-    decoded = bpe.decode(encoded, path, keep=["doc_id", *summary])
+    encoded = bpe.encode(read_corpus_table(spark, tables), path, with_bytes=True)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    ids_sha256 = F.sha2("id_bytes", 256).alias("ids_sha256")
+    decoded = bpe.decode(encoded, path, keep=["doc_id", n_tokens, ids_sha256])
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
@@ -116,7 +110,7 @@ def token_file_index(spark: SparkSession, tables: str, output: str | None = None
     """Write the documents' token ids to files, and list from these where each document starts."""
     folder = f"{output_folder(spark, output)}/tokens"
     write_token_files(read_corpus_table(spark, tables), folder, tokenizer_file(VOCABULARY), END_ID)
-    checksum = _digest_of_ids(zlib.crc32, "bigint")
+    checksum = F.arrow_udf(_checksums, "bigint")("ids")
     stored = read_token_files(spark, folder).withColumn("ids_crc32", checksum).drop("ids")
     return with_starts(stored).select("doc_id", "start", "n_tokens", "ids_crc32")
 
