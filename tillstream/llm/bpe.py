@@ -78,37 +78,40 @@ def decode(
 ) -> DataFrame:
     """The columns to `keep` and `decoded`: the text of each row's `ids`, special tokens included.
 
-    The ids are joined to the table of pieces, which the vocabulary bounds and which is therefore
-    broadcast. That leaves a row's pieces side by side and in order, so they are put together
-    without a shuffle. Null and unknown ids are skipped; a null or empty list gives an empty text.
+    Each row's distinct ids are joined to the table of pieces, which the vocabulary bounds and
+    which is therefore broadcast. That leaves a row's pieces side by side, so they are put at their
+    positions without a shuffle. Null and unknown ids are skipped; a null or empty list gives an
+    empty text.
     """
     tokenizer = load_tokenizer(tokenizer_path)
     decoder = tokenizer.decoder
     rows = encoded.select(F.struct(*keep).alias("row"), "ids")
+    head = F.when(F.nvl("place", F.lit(0)) == 0, F.struct("row", "ids")).alias("head")
     pieces = (
-        rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
+        rows.select("*", F.posexplode_outer(F.array_distinct("ids")).alias("place", "id"))
         .join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "id", "left")
-        .select(F.when(F.nvl("position", F.lit(0)) == 0, F.col("row")).alias("head"), "piece")
+        .select(head, "id", "piece")
     )
 
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_rows(batches):
-            heads = _heads(batch)
-            known = offsets_of(batch["piece"].is_valid().to_numpy(zero_copy_only=False))
-            lists = list_array(batch["piece"].drop_null(), known[np.append(heads, len(batch))])
+            kept, ids = batch["head"].drop_null().flatten()
+            placed = batch["piece"].take(pc.index_in(ids.flatten(), batch["id"]))
+            known = offsets_of(placed.is_valid().to_numpy(zero_copy_only=False))
+            offsets = offsets_of(ids.value_lengths().fill_null(0))
+            lists = list_array(placed.drop_null(), known[offsets])
             if decoder is None:
                 texts = pc.binary_join(lists, " ")
             else:
                 texts = pa.array(map(decoder.decode, lists.to_pylist()), pa.string())
-            kept = pa.RecordBatch.from_struct_array(batch["head"].take(heads))
-            yield kept.append_column("decoded", texts)
+            yield pa.RecordBatch.from_struct_array(kept).append_column("decoded", texts)
 
     schema = StructType(list(rows.schema["row"].dataType.toNullable()))
     return pieces.mapInArrow(put_together, schema.add("decoded", StringType()))
 
 
 def _heads(batch: pa.RecordBatch) -> np.ndarray:
-    """Where a row's pieces begin: only the first piece carries the row's other columns."""
+    """Where a row's pieces begin: only the first piece carries the row itself."""
     return np.flatnonzero(batch["head"].is_valid().to_numpy(zero_copy_only=False))
 
 
