@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame
 from tillstream.llm import jaccard
 from tillstream.llm.components import connected_components
-from tillstream.llm.jaccard import drop_near_duplicates, near_duplicates, overlap_reaches
+from tillstream.llm.jaccard import JaccardJoin, drop_near_duplicates, overlap
 
 RANKS = st.sets(st.integers(0, 20), min_size=1)
 
@@ -34,19 +35,31 @@ def drifting_copies(count: int) -> list[tuple]:
 @given(RANKS, RANKS, st.integers(1, 12))
 def test_the_suffix_filter_never_rejects_a_true_overlap(one, other, needed):
     lists = (np.array(sorted(ranks)) for ranks in (one, other))
-    assert overlap_reaches(*lists, needed) == (len(one & other) >= needed)
+    assert overlap(*lists, needed) == (len(one & other) if len(one & other) >= needed else None)
 
 
 @pytest.mark.parametrize(("session", "size", "share"), [("crowded", 5, "4/5"), ("spark", 2, "2/3")])
 def test_components_match_a_comparison_of_all_pairs(request, session, size, share):
     rows, threshold = [*drifting_copies(400), *ODD_ROWS], Fraction(share)
     table = documents(request.getfixturevalue(session), rows)
-    found = near_duplicates(table, size, float(threshold))
+    found = JaccardJoin(table, size, float(threshold)).components()
     expected = brute_force.jaccard_components(rows, size, threshold)
     assert 20 < len({component for *_, component in expected}) < 300
     assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    rows = sorted(drifting_copies(300))
+    sets = {doc_id: frozenset(brute_force.windows(text.split(), 5)) for doc_id, text in rows}
+    lowest = {own: doc_id for doc_id, own in reversed(sets.items()) if own}
+    pairs = combinations(sorted(lowest.values()), 2)
+    links = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    join = JaccardJoin(documents(spark, rows))
+    assert_same_rows(join.links(), [link for link in links if link[2] >= 0.8])
+    members = [(doc_id, lowest.get(own, doc_id)) for doc_id, own in sets.items()]
+    assert_same_rows(join.copies().select("doc_id", "class_id"), members)
+
+
 def test_exactly_the_threshold_links_and_the_lowest_id_stays(spark):
     lengths = {3: 12, 2: 14, 1: 17, 4: 0, 5: 0}
     rows = [(doc_id, " ".join(map(str, range(count)))) for doc_id, count in lengths.items()]
@@ -61,12 +74,12 @@ def test_a_large_group_of_near_copies_takes_one_comparison_each(spark, monkeypat
 
     def counted(*pair):
         comparisons.add(1)
-        return overlap_reaches(*pair)
+        return overlap(*pair)
 
-    monkeypatch.setattr(jaccard, "overlap_reaches", counted)
+    monkeypatch.setattr(jaccard, "overlap", counted)
     rows = [(doc_id, f"{prose(0, 60)} {doc_id % 1500}") for doc_id in range(3000)]
-    classes = near_duplicates(documents(spark, rows)).groupBy("component_id", "component_size")
-    assert_same_rows(classes.count(), [(0, 3000, 3000)])
+    classes = JaccardJoin(documents(spark, rows)).components()
+    assert_same_rows(classes.groupBy("component_id", "component_size").count(), [(0, 3000, 3000)])
     assert comparisons.value == 1499
 
 
@@ -78,4 +91,5 @@ def test_a_long_chain_in_random_order_is_one_component(spark):
 
 
 def test_an_empty_table_has_no_classes(spark):
-    assert near_duplicates(documents(spark, [])).isEmpty()
+    join = JaccardJoin(documents(spark, []))
+    assert join.components().isEmpty() and join.links().isEmpty()

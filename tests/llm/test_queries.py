@@ -138,5 +138,5 @@ def test_stages_take_odd_rows_and_keep_their_columns(spark, data_dir, given):
         assert kept.dtypes == docs.dtypes
         docs = kept
     texts = [brute_force.lowered(row.text) for row in docs.collect()]
-    assert len(set(texts)) == len(texts) == (15 if given else 0)
+    assert len(set(texts)) == len(texts) == (16 if given else 0)
     assert corpus_pipeline.bpe_encoding(spark, docs, tables).count() == len(texts)

@@ -20,7 +20,8 @@ from tillstream.llm.blocks import Blocks, Inquiry, Questions, within_bucket
 from tillstream.llm.components import connected_components
 from tillstream.llm.documents import IDENTITY, key_set, text_hash, without
 from tillstream.llm.words import ngram_hashes, split_words
-from tillstream.operators.joins import Lookup
+from tillstream.operators.columns import with_computed
+from tillstream.operators.joins import Lookup, salted_join
 from tillstream.workspace import checkpointed, staged
 
 # A shingle's rank has its frequency, in steps of a quarter doubling, above 56 bits of its hash.
@@ -104,14 +105,25 @@ def _ranked_sets(documents: DataFrame, size: int, threshold: Fraction) -> DataFr
 
 
 def _prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per `shingle` of each prefix, with an `entry`: its position, set size and node."""
+    """One row per `shingle` of each prefix, if another prefix has it too.
+
+    An `entry` is the shingle's position with the set's size and node. `other` is the entry of the
+    set that has the shingle earliest.
+    """
     size, shared = F.col("n_shingles"), F.size("shared")
     spare = F.expr(f"n_shingles * {(1 - threshold).numerator} div {(1 - threshold).denominator}")
     prefix = F.slice("shared", 1, (spare + 1 - (size - shared)).cast("int"))
     postings = sets.select("node", size, (size - shared).alias("unshared"), F.posexplode(prefix))
     position = (F.col("unshared") + F.col("pos")).alias("position")
     entry = F.struct(position, size.alias("size"), "node")
-    return postings.select(F.col("col").alias("shingle"), entry.alias("entry"))
+    postings = staged(postings.select(F.col("col").alias("shingle"), entry.alias("entry")))
+    leaders = (
+        postings.groupBy("shingle")
+        .agg(F.min("entry").alias("other"), F.count("*").alias("entries"))
+        .where(F.col("entries") > 1)
+        .drop("entries")
+    )
+    return staged(Lookup(checkpointed(leaders), "shingle").join(postings))
 
 
 def _candidates(met: DataFrame, threshold: Fraction) -> DataFrame:
@@ -137,36 +149,39 @@ def _least_difference(one: np.ndarray, other: np.ndarray, depth: int) -> int:
     return before + 1 - found + _least_difference(one[middle + 1 :], other[place + found :], depth - 1)
 
 
-def overlap_reaches(one: np.ndarray, other: np.ndarray, needed: int) -> bool:
-    """Whether two sorted lists of distinct ranks have at least `needed`, one or more, in common."""
+def overlap(one: np.ndarray, other: np.ndarray, needed: int) -> int | None:
+    """How many ranks two sorted lists share, or None if fewer than `needed`, which is 1 or more."""
     if min(len(one), len(other)) < needed:
-        return False
+        return None
     last = min(one[-needed], other[-needed])
     cut, other_cut = one.searchsorted(last, "right"), other.searchsorted(last, "right")
-    needed -= len(np.intersect1d(one[:cut], other[:other_cut], assume_unique=True))
+    shared = len(np.intersect1d(one[:cut], other[:other_cut], assume_unique=True))
     one, other = one[cut:], other[other_cut:]
-    if _least_difference(one, other, _SUFFIX_DEPTH) > len(one) + len(other) - 2 * needed:
-        return False
-    return len(np.intersect1d(one, other, assume_unique=True)) >= needed
+    if _least_difference(one, other, _SUFFIX_DEPTH) > len(one) + len(other) - 2 * (needed - shared):
+        return None
+    shared += len(np.intersect1d(one, other, assume_unique=True))
+    return shared if shared >= needed else None
 
 
 def _verified(pairs: DataFrame, ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that reach the threshold. Only the sets of candidates are shuffled."""
+    """The pairs that reach the threshold, with their `jaccard`. Only their sets are shuffled."""
     over, under = threshold.numerator, threshold.numerator + threshold.denominator
 
     def verify(sizes: pa.Array, ones: pa.Array, others: pa.Array) -> pa.Array:
         needed = -(-sizes.to_numpy() * over // under)
         lists = (column.to_numpy(zero_copy_only=False) for column in (ones, others))
-        return pa.array(map(overlap_reaches, *lists, needed.tolist()), pa.bool_())
+        return pa.array(map(overlap, *lists, needed.tolist()), pa.int64())
 
     nodes = pairs.select(F.explode(F.array("low", "high")).alias("node")).distinct()
     sets = ranked.join(key_set(nodes), "node", "left_semi").select("node", "n_shingles", "shared")
     for side in ("low", "high"):
-        own = sets.toDF(side, f"{side}_size", f"{side}_ranks")
-        pairs = Lookup(own, side, is_small=False).join(pairs)
+        pairs = salted_join(pairs, sets.toDF(side, f"{side}_size", f"{side}_ranks"), [side])
     sizes = F.col("low_size") + F.col("high_size")
-    links = pairs.where(F.arrow_udf(verify, "boolean")(sizes, "low_ranks", "high_ranks"))
-    return links.select("low", "high")
+    counted = with_computed(
+        pairs, shared=F.arrow_udf(verify, "bigint")(sizes, "low_ranks", "high_ranks")
+    )
+    jaccard = F.col("shared") / (sizes - F.col("shared"))
+    return counted.where(F.isnotnull("shared")).select("low", "high", jaccard.alias("jaccard"))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -174,7 +189,7 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _across_components(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """Every `entry` and `other` of one shingle whose sets are not connected yet.
+    """Every `entry` and `other` of one shingle whose sets `roots` does not connect.
 
     The largest component of a shingle is never joined with itself, and long lists of entries are
     cut into tiles that meet the entries of the other components in different tasks.
@@ -203,75 +218,101 @@ def _across_components(postings: DataFrame, roots: DataFrame) -> DataFrame:
     return tiled.join(outsiders, ["shingle", "tile"]).where(once)
 
 
-def _roots(sets: DataFrame, ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """The components of the links between distinct sets, found in two waves.
-
-    First the sets of each prefix shingle meet only the one that has it earliest, which connects a
-    group of near copies with about one comparison each. Then all remaining candidates are verified,
-    except those that are connected already, whose link could not change a component.
-    """
-    postings = staged(_prefix_postings(sets, threshold))
-    leaders = postings.groupBy("shingle").agg(F.min("entry").alias("other"), F.count("*").alias("n"))
-    leaders = checkpointed(leaders.where(F.col("n") > 1).drop("n"))
-    postings = staged(Lookup(leaders, "shingle").join(postings))
-    first = checkpointed(_candidates(postings, threshold))
-    roots = connected_components(_verified(first, ranked, threshold))
-
-    rest = _candidates(_across_components(postings, roots), threshold)
-    rest = checkpointed(rest.join(first, ["low", "high"], "left_anti"))
-    if rest.isEmpty():
-        return roots
-    links = checkpointed(_verified(rest, ranked, threshold))
-    return roots if links.isEmpty() else connected_components(roots.union(links))
-
-
-def near_duplicates(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
-) -> DataFrame:
-    """Per row: `doc_id`, `text_hash`, `n_shingles`, `component_id`, `component_size` and `kept`.
+class JaccardJoin:
+    """The documents' shingle sets, ranked and indexed by their prefixes.
 
     A to Z are lower-cased and words are parted by ASCII white space. A document's set is that of
-    its shingles; fewer words than a shingle has count as one. Two documents link if the Jaccard
-    similarity of their sets is at least the threshold. `component_id` is the lowest id that links
-    lead to, and that document is `kept`.
+    its shingles; fewer words than a shingle has count as one. Two documents *link* if the Jaccard
+    similarity of their sets is at least the threshold. Documents with the same set, however many,
+    enter the join as one.
 
     A text that is null or has no word has an empty set and links to nothing. Null ids count as the
-    highest. Rows that share an id are documents of their own, and of two in one component the lower
-    `text_hash` is kept; rows that repeat both share their result. Other columns are ignored.
+    highest. Rows that share an id are documents of their own, the lower `text_hash` first; rows
+    that repeat both share their result. Other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    threshold = Fraction(threshold).limit_denominator(10_000)
-    ranked = _ranked_sets(documents, shingle_words, threshold)
-    seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), *IDENTITY)
-    rows = ranked.select(*IDENTITY, "n_shingles", "digest", "node", seniority.alias("seniority"))
-    may_link = rows.where(F.col("digest").isNotNull())
-
-    # Copies of a set, however many, enter the join as one node.
-    copies = checkpointed(
-        may_link.groupBy("digest").agg(
-            F.min("node").alias("node"), F.min("seniority").alias("senior"), F.count("*").alias("n")
+
+    def __init__(self, documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8):
+        if not 0 < threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+        self._threshold = Fraction(threshold).limit_denominator(10_000)
+        seniority = F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY)
+        ranked = _ranked_sets(documents, shingle_words, self._threshold)
+        self._rows = ranked.withColumn("seniority", seniority)
+        self._sets = checkpointed(
+            self._rows.where(F.isnotnull("digest"))
+            .groupBy("digest")
+            .agg(F.min("node"), F.min("seniority"), F.count("*"))
+            .toDF("digest", "node", "senior", "members")
+        )
+        distinct = ranked.join(key_set(self._sets.select("node")), "node", "left_semi")
+        self._postings = _prefix_postings(distinct, self._threshold)
+
+    def components(self) -> DataFrame:
+        """Per row: `doc_id`, `text_hash`, `n_shingles`, `component_id`, `component_size`, `kept`.
+
+        `component_id` is the lowest id that links lead to, and that document is `kept`.
+        """
+        sets = checkpointed(_with_roots(self._sets, self._roots()))
+        whole = sets.groupBy("root").agg(F.min("senior"), F.sum("members"))
+        whole = checkpointed(whole.toDF("root", "senior", "members"))
+        classes = Lookup(whole, "root").join(sets.select("digest", "root"))
+        return self._per_row(checkpointed(classes.drop("root")), "component")
+
+    def copies(self) -> DataFrame:
+        """Like `components`, for equal sets only: `class_id` is the lowest id with that set."""
+        return self._per_row(self._sets.drop("node"), "class")
+
+    def links(self) -> DataFrame:
+        """Every link between different sets: `class_id`, the higher `other_class_id` and `jaccard`.
+
+        Near copies have links by the square of their number; `components` needs only a few.
+        """
+        unconnected = self._sets.select("node", F.col("node").alias("root"))
+        pairs = _candidates(_across_components(self._postings, unconnected), self._threshold)
+        links = checkpointed(_verified(checkpointed(pairs), self._rows, self._threshold))
+        for side in ("low", "high"):
+            seniors = self._sets.select("node", "senior").toDF(side, f"{side}_senior")
+            links = Lookup(seniors, side).join(links)
+        return links.select(
+            F.least("low_senior", "high_senior").doc_id.alias("class_id"),
+            F.greatest("low_senior", "high_senior").doc_id.alias("other_class_id"),
+            "jaccard",
+        )
+
+    def _roots(self) -> DataFrame:
+        """The components of the distinct sets, found in two waves.
+
+        First the sets of each prefix shingle meet only the one that has it earliest, which connects
+        a group of near copies with about one comparison each. Then all remaining candidates are
+        verified, except those that are connected already, whose link could not change a component.
+        """
+        rows, threshold = self._rows, self._threshold
+        first = checkpointed(_candidates(self._postings, threshold))
+        roots = connected_components(_verified(first, rows, threshold).drop("jaccard"))
+
+        rest = _candidates(_across_components(self._postings, roots), threshold)
+        rest = checkpointed(rest.join(first, ["low", "high"], "left_anti"))
+        if rest.isEmpty():
+            return roots
+        links = checkpointed(_verified(rest, rows, threshold).drop("jaccard"))
+        return roots if links.isEmpty() else connected_components(roots.union(links))
+
+    def _per_row(self, classes: DataFrame, kind: str) -> DataFrame:
+        rows = self._rows.drop("shared")
+        linked = Lookup(classes, "digest").join(rows.where(F.isnotnull("digest")))
+        alone = {"senior": F.col("seniority"), "members": F.lit(1)}
+        return linked.unionByName(rows.where(F.isnull("digest")).withColumns(alone)).select(
+            *IDENTITY,
+            "n_shingles",
+            F.col("senior.doc_id").alias(f"{kind}_id"),
+            F.col("members").alias(f"{kind}_size"),
+            (F.col("senior") == F.col("seniority")).alias("kept"),
         )
-    )
-    sets = ranked.join(key_set(copies.select("node")), "node", "left_semi")
-    copies = checkpointed(_with_roots(copies, _roots(sets, ranked, threshold)))
-    components = copies.groupBy("root").agg(F.min("senior").alias("senior"), F.sum("n").alias("n"))
-    classes = Lookup(checkpointed(components), "root").join(copies.select("digest", "root"))
-    linked = Lookup(checkpointed(classes.drop("root")), "digest").join(may_link)
-    alone = rows.where(F.col("digest").isNull())
-    alone = alone.withColumns({"senior": F.col("seniority"), "n": F.lit(1)})
-    return linked.unionByName(alone).select(
-        *IDENTITY,
-        "n_shingles",
-        F.col("senior.doc_id").alias("component_id"),
-        F.col("n").alias("component_size"),
-        (F.col("senior") == F.col("seniority")).alias("kept"),
-    )
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """The documents, with all their columns, that `near_duplicates` keeps."""
-    classes = near_duplicates(documents, shingle_words, threshold)
+    """The documents, with all their columns, that `JaccardJoin.components` keeps."""
+    classes = JaccardJoin(documents, shingle_words, threshold).components()
     return without(documents, classes.where(~F.col("kept")))

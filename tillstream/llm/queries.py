@@ -16,7 +16,7 @@ from tillstream.llm.arrays import flat
 from tillstream.llm.chats import format_chats
 from tillstream.llm.decontamination import find_contamination
 from tillstream.llm.exact_dedup import exact_duplicates
-from tillstream.llm.jaccard import near_duplicates
+from tillstream.llm.jaccard import JaccardJoin
 from tillstream.llm.language import fit_languages, identify_languages
 from tillstream.llm.language_model import fit_language_model, score_documents
 from tillstream.llm.token_files import read_token_files, with_starts, write_token_files
@@ -71,7 +71,7 @@ def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Group the documents that share four fifths of their five-word shingles."""
-    return near_duplicates(read_corpus_table(spark, tables)).drop("text_hash")
+    return JaccardJoin(read_corpus_table(spark, tables)).components().drop("text_hash")
 
 
 def maximal_chats(spark: SparkSession, tables: str) -> DataFrame:
