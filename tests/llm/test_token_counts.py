@@ -33,7 +33,7 @@ def test_a_tree_finds_leaves_and_keeps_its_sums_as_it_grows():
 
 
 @pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
-def test_counts_stay_right_over_several_rounds_of_random_edits(crowded, name):
+def test_counts_stay_right_over_several_batches_of_random_edits(crowded, name):
     path, rng = tokenizer_file(name), random.Random(name)
     encode = Tokenizer.from_file(path).encode
     rows = [*ODD_ROWS, *((seed, prose(seed, seed % 25)) for seed in range(100, 300))]

@@ -92,10 +92,10 @@ def slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[pa.Array]
         yield texts[first:end]
 
 
-def compressed(values: Iterable[bytes]) -> pa.Array:
-    """Each byte string compressed on its own."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    return pa.array([compressor.compress(value) for value in values], pa.binary())
+def compressed(values: Iterable[bytes], min_bytes: int = 0) -> pa.Array:
+    """Each byte string compressed on its own, and padded if it is then shorter than `min_bytes`."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(value).ljust(min_bytes) for value in values], pa.binary())
 
 
 def decompressed(values: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:

@@ -2,7 +2,7 @@
 
 Exploding texts to one row per word would shuffle many times the corpus, and send every "the" to
 one task. Here the documents are dealt into *blocks* of bounded size instead. A block asks once for
-each of its distinct keys, however often it uses them. Its questions travel in one compressed parcel
+each of its distinct keys, however often it uses them. Its questions travel in one parcel
 per hash *bucket*, the bucket answers them in the order asked, and the block puts the answers back
 at the positions of the keys. The texts are shuffled once, compressed.
 
@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ _BLOCK_BYTES = 12 * 2**20
 _MIN_TASK_BYTES = 2**19
 _MAX_GROUPS_PER_TASK = 64
 _ROW_BYTES = 64
-_SAMPLES_PER_RANGE = 1000
+_SAMPLES_PER_RANGE = 200
+_MIN_COMPRESSED_BYTES = 256
 
 PARCEL_COLUMNS = "sizes binary, data binary"
 
@@ -115,16 +117,26 @@ def _releasing_memory(step: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
 
 
 def _pack_numbers(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    # Bytes of the same significance are alike, and compress better side by side.
+    """The bytes of each run of numbers. Their length tells whether they are compressed.
+
+    The more buckets a corpus needs, the shorter the runs. Short ones are cut from the buffer as
+    they are, so that even a parcel of one key costs no more than a row.
+    """
     digits = values.view(np.uint8).reshape(-1, values.itemsize)
-    return arrays.compressed(digits[first:end].T.tobytes() for first, end in pairwise(bounds))
+    is_long = np.diff(bounds) * values.itemsize >= _MIN_COMPRESSED_BYTES
+    # Bytes of the same significance are alike, and compress better side by side.
+    planes = (digits[bounds[run] : bounds[run + 1]].T.tobytes() for run in np.flatnonzero(is_long))
+    plain = arrays.binary_array(values, bounds * values.itemsize)
+    return pc.replace_with_mask(plain, is_long, arrays.compressed(planes, _MIN_COMPRESSED_BYTES))
 
 
 def _unpack_numbers(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
-    width = np.dtype(dtype).itemsize
-    parts = [np.frombuffer(raw, np.uint8).reshape(width, -1) for raw in arrays.decompressed(column)]
-    digits = np.concatenate([np.empty((width, 0), np.uint8), *parts], axis=1)
-    return digits.T.ravel().view(dtype), arrays.offsets_of([part.shape[1] for part in parts])
+    runs, width = column.combine_chunks().cast(pa.binary()), np.dtype(dtype).itemsize
+    is_long = pc.greater_equal(pc.binary_length(runs), _MIN_COMPRESSED_BYTES)
+    planes = (np.frombuffer(raw, np.uint8) for raw in arrays.decompressed(runs.filter(is_long)))
+    plain = pa.array((np.stack(run.reshape(width, -1), 1).tobytes() for run in planes), pa.binary())
+    data, offsets = arrays.flat(pc.replace_with_mask(runs, is_long, plain))
+    return data.view(dtype), offsets // width
 
 
 def pack(items: pa.Array, bounds: np.ndarray) -> dict:
@@ -201,7 +213,7 @@ def _id_range(documents: DataFrame, ranges: int, size: int) -> Column:
     stride = max(1, size // (ranges * _SAMPLES_PER_RANGE))
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(stride)) < _weight())
     shares = [number / ranges for number in range(1, ranges)]
-    bounds = sample.agg(F.percentile_approx("doc_id", shares, 100 * ranges)).first()[0] or []
+    bounds = sample.agg(F.percentile_approx("doc_id", shares, 20 * ranges)).first()[0] or []
 
     def locate(ids: pa.Array) -> pa.Array:
         ids = ids.cast(pa.int64()).fill_null(np.iinfo(np.int64).min)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillstream.llm import arrays
 from tillstream.llm.documents import map_texts
 from tillstream.llm.tokenizer import broadcast_tokenizer, cut_words, encode_words
+from tillstream.operators.joins import fits_broadcast
 
 _TREE = (
     "packed_text binary, char_sums array<int>, token_sums array<int>, "
@@ -189,6 +190,8 @@ def apply_edits(
     columns; of one that overlaps an earlier edit or an end of the text, only the rest is removed.
     A null length is 0 and a null replacement is empty. A repeated edit counts once, and one with
     a null start, or a null or unknown id, is ignored. Trees that share an id all take its edits.
+
+    A batch that measures small is broadcast, and trees without an edit pass through unopened.
     """
     counter = _LeafCounter(broadcast_tokenizer(trees.sparkSession, tokenizer_path), max_leaf_words)
 
@@ -212,27 +215,29 @@ def apply_edits(
             encoded[number] += sum(leaves[0])
         return _tree_rows(texts, forest, encoded)
 
-    def edit(packed: pa.Array, chars: pa.Array, tokens: pa.Array, changes: pa.Array) -> pa.Array:
-        bounds = pairwise(arrays.offsets_of([len(part) for part in arrays.slices(packed)]))
-        columns = (packed, chars, tokens, changes)
-        return pa.concat_arrays([edit_slice(*(c[a:b] for c in columns)) for a, b in bounds])
+    def edit(rows: pa.Array) -> pa.Array:
+        edited = rows.drop_null()
+        bounds = arrays.offsets_of([len(part) for part in arrays.slices(edited.field(0))])
+        results = [edit_slice(*edited[first:end].flatten()) for first, end in pairwise(bounds)]
+        is_edited = rows.is_valid().to_numpy(zero_copy_only=False)
+        return pa.concat_arrays(results).take(pa.array(is_edited.cumsum() - 1, mask=~is_edited))
 
-    change = F.struct(
-        F.col("start").cast("long").alias("start"),
+    edits = edits.where(F.col("start").isNotNull()).select(
+        "doc_id",
+        F.col("start").cast("long"),
         F.nvl(F.col("length").cast("long"), F.lit(0)).alias("length"),
         F.make_valid_utf8(F.nvl("replacement", F.lit(""))).alias("replacement"),
     )
-    by_document = (
-        edits.where(F.col("start").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(change)).alias("changes"))
-    )
+    changes = F.sort_array(F.collect_set(F.struct("start", "length", "replacement")))
+    by_document = edits.groupBy("doc_id").agg(changes.alias("changes"))
     state = ("packed_text", "char_sums", "token_sums")
+    edited = F.arrow_udf(edit, _TREE)(F.when(F.isnotnull("changes"), F.struct(*state, "changes")))
+    unchanged = F.struct(*state, "n_tokens", F.lit(0).cast("long").alias("encoded_chars"))
     return (
-        trees.select("doc_id", F.col("n_tokens").alias("n_tokens_before"), *state)
-        .join(by_document, "doc_id", "left")
-        .withColumn("tree", F.arrow_udf(edit, _TREE)(*state, "changes"))
-        .select("doc_id", "tree.*", "n_tokens_before")
+        trees.select("doc_id", "n_tokens", *state)
+        .join(F.broadcast(by_document) if fits_broadcast(edits) else by_document, "doc_id", "left")
+        .withColumn("tree", F.when(F.isnotnull("changes"), edited).otherwise(unchanged))
+        .select("doc_id", "tree.*", F.col("n_tokens").alias("n_tokens_before"))
     )
 
 
