@@ -10,6 +10,8 @@ empty texts are equal, so one of them stays, and it has no tokens. Of repeated r
 empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tillstream.llm.jaccard import drop_near_duplicates
 from tillstream.llm.queries import VOCABULARY, learned_toxicity, read_corpus_table
 from tillstream.llm.tokenizer import tokenizer_file
 from tillstream.llm.toxicity import drop_toxic
+from tillstream.session import build_session
 from tillstream.workspace import staged
 
 
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or from spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder with documents, labels, benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
