@@ -60,10 +60,10 @@ class FolderStore(Store):
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(folder) if files.exists(self.spark, folder) else reader.parquet()
 
-    def stream(self) -> DataFrame:
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The stored rows as a stream, those of later batches included."""
         files.make_folder(self.spark, self._folder(None))
-        return file_stream(self.spark, self.schema).parquet(self._folder(None))
+        return file_stream(self.spark, self.schema, files_per_batch).parquet(self._folder(None))
 
     def _folder(self, batch: Batch | None) -> str:
         table = f"{self.location}/{self.table}"

@@ -13,6 +13,9 @@ from tillstream import files, schemas
 BATCH_BYTES_SETTING = "spark.tillstream.batchBytes"
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# As `files_per_batch`: one batch for all files that are new.
+ALL_FILES = 2**31 - 1
+
 # The fewest file bytes that Spark gives to a task, and the fewest that are worth parsing in one.
 _MIN_SCAN_BYTES = 4 * 2**20
 _MIN_PARSE_BYTES = 128 * 2**10

@@ -22,7 +22,7 @@ from tillstream.sources.csv_files import (
     stream_csv,
     write_csv,
 )
-from tillstream.sources.tables import read_table, shared_out, stream_table, table_path
+from tillstream.sources.tables import ALL_FILES, read_table, shared_out, stream_table, table_path
 from tillstream.sources.topics import Topic, open_topic
 from tillstream.streaming.runner import DRAIN, start_batches
 from tillstream.workspace import output_folder
@@ -31,7 +31,6 @@ DEFAULT_RATE = 1.0
 UNLIMITED = None
 
 _MIN_DELIVERED_FILES = 4
-_ALL_FILES = 2**31 - 1
 _ORIGIN = "origin"
 
 
@@ -117,7 +116,7 @@ class Feed:
         """
         origin = []
         if messages_per_second is not UNLIMITED:
-            origin, files_per_batch = [file_order().alias(_ORIGIN)], files_per_batch or _ALL_FILES
+            origin, files_per_batch = [file_order().alias(_ORIGIN)], files_per_batch or ALL_FILES
         rows = stream_csv(topic.spark, folder, self.schema, files_per_batch)
         payloads = self.encode(rows, *origin)
         start_feed(payloads, topic, checkpoint, messages_per_second).awaitTermination()

@@ -12,6 +12,7 @@ from tillstream.operators.joins import join_groups
 from tillstream.reporting import require_equal_counts
 from tillstream.sinks.stores import FolderStore, Store
 from tillstream.sinks.versions import Batch
+from tillstream.sources.tables import ALL_FILES
 from tillstream.streaming.runner import DRAIN, start_batches
 from tillstream.streaming.shopping.end_to_end import daily_control_totals
 
@@ -31,7 +32,7 @@ def compact_sales(
         ranges = ranges.repartitionByRange(rows.count() // rows_per_file + 1, *_LAYOUT, "origin")
         compacted.append(ranges.sortWithinPartitions(*_LAYOUT), batch)
 
-    start_batches(sales_table.stream(), lay_out, checkpoint, DRAIN).awaitTermination()
+    start_batches(sales_table.stream(ALL_FILES), lay_out, checkpoint, DRAIN).awaitTermination()
 
 
 def compaction_report(sales_table: FolderStore, compacted: FolderStore) -> DataFrame:
