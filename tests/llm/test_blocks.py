@@ -32,7 +32,7 @@ def test_a_text_that_fills_the_corpus_is_spread_and_asked_for_once_per_block(cro
     def ask(texts):
         keys, places = distinct(texts)
         sizes = {"block_rows": [len(texts)] * len(texts)}
-        return Questions(keys, hash_strings(keys), lambda asked: sizes | {"asked": asked.take(places)})
+        return Questions(keys, hash_strings(keys), lambda got: sizes | {"asked": got.take(places)})
 
     def answer(keys):
         return pa.array([len(keys)] * len(keys))

@@ -17,6 +17,7 @@ from tillstream.llm.toxicity import drop_toxic, fit_toxicity, toxicity_score
 
 TONGUES = {"aa": ("ka", "lo", "mi", "tr"), "bb": ("ka", "lo", "mü", "zw"), "cc": ("ka", "ол", "ми")}
 INSULTS = ("grobnak", "zuxwit", "plarfing")
+SAMPLES = "lang string, text string"
 LABELS = "doc_id bigint, toxic int"
 
 
@@ -32,14 +33,15 @@ def test_a_text_has_its_own_ngrams_whatever_its_length_and_neighbours():
     grams, texts = CharacterGrams((1, 3, 5), bits=40), ["", "aB", prose(0, 30_000), "", "É\n x"]
     for text, found in zip(texts, features(grams, texts)):
         padded = " ".join(["", *text.lower().split(), ""])
-        plain = Counter(padded[at : at + n] for n in grams.sizes for at in range(len(padded) - n + 1))
+        starts = [(at, size) for size in grams.sizes for at in range(len(padded) - size + 1)]
+        plain = Counter(padded[at : at + size] for at, size in starts)
         assert sorted(found.values()) == sorted(plain.values())
         assert found == features(grams, [text])[0]
 
 
 def test_the_posterior_is_that_of_multinomial_naive_bayes(spark):
     rows = [("aa", "a"), ("aa", "a"), ("bb", "b b"), (None, "b"), ("cc", None)]
-    profiles = fit_languages(frame(spark, rows, "lang string, text string"), CharacterGrams((1,), 8), 1)
+    profiles = fit_languages(frame(spark, rows, SAMPLES), CharacterGrams((1,), 8), smoothing=1)
     one = 2 / 3 * (5 / 262) ** 2 * (3 / 262)
     other = 1 / 3 * (4 / 261) ** 2 * (1 / 261)
     (guess,) = identify_languages(documents(spark, [(1, "A")]), profiles).collect()
@@ -48,10 +50,11 @@ def test_the_posterior_is_that_of_multinomial_naive_bayes(spark):
 
 def test_unseen_texts_get_their_language_and_odd_ones_a_defined_one(crowded):
     samples = [(lang, prose(n, 20, TONGUES[lang])) for n in range(60) for lang in TONGUES]
-    profiles = fit_languages(frame(crowded, samples[:90], "lang string, text string"), max_languages=3)
+    profiles = fit_languages(frame(crowded, samples[:90], SAMPLES), max_languages=3)
     misleading_start = f"{prose(0, 500, TONGUES['aa'])} {prose(0, 40_000, TONGUES['bb'])}"
     unseen = [*samples[90:], ("bb", misleading_start), ("und", None), ("und", ""), ("und", "1 ?")]
-    guesses = identify_languages(documents(crowded, list(enumerate(t for _, t in unseen))), profiles)
+    numbered = documents(crowded, list(enumerate(text for _, text in unseen)))
+    guesses = identify_languages(numbered, profiles)
     assert_same_rows(guesses.drop("score"), enumerate(lang for lang, _ in unseen))
     assert "Exchange" not in physical_plan(guesses)
     odd = identify_languages(documents(crowded, ODD_ROWS), profiles)
@@ -60,7 +63,7 @@ def test_unseen_texts_get_their_language_and_odd_ones_a_defined_one(crowded):
 
 def test_languages_with_no_examples_ties_or_too_many(spark):
     def guess(samples, **options):
-        profiles = fit_languages(frame(spark, samples, "lang string, text string"), **options)
+        profiles = fit_languages(frame(spark, samples, SAMPLES), **options)
         assert identify_languages(documents(spark, []), profiles).isEmpty()
         return tuple(identify_languages(documents(spark, [(1, "a")]), profiles).first())
 

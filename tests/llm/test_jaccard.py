@@ -85,7 +85,7 @@ def test_a_large_group_of_near_copies_takes_one_comparison_each(spark, monkeypat
 
 def test_a_long_chain_in_random_order_is_one_component(spark):
     nodes = random.Random(0).sample(range(200), 200)
-    edges = frame(spark, [*zip(nodes, nodes[1:]), (501, 500), (600, 600)], "one bigint, other bigint")
+    edges = frame(spark, [*zip(nodes, nodes[1:]), (501, 500), (600, 600)], "a bigint, b bigint")
     expected = [*((node, 0) for node in range(1, 200)), (501, 500)]
     assert_same_rows(connected_components(edges), expected)
 

@@ -83,7 +83,8 @@ def test_the_language_model_beats_its_exact_base_on_held_out_texts(spark, sample
     base = scores.select("doc_id", "n_tokens", "n_known", "base_score")
     assert_same_rows(base, brute_force.add_one_scores(rows, training))
     gain = F.sum(F.col("score") - F.col("base_score"))
-    count, gain, total = scores.where("held_out").agg(F.count("*"), gain, F.max("train_tokens")).first()
+    held_out = scores.where("held_out")
+    count, gain, total = held_out.agg(F.count("*"), gain, F.max("train_tokens")).first()
     assert count == len(rows) - len(training) and gain > 0
     assert total == sum(len(brute_force.words(text)) + 1 for _, text in training)
 
@@ -100,7 +101,9 @@ def test_held_out_toxic_documents_are_found_and_clean_ones_spared(spark, data_di
     truth = dict(pairs(tables, "labels", "doc_id", "toxic"))
     scores = queries.toxicity_scores(spark, tables).where("held_out").collect()
     assert all(fold(row.doc_id, 5) == 0 for row in scores)
-    clean, toxic = ([r.predicted for r in scores if truth.get(r.doc_id) == label] for label in (0, 1))
+    clean, toxic = (
+        [row.predicted for row in scores if truth.get(row.doc_id) == label] for label in (0, 1)
+    )
     assert np.mean(toxic) > 0.9 and np.mean(clean) < 0.01
 
 
@@ -110,7 +113,7 @@ def test_every_sample_conversation_is_inside_a_rendered_one(spark, sample_tables
         pairs(sample_tables, "conversations", "conv_id", "turn", "role", "text")
     ):
         logs[conv_id] = f"{logs.get(conv_id, '')}<|im_start|>{role}\n{text}<|im_end|>\n"
-    rendered = {row.conv_id: row.text for row in queries.maximal_chats(spark, sample_tables).collect()}
+    rendered = dict(queries.maximal_chats(spark, sample_tables).select("conv_id", "text").collect())
     assert rendered.items() <= logs.items()
     assert all(any(text.startswith(log) for text in rendered.values()) for log in logs.values())
 

@@ -60,7 +60,8 @@ def test_an_edit_costs_its_surroundings_and_not_its_document(spark):
 
 def test_odd_edits_have_their_stated_meaning(spark):
     path = tokenizer_file(BYTE_BPE)
-    edits = [(1, None, 1, "x"), (None, 0, 1, "x"), (9, 0, 1, "x"), (1, 1, None, "+"), (1, 1, 0, "+")]
+    edits = [(1, None, 1, "x"), (None, 0, 1, "x"), (9, 0, 1, "x")]
+    edits += [(1, 1, None, "+"), (1, 1, 0, "+")]
     edits += [(2, -5, 6, None), (2, 99, 99, "!"), (3, 0, 2, "x"), (3, 1, 2, "y"), (4, 0, -3, "new")]
     trees = build_trees(documents(spark, [(1, "abcd"), (2, "abcd"), (3, "abcd"), (4, None)]), path)
     texts = current_texts(apply_edits(trees, frame(spark, edits, EDITS), path)).drop("n_tokens")

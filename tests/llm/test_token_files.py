@@ -43,7 +43,8 @@ def test_files_hold_all_ids_in_the_order_of_the_documents(crowded, tmp_path, enc
     starts = zip((doc_id for doc_id, _ in expected), accumulate(sizes, initial=0), sizes)
     found = with_starts(read_token_files(crowded, str(folder)).drop("ids"))
     assert_same_rows(found.select("doc_id", "start", "n_tokens"), starts)
-    assert sum(row.n_tokens for row in describe_shards(crowded, str(folder)).collect()) == sum(sizes)
+    shards = describe_shards(crowded, str(folder)).collect()
+    assert sum(shard.n_tokens for shard in shards) == sum(sizes)
 
 
 def test_a_range_of_sizes_is_read_without_the_ids(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Numpy views of Arrow batches.
 
-A list of lists is held as flat `values` and `offsets`: list `i` is `values[offsets[i]:offsets[i+1]]`.
+Lists are held as flat `values` and `offsets`: list `i` is `values[offsets[i] : offsets[i + 1]]`.
 """
 
 from collections.abc import Iterable, Iterator

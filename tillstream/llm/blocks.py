@@ -12,7 +12,6 @@ Blocks and buckets depend only on the content of the rows, so any lost task can
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from inspect import signature
-from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 

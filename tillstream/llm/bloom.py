@@ -57,7 +57,7 @@ class LogFrequencyCode:
         return cells
 
     def read(self, cells: np.ndarray, keys: np.ndarray, first=0, size=None) -> np.ndarray:
-        """The level of each key. If filters lie end to end, `first` and `size` locate each key's."""
+        """Each key's level. Of filters that lie end to end, `first` and `size` give its own."""
         first, size, _ = np.broadcast_arrays(first, len(cells) if size is None else size, keys)
         levels, rising = np.zeros(len(keys), np.int16), np.arange(len(keys))
         for level in range(1, len(self._level_starts)):

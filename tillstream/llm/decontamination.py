@@ -1,10 +1,10 @@
 """Finding benchmark passages in training documents by winnowing (Schleimer and others, 2003).
 
 Of every `w` consecutive word k-grams, the one with the lowest hash is a *fingerprint*. Two texts
-that share `k + w - 1` words share such a window, and so a fingerprint. The fingerprints of documents
-and benchmark are joined, and each hit is extended word by word in both directions. A fingerprint
-carries the few words around it that this takes, so no text is ever shuffled, and a hash collision
-cannot make a hit.
+that share `k + w - 1` words share such a window, and so a fingerprint. The fingerprints of the
+documents and the benchmark are joined, and each hit is extended word by word in both directions. A
+fingerprint carries the few words around it that this takes, so no text is ever shuffled, and a hash
+collision cannot make a hit.
 """
 
 from collections.abc import Callable, Sequence
@@ -37,7 +37,9 @@ def _sliding(function: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return reduce(function, (values[shift : shift + count] for shift in range(width)))
 
 
-def winnow(hashes: np.ndarray, offsets: np.ndarray, guarantee: int) -> tuple[np.ndarray, np.ndarray]:
+def winnow(
+    hashes: np.ndarray, offsets: np.ndarray, guarantee: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The positions and hashes of the fingerprints that find all shared spans of so many words.
 
     Where the lowest hash stands twice in a window, both are taken.
@@ -124,7 +126,8 @@ def _sieve(prints: DataFrame, count: int) -> Callable[[np.ndarray], np.ndarray]:
 
 def _agreeing(one: str, other: str, backwards: bool = False) -> Column:
     """How many words two passages share from their beginning, or from their end."""
-    lists = [F.regexp_extract_all(F.col(name).cast("string"), F.lit("[^ ]+"), 0) for name in (one, other)]
+    passages = (F.col(name).cast("string") for name in (one, other))
+    lists = [F.regexp_extract_all(passage, F.lit("[^ ]+"), 0) for passage in passages]
     if backwards:
         lists = [F.reverse(words) for words in lists]
     agrees = F.zip_with(*lists, lambda word, other_word: word.eqNullSafe(other_word))
@@ -166,9 +169,11 @@ def find_contamination(
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")]
     judged = rows.join(found, "row", "left").select(*IDENTITY, "n_words", *lists)
     n_hit = F.size("hit_words").cast("long")
-    return judged.withColumn("contaminated", (n_hit > 0) & (n_hit * one_word_in >= F.col("n_words")))
+    contaminated = (n_hit > 0) & (n_hit * one_word_in >= F.col("n_words"))
+    return judged.withColumn("contaminated", contaminated)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **rule) -> DataFrame:
     """The documents, with all their columns, that `find_contamination` finds clean."""
-    return without(documents, find_contamination(documents, benchmark, **rule).where("contaminated"))
+    judged = find_contamination(documents, benchmark, **rule)
+    return without(documents, judged.where("contaminated"))

@@ -1,4 +1,4 @@
-"""What the operators share about tables of documents: their bytes, their identity, their removal."""
+"""What the operators share about documents: their bytes, their identity and their removal."""
 
 from collections.abc import Callable
 

@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
@@ -71,7 +71,8 @@ def _ranked_sets(documents: DataFrame, size: int, threshold: Fraction) -> DataFr
             steps = np.empty(len(hashes), np.uint8)
             steps[np.argsort(hashes)] = np.repeat(answers.to_numpy(), counts)
             sizes, shared = np.diff(offsets), arrays.list_sums(steps > 0, offsets, np.int64)
-            may_link = (shared > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
+            has_enough = shared * threshold.denominator >= sizes * threshold.numerator
+            may_link = has_enough & (sizes > 0)
             digests, ranks = [None] * len(sizes), [None] * len(sizes)
             for row in np.flatnonzero(may_link):
                 own = slice(offsets[row], offsets[row + 1])
@@ -130,12 +131,14 @@ def _candidates(met: DataFrame, threshold: Fraction) -> DataFrame:
     """The distinct pairs of `entry` and `other` that pass the length and positional filters."""
     one, other = F.col("entry"), F.col("other")
     over, under = threshold.numerator, threshold.denominator
-    alike_in_length = under * F.least(one.size, other.size) >= over * F.greatest(one.size, other.size)
+    smaller, larger = F.least(one.size, other.size), F.greatest(one.size, other.size)
+    alike_in_length = under * smaller >= over * larger
     # At their first common shingle, two sets cannot share more than either has left.
     left = F.least(one.size - one.position, other.size - other.position)
     enough_left = (over + under) * left >= over * (one.size + other.size)
-    pair = F.least(one.node, other.node).alias("low"), F.greatest(one.node, other.node).alias("high")
-    return met.where((one.node != other.node) & alike_in_length & enough_left).select(*pair).distinct()
+    passing = met.where((one.node != other.node) & alike_in_length & enough_left)
+    low, high = F.least(one.node, other.node), F.greatest(one.node, other.node)
+    return passing.select(low.alias("low"), high.alias("high")).distinct()
 
 
 def _least_difference(one: np.ndarray, other: np.ndarray, depth: int) -> int:
@@ -146,7 +149,8 @@ def _least_difference(one: np.ndarray, other: np.ndarray, depth: int) -> int:
     place = int(other.searchsorted(one[middle]))
     found = int(place < len(other) and other[place] == one[middle])
     before = _least_difference(one[:middle], other[:place], depth - 1)
-    return before + 1 - found + _least_difference(one[middle + 1 :], other[place + found :], depth - 1)
+    after = _least_difference(one[middle + 1 :], other[place + found :], depth - 1)
+    return before + (1 - found) + after
 
 
 def overlap(one: np.ndarray, other: np.ndarray, needed: int) -> int | None:

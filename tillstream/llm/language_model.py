@@ -167,7 +167,8 @@ def _probe_segments_in_place(rows: DataFrame, model: NgramModel, scorer: Callabl
             levels = levels.to_numpy()[places].reshape(grams.shape)
             return {"text": texts.view(pa.string()), "score": scorer(levels, offsets)}
 
-        return Questions(pa.array(blocks.within_bucket(hashes, buckets), pa.uint32()), hashes, score)
+        keys = pa.array(blocks.within_bucket(hashes, buckets), pa.uint32())
+        return Questions(keys, hashes, score)
 
     def probe(keys: pa.Array, segment: pa.Table) -> pa.Array:
         cells = segment["cells"][0].as_py() if len(segment) else _EMPTY_SEGMENT
