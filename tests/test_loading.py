@@ -91,7 +91,8 @@ def test_preparing_can_be_tried_again_after_a_crash(spark, tables, tmp_path, mon
 def test_a_caller_sees_the_inferred_types_and_five_uncut_customers(spark, tables, capsys):
     QUERIES["customers_csv_load"](spark, tables)
     shown = capsys.readouterr().out
-    assert all(f" |-- {field} " in shown for field in ("id: long", "source: string", "state: integer"))
+    fields = ("id: long", "source: string", "state: integer")
+    assert all(f" |-- {field} " in shown for field in fields)
     assert shown.count(LONG_ADDRESS) == 5
 
 

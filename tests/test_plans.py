@@ -59,7 +59,8 @@ def test_a_batch_is_computed_once_and_does_not_shuffle_the_cached_accounts(spark
         with lookup.joined(batch, "left") as joined:
             rows, plan = joined.collect(), physical_plan(joined)
     serials = {key: [serial for own, serial in accounts if own == key] for (key,) in orders}
-    assert_same_rows(rows, [(key, serial) for (key,) in orders for serial in serials[key] or [None]])
+    expected = [(key, serial) for (key,) in orders for serial in serials[key] or [None]]
+    assert_same_rows(rows, expected)
     assert computed.value == len(orders)
     (cached_id,) = set(re.findall(r"hashpartitioning\((id#\w+), .*REPARTITION_BY_COL", plan))
     assert not re.search(rf"hashpartitioning\([^)]*{cached_id}.*ENSURE_REQUIREMENTS", plan)

@@ -246,7 +246,8 @@ def test_many_small_batches_become_few_files_with_ordered_dates(spark, tmp_path)
     compact_sales(table, compacted, f"{tmp_path}/compaction", rows_per_file=120)
 
     parts = sorted((tmp_path / "compacted").rglob("part-*.parquet"))
-    dates = [day for part in parts for day in pq.ParquetFile(part).read()["invoice_date"].to_pylist()]
+    rows = [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
+    dates = [row["invoice_date"] for row in rows]
     assert len(parts) == 3 and len(dates) == 12 * 28 and dates == sorted(dates)
     report = compaction_report(table, compacted).collect()
     assert all(day.row_count == day.files_before == 12 and day.files_after <= 2 for day in report)
@@ -300,7 +301,9 @@ def test_the_orders_application_fails_with_any_of_its_outputs(spark, tmp_path, f
 
 def test_a_customers_file_is_replaced_under_a_running_stream(large_spark, tmp_path, monkeypatch):
     loads, read_customers, path = [], customers.read_customers, tmp_path / "customers.csv"
-    monkeypatch.setattr(customers, "read_customers", lambda *a: loads.append(a) or read_customers(*a))
+    monkeypatch.setattr(
+        customers, "read_customers", lambda *given: loads.append(given) or read_customers(*given)
+    )
     topic = orders_archive(large_spark, data_folder(tmp_path))
     path.write_text("id,source,state\n1,Ads,North\n")
 

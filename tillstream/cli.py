@@ -270,7 +270,7 @@ def build_parser() -> Parser:
     command = add("load-star", _load_star)
     command.add_argument("--input", required=True, help="Parquet file or folder")
     command.add_argument("--output", required=True, help="folder of the facts and dimensions")
-    command.add_argument("--name", required=True, help="of the increment, which is loaded only once")
+    command.add_argument("--name", required=True, help="a name is loaded only once")
 
     command = add("load-accounts", _load_accounts)
     _add_folders(command)

@@ -29,7 +29,7 @@ class AccountHistory:
         return max((int(version.label) for version in self._table.log.live()), default=0)
 
     def merge(self, export: DataFrame, number: int) -> None:
-        """End the versions that an export lacks and add its new ones, unless it is not the newest."""
+        """End the versions that an export lacks and add its new ones, if its number is new."""
         if number <= self.latest_export():
             return
         # As one struct the five columns compare exactly, with null equal to null.

@@ -46,7 +46,7 @@ def match_refunds(orders: DataFrame) -> DataFrame:
 
 
 def _with_purchases(moves: DataFrame) -> DataFrame:
-    """The refunds in sorted blocks, each with the `purchase` of its item that came last before it."""
+    """The refunds in sorted blocks, each with the last `purchase` of its item before it."""
     refunded = Lookup(checkpointed(moves.where("is_refund").select(*_ITEM).distinct()), *_ITEM)
     blocks = sorted_blocks(refunded.join(moves).distinct(), *_ORDER)
     refunds = with_previous(blocks, *_ORDER, among=~F.col("is_refund")).where("is_refund")

@@ -42,8 +42,9 @@ def _minutes(messages: DataFrame) -> DataFrame:
         shortfall = (OUTAGE_RATE * due - sent).alias("shortfall")
         return F.struct(shortfall, time.alias("time"), due.alias("due"), sent.alias("sent"))
 
-    start, end = mark(minute, due, sent - count), mark(minute + seconds(MINUTE), due + per_minute, sent)
-    return minutes.join(rhythms, "feed").select("feed", minute, start.alias("start"), end.alias("end"))
+    start = mark(minute, due, sent - count).alias("start")
+    end = mark(minute + seconds(MINUTE), due + per_minute, sent).alias("end")
+    return minutes.join(rhythms, "feed").select("feed", minute, start, end)
 
 
 def outages(messages: DataFrame, min_expected: float = OUTAGE_MESSAGES) -> DataFrame:

@@ -134,7 +134,7 @@ class KeyedTable(_VersionedTable):
         self.replace(self.read())
 
     def read(self, only: DataFrame | None = None, within: Ranges | None = None) -> DataFrame:
-        """The current rows: all, or those with the keys of `only`, or a first key `within` ranges."""
+        """The current rows: all, those with the keys of `only`, or a first key `within` ranges."""
         live = self.log.live()
         if within is None:
             rows = self._scan([version.path for version in live])
@@ -162,7 +162,7 @@ class KeyedTable(_VersionedTable):
         return (folded, total) if len(folded) > 1 or total <= self.SMALL_BYTES else ([], 0)
 
     def _files_within(self, live: list[Version], ranges: Ranges) -> list[str]:
-        """Versions never change, so the span of the first key in each file is measured only once."""
+        """Versions never change, so each file's span of the first key is measured only once."""
         known, self._file_spans, paths = self._file_spans, {}, []
         for path in (version.path for version in live):
             if path not in known and files.size_in_bytes(self.spark, path) <= self.SMALL_BYTES:

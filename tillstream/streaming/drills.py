@@ -31,7 +31,8 @@ def in_several_batches(topic: FolderTopic, folder: str) -> FolderTopic:
 
     def copy(messages: DataFrame, batch: Batch) -> None:
         if not copies.holds(batch):
-            writer = messages.write.option("maxRecordsPerFile", max(1, messages.count() // _BATCHES))
+            per_file = max(1, messages.count() // _BATCHES)
+            writer = messages.write.option("maxRecordsPerFile", per_file)
             copies.add(batch, writer.parquet)
 
     files.make_folder(spark, path)

@@ -5,7 +5,9 @@ WITH best_values AS (
                 THEN try_cast(text AS DOUBLE) END AS amount
     FROM shopping_message_quarantine JOIN message_fields USING (partition_id, msg_offset)
     WHERE feed = 'shopping' AND text IS NOT NULL
-    QUALIFY rank() OVER (PARTITION BY partition_id, msg_offset, name ORDER BY field_name <> name) = 1
+    QUALIFY rank() OVER (
+        PARTITION BY partition_id, msg_offset, name ORDER BY field_name <> name
+    ) = 1
 ), chosen AS (
     SELECT partition_id, msg_offset, reason, name,
            min(text) AS text, min(amount) AS amount, count(*) > 1 AS is_disputed

@@ -13,7 +13,9 @@ from tillstream.sources.topics import EARLIEST, Topic, shopping_archive
 from tillstream.streaming.runner import DRAIN, SHOPPING_INTERVAL, BatchHandler, start_batches
 from tillstream.workspace import output_folder
 
-SHOWN_SCHEMA = f"topic string, {POSITION_DDL}, msg_ts timestamp_ntz, is_text boolean, message string"
+SHOWN_SCHEMA = (
+    f"topic string, {POSITION_DDL}, msg_ts timestamp_ntz, is_text boolean, message string"
+)
 
 
 def readable(messages: DataFrame) -> DataFrame:
