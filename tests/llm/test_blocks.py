@@ -28,7 +28,8 @@ def test_parcels_of_any_size_unpack_to_their_items(items, bounds):
     assert received.equals(sent) and found_bounds.tolist() == list(bounds)
 
 
-def test_a_text_that_fills_the_corpus_is_spread_and_asked_for_once_per_block(crowded):
+@pytest.mark.parametrize("ids", [range(1200), [7] * 1200], ids=["copies", "repeated_rows"])
+def test_a_text_that_fills_the_corpus_is_spread_and_asked_for_once_per_block(crowded, ids):
     def ask(texts):
         keys, places = distinct(texts)
         sizes = {"block_rows": [len(texts)] * len(texts)}
@@ -38,7 +39,7 @@ def test_a_text_that_fills_the_corpus_is_spread_and_asked_for_once_per_block(cro
         return pa.array([len(keys)] * len(keys))
 
     inquiry = Inquiry(ask, answer, pa.binary(), pa.int64(), "block_rows bigint, asked bigint")
-    blocks = Blocks(documents(crowded, [(n, prose(0, 30)) for n in range(1200)]), ["doc_id"])
+    blocks = Blocks(documents(crowded, [(n, prose(0, 30)) for n in ids]), ["doc_id"])
     summary = blocks.consult(inquiry).agg(F.count("*"), F.max("block_rows"), F.max("asked"))
     rows, fullest, asked = summary.first()
     assert rows == 1200 and fullest < 200 and blocks.count <= asked < 2 * blocks.count

@@ -10,5 +10,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# The code of this package travels with its tasks, so executors need not have it installed.
+# The code of this package travels with its tasks, so executors need not have it installed. Code
+# that runs in a task must therefore use nothing from the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

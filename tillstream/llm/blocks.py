@@ -6,7 +6,8 @@ each of its distinct keys, however often it uses them. Its questions travel in o
 per hash *bucket*, the bucket answers them in the order asked, and the block puts the answers back
 at the positions of the keys. The texts are shuffled once, compressed.
 
-Blocks and buckets depend only on the content of the rows, so any lost task can be run again.
+Blocks and buckets depend only on the content of the rows, or else are stored, so any lost task can
+be run again.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
 from tillstream.llm.documents import packed_text, text_bytes
+from tillstream.workspace import staged
 
 # The bytes of text in a block. A task needs about fifteen times as much memory. Larger blocks ask
 # fewer questions in fuller parcels, so raise this as far as the executors allow.
@@ -235,19 +237,26 @@ class Blocks:
 
     def __init__(self, documents: DataFrame, keep: Sequence[str | Column], by_id: bool = False):
         spark = documents.sparkSession
-        size = corpus_bytes(documents)
-        self.count = block_count(spark, size)
+        per_id = documents.select("doc_id", _weight().alias("weight")).groupBy("doc_id")
+        per_id = per_id.agg(F.sum("weight").alias("all"), F.max("weight").alias("longest"))
+        size, repeated = per_id.agg(F.sum("all"), F.max(F.col("all") - F.col("longest"))).first()
+        self.count = block_count(spark, size or 0)
         self._tasks = _task_count(spark, self.count)
-        content = F.xxhash64("doc_id", "text")
+
+        # Rows that are repeated often enough to fill blocks can only be told apart by their place.
+        extra_blocks = (repeated or 0) // _block_bytes(spark)
+        place = [F.monotonically_increasing_id()] if extra_blocks else []
+        content = F.xxhash64("doc_id", "text", *place)
         task = _id_range(documents, self._tasks, size) if by_id else F.pmod(content, self._tasks)
-        block = F.pmod(F.shiftright(content, 32), ceil(self.count / self._tasks))
-        self._kept = documents.select(*keep).schema
-        self._rows = documents.select(
+        per_task = ceil(self.count / self._tasks) + (extra_blocks if by_id else 0)
+        rows = documents.select(
             task.cast("int").alias("_task"),
-            block.cast("int").alias("_block"),
+            F.pmod(F.shiftright(content, 32), per_task).cast("int").alias("_block"),
             packed_text().alias("_packed"),
             *keep,
         )
+        self._kept = documents.select(*keep).schema
+        self._rows = staged(rows) if extra_blocks else rows
 
     def _by_block(self, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(self._tasks, "_task").groupBy("_task", "_block")

@@ -14,8 +14,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm import arrays, blocks
-from tillstream.llm.blocks import Blocks, Inquiry, Questions
+from tillstream.llm import arrays
+from tillstream.llm.blocks import (
+    PARCEL_COLUMNS,
+    Blocks,
+    Inquiry,
+    Questions,
+    block_count,
+    bucket_of,
+    corpus_bytes,
+    pack,
+    tally,
+    unpack,
+    within_bucket,
+)
 from tillstream.llm.bloom import LogFrequencyCode
 from tillstream.llm.documents import map_texts
 from tillstream.llm.words import hash_strings, ngram_hashes, split_words
@@ -87,7 +99,7 @@ def fit_language_model(
     Tasks add up their counts before the shuffle, so frequent words cause no skew. A null or empty
     text adds only its end mark, and repeated rows count each time.
     """
-    buckets = blocks.block_count(documents.sparkSession, blocks.corpus_bytes(documents))
+    buckets = block_count(documents.sparkSession, corpus_bytes(documents))
 
     def count_tokens(texts: pa.Array):
         tokens, places, _ = _distinct_tokens(texts)
@@ -95,20 +107,20 @@ def fit_language_model(
 
     def store_tokens(tokens: pa.Array, counts: np.ndarray) -> dict:
         totals = {"counts": [counts], "total": [counts.sum()], "n_distinct": [len(counts)]}
-        return blocks.pack(tokens, np.array([0, len(tokens)])) | totals
+        return pack(tokens, np.array([0, len(tokens)])) | totals
 
     def count_ngrams(texts: pa.Array):
         hashes, counts = np.unique(_ngrams(texts, order)[0], return_counts=True)
-        return pa.array(blocks.within_bucket(hashes, buckets), pa.uint32()), hashes, counts
+        return pa.array(within_bucket(hashes, buckets), pa.uint32()), hashes, counts
 
     def store_ngrams(keys: pa.Array, counts: np.ndarray) -> dict:
         cells = code.write(keys.to_numpy(), counts)
         return {"cells": [cells.tobytes()], "n_bytes": [cells.nbytes]}
 
-    columns = f"{blocks.PARCEL_COLUMNS}, counts array<bigint>, total bigint, n_distinct bigint"
-    vocabulary = blocks.tally(documents, buckets, count_tokens, pa.binary(), store_tokens, columns)
+    columns = f"{PARCEL_COLUMNS}, counts array<bigint>, total bigint, n_distinct bigint"
+    vocabulary = tally(documents, buckets, count_tokens, pa.binary(), store_tokens, columns)
     columns = "cells binary, n_bytes bigint"
-    segments = blocks.tally(documents, buckets, count_ngrams, pa.uint32(), store_ngrams, columns)
+    segments = tally(documents, buckets, count_ngrams, pa.uint32(), store_ngrams, columns)
     vocabulary, segments = staged(vocabulary), staged(segments)
     totals = vocabulary.agg(F.sum("total"), F.sum("n_distinct")).first()
     sizes = [size or 0 for size in (*segments.agg(F.sum("n_bytes")).first(), *totals)]
@@ -149,7 +161,7 @@ def _probe_broadcast_filter(rows: DataFrame, model: NgramModel, scorer: Callable
         cells, firsts, sizes = shared.value
         grams, offsets = _ngrams(texts, order)
         hashes, places = np.unique(grams, return_inverse=True)
-        bucket, keys = blocks.bucket_of(hashes, buckets), blocks.within_bucket(hashes, buckets)
+        bucket, keys = bucket_of(hashes, buckets), within_bucket(hashes, buckets)
         levels = code.read(cells, keys, firsts[bucket], sizes[bucket])
         return pa.array(scorer(levels[places].reshape(grams.shape), offsets))
 
@@ -167,7 +179,7 @@ def _probe_segments_in_place(rows: DataFrame, model: NgramModel, scorer: Callabl
             levels = levels.to_numpy()[places].reshape(grams.shape)
             return {"text": texts.view(pa.string()), "score": scorer(levels, offsets)}
 
-        keys = pa.array(blocks.within_bucket(hashes, buckets), pa.uint32())
+        keys = pa.array(within_bucket(hashes, buckets), pa.uint32())
         return Questions(keys, hashes, score)
 
     def probe(keys: pa.Array, segment: pa.Table) -> pa.Array:
@@ -196,7 +208,7 @@ def _with_base_scores(rows: DataFrame, model: NgramModel) -> DataFrame:
         return Questions(tokens, hash_strings(tokens), score)
 
     def look_up(tokens: pa.Array, stored: pa.Table) -> pa.Array:
-        places = pc.index_in(tokens, blocks.unpack(stored, pa.binary())[0])
+        places = pc.index_in(tokens, unpack(stored, pa.binary())[0])
         return stored["counts"].combine_chunks().flatten().take(places).fill_null(0)
 
     columns = "n_tokens bigint, n_known bigint, base_score double"
