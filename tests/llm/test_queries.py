@@ -133,13 +133,17 @@ def test_the_pipeline_keeps_what_plain_stages_keep(spark, sample_tables, rows, i
     assert_same_rows(result, [(doc_id, tokenizer.encode(text).ids) for doc_id, text in clean])
 
 
-@pytest.mark.parametrize("given", [ODD_ROWS, []], ids=["odd", "empty"])
-def test_stages_take_odd_rows_and_keep_their_columns(spark, data_dir, given):
+@pytest.mark.parametrize(
+    ("given", "staying"),
+    [(ODD_ROWS, 16), ([(None, None)] * 3, 1), ([], 0)],
+    ids=["odd", "null", "empty"],
+)
+def test_stages_take_odd_rows_and_keep_their_columns(spark, data_dir, given, staying):
     tables, docs = str(data_dir / "sf0.001"), documents(spark, given)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = staged(stage(spark, docs, tables))
         assert kept.dtypes == docs.dtypes
         docs = kept
     texts = [brute_force.lowered(row.text) for row in docs.collect()]
-    assert len(set(texts)) == len(texts) == (16 if given else 0)
+    assert len(set(texts)) == len(texts) == staying
     assert corpus_pipeline.bpe_encoding(spark, docs, tables).count() == len(texts)

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream import files
 from tillstream.llm import bpe
 from tillstream.llm.arrays import flat
 from tillstream.llm.chats import format_chats
@@ -28,10 +29,21 @@ from tillstream.workspace import output_folder
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 
+# The fewest file bytes that Spark gives to a task, and the fewest that are worth one here.
+_MIN_SCAN_BYTES = 4 * 2**20
+_MIN_WORK_BYTES = 2**19
+
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str = "documents") -> DataFrame:
-    """One of `documents`, `labels`, `benchmark` and `conversations`."""
-    return spark.read.parquet(table_path(tables, name))
+    """One of `documents`, `labels`, `benchmark` and `conversations`.
+
+    A table of a few megabytes is often one row group, and so one task, yet takes many seconds to
+    process. It is spread over the cores first. Larger tables are not shuffled.
+    """
+    path, cores = table_path(tables, name), spark.sparkContext.defaultParallelism
+    rows, size = spark.read.parquet(path), files.size_in_bytes(spark, path)
+    tasks = min(cores, size // _MIN_WORK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size <= cores * _MIN_SCAN_BYTES else rows
 
 
 def _held_out(folds: int, fold: int) -> Column:
