@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": java_options,
+        # As on a cluster, tasks cannot import from the working folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
