@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
 from tillstream.llm.arrays import distinct
-from tillstream.llm.blocks import Blocks, Inquiry, Questions, pack, unpack
+from tillstream.llm.blocks import Blocks, Inquiry, Questions
+from tillstream.llm.parcels import pack, unpack
 from tillstream.llm.words import hash_strings
 
 

@@ -18,12 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
 from tillstream.llm.documents import packed_text, text_bytes
+from tillstream.llm.parcels import PARCEL_COLUMNS, pack, pack_numbers, unpack, unpack_numbers
 from tillstream.workspace import staged
 
 # The bytes of text in a block. A task needs about fifteen times as much memory. Larger blocks ask
@@ -34,9 +34,6 @@ _MIN_TASK_BYTES = 2**19
 _MAX_GROUPS_PER_TASK = 64
 _ROW_BYTES = 64
 _SAMPLES_PER_RANGE = 200
-_MIN_COMPRESSED_BYTES = 256
-
-PARCEL_COLUMNS = "sizes binary, data binary"
 
 
 class Questions(NamedTuple):
@@ -117,52 +114,6 @@ def _releasing_memory(step: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
     return run
 
 
-def _pack_numbers(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of each run of numbers. Their length tells whether they are compressed.
-
-    The more buckets a corpus needs, the shorter the runs. Short ones are cut from the buffer as
-    they are, so that even a parcel of one key costs no more than a row.
-    """
-    digits = values.view(np.uint8).reshape(-1, values.itemsize)
-    is_long = np.diff(bounds) * values.itemsize >= _MIN_COMPRESSED_BYTES
-    # Bytes of the same significance are alike, and compress better side by side.
-    planes = (digits[bounds[run] : bounds[run + 1]].T.tobytes() for run in np.flatnonzero(is_long))
-    plain = arrays.binary_array(values, bounds * values.itemsize)
-    return pc.replace_with_mask(plain, is_long, arrays.compressed(planes, _MIN_COMPRESSED_BYTES))
-
-
-def _unpack_numbers(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
-    runs, width = column.combine_chunks().cast(pa.binary()), np.dtype(dtype).itemsize
-    is_long = pc.greater_equal(pc.binary_length(runs), _MIN_COMPRESSED_BYTES)
-    planes = (np.frombuffer(raw, np.uint8) for raw in arrays.decompressed(runs.filter(is_long)))
-    plain = pa.array((np.stack(run.reshape(width, -1), 1).tobytes() for run in planes), pa.binary())
-    data, offsets = arrays.flat(pc.replace_with_mask(runs, is_long, plain))
-    return data.view(dtype), offsets // width
-
-
-def pack(items: pa.Array, bounds: np.ndarray) -> dict:
-    """The `PARCEL_COLUMNS` of one parcel for each run of items between two bounds."""
-    if pa.types.is_primitive(items.type):
-        no_sizes = pa.nulls(len(bounds) - 1, pa.binary())
-        return {"sizes": no_sizes, "data": _pack_numbers(items.to_numpy(), bounds)}
-    values, offsets = arrays.flat(items)
-    sizes = np.diff(offsets).astype(np.uint32)
-    return {"sizes": _pack_numbers(sizes, bounds), "data": _pack_numbers(values, offsets[bounds])}
-
-
-def unpack(parcels: pa.Table, item_type: pa.DataType) -> tuple[pa.Array, np.ndarray]:
-    """The items of all parcels, and the bounds between the parcels."""
-    if pa.types.is_primitive(item_type):
-        values, bounds = _unpack_numbers(parcels["data"], item_type.to_pandas_dtype())
-        return pa.array(values), bounds
-    sizes, bounds = _unpack_numbers(parcels["sizes"], np.uint32)
-    if pa.types.is_binary(item_type):
-        data, _ = _unpack_numbers(parcels["data"], np.uint8)
-        return arrays.binary_array(data, arrays.offsets_of(sizes)), bounds
-    values, _ = _unpack_numbers(parcels["data"], item_type.value_type.to_pandas_dtype())
-    return arrays.list_array(values, arrays.offsets_of(sizes)), bounds
-
-
 def _route(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that sorts hashes by bucket, the buckets in use, and the bounds between them."""
     targets = bucket_of(hashes, buckets)
@@ -192,14 +143,14 @@ def tally(
             for texts in arrays.slices(batch["text"], limit):
                 keys, hashes, counts = count(texts)
                 order, used, bounds = _route(hashes, buckets)
-                counts = _pack_numbers(counts[order].astype(np.uint32), bounds)
+                counts = pack_numbers(counts[order].astype(np.uint32), bounds)
                 parcels = {"bucket": used, "counts": counts} | pack(keys.take(order), bounds)
                 yield pa.record_batch(parcels)
 
     @_releasing_memory
     def add_up(parcels: pa.Table) -> pa.Table:
         keys, places = arrays.distinct(unpack(parcels, key_type)[0])
-        totals = np.bincount(places, _unpack_numbers(parcels["counts"], np.uint32)[0])
+        totals = np.bincount(places, unpack_numbers(parcels["counts"], np.uint32)[0])
         return pa.table({"bucket": parcels["bucket"][:1]} | store(keys, totals.astype(np.int64)))
 
     texts = documents.select(text_bytes().alias("text"))

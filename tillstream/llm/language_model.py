@@ -16,20 +16,18 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
 from tillstream.llm.blocks import (
-    PARCEL_COLUMNS,
     Blocks,
     Inquiry,
     Questions,
     block_count,
     bucket_of,
     corpus_bytes,
-    pack,
     tally,
-    unpack,
     within_bucket,
 )
 from tillstream.llm.bloom import LogFrequencyCode
 from tillstream.llm.documents import map_texts
+from tillstream.llm.parcels import PARCEL_COLUMNS, pack, unpack
 from tillstream.llm.words import hash_strings, ngram_hashes, split_words
 from tillstream.workspace import staged
 
