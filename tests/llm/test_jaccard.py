@@ -39,7 +39,9 @@ def test_the_suffix_filter_never_rejects_a_true_overlap(one, other, needed):
 
 
 @pytest.mark.parametrize(("session", "size", "share"), [("crowded", 5, "4/5"), ("spark", 2, "2/3")])
-def test_components_match_a_comparison_of_all_pairs(request, session, size, share):
+def test_components_match_a_comparison_of_all_pairs(request, monkeypatch, session, size, share):
+    if session == "spark":
+        monkeypatch.setattr(jaccard, "_MEETINGS_PER_POSTING", 0.1)
     rows, threshold = [*drifting_copies(400), *ODD_ROWS], Fraction(share)
     table = documents(request.getfixturevalue(session), rows)
     found = JaccardJoin(table, size, float(threshold)).components()
@@ -69,14 +71,33 @@ def test_exactly_the_threshold_links_and_the_lowest_id_stays(spark):
     assert_same_rows(kept, table.where("doc_id != 3"))
 
 
-def test_a_large_group_of_near_copies_takes_one_comparison_each(spark, monkeypatch):
-    comparisons = spark.sparkContext.accumulator(0)
+@pytest.fixture
+def comparisons(spark, monkeypatch):
+    """Counts the pairs that are verified."""
+    counter = spark.sparkContext.accumulator(0)
 
     def counted(*pair):
-        comparisons.add(1)
+        counter.add(1)
         return overlap(*pair)
 
     monkeypatch.setattr(jaccard, "overlap", counted)
+    return counter
+
+
+def test_near_copies_that_miss_the_leader_are_not_compared_with_all_others(spark, comparisons):
+    rng, rows = random.Random(0), []
+    for doc_id in range(1500):
+        words = prose(0, 150).split()
+        for at in rng.sample(range(5, 145, 10), rng.choice([1, 3])):
+            words[at] = f"edit{doc_id}"
+        rows.append((doc_id, " ".join(words)))
+    # Three edits link only to a single edit in one of the same places, and most miss the leader.
+    classes = JaccardJoin(documents(spark, rows)).components()
+    assert_same_rows(classes.groupBy("component_id").count(), [(0, 1500)])
+    assert 2000 < comparisons.value < 750 * 750 / 10
+
+
+def test_a_large_group_of_near_copies_takes_one_comparison_each(spark, comparisons):
     rows = [(doc_id, f"{prose(0, 60)} {doc_id % 1500}") for doc_id in range(3000)]
     classes = JaccardJoin(documents(spark, rows)).components()
     assert_same_rows(classes.groupBy("component_id", "component_size").count(), [(0, 3000, 3000)])

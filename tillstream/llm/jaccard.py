@@ -31,6 +31,8 @@ _MAX_STEP = 127
 
 _SUFFIX_DEPTH = 2
 _POSTINGS_PER_TILE = 256
+_MEETINGS_PER_POSTING = 16
+_WAVE_GROWTH = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,27 +194,33 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _across_components(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """Every `entry` and `other` of one shingle whose sets `roots` does not connect.
-
-    The largest component of a shingle is never joined with itself, and long lists of entries are
-    cut into tiles that meet the entries of the other components in different tasks.
-    """
+def _contested(postings: DataFrame, roots: DataFrame) -> tuple[DataFrame, float]:
+    """The entries of the shingles that several components have, and how often they could meet."""
     entries = checkpointed(_with_roots(postings.select("shingle", "entry", "entry.node"), roots))
-    contested = checkpointed(
+    shingles = checkpointed(
         entries.groupBy("shingle", "root")
         .count()
         .groupBy("shingle")
         .agg(
             F.max(F.struct("count", "root")).root.alias("largest"),
             F.ceil(F.sum("count") / _POSTINGS_PER_TILE).alias("tiles"),
-            F.count("*").alias("components"),
+            ((F.sum("count") - F.max("count")) * F.sum("count").cast("double")).alias("meetings"),
         )
-        .where(F.col("components") > 1)
+        .where(F.col("meetings") > 0)
     )
-    entries = checkpointed(Lookup(contested, "shingle").join(entries))
-    tiled = entries.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-    outsiders = entries.where(F.col("root") != F.col("largest")).select(
+    entries = checkpointed(Lookup(shingles.drop("meetings"), "shingle").join(entries))
+    return entries, shingles.agg(F.sum("meetings")).first()[0] or 0
+
+
+def _across_components(contested: DataFrame, one_set_in: int = 1) -> DataFrame:
+    """Every `entry`, or those of one set in so many, with each `other` of another component.
+
+    The largest component of a shingle is never joined with itself, and long lists of entries are
+    cut into tiles that meet the entries of the other components in different tasks.
+    """
+    chosen = contested.where(F.pmod(F.hash("node"), one_set_in) == 0)
+    tiled = chosen.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+    outsiders = contested.where(F.col("root") != F.col("largest")).select(
         "shingle",
         F.col("entry").alias("other"),
         F.col("root").alias("other_root"),
@@ -272,7 +280,8 @@ class JaccardJoin:
         Near copies have links by the square of their number; `components` needs only a few.
         """
         unconnected = self._sets.select("node", F.col("node").alias("root"))
-        pairs = _candidates(_across_components(self._postings, unconnected), self._threshold)
+        contested, _ = _contested(self._postings, unconnected)
+        pairs = _candidates(_across_components(contested), self._threshold)
         links = checkpointed(_verified(checkpointed(pairs), self._rows, self._threshold))
         for side in ("low", "high"):
             seniors = self._sets.select("node", "senior").toDF(side, f"{side}_senior")
@@ -284,22 +293,34 @@ class JaccardJoin:
         )
 
     def _roots(self) -> DataFrame:
-        """The components of the distinct sets, found in two waves.
+        """The components of the distinct sets, found in waves that skip what is connected already.
 
         First the sets of each prefix shingle meet only the one that has it earliest, which connects
-        a group of near copies with about one comparison each. Then all remaining candidates are
-        verified, except those that are connected already, whose link could not change a component.
+        a group of near copies with about one comparison each. If that leaves very many candidates,
+        the sets that are still apart meet ever larger samples of the others. The last wave always
+        verifies all that remain, so the samples save work and cannot change the result.
         """
         rows, threshold = self._rows, self._threshold
-        first = checkpointed(_candidates(self._postings, threshold))
-        roots = connected_components(_verified(first, rows, threshold).drop("jaccard"))
-
-        rest = _candidates(_across_components(self._postings, roots), threshold)
-        rest = checkpointed(rest.join(first, ["low", "high"], "left_anti"))
-        if rest.isEmpty():
-            return roots
-        links = checkpointed(_verified(rest, rows, threshold).drop("jaccard"))
-        return roots if links.isEmpty() else connected_components(roots.union(links))
+        tried = checkpointed(_candidates(self._postings, threshold))
+        roots = connected_components(_verified(tried, rows, threshold).drop("jaccard"))
+        contested, meetings = _contested(self._postings, roots)
+        waves, affordable = [1], _MEETINGS_PER_POSTING * self._postings.count()
+        while meetings > waves[-1] * affordable:
+            waves.append(waves[-1] * _WAVE_GROWTH)
+
+        for one_set_in in reversed(waves):
+            pairs = _candidates(_across_components(contested, one_set_in), threshold)
+            pairs = checkpointed(pairs.join(tried, ["low", "high"], "left_anti"))
+            # A sample's few pairs can wait for the next wave, which has them too.
+            if pairs.count() <= (self._sets.count() if one_set_in > 1 else 0):
+                continue
+            links = checkpointed(_verified(pairs, rows, threshold).drop("jaccard"))
+            tried = tried.union(pairs)
+            if not links.isEmpty():
+                roots = connected_components(roots.union(links))
+                if one_set_in > 1:
+                    contested, _ = _contested(contested, roots)
+        return roots
 
     def _per_row(self, classes: DataFrame, kind: str) -> DataFrame:
         rows = self._rows.drop("shared")
