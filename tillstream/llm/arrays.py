@@ -101,3 +101,9 @@ def compressed(values: Iterable[bytes], min_bytes: int = 0) -> pa.Array:
 def decompressed(values: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """The byte strings that `compressed` was given."""
     return map(zstandard.ZstdDecompressor().decompress, values.to_pylist())
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Arrow would keep it, also in an idle worker."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -101,12 +101,11 @@ def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
 
 
 def _releasing_memory(step: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
-    """Give a step's memory back when it ends. Arrow would keep it, also in idle workers."""
+    """Give a step's memory back when it ends."""
 
     def run(*tables) -> pa.Table:
         result = step(*tables)
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        arrays.release_memory()
         return result
 
     # Spark tells by the number of parameters whether a function wants the group's key.
@@ -146,6 +145,7 @@ def tally(
                 counts = pack_numbers(counts[order].astype(np.uint32), bounds)
                 parcels = {"bucket": used, "counts": counts} | pack(keys.take(order), bounds)
                 yield pa.record_batch(parcels)
+                arrays.release_memory()
 
     @_releasing_memory
     def add_up(parcels: pa.Table) -> pa.Table:

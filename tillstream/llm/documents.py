@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import compressed, slices
+from tillstream.llm.arrays import compressed, release_memory, slices
 from tillstream.operators.joins import join_groups
 from tillstream.workspace import checkpointed
 
@@ -34,7 +34,9 @@ def map_texts(
     """Apply a function from UTF-8 texts to as many results, to a cache-sized slice at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts)])
+        results = pa.concat_arrays([function(part) for part in slices(texts)])
+        release_memory()
+        return results
 
     return F.arrow_udf(apply, result_type)(text_bytes(text))
 
