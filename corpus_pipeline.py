@@ -50,7 +50,8 @@ def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """`doc_id`, `n_tokens`, `ids`, and the digest of the text that the ids decode to."""
     path = tokenizer_file(VOCABULARY)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    decoded = bpe.decode(bpe.encode(docs, path), path, keep=["doc_id", n_tokens, "ids"])
+    # With the ids stored in between, a task needs one Python worker at a time and not two.
+    decoded = bpe.decode(staged(bpe.encode(docs, path)), path, keep=["doc_id", n_tokens, "ids"])
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
