@@ -71,7 +71,22 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     )
     continued = prefixes.where(F.col("n_turns") > 1).select("before.*").distinct()
-    return distinct.join(continued, list(_PREFIX), "left_anti").select("conv_id", "n_copies")
+    maximal = distinct.join(continued, list(_PREFIX), "left_anti")
+    return maximal.select("conv_id", "n_turns", "n_copies")
+
+
+def _kept_turns(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The distinct turns of the maximal conversations, partitioned by `conv_id` and `part`.
+
+    Few turns lie beyond a first part, so the texts are usually shuffled only this once.
+    """
+    prefixes, part = _prefixes(turns), F.expr(f"(n_turns - 1) div {part_turns}")
+    later = prefixes.where(F.col("n_turns") > part_turns)
+    later = Lookup(later.select("conv_id", *_ORDER, part.alias("part")), "conv_id", *_ORDER)
+    every_part = F.explode(F.sequence(F.lit(0), part)).alias("part")
+    parts = _maximal(prefixes).select("conv_id", every_part, "n_copies")
+    placed = later.join(turns, "left").withColumn("part", F.zeroifnull("part"))
+    return placed.join(parts, ["conv_id", "part"]).distinct()
 
 
 def format_chats(
@@ -90,20 +105,14 @@ def format_chats(
     the same turn all count, in the order of a hash of role and text. Other columns are ignored, and
     an empty table gives an empty result.
     """
-    turns = _turns(conversations, part_turns)
-    prefixes = _prefixes(turns)
-    places = prefixes.select("conv_id", *_ORDER, F.col("n_turns").alias("place"))
-    places = Lookup(checkpointed(_maximal(prefixes)), "conv_id").join(places)
-    kept = turns.distinct().join(places, ["conv_id", *_ORDER])
-
     spoken = F.concat("text", F.lit(template.after_text))
     rendered = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role), spoken)
-    end = F.sum(F.length(rendered)).over(Window.partitionBy("conv_id", "part").orderBy("place"))
+    end = F.sum(F.length(rendered)).over(Window.partitionBy("conv_id", "part").orderBy(*_ORDER))
     span = F.struct((F.col("end") - F.length(spoken)).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct("place", rendered.alias("text"))))
+    in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, rendered.alias("text"))))
     trained = F.collect_list(F.when(F.col("role") == template.trained_role, span))
     return (
-        kept.withColumn("part", F.expr(f"(place - 1) div {part_turns}"))
+        _kept_turns(_turns(conversations, part_turns), part_turns)
         .withColumn("end", end)
         .groupBy("conv_id", "part")
         .agg(
