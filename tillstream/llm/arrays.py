@@ -59,7 +59,7 @@ def flat(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def binary_array(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     """Byte strings cut from one buffer."""
     buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
@@ -84,10 +84,10 @@ def distinct(items: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
-def slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[pa.Array]:
-    """Runs of whole texts, each of at most `max_bytes` plus one text."""
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of whole texts, each of a quarter of a megabyte plus at most one text."""
     starts = flat(texts)[1][:-1]
-    cuts = np.flatnonzero(np.diff(starts // max_bytes)) + 1
+    cuts = np.flatnonzero(np.diff(starts // _SLICE_BYTES)) + 1
     for first, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[first:end]
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
-from tillstream.llm.documents import packed_text, text_bytes
+from tillstream.llm.documents import packed_text, scan_texts, text_bytes
 from tillstream.llm.parcels import PARCEL_COLUMNS, pack, pack_numbers, unpack, unpack_numbers
 from tillstream.workspace import staged
 
@@ -122,6 +122,19 @@ def _route(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np
     return order, targets[firsts], np.append(firsts, len(targets))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Array]:
+    """A task's texts in runs of about `size` bytes, however its batches are cut."""
+    parts, gathered = [], 0
+    for part in (part for batch in batches for part in arrays.slices(batch["text"])):
+        parts.append(part)
+        gathered += part.nbytes
+        if gathered >= size:
+            yield pa.concat_arrays(parts)
+            parts, gathered = [], 0
+    if parts:
+        yield pa.concat_arrays(parts)
+
+
 def tally(
     documents: DataFrame,
     buckets: int,
@@ -138,14 +151,13 @@ def tally(
     limit = _block_bytes(documents.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in arrays.slices(batch["text"], limit):
-                keys, hashes, counts = count(texts)
-                order, used, bounds = _route(hashes, buckets)
-                counts = pack_numbers(counts[order].astype(np.uint32), bounds)
-                parcels = {"bucket": used, "counts": counts} | pack(keys.take(order), bounds)
-                yield pa.record_batch(parcels)
-                arrays.release_memory()
+        for texts in _gathered(batches, limit):
+            keys, hashes, counts = count(texts)
+            order, used, bounds = _route(hashes, buckets)
+            counts = pack_numbers(counts[order].astype(np.uint32), bounds)
+            parcels = {"bucket": used, "counts": counts} | pack(keys.take(order), bounds)
+            yield pa.record_batch(parcels)
+            arrays.release_memory()
 
     @_releasing_memory
     def add_up(parcels: pa.Table) -> pa.Table:
@@ -153,8 +165,7 @@ def tally(
         totals = np.bincount(places, unpack_numbers(parcels["counts"], np.uint32)[0])
         return pa.table({"bucket": parcels["bucket"][:1]} | store(keys, totals.astype(np.int64)))
 
-    texts = documents.select(text_bytes().alias("text"))
-    sent = texts.mapInArrow(send, f"bucket int, counts binary, {PARCEL_COLUMNS}")
+    sent = scan_texts(documents, send, f"bucket int, counts binary, {PARCEL_COLUMNS}")
     return _by_bucket(sent, buckets).applyInArrow(add_up, f"bucket int, {columns}")
 
 
@@ -177,7 +188,8 @@ def _id_range(documents: DataFrame, ranges: int, size: int) -> Column:
 def _opened(block: pa.Table) -> tuple[pa.Table, pa.Array]:
     """A block's rows and texts, in an order that does not depend on how they arrived."""
     block = block.sort_by("_packed")
-    return block, pa.array(arrays.decompressed(block["_packed"]), pa.binary())
+    texts = list(arrays.decompressed(block["_packed"]))
+    return block, arrays.binary_array(b"".join(texts), arrays.offsets_of(list(map(len, texts))))
 
 
 class Blocks:

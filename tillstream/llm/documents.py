@@ -1,9 +1,9 @@
 """What the operators share about documents: their bytes, their identity and their removal."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import compressed, release_memory, slices
@@ -14,6 +14,9 @@ from tillstream.workspace import checkpointed
 BROADCAST_KEYS_SETTING = "spark.tillstream.broadcastKeys"
 _BROADCAST_KEYS = 2_000_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 * 2**20
+
 # The hash of the text tells documents apart whose id is null or was given twice.
 IDENTITY = ("doc_id", "text_hash")
 
@@ -28,6 +31,26 @@ def text_hash() -> Column:
     return F.xxhash64(text_bytes()).alias("text_hash")
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send a few megabytes to Python at a time, unless the session says how much.
+
+    By default a batch of texts is up to 64 MiB, and is held several times outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def scan_texts(
+    documents: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    *columns: str,
+) -> DataFrame:
+    """Apply a function to each task's batches of UTF-8 `text` and some other columns."""
+    _prefer_small_batches(documents.sparkSession)
+    return documents.select(*columns, text_bytes().alias("text")).mapInArrow(function, schema)
+
+
 def map_texts(
     function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text"
 ) -> Column:
@@ -38,6 +61,7 @@ def map_texts(
         release_memory()
         return results
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(text_bytes(text))
 
 

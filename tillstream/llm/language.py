@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import list_sums, slices, struct_array
 from tillstream.llm.characters import CharacterGrams
-from tillstream.llm.documents import map_texts, text_bytes
+from tillstream.llm.documents import map_texts, scan_texts
 
 UNDETERMINED = "und"
 
@@ -58,8 +58,7 @@ def fit_languages(
             yield pa.record_batch({"cell": cells, "count": counts[seen]})
 
     cells = (
-        labelled.select("lang", text_bytes().alias("text"))
-        .mapInArrow(count, "cell bigint, count bigint")
+        scan_texts(labelled, count, "cell bigint, count bigint", "lang")
         .groupBy("cell")
         .agg(F.sum("count").alias("count"))
         .toArrow()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
 from tillstream.llm.characters import CharacterGrams
-from tillstream.llm.documents import map_texts, text_bytes
+from tillstream.llm.documents import map_texts, scan_texts
 
 # A density counts occurrences per 1000 bytes of a text that is taken to be 500 bytes longer.
 _PER_BYTES, _ADDED_BYTES = 1000, 500
@@ -94,8 +94,7 @@ def _class_totals(examples: DataFrame, grams: CharacterGrams) -> DataFrame:
         yield pa.record_batch({"feature": seen, "clean": totals[0, seen], "toxic": totals[1, seen]})
 
     return (
-        examples.select("toxic", text_bytes().alias("text"))
-        .mapInArrow(add_up, "feature bigint, clean bigint, toxic bigint")
+        scan_texts(examples, add_up, "feature bigint, clean bigint, toxic bigint", "toxic")
         .groupBy("feature")
         .agg(*((F.sum(label) / _DENSITY_UNITS).alias(label) for label in ("clean", "toxic")))
     )
