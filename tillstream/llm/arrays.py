@@ -75,12 +75,14 @@ def struct_array(**fields) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def distinct(items: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def distinct(items: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct numbers or byte strings, and the place of each item among them."""
     if pa.types.is_primitive(items.type):
         values, places = np.unique(items.to_numpy(), return_inverse=True)
         return pa.array(values), places
     encoded = items.dictionary_encode()
+    if isinstance(encoded, pa.ChunkedArray):
+        encoded = encoded.combine_chunks()
     return encoded.dictionary, encoded.indices.to_numpy()
 
 

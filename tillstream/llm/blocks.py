@@ -118,7 +118,7 @@ def _route(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np
     targets = bucket_of(hashes, buckets)
     order = np.argsort(targets, kind="stable")
     targets = targets[order]
-    firsts = np.flatnonzero(np.diff(targets, prepend=-1))
+    firsts = np.flatnonzero(np.diff(targets, prepend=np.int32(-1)))
     return order, targets[firsts], np.append(firsts, len(targets))
 
 
@@ -185,11 +185,14 @@ def _id_range(documents: DataFrame, ranges: int, size: int) -> Column:
     return F.arrow_udf(locate, "int")("doc_id")
 
 
-def _opened(block: pa.Table) -> tuple[pa.Table, pa.Array]:
-    """A block's rows and texts, in an order that does not depend on how they arrived."""
-    block = block.sort_by("_packed")
+def _in_fixed_order(block: pa.Table) -> pa.Table:
+    """A block's rows in an order that does not depend on how they arrived."""
+    return block.sort_by("_packed")
+
+
+def _texts(block: pa.Table) -> pa.Array:
     texts = list(arrays.decompressed(block["_packed"]))
-    return block, arrays.binary_array(b"".join(texts), arrays.offsets_of(list(map(len, texts))))
+    return arrays.binary_array(b"".join(texts), arrays.offsets_of(list(map(len, texts))))
 
 
 class Blocks:
@@ -232,14 +235,16 @@ class Blocks:
         A stored `table` has a column `bucket`, and comes with the number of its `buckets`.
         """
         buckets = buckets or self.count
-        kept = self._kept.names
+        # Blocks get only `ask`, and so do not hold on to what the answers need.
+        kept, ask, answer_type = self._kept.names, inquiry.ask, inquiry.answer_type
 
         @_releasing_memory
         def send(key: tuple, block: pa.Table) -> pa.Table:
-            questions = inquiry.ask(_opened(block)[1])
-            order, used, bounds = _route(questions.hashes, buckets)
+            keys, hashes = ask(_texts(_in_fixed_order(block)))[:2]
+            order, used, bounds = _route(hashes, buckets)
+            arrays.release_memory()
             sender = {"_task": pa.repeat(key[0], len(used)), "_block": pa.repeat(key[1], len(used))}
-            return pa.table({"bucket": used} | sender | pack(questions.keys.take(order), bounds))
+            return pa.table({"bucket": used} | sender | pack(keys.take(order), bounds))
 
         @_releasing_memory
         def reply(parcels: pa.Table, *stored: pa.Table) -> pa.Table:
@@ -249,13 +254,13 @@ class Blocks:
 
         @_releasing_memory
         def receive(block: pa.Table, parcels: pa.Table) -> pa.Table:
-            block, texts = _opened(block)
-            questions = inquiry.ask(texts)
-            order = _route(questions.hashes, buckets)[0]
-            place = np.empty_like(order)
-            place[order] = np.arange(len(order))
-            answers = unpack(parcels.sort_by("bucket"), inquiry.answer_type)[0].take(place)
-            return pa.table({name: block[name] for name in kept} | questions.resolve(answers))
+            block = _in_fixed_order(block)
+            hashes, resolve = ask(_texts(block))[1:]
+            arrays.release_memory()
+            place = np.empty(len(hashes), np.int32)
+            place[_route(hashes, buckets)[0]] = np.arange(len(hashes), dtype=np.int32)
+            answers = unpack(parcels.sort_by("bucket"), answer_type)[0].take(place)
+            return pa.table({name: block[name] for name in kept} | resolve(answers))
 
         parcel_schema = f"bucket int, _task int, _block int, {PARCEL_COLUMNS}"
         asked = _by_bucket(self._by_block(self._rows).applyInArrow(send, parcel_schema), buckets)

@@ -39,7 +39,7 @@ def encode(
     def distinct_words(texts: pa.Array) -> Questions:
         parts, text_offsets = zip(*map(cut_words, slices(texts)))
         part_ends = np.cumsum([len(part) for part in parts])
-        words, places = distinct(pa.concat_arrays(parts))
+        words, places = distinct(pa.chunked_array(parts))
 
         def join_back(word_ids: pa.Array) -> dict:
             columns = {"ids": [], "id_bytes": []}

@@ -6,6 +6,7 @@ sets that reach the threshold must then share a shingle among the first few of e
 pairs before they are verified. No filter can discard a true link. Shingles are compared by hash.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -56,6 +57,12 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), arrays.offsets_of(np.concatenate(set_sizes))
 
 
+def _eighths(hashes: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of the hashes in each eighth of their range, to sort them in less memory."""
+    leading = (hashes >> 8 * hashes.itemsize - 3).astype(np.uint8)
+    return (np.flatnonzero(leading == eighth) for eighth in range(8))
+
+
 def _ranked_sets(documents: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     """Per row its set's size and `digest`, and the ranks of its `shared` shingles, rarest first.
 
@@ -67,11 +74,18 @@ def _ranked_sets(documents: DataFrame, size: int, threshold: Fraction) -> DataFr
 
     def ask(texts: pa.Array) -> Questions:
         hashes, offsets = shingle_sets(texts, size)
-        distinct, counts = np.unique(hashes, return_counts=True)
+        distinct, counted, filled = np.empty_like(hashes), np.empty_like(hashes), 0
+        places = np.empty(len(hashes), np.int32)
+        for at in _eighths(hashes):
+            found, inverse, counts = np.unique(hashes[at], return_inverse=True, return_counts=True)
+            new, places[at] = slice(filled, filled + len(found)), filled + inverse
+            # Shingles that share a bucket and these 32 bits are counted together. That can make
+            # one seem more frequent than it is, which changes the order for all sets alike.
+            counted[new] = within_bucket(found, buckets) << 32 | counts.view(np.uint64)
+            distinct[new], filled = found, new.stop
 
         def rank(answers: pa.Array) -> dict:
-            steps = np.empty(len(hashes), np.uint8)
-            steps[np.argsort(hashes)] = np.repeat(answers.to_numpy(), counts)
+            steps = answers.to_numpy()[places]
             sizes, shared = np.diff(offsets), arrays.list_sums(steps > 0, offsets, np.int64)
             has_enough = shared * threshold.denominator >= sizes * threshold.numerator
             may_link = has_enough & (sizes > 0)
@@ -87,19 +101,15 @@ def _ranked_sets(documents: DataFrame, size: int, threshold: Fraction) -> DataFr
                 "shared": pa.array(ranks, pa.list_(pa.int64())),
             }
 
-        # Shingles that share a bucket and these 32 bits are counted together. That can make one
-        # seem more frequent than it is, which changes the order for all sets alike.
-        counted = within_bucket(distinct, buckets) << 32 | counts.view(np.uint64)
-        return Questions(pa.array(counted), distinct, rank)
+        return Questions(pa.array(counted[:filled]), distinct[:filled], rank)
 
     def frequency_steps(asked: pa.Array) -> pa.Array:
-        order = np.argsort(asked.to_numpy())
-        counts, keys = asked.to_numpy()[order].view("<u4").reshape(-1, 2).T
-        runs = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-        doublings = np.log2(arrays.list_sums(counts, runs, np.float64))
-        step = np.minimum(doublings * _STEPS_PER_DOUBLING, _MAX_STEP).astype(np.uint8)
+        counts, keys = asked.to_numpy().view("<u4").reshape(-1, 2).T
         steps = np.empty(len(asked), np.uint8)
-        steps[order] = np.repeat(step, np.diff(runs))
+        for at in _eighths(keys):
+            places = np.unique(keys[at], return_inverse=True)[1]
+            doublings = np.log2(np.bincount(places, counts[at]))[places]
+            steps[at] = np.minimum(doublings * _STEPS_PER_DOUBLING, _MAX_STEP)
         return pa.array(steps)
 
     columns = "n_shingles bigint, digest binary, shared array<bigint>"

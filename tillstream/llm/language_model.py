@@ -71,7 +71,7 @@ def _distinct_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]
         letters = words.data[words.data != ord(" ")]
         tokens.append(arrays.binary_array(letters, arrays.offsets_of(sizes)))
         counts.append(np.diff(words.offsets) + 1)
-    return *arrays.distinct(pa.concat_arrays(tokens)), arrays.offsets_of(np.concatenate(counts))
+    return *arrays.distinct(pa.chunked_array(tokens)), arrays.offsets_of(np.concatenate(counts))
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
