@@ -1,8 +1,10 @@
 """Counts that follow edits equal those of encoding the edited texts from scratch."""
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import BYTE_BPE, ODD_ROWS, WORD_BPE, documents, prose
@@ -68,6 +70,17 @@ def test_odd_edits_have_their_stated_meaning(spark):
     assert_same_rows(texts, [(1, "a+bcd"), (2, "bcd!"), (3, "xyd"), (4, "new")])
 
 
+@pytest.mark.parametrize(("doc_id", "n_tokens"), [(7, 3), (None, 2)])
+def test_trees_that_share_an_id_are_edited_in_several_tasks(crowded, doc_id, n_tokens):
+    path = tokenizer_file(BYTE_BPE)
+    trees = build_trees(documents(crowded, [(doc_id, " the end")] * 900), path)
+    edits = frame(crowded, [(7, 4, 0, " very"), (None, 4, 0, " very")], EDITS)
+    after = apply_edits(trees, edits, path)
+    rows = after.select("n_tokens", F.spark_partition_id().alias("task")).collect()
+    assert [row.n_tokens for row in rows] == [n_tokens] * 900
+    assert max(Counter(row.task for row in rows).values()) < 900
+
+
 def test_empty_tables_have_no_counts(spark):
     path = tokenizer_file(BYTE_BPE)
     trees = build_trees(documents(spark, []), path)

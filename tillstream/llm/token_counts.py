@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillstream.llm import arrays
 from tillstream.llm.documents import map_texts
 from tillstream.llm.tokenizer import broadcast_tokenizer, cut_words, encode_words
-from tillstream.operators.joins import fits_broadcast
+from tillstream.operators.joins import Lookup, fits_broadcast
 
 _TREE = (
     "packed_text binary, char_sums array<int>, token_sums array<int>, "
@@ -191,7 +191,8 @@ def apply_edits(
     A null length is 0 and a null replacement is empty. A repeated edit counts once, and one with
     a null start, or a null or unknown id, is ignored. Trees that share an id all take its edits.
 
-    A batch that measures small is broadcast, and trees without an edit pass through unopened.
+    A batch that measures small is broadcast; with a larger one, the trees of a much repeated or
+    null id are spread over the tasks. Trees without an edit pass through unopened.
     """
     counter = _LeafCounter(broadcast_tokenizer(trees.sparkSession, tokenizer_path), max_leaf_words)
 
@@ -222,8 +223,9 @@ def apply_edits(
         is_edited = rows.is_valid().to_numpy(zero_copy_only=False)
         return pa.concat_arrays(results).take(pa.array(is_edited.cumsum() - 1, mask=~is_edited))
 
-    edits = edits.where(F.col("start").isNotNull()).select(
-        "doc_id",
+    doc_id = F.col("doc_id").cast("long")
+    edits = edits.where(F.isnotnull("doc_id") & F.isnotnull("start")).select(
+        doc_id,
         F.col("start").cast("long"),
         F.nvl(F.col("length").cast("long"), F.lit(0)).alias("length"),
         F.make_valid_utf8(F.nvl("replacement", F.lit(""))).alias("replacement"),
@@ -234,8 +236,8 @@ def apply_edits(
     edited = F.arrow_udf(edit, _TREE)(F.when(F.isnotnull("changes"), F.struct(*state, "changes")))
     unchanged = F.struct(*state, "n_tokens", F.lit(0).cast("long").alias("encoded_chars"))
     return (
-        trees.select("doc_id", "n_tokens", *state)
-        .join(F.broadcast(by_document) if fits_broadcast(edits) else by_document, "doc_id", "left")
+        Lookup(by_document, "doc_id", is_small=fits_broadcast(edits))
+        .join(trees.select(doc_id, "n_tokens", *state), "left")
         .withColumn("tree", F.when(F.isnotnull("changes"), edited).otherwise(unchanged))
         .select("doc_id", "tree.*", F.col("n_tokens").alias("n_tokens_before"))
     )
