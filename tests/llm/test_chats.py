@@ -1,11 +1,12 @@
 """Only maximal conversations are rendered. All turns are made up for the test."""
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame
+from tests.support import as_if_large, assert_same_rows, frame
 from tillstream.llm.chats import ChatTemplate, format_chats
 
 PLAIN = ChatTemplate(before_role="", after_role=":", after_text=";", trained_role="bot")
@@ -50,5 +51,19 @@ def test_nulls_repeats_and_ties_have_their_stated_meaning(spark):
     assert (tied.conv_id, tied.n_turns, tied.n_copies) == (2, 2, 2)
 
 
+def test_a_much_repeated_row_is_reduced_before_any_shuffle(spark, capsys):
+    # One key fits a broadcast, as in a large log, and the list of conversations does not.
+    session = as_if_large(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 100)
+    others = [(n, 0, "user", str(n)) for n in range(2, 50)]
+    rows = [(1, 0, "user", "hi")] * 5000 + [(1, 1, "bot", "ho")] * 2 + others
+    chats = format_chats(turns(session, rows), PLAIN).select("conv_id", "text")
+    expected = [(1, "user:hi;bot:ho;"), *((n, f"user:{n};") for n, *_ in others)]
+    assert_same_rows(chats.collect(), expected)
+    chats.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < 100
+
+
 def test_an_empty_log_has_no_chats(spark):
     assert format_chats(turns(spark, [])).isEmpty()

@@ -18,6 +18,7 @@ from tillstream.workspace import checkpointed, staged
 UNKNOWN_ROLE = "unknown"
 
 _LAST_TURN = 2**63 - 1
+_MAX_SHUFFLED_REPEATS = 64
 _ORDER = ("turn", "turn_hash")
 _PREFIX = ("n_turns", "hash_low", "hash_high")
 
@@ -45,12 +46,12 @@ def _turns(conversations: DataFrame, part_turns: int) -> DataFrame:
 
 
 def _prefixes(turns: DataFrame) -> DataFrame:
-    """For each distinct turn, the `_PREFIX` that ends with it and the one `before` it.
+    """For each distinct turn its `count`, the `_PREFIX` that ends with it and the one `before`.
 
     A prefix's hash is the sum of its turns' hashes, each salted with its place, in two lanes of 64
     bits. Sums can be carried from block to block, so no task needs a whole conversation.
     """
-    distinct = checkpointed(turns.select("conv_id", BLOCK, *_ORDER).distinct())
+    distinct = checkpointed(turns.groupBy("conv_id", BLOCK, *_ORDER).count())
     placed = checkpointed(with_running_sums(distinct, ["conv_id"], _ORDER, n_turns=F.lit(1)))
     terms = {
         lane: F.xxhash64(F.lit(lane), "n_turns", "turn_hash").cast("decimal(20, 0)")
@@ -75,6 +76,17 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return maximal.select("conv_id", "n_turns", "n_copies")
 
 
+def _thinned(turns: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The turns with each much repeated row only once. Its copies would all go to one task."""
+    repeated = prefixes.where(F.col("count") > _MAX_SHUFFLED_REPEATS)
+    if repeated.isEmpty():
+        return turns
+    keys = ("conv_id", *_ORDER)
+    counted = Lookup(repeated.select(*keys, "count"), *keys).join(turns, "left")
+    once = counted.where(F.isnotnull("count")).distinct()
+    return counted.where(F.isnull("count")).union(once).drop("count")
+
+
 def _kept_turns(turns: DataFrame, part_turns: int) -> DataFrame:
     """The distinct turns of the maximal conversations, partitioned by `conv_id` and `part`.
 
@@ -85,7 +97,7 @@ def _kept_turns(turns: DataFrame, part_turns: int) -> DataFrame:
     later = Lookup(later.select("conv_id", *_ORDER, part.alias("part")), "conv_id", *_ORDER)
     every_part = F.explode(F.sequence(F.lit(0), part)).alias("part")
     parts = _maximal(prefixes).select("conv_id", every_part, "n_copies")
-    placed = later.join(turns, "left").withColumn("part", F.zeroifnull("part"))
+    placed = later.join(_thinned(turns, prefixes), "left").withColumn("part", F.zeroifnull("part"))
     return placed.join(parts, ["conv_id", "part"]).distinct()
 
 
