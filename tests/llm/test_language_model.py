@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -74,6 +75,16 @@ def test_word_order_counts_the_same_whether_the_filter_travels_or_the_probes(spa
     assert_same_rows(score_documents(unseen, model, broadcast_bytes=0), [fluent, shuffled])
 
 
+def test_scores_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    training = documents(spark, [(seed, prose(seed, 2000)) for seed in range(100)])
+    unseen, scores = documents(spark, [(1, prose(100, 2000))]), []
+    for cores in (1, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = fit_language_model(training.repartition(cores))
+        scores.append(score_documents(unseen, model).collect())
+    assert_same_rows(*scores)
+
+
 def test_a_model_of_nothing_is_sure_of_everything(spark):
     model = fit_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).isEmpty()

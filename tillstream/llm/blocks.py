@@ -74,9 +74,9 @@ def corpus_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(_weight())).first()[0] or 0
 
 
-def block_count(spark: SparkSession, size: int) -> int:
-    """How many blocks, or buckets, a corpus of that size needs."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+def block_count(spark: SparkSession, size: int, cores: int) -> int:
+    """How many blocks, or buckets, a corpus of that size needs to keep so many cores busy."""
+    busy_cores = min(cores, size // _MIN_TASK_BYTES)
     return max(1, busy_cores, ceil(size / _block_bytes(spark)))
 
 
@@ -206,7 +206,7 @@ class Blocks:
         per_id = documents.select("doc_id", _weight().alias("weight")).groupBy("doc_id")
         per_id = per_id.agg(F.sum("weight").alias("all"), F.max("weight").alias("longest"))
         size, repeated = per_id.agg(F.sum("all"), F.max(F.col("all") - F.col("longest"))).first()
-        self.count = block_count(spark, size or 0)
+        self.count = block_count(spark, size or 0, spark.sparkContext.defaultParallelism)
         self._tasks = _task_count(spark, self.count)
 
         # Rows that are repeated often enough to fill blocks can only be told apart by their place.

@@ -34,6 +34,9 @@ from tillstream.workspace import staged
 _BEGIN_HASH, _END_HASH = 0x243F6A8885A308D3, 0x13198A2E03707344
 _EMPTY_SEGMENT = bytes(8)
 
+# The filter's errors depend on its buckets, so their number must not follow the cluster's cores.
+_ASSUMED_CORES = 8
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -95,9 +98,10 @@ def fit_language_model(
     """Count the tokens and the n-grams of up to `order` tokens of all texts.
 
     Tasks add up their counts before the shuffle, so frequent words cause no skew. A null or empty
-    text adds only its end mark, and repeated rows count each time.
+    text adds only its end mark, and repeated rows count each time. With the same block size, the
+    same texts give the same model on any cluster.
     """
-    buckets = block_count(documents.sparkSession, corpus_bytes(documents))
+    buckets = block_count(documents.sparkSession, corpus_bytes(documents), _ASSUMED_CORES)
 
     def count_tokens(texts: pa.Array):
         tokens, places, _ = _distinct_tokens(texts)
