@@ -1,13 +1,15 @@
 """What the batch jobs leave behind, and what a second run does to it."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, data_folder, frame, sorted_rows
+from tests.support import assert_same_rows, data_folder, frame, message, physical_plan, sorted_rows
 from tillstream import schemas
 from tillstream.catalog import QUERIES
-from tillstream.plans.loading import prepare
+from tillstream.operators import ordering
+from tillstream.plans.loading import prepare, sales_export
 from tillstream.plans.loading.account_history import AccountHistory
 from tillstream.plans.loading.history import load_history, shopping_validate_clean
 from tillstream.plans.loading.orders import load_typed_orders
@@ -15,6 +17,7 @@ from tillstream.plans.loading.sales_export import SalesExport
 from tillstream.plans.loading.star_schema import KEYS, SalesStar
 from tillstream.reporting import ControlError
 from tillstream.sinks.versions import Batch
+from tillstream.sources.tables import read_table
 from tillstream.streaming.shopping.ingest import sales_folder
 
 SALE = {"invoice_no": "I1", "quantity": 1, "price": 2.0, "invoice_date": date(2024, 1, 31)}
@@ -137,3 +140,57 @@ def test_an_export_takes_the_place_of_that_of_an_earlier_run(spark, tmp_path, ca
     dated = [f"new,,,,,,,,2024-02-0{day}," for day in range(1, 8)]
     assert file.read_text().splitlines() == [",".join(schemas.SHOPPING.names), *dated, "," * 9]
     assert capsys.readouterr().out.count("\nnew ") == 5
+
+
+def test_an_export_decodes_each_message_once(spark, tmp_path, monkeypatch):
+    sent = [message(offset, invoice_no=f"L{offset}") for offset in range(9)]
+    tables = data_folder(tmp_path / "tables", shopping_history=[SALE], shopping_messages=sent)
+    decoded = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            decoded.add(len(batch))
+            yield batch
+
+    messages = read_table(spark, tables, "shopping_messages")
+    counted = messages.mapInArrow(counting, messages.schema)
+    monkeypatch.setattr(sales_export, "read_text_table", lambda *_arguments: counted)
+    export = SalesExport(spark, str(tmp_path))
+    export.replace(sales_export.past_and_live_sales(spark, tables))
+    assert export.read().count() == 10
+    assert decoded.value == len(sent)
+
+
+def test_an_export_is_copied_only_to_be_numbered_and_pads_no_path_per_row(
+    spark, tmp_path, monkeypatch
+):
+    copies, checkpointed = [], ordering.checkpointed
+
+    def recording(rows):
+        copies.append(physical_plan(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(ordering, "checkpointed", recording)
+    export = SalesExport(spark, str(tmp_path))
+    export.replace(frame(spark, [SALE, SALE], schemas.SHOPPING))
+    assert_same_rows(export.read().select("row_index"), [(0,), (1,)])
+    assert not any("regexp_replace" in plan for plan in copies)
+    assert len(copies) == 1
+
+
+def test_an_export_of_many_files_is_shown_and_numbered_in_order(large_spark, tmp_path, capsys):
+    class OneRowPerFile(SalesExport):
+        def write_files(self, ordered, path):
+            for number, row in enumerate(ordered.collect(), 99_998):
+                file = Path(path) / f"part-{number}.csv"
+                file.parent.mkdir(exist_ok=True)
+                line = f"{row.invoice_no},,,,,,,,{row.invoice_date or ''},"
+                file.write_text(f"{','.join(ordered.columns)}\n{line}\n")
+
+    days = [date.min, date(1969, 12, 31), date(1970, 1, 1), date(2024, 2, 29), date.max, None]
+    lines = [{"invoice_no": f"I{index}", "invoice_date": day} for index, day in enumerate(days)]
+    export = OneRowPerFile(large_spark, str(tmp_path))
+    export.replace(frame(large_spark, lines[::-1], schemas.SHOPPING))
+    shown = [line.split()[0] for line in capsys.readouterr().out.splitlines()[2:]]
+    assert shown == ["I0", "I1", "I2", "I3", "I4"]
+    assert_same_rows(export.read().select("row_index", "invoice_date"), list(enumerate(days)))

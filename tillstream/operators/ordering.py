@@ -32,16 +32,21 @@ def sorted_blocks(rows: DataFrame, *order: str | Column) -> DataFrame:
     return freeze_blocks(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
-def _earlier_blocks(keys: Sequence[str]):
-    return Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_blocks(keys: Sequence[str], order: str | Column = BLOCK):
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_row_index(frozen: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Number frozen or sorted rows from 0 without gaps, per keys, and without sorting again."""
+def with_row_index(
+    frozen: DataFrame, name: str, keys: Sequence[str] = (), block_order: str | Column = BLOCK
+) -> DataFrame:
+    """Number frozen or sorted rows from 0 without gaps, per keys, and without sorting again.
+
+    `block_order` may be any expression of `BLOCK`. It is computed once per block, not per row.
+    """
     sizes = frozen.groupBy(*keys, BLOCK).agg(
         F.count("*").alias("size"), F.min(_ROW_ID).alias("first_id")
     )
-    before = F.coalesce(F.sum("size").over(_earlier_blocks(keys)), F.lit(0))
+    before = F.coalesce(F.sum("size").over(_earlier_blocks(keys, block_order)), F.lit(0))
     shifts = sizes.select(*keys, BLOCK, (before - F.col("first_id")).alias("_shift"))
     # Without keys there is one shift per partition; with keys their number has to be measured.
     indexed = Lookup(shifts, *keys, BLOCK, is_small=None if keys else True).join(frozen)

@@ -1,24 +1,39 @@
 """Exporting past and live sales as date-sorted CSV, each export in the place of the last."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import files, schemas
 from tillstream.functions.numbers import finite
 from tillstream.operators.messages import decode_shopping
-from tillstream.operators.ordering import freeze_blocks, sorted_blocks, with_row_index
-from tillstream.reporting import preview
-from tillstream.sources.csv_files import file_order, read_csv, write_csv
+from tillstream.reporting import print_table
+from tillstream.sources.csv_files import first_csv_rows, numbered_through_files, read_csv, write_csv
 from tillstream.sources.tables import read_table, read_text_table
+from tillstream.workspace import staged
 
 PREVIEW_ROWS = 5
 
+# Above the number of every day and of every partition.
+_INT_LIMIT = 2**31
+
 
 def past_and_live_sales(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The past invoice lines, and one more for each message that holds a JSON object."""
+    """The past invoice lines, and one more for each message that holds a JSON object.
+
+    The decoded messages are stored, as a sort reads its input twice and would parse them again.
+    """
     live = decode_shopping(read_text_table(spark, data_folder, "shopping_messages"))
     past = read_table(spark, data_folder, "shopping_history")
-    return past.union(live.where("is_object").select(schemas.SHOPPING.names))
+    return past.union(staged(live.where("is_object").select(schemas.SHOPPING.names)))
+
+
+def _export_place() -> Column:
+    """The order by date, nulls last, and then by input partition, which splits up a busy day.
+
+    It is one number, since Spark sorts much faster by that than by two columns with many ties.
+    """
+    day = F.coalesce(F.unix_date("invoice_date").cast("bigint"), F.lit(_INT_LIMIT))
+    return day * _INT_LIMIT + F.spark_partition_id()
 
 
 class SalesExport:
@@ -35,12 +50,11 @@ class SalesExport:
         previous export stays as it is and the call can simply be made again.
         """
         lines = lines.select(schemas.SHOPPING.names).withColumn("price", finite(F.col("price")))
-        # The input partition comes last in the order, so one busy day is shared between tasks.
-        spread = lines.replace("", None).withColumn("origin", F.spark_partition_id())
-        ordered = sorted_blocks(spread, F.asc_nulls_last("invoice_date"), "origin")
-        ordered = ordered.select(schemas.SHOPPING.names)
+        placed = lines.replace("", None).withColumn("place", _export_place())
+        ordered = placed.orderBy("place").drop("place")
         self.folder.replace(lambda path: self.write_files(ordered, path))
-        preview(f"Exported to {self.folder.path}", ordered, PREVIEW_ROWS)
+        first = first_csv_rows(self._spark, self.folder.path, schemas.SHOPPING, PREVIEW_ROWS)
+        print_table(f"Exported to {self.folder.path}", schemas.SHOPPING.names, first)
 
     def write_files(self, ordered: DataFrame, path: str) -> None:
         """Write sorted lines to a folder that no reader sees yet."""
@@ -49,5 +63,5 @@ class SalesExport:
     def read(self) -> DataFrame:
         """The exported lines, with a `row_index` from 0 through the files in their order."""
         lines = read_csv(self._spark, self.folder.path, schemas.SHOPPING)
-        indexed = with_row_index(freeze_blocks(lines, file_order()), "row_index")
+        indexed = numbered_through_files(lines, "_metadata.file_name", "row_index")
         return indexed.select("row_index", *schemas.SHOPPING.names)

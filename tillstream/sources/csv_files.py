@@ -1,12 +1,15 @@
 """CSV files with a header: raw exports, prepared rows, orders and customers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from itertools import chain, islice
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream import schemas
+from tillstream import files, schemas
 from tillstream.functions.numbers import parse_whole
-from tillstream.operators.ordering import freeze_blocks, with_row_index
+from tillstream.operators.ordering import BLOCK, freeze_blocks, with_row_index
 from tillstream.sources.tables import file_stream
 
 # Quotes are escaped by doubling, and values keep their outer spaces and line breaks.
@@ -30,18 +33,34 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = MAX_ROWS_PER_FI
     rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
-def file_order() -> Column:
-    """For rows read from files: their path, padded so that `part-100000` follows `part-99999`."""
-    padded = F.regexp_replace("_metadata.file_path", r"\d+", "0" * 19 + "$0")
+def _file_order(path: str) -> Column:
+    """A column of paths, padded so that `part-100000` follows `part-99999`."""
+    padded = F.regexp_replace(path, r"\d+", "0" * 19 + "$0")
     return F.regexp_replace(padded, r"0*(\d{20,})", "$1")
 
 
+def numbered_through_files(rows: DataFrame, file: str, name: str) -> DataFrame:
+    """Number rows from 0 through their files, in the order of the files' names and numbers.
+
+    The column `file` tells each row's file, whose rows must still lie together as they were read.
+    """
+    return with_row_index(freeze_blocks(rows, F.col(file)), name, block_order=_file_order(BLOCK))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read files under a schema, columns named by position, or else infer the types."""
     reader = spark.read.options(**_DIALECT, recursiveFileLookup=True)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
+def first_csv_rows(spark: SparkSession, folder: str, schema: StructType, count: int) -> list[Row]:
+    """The first rows that `write_csv` put in a folder. Only the files that hold them are opened."""
+    names = files.names_in(spark, folder)
+    names.sort(key=lambda name: [int(number) for number in re.findall(r"\d+", name)])
+    heads = (read_csv(spark, f"{folder}/{name}", schema).take(count) for name in names)
+    return list(islice(chain.from_iterable(heads), count))
+
+
 def stream_csv(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -12,12 +12,12 @@ from pyspark.sql.types import StructType
 
 from tillstream import files, schemas
 from tillstream.operators import messages
-from tillstream.operators.ordering import sorted_blocks, with_row_index
+from tillstream.operators.ordering import freeze_blocks, with_row_index
 from tillstream.reporting import require_equal_counts
 from tillstream.sinks.versions import Batch
 from tillstream.sources.csv_files import (
     MAX_ROWS_PER_FILE,
-    file_order,
+    numbered_through_files,
     read_csv,
     stream_csv,
     write_csv,
@@ -70,11 +70,12 @@ class _PacedSender:
             files.rename(spark, f"{outbox}/next/{portion}", f"{outbox}/next/{portion + 1}")
 
     def _fill(self, payloads: DataFrame, outbox: str) -> None:
-        order = [name for name in payloads.columns if name == _ORIGIN] + ["place"]
-        placed = payloads.withColumn("place", F.monotonically_increasing_id())
-        numbered = with_row_index(sorted_blocks(placed, *order), "position")
+        if _ORIGIN in payloads.columns:
+            numbered = numbered_through_files(payloads, _ORIGIN, "position")
+        else:
+            numbered = with_row_index(freeze_blocks(payloads), "position")
         portion = F.floor(F.col("position") / max(1, math.floor(self.rate))).alias("portion")
-        numbered.select("msg_value", portion).write.parquet(f"{outbox}/queue")
+        numbered.orderBy("position").select("msg_value", portion).write.parquet(f"{outbox}/queue")
         files.make_folder(self.topic.spark, f"{outbox}/next/0")
 
 
@@ -116,7 +117,8 @@ class Feed:
         """
         origin = []
         if messages_per_second is not UNLIMITED:
-            origin, files_per_batch = [file_order().alias(_ORIGIN)], files_per_batch or ALL_FILES
+            origin = [F.col("_metadata.file_path").alias(_ORIGIN)]
+            files_per_batch = files_per_batch or ALL_FILES
         rows = stream_csv(topic.spark, folder, self.schema, files_per_batch)
         payloads = self.encode(rows, *origin)
         start_feed(payloads, topic, checkpoint, messages_per_second).awaitTermination()
