@@ -1,5 +1,6 @@
 """What the batch jobs leave behind, and what a second run does to it."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from tests.support import assert_same_rows, data_folder, frame, message, physica
 from tillstream import schemas
 from tillstream.catalog import QUERIES
 from tillstream.operators import ordering
+from tillstream.operators.joins import Lookup
 from tillstream.plans.loading import prepare, sales_export
 from tillstream.plans.loading.account_history import AccountHistory
 from tillstream.plans.loading.history import load_history, shopping_validate_clean
@@ -131,6 +133,30 @@ def test_star_keys_stay_as_given_through_a_crash_and_its_retry(spark, tmp_path,
         malls.require_one_member_each(star.facts.read())
 
 
+def test_many_shoppers_are_not_broadcast_and_meet_the_facts_while_these_are_narrow(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    # Long ids that compress well: over the threshold as rows, and far below it as files.
+    lines = [SALE | {"customer_id": f"{n:01000}", "shopping_mall": "Quay"} for n in range(200)]
+    star, lines = SalesStar(session, str(tmp_path)), frame(session, lines * 40, schemas.SHOPPING)
+    star.load(lines, "first")
+    rows = star.read()
+    last_join_first = re.findall(r"\w+Join", physical_plan(rows))
+    assert last_join_first == ["BroadcastHashJoin"] * 3 + ["SortMergeJoin"]
+    assert_same_rows(rows.drop(*KEYS), lines)
+
+
+def test_a_retried_increment_is_checked_again_but_not_keyed_again(spark, tmp_path, monkeypatch):
+    star, lines = SalesStar(spark, str(tmp_path)), frame(spark, [SALE, SALE], schemas.SHOPPING)
+    star.load(lines, "first")
+    with monkeypatch.context() as broken:
+        broken.setattr(Lookup, "join", crash)
+        star.load(lines, "first")
+        with pytest.raises(ControlError, match="input_rows=1, facts=2"):
+            star.load(lines.limit(1), "first")
+    assert_same_rows(star.read().drop(*KEYS), lines)
+
+
 def test_an_export_takes_the_place_of_that_of_an_earlier_run(spark, tmp_path, capsys):
     SalesExport(spark, str(tmp_path)).replace(frame(spark, [SALE], schemas.SHOPPING))
     lines = [{"invoice_no": "new", "invoice_date": date(2024, 2, day)} for day in range(7, 0, -1)]

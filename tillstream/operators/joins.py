@@ -129,7 +129,8 @@ class Lookup:
         if self.is_small:
             return join_groups(facts, F.broadcast(self.table), self.keys, how)
         if not self._layout:
-            return salted_join(facts, self.table, self.keys, how)
+            # Going by its compressed files, Spark could still send the table through the driver.
+            return salted_join(facts, self.table.hint("merge"), self.keys, how)
 
         # Facts with hot or null keys meet a small extract of the table, and the rest its layout.
         is_apart = self._has_key_in(set(_hot_keys(facts, self.keys)[1]) - set(self._repeated))

@@ -38,10 +38,8 @@ class Dimension:
 
     def add_members(self, lines: DataFrame, batch: Batch) -> Lookup:
         """Give the next free keys to the values that are new, and return all members by value."""
-        known = self.store.read()
-        new = join_groups(lines.select(*self.columns).distinct(), known, self.columns, "left_anti")
-        numbered = with_row_index(freeze_blocks(new), self.key)
-        self.store.append(numbered.withColumn(self.key, F.col(self.key) + known.count() + 1), batch)
+        if not self.store.holds(batch):
+            self.store.append(self._new_members(lines), batch)
         return Lookup(self.store.read(), *self.columns)
 
     def require_one_member_each(self, facts: DataFrame) -> None:
@@ -50,6 +48,12 @@ class Dimension:
         if lost := facts.select(self.key).distinct().join(unique, self.key, "left_anti").count():
             raise ControlError(f"{lost} values of {self.key} have no row or several")
 
+    def _new_members(self, lines: DataFrame) -> DataFrame:
+        known = self.store.read()
+        new = join_groups(lines.select(*self.columns).distinct(), known, self.columns, "left_anti")
+        numbered = with_row_index(freeze_blocks(new), self.key)
+        return numbered.withColumn(self.key, F.col(self.key) + known.count() + 1)
+
 
 class SalesStar:
     """The tables `fact_sales` and `dim_*` below a folder, which takes one load at a time."""
@@ -67,9 +71,11 @@ class SalesStar:
         batch = Batch(increment)
         lines = facts = lines.select(schemas.SHOPPING.names)
         with ThreadPoolExecutor(len(self.dimensions)) as pool:
-            for members in pool.map(lambda one: one.add_members(lines, batch), self.dimensions):
-                facts = members.join(facts, "left")
-            self.facts.append(facts, batch)
+            lookups = list(pool.map(lambda one: one.add_members(lines, batch), self.dimensions))
+            if not self.facts.holds(batch):
+                for members in lookups:
+                    facts = members.join(facts, "left")
+                self.facts.append(facts, batch)
             stored = self.facts.read(batch)
             list(pool.map(lambda one: one.require_one_member_each(stored), self.dimensions))
         require_equal_counts(input_rows=lines.count(), facts=stored.count())
@@ -77,6 +83,8 @@ class SalesStar:
     def read(self) -> DataFrame:
         """The facts with their four keys, joined back to whole invoice lines."""
         rows = self.facts.read()
-        for dimension in self.dimensions:
-            rows = Lookup(dimension.store.read(), dimension.key).join(rows)
+        lookups = [Lookup(dimension.store.read(), dimension.key) for dimension in self.dimensions]
+        # Large dimensions first, so that the facts are shuffled without the texts of the others.
+        for members in sorted(lookups, key=lambda lookup: lookup.is_small):
+            rows = members.join(rows)
         return rows.select(*KEYS, *schemas.SHOPPING.names)

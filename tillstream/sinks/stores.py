@@ -60,6 +60,10 @@ class FolderStore(Store):
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(folder) if files.exists(self.spark, folder) else reader.parquet()
 
+    def holds(self, batch: Batch) -> bool:
+        """Whether the batch was written before."""
+        return files.exists(self.spark, self._folder(batch))
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The stored rows as a stream, those of later batches included."""
         files.make_folder(self.spark, self._folder(None))
