@@ -28,7 +28,8 @@ def _compare(session, name: str, tables: str) -> None:
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The running comparison of each selected case."""
-    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    own = [item for item in request.session.items if item.path == request.path]
+    tests = [item for item in own if "comparisons" in item.fixturenames]
     pool, running = ThreadPoolExecutor(_SIDE_BY_SIDE), {}
     for test in tests:
         name, folder = test.callspec.params["name"], test.callspec.params["folder"]
