@@ -5,11 +5,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_folder, frame, message, physical_plan, sorted_rows
 from tillstream import schemas
 from tillstream.catalog import QUERIES
-from tillstream.operators import ordering
+from tillstream.operators import cuts, ordering
 from tillstream.operators.joins import Lookup
 from tillstream.plans.loading import prepare, sales_export
 from tillstream.plans.loading.account_history import AccountHistory
@@ -220,3 +221,44 @@ def test_an_export_of_many_files_is_shown_and_numbered_in_order(large_spark, tmp
     shown = [line.split()[0] for line in capsys.readouterr().out.splitlines()[2:]]
     assert shown == ["I0", "I1", "I2", "I3", "I4"]
     assert_same_rows(export.read().select("row_index", "invoice_date"), list(enumerate(days)))
+
+
+def test_a_retried_export_reads_its_lines_once(spark, tmp_path, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    lines = frame(spark, [SALE] * 9, schemas.SHOPPING).mapInArrow(counting, schemas.SHOPPING)
+    export = SalesExport(spark, str(tmp_path))
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="disk"):
+        broken.setattr(export, "write_files", crash)
+        export.replace(lines)
+    before = read.value
+    export.replace(lines)
+    assert read.value - before == export.read().count() == 9
+
+
+def test_other_lines_can_be_exported_after_a_crash(spark, tmp_path, monkeypatch):
+    export = SalesExport(spark, str(tmp_path))
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="disk"):
+        broken.setattr(export, "write_files", crash)
+        export.replace(frame(spark, [SALE], schemas.SHOPPING))
+    export.replace(frame(spark, [SALE | {"invoice_no": "I2"}], schemas.SHOPPING))
+    assert_same_rows(export.read().select("invoice_no"), [("I2",)])
+
+
+@pytest.mark.parametrize("busy_day", [date(2024, 1, 31), None])
+def test_an_export_shares_a_busy_day_between_files(spark, tmp_path, monkeypatch, busy_day):
+    monkeypatch.setattr(cuts, "MIN_PART_ROWS", 1)
+    days = [None, date.max, date(1969, 12, 31), date.min, *[busy_day] * 46]
+    lines = frame(spark, [SALE | {"invoice_date": day} for day in days], schemas.SHOPPING)
+    in_every_partition = spark.range(8, numPartitions=8).crossJoin(F.broadcast(lines))
+    export = SalesExport(spark, str(tmp_path))
+    export.replace(in_every_partition)
+    in_order = sorted(days * 8, key=lambda day: (day is None, day))
+    assert_same_rows(export.read().select("row_index", "invoice_date"), list(enumerate(in_order)))
+    sizes = [len(file.read_text().splitlines()) for file in (tmp_path / "sales").glob("*.csv")]
+    assert max(sizes) < len(in_order) / 3

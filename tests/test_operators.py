@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
 from datetime import date
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan
 from tillstream.operators import ordering, profile
+from tillstream.operators.cuts import MIN_PART_ROWS, PART, Cuts
 from tillstream.operators.families import follow_links
 from tillstream.operators.joins import Lookup, fits_broadcast
 from tillstream.operators.quantiles import exact_quantiles, value_counts
@@ -65,6 +67,22 @@ def test_previous_rows_are_found_across_blocks(blocks, skewed_rows):
     assert_same_rows(linked.select("step", "previous.step"), expected)
 
 
+@pytest.mark.parametrize("values", [[], [0], [-3, 1, 1, 4], [-(2**62), *range(5), 2**62]])
+def test_a_row_is_dealt_by_the_number_of_cuts_below_its_key(spark, values):
+    keys = [-(2**63), *range(-5, 6), 2**62, 2**62 + 1]
+    dealt = Cuts("key", values).deal(frame(spark, [(key,) for key in [None, *keys]], "key bigint"))
+    expected = [(None, 0), *((key, bisect_left(values, key)) for key in keys)]
+    assert_same_rows(dealt.select("key", F.spark_partition_id()), expected)
+
+
+@pytest.mark.parametrize(("shares", "parts"), [(0, 0), (1, 1), (4, 4), (20, 8)])
+def test_more_rows_are_cut_into_more_parts_of_similar_size(spark, shares, parts):
+    size = shares * MIN_PART_ROWS
+    rows = spark.range(size).select((F.col("id") * F.col("id")).alias("key"))
+    sizes = dict(Cuts.measured(rows, "key").deal(rows).groupBy(PART).count().collect())
+    assert sizes == {part: pytest.approx(size / parts, rel=0.1) for part in range(parts)}
+
+
 def test_exact_quantiles_equal_those_of_numpy(large_spark):
     draw = np.random.default_rng(1)
     groups = {

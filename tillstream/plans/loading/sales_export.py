@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream import files, schemas
 from tillstream.functions.numbers import finite
+from tillstream.operators.cuts import PART, Cuts
 from tillstream.operators.messages import decode_shopping
 from tillstream.reporting import print_table
 from tillstream.sources.csv_files import first_csv_rows, numbered_through_files, read_csv, write_csv
@@ -36,23 +37,34 @@ def _export_place() -> Column:
     return day * _INT_LIMIT + F.spark_partition_id()
 
 
+def _in_export_order(lines: DataFrame) -> DataFrame:
+    """The lines as they are exported. Only their dates are read here, to cut them into files."""
+    lines = lines.select(schemas.SHOPPING.names).withColumn("price", finite(F.col("price")))
+    placed = lines.replace("", None).withColumn("place", _export_place())
+    dealt = Cuts.measured(placed, "place").deal(placed).drop(PART)
+    return dealt.sortWithinPartitions("place").drop("place")
+
+
 class SalesExport:
     """Numbered CSV files with a header and ISO dates, in the subfolder `sales` of a destination."""
 
     def __init__(self, spark: SparkSession, destination: str):
         self._spark = spark
         self.folder = files.ReplaceableFolder(spark, f"{destination}/sales")
+        self._unfinished: tuple[DataFrame, DataFrame] | None = None
 
     def replace(self, lines: DataFrame) -> None:
         """Export invoice lines by date, undated ones last, and show the first of them.
 
         Empty text and a price that is not finite are written as missing. If this fails, the
-        previous export stays as it is and the call can simply be made again.
+        previous export stays as it is and the call can simply be made again. Such a retry does not
+        measure the dates of the same lines a second time.
         """
-        lines = lines.select(schemas.SHOPPING.names).withColumn("price", finite(F.col("price")))
-        placed = lines.replace("", None).withColumn("place", _export_place())
-        ordered = placed.orderBy("place").drop("place")
+        if self._unfinished is None or self._unfinished[0] is not lines:
+            self._unfinished = lines, _in_export_order(lines)
+        _, ordered = self._unfinished
         self.folder.replace(lambda path: self.write_files(ordered, path))
+        self._unfinished = None
         first = first_csv_rows(self._spark, self.folder.path, schemas.SHOPPING, PREVIEW_ROWS)
         print_table(f"Exported to {self.folder.path}", schemas.SHOPPING.names, first)
 
