@@ -1,14 +1,26 @@
 """What the batch jobs leave behind, and what a second run does to it."""
 
+import math
 import re
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_folder, frame, message, physical_plan, sorted_rows
-from tillstream import schemas
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    assert_same_table,
+    data_folder,
+    frame,
+    message,
+    physical_plan,
+    run_sql,
+    sorted_rows,
+)
+from tillstream import schemas, sql_specs
 from tillstream.catalog import QUERIES
 from tillstream.operators import cuts, ordering
 from tillstream.operators.joins import Lookup
@@ -65,6 +77,40 @@ def test_clean_lines_are_divided_by_month_and_the_rest_is_set_aside(spark, table
     assert_same_rows(set_aside.select("status"), [("bad_price",)])
 
 
+def test_clean_and_quarantined_lines_are_each_shuffled_once(spark, tables, monkeypatch):
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        shuffles.append(physical_plan(writer._df).count("Exchange"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    monkeypatch.setattr(cuts, "MIN_PART_ROWS", 1)
+    shopping_validate_clean(spark, tables)
+    assert shuffles == [1, 1]
+
+
+def test_a_much_repeated_line_and_a_busy_day_overload_no_task(spark, tmp_path, monkeypatch):
+    odd = [{}, SALE | {"gender": ""}, SALE | {"age": 121}, SALE | {"quantity": -1}]
+    odd += [SALE | {"price": price} for price in (None, math.nan, math.inf, -math.inf, 0.0, -0.0)]
+    odd += [SALE | {"invoice_date": day} for day in (None, date(1969, 12, 31), date.max)]
+    busy_day = [SALE | {"customer_id": f"C{number}"} for number in range(300)]
+    for _ in range(2):
+        add_file(tmp_path, "shopping_history", [SALE] * 200 + busy_day + odd)
+    tables, sizes, deal = data_folder(tmp_path), [], cuts.Cuts.deal
+
+    def recording(self, rows):
+        dealt = deal(self, rows)
+        sizes.extend(size for _, size in dealt.groupBy(cuts.PART).count().collect())
+        return dealt
+
+    monkeypatch.setattr(cuts.Cuts, "deal", recording)
+    monkeypatch.setattr(cuts, "MIN_PART_ROWS", 1)
+    expected = run_sql(sql_specs.statement("shopping_validate_clean"), tables)
+    assert_same_table(shopping_validate_clean(spark, tables), expected)
+    assert max(sizes) < 100
+
+
 def test_loading_a_day_of_orders_again_replaces_only_that_day(spark, tmp_path):
     def load(*orders: tuple):
         rows = frame(spark, orders, schemas.TEXT_ORDERS)

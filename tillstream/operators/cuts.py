shopping_validate_clean: shuffle the clean lines once

Symptom: Every clean line was shuffled twice, first to collapse its copies and then to be written by month.
Evidence: 3 million lines (30 MB) made 335 MB of shuffle: 160 MB for the count, 172 MB for the month layout and 3 MB for the quarantine.
Fix: Shuffle once into date ranges and let one sort serve both the count and the writer. A busy day is shared between tasks, and a much repeated line is still counted before it moves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 553 -> 574 s, shuffle 3.56 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.42 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 2509 -> 2502 s, shuffle 22.23 -> 9.45 GB, spill 8.58 -> 9.21 GB, read 7.27 -> 8.58 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 885 -> 872 MB; with hot keys, at 1 GB of input CPU 522 -> 708 s, shuffle 3.58 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.40 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -6,6 +6,7 @@ time, and do so again for every action.
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -33,9 +34,9 @@ class Cuts:
     values: list[int]
 
     @classmethod
-    def measured(cls, rows: DataFrame, key: str) -> Self:
-        """Cuts into parts of similar size: one per shuffle partition, or fewer for few rows."""
-        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def measured(cls, rows: DataFrame, key: str, per_partition: int = 1) -> Self:
+        """Cuts into parts of similar size: so many per shuffle partition, or fewer for few rows."""
+        parts = per_partition * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sketch = F.kll_sketch_agg_bigint(key, min(parts * _SKETCH_SIZE_PER_PART, _MAX_SKETCH_SIZE))
         ranks = F.lit([part / parts for part in range(parts)])
         quantiles = F.when(F.count(key) > 0, F.kll_sketch_get_quantile_bigint(sketch, ranks))
@@ -47,6 +48,11 @@ class Cuts:
         step = math.ceil(parts * MIN_PART_ROWS / size)
         return cls(key, values[step::step])
 
+    def is_hot(self) -> Column:
+        """Whether a row's key fills more than a part by itself, and so stands at several cuts."""
+        hot = {value for value, following in pairwise(self.values) if value == following}
+        return F.col(self.key).isin(sorted(hot))
+
     def deal(self, rows: DataFrame) -> DataFrame:
         """Add each row's `PART`, from 0, and shuffle it to the partition of that number."""
         cuts, key = F.lit(self.values), F.col(self.key)

@@ -1,10 +1,11 @@
 """Loading and cleaning past invoice lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions.numbers import finite
+from tillstream.functions.numbers import finite, is_finite
+from tillstream.operators.cuts import PART, Cuts
 from tillstream.operators.sales import MAX_AGE, SALES_SCHEMA, enrich, invoice_month, is_incomplete
 from tillstream.reporting import require_equal_counts
 from tillstream.sinks.stores import FolderStore, Store
@@ -13,6 +14,10 @@ from tillstream.sinks.versions import Batch
 from tillstream.sources.tables import read_table
 from tillstream.workspace import output_folder
 
+# The copies of a line that is not quite hot can double a part, and are held by both sort and
+# window. Even then a task holds no more lines than one shuffle partition would.
+_PARTS_PER_PARTITION = 4
+
 
 def load_history(lines: DataFrame, sales_table: Store, load_name: str = "history") -> DataFrame:
     """Append invoice lines to the sales table as the live ingest would, and return them.
@@ -53,10 +58,39 @@ def _status() -> Column:
     )
 
 
-def validate(lines: DataFrame) -> DataFrame:
-    """One row per distinct invoice line, with its number of `copies` and its `status`."""
-    distinct = lines.withColumn("price", finite(F.col("price"))).groupBy(schemas.SHOPPING.names)
-    return distinct.agg(F.count("*").alias("copies")).withColumn("status", _status())
+def _counted_in_order(lines: DataFrame) -> DataFrame:
+    """Each distinct row with its `copies`, from one sort by all columns and no hash table."""
+    equal = Window.partitionBy(lines.columns).orderBy(F.lit(0))
+    counts = {"copies": F.count("*").over(equal), "copy": F.row_number().over(equal)}
+    return lines.withColumns(counts).where(F.col("copy") == 1).drop("copy")
+
+
+def validate(lines: DataFrame, *shuffled_by: str) -> DataFrame:
+    """One row per distinct invoice line, with its number of `copies` and its `status`.
+
+    Lines that are already shuffled by further columns, which all copies share, stay in their tasks.
+    They keep those columns and come out sorted by them, so that a writer need not sort again.
+    """
+    keys = [*shuffled_by, *schemas.SHOPPING.names]
+    lines = lines.withColumn("price", finite(F.col("price")))
+    if shuffled_by:
+        distinct = _counted_in_order(lines.select(keys))
+    else:
+        distinct = lines.groupBy(keys).agg(F.count("*").alias("copies"))
+    return distinct.withColumn("status", _status())
+
+
+def _clean_lines_by_month(lines: DataFrame) -> DataFrame:
+    """The ok lines of `validate` with their month; a task has a run of days or a share of one."""
+    # One shuffle both brings the copies of a line together and leaves few months in a task.
+    day = F.unix_date("invoice_date").cast("bigint")
+    place = day * 2**32 + F.hash(*schemas.SHOPPING.names)
+    placed = lines.where(is_finite(F.col("price")) & (_status() == "ok")).withColumn("place", place)
+    cuts = Cuts.measured(placed, "place", _PARTS_PER_PARTITION)
+    dealt = cuts.deal(placed.where(~cuts.is_hot())).select("*", invoice_month())
+    # A line with more copies than a task should take is counted before it is shuffled.
+    hot = validate(placed.where(cuts.is_hot())).select("*", invoice_month())
+    return validate(dealt, "month_start", PART).drop(PART).unionByName(hot)
 
 
 def shopping_validate_clean(
@@ -64,10 +98,10 @@ def shopping_validate_clean(
 ) -> DataFrame:
     """Collapse repeated invoice lines and split them into a clean table and a quarantine."""
     output = output_folder(spark, output)
-    lines = validate(read_table(spark, tables, "shopping_history"))
-    # The status filters reach the scans, so each line is shuffled for only one of the two tables.
-    is_ok = F.col("status") == "ok"
-    by_month = lines.where(is_ok).select("*", invoice_month())
-    clean = publish(by_month, f"{output}/clean_lines", divided_by="month_start")
-    quarantine = publish(lines.where(~is_ok), f"{output}/quarantined_lines")
+    lines = read_table(spark, tables, "shopping_history")
+    by_month = _clean_lines_by_month(lines)
+    clean = publish(by_month, f"{output}/clean_lines", divided_by="month_start", rebalance=False)
+    # The status filter reaches the scan, so each line is shuffled for only one of the two tables.
+    set_aside = validate(lines).where(F.col("status") != "ok")
+    quarantine = publish(set_aside, f"{output}/quarantined_lines")
     return clean.drop("month_start").unionByName(quarantine)

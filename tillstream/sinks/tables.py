@@ -32,7 +32,11 @@ class _VersionedTable:
 
 
 class ReplaceableTable(_VersionedTable):
-    """A table that batch jobs publish again and again, optionally divided by one column."""
+    """A table that batch jobs publish again and again, optionally divided by one column.
+
+    Rows are shuffled by that column before they are written. Turn `rebalance` off for rows that
+    already come in tasks of similar size with only a few of its values each.
+    """
 
     WRITERS_PER_PARTITION = 8
 
@@ -42,9 +46,11 @@ class ReplaceableTable(_VersionedTable):
         path: str,
         schema: StructType | str,
         divided_by: str | None = None,
+        rebalance: bool = True,
     ):
         super().__init__(spark, path, schema)
         self.divided_by = divided_by
+        self.rebalance = rebalance
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make the rows the whole content of the table."""
@@ -67,19 +73,20 @@ class ReplaceableTable(_VersionedTable):
     def _write(self, rows: DataFrame, batch: Batch, since: int | None) -> None:
         if self.log.holds(batch):
             return
-        writer = rows.write
-        if self.divided_by:
+        if self.divided_by and self.rebalance:
             # The salt shares a busy partition between tasks, and rebalancing cuts what is still
             # too large. Without the shuffle, every task would write a file to every partition.
             salted = rows.withColumn("_salt", F.spark_partition_id() % self.WRITERS_PER_PARTITION)
-            balanced = salted.hint("rebalance", self.divided_by, "_salt").drop("_salt")
-            writer = balanced.write.partitionBy(self.divided_by)
+            rows = salted.hint("rebalance", self.divided_by, "_salt").drop("_salt")
+        writer = rows.write.partitionBy(self.divided_by) if self.divided_by else rows.write
         self.log.add(batch, writer.parquet, since)
 
 
-def publish(rows: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
+def publish(
+    rows: DataFrame, path: str, divided_by: str | None = None, rebalance: bool = True
+) -> DataFrame:
     """Replace the table at the path with the rows and return it as read back."""
-    table = ReplaceableTable(rows.sparkSession, path, rows.schema, divided_by)
+    table = ReplaceableTable(rows.sparkSession, path, rows.schema, divided_by, rebalance)
     table.replace(rows)
     return table.read()
 
