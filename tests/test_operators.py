@@ -157,3 +157,27 @@ def test_the_profile_agrees_with_pandas(spark):
     assert dict(nulls.collect()) == local.isnull().sum().to_dict()
     price = profile.describe(table).where("column_name = 'price'").first()
     assert list(price[1:]) == pytest.approx(local.price.describe().tolist())
+
+
+def test_rows_that_only_look_alike_are_not_duplicates(spark):
+    # Made-up texts that imitate separators and nulls, or are not valid UTF-8.
+    texts = [None, b"", b" ", b"|", b"\\", b"\\|", b"\\N", b"N", b"n", b"\xc3", b"\xc3|", b"\xff"]
+    texts += ["\u00e9".encode(), "e\u0301".encode()]
+    rows = [(first, second) for first in texts for second in texts]
+    table = frame(spark, rows * 2, "first binary, second binary")
+    table = table.select([F.col(name).cast("string") for name in table.columns])
+    assert profile.duplicate_count(table).first() == (2 * len(rows), len(rows), len(rows))
+
+
+@pytest.mark.parametrize(
+    ("schema", "rows", "distinct"),
+    [
+        ("a int, b bigint", [(1, 11), (11, 1), (None, 1), (1, None), (0, 1), (1, 11)], 5),
+        ("day date", [(date.min,), (date(1970, 1, 1),), (date.max,), (None,), (None,)], 4),
+        ("price float", [(0.0,), (-0.0,), (math.nan,), (None,), (math.inf,)], 3),
+        ("label string", [], 0),
+    ],
+)
+def test_duplicates_are_found_by_value(spark, schema, rows, distinct):
+    counts = profile.duplicate_count(frame(spark, rows, schema)).first()
+    assert counts == (len(rows), distinct, len(rows) - distinct)

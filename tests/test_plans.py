@@ -72,6 +72,13 @@ def test_rankings_are_cut_before_their_shuffle(spark, sample_tables, name):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_the_duplicate_count_shuffles_only_the_price_and_one_text(spark, sample_tables):
+    plan = physical_plan(QUERIES["shopping_duplicate_count"](spark, sample_tables))
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert len(keys.split(", ")) == 2
+    assert re.search(r"hashpartitioning.*\n.*partial_count", plan)
+
+
 def test_the_preview_does_not_sort_the_table(spark, sample_tables):
     plan = physical_plan(QUERIES["shopping_earliest_rows"](spark, sample_tables))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

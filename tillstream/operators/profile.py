@@ -5,7 +5,7 @@ NaN counts as missing throughout, as it does for analysts who come from pandas.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType
+from pyspark.sql.types import DateType, DoubleType, FloatType, IntegralType, NumericType, StringType
 
 from tillstream.functions.numbers import finite, sum_or_zero
 from tillstream.operators.columns import where_filled
@@ -23,9 +23,35 @@ def _nan_as_null(table: DataFrame) -> DataFrame:
     return table.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats})
 
 
+def _escaped(text: Column) -> Column:
+    for mark in ("\\", "|"):
+        text = F.replace(text, F.lit(mark), F.lit(f"\\{mark}"))
+    return text
+
+
+def _row_key(table: DataFrame) -> list[Column]:
+    """Keys that are equal exactly where rows are, with texts, integers and dates as one text.
+
+    A shuffled row spends eight bytes on every column and pads every text, so one joined text is
+    much smaller. Separators in a value are escaped, and null has a mark that no value can spell.
+    """
+    texts, others = [], []
+    for field in table.schema:
+        value = F.col(field.name)
+        if field.dataType == StringType():
+            texts.append(_escaped(value))
+        elif isinstance(field.dataType, IntegralType):
+            texts.append(value.cast("string"))
+        elif isinstance(field.dataType, DateType):
+            texts.append(F.unix_date(value).cast("string"))
+        else:
+            others.append(value)
+    return [*others, F.concat_ws("|", *(F.coalesce(text, F.lit(r"\N")) for text in texts))]
+
+
 def duplicate_count(table: DataFrame) -> DataFrame:
     """One row: how many rows there are, how many differ, and how many repeat an earlier one."""
-    copies = _nan_as_null(table).groupBy(table.columns).agg(F.count("*").alias("_copies"))
+    copies = _nan_as_null(table).groupBy(_row_key(table)).agg(F.count("*").alias("_copies"))
     counts = copies.agg(
         sum_or_zero("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
     )
